@@ -140,3 +140,13 @@ usable AS (
     SELECT scan_id, sample.sniffer_addr, sample.rssi
     FROM (SELECT scan_id, unnest(samples) AS sample FROM survey_scans)
     WHERE sample.sniffer_addr IS NOT NULL AND sample.rssi BETWEEN -120 AND -1)"""
+
+RANKINGS = f"""{OWN_READINGS},
+rankings AS (
+    SELECT adv_addr, w, sum(n)::BIGINT AS n_readings, list(score ORDER BY score DESC) AS scores,
+           list(sniffer_addr ORDER BY score DESC, sniffer_addr) AS addrs
+    FROM (SELECT adv_addr, w, sniffer_addr, avg(rssi) AS score, count(*) AS n FROM own GROUP BY ALL)
+    GROUP BY adv_addr, w)"""
+
+LOAN_COVERS_FIX = """l.adv_addr = f.adv_addr AND epoch_ms(l.valid_from) <= f.t
+    AND (l.valid_to IS NULL OR f.t < epoch_ms(l.valid_to))"""
