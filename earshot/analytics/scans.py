@@ -13,6 +13,11 @@ def _is_usable() -> Column:
     return F.col("sniffer_addr").isNotNull() & is_measured()
 
 
+def has_usable_sample() -> Column:
+    """Whether some sniffer heard the scan with a real signal strength."""
+    return F.exists("samples", lambda one: one["sniffer_addr"].isNotNull() & is_measured(one["rssi"]))
+
+
 def usable_samples(scans: DataFrame) -> DataFrame:
     """One row per sample with a sniffer and a real signal strength, beside its scan's columns."""
     return scans.select("*", F.inline("samples")).drop("samples").where(_is_usable())

@@ -8,9 +8,13 @@ WEAKEST_RSSI = -120
 STRONGEST_RSSI = -1
 
 
-def is_measured(rssi: str = "rssi") -> Column:
+def _column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column
+
+
+def is_measured(rssi: Column | str = "rssi") -> Column:
     """Whether a signal strength is a real measurement rather than junk."""
-    return F.col(rssi).between(WEAKEST_RSSI, STRONGEST_RSSI)
+    return _column(rssi).between(WEAKEST_RSSI, STRONGEST_RSSI)
 
 
 def is_placed(x: str = "x_m", y: str = "y_m") -> Column:
@@ -26,5 +30,5 @@ def is_kind(label: str, kind: str) -> Column:
 
 def best_by(value: str, score: Column | str) -> Column:
     """Aggregate: the ``value`` with the highest non-null score, and the smallest on a tie."""
-    score = F.col(score) if isinstance(score, str) else score
+    score = _column(score)
     return F.min_by(value, F.when(score.isNotNull(), F.struct(-score, value)))

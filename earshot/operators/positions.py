@@ -87,7 +87,7 @@ def accepted_fixes(history: DataFrame) -> DataFrame:
     raced = timeline.with_running_max(
         fixes, ["adv_addr"], "datetime", _earliness(), "earliest", backwards=True
     )
-    accepted = raced.where(_earliness() == F.col("earliest")).select(FIX_COLUMNS)
+    accepted = raced.where(_earliness() == F.col("earliest")).select("seq", *FIX_COLUMNS)
     return timeline.with_preceding(
         accepted, ["adv_addr"], "datetime", F.struct("datetime", "sniffer_addr"), previous=1
     )

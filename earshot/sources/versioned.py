@@ -16,6 +16,7 @@ from earshot.sources.locations import Location
 from earshot.sources.tables import no_rows
 
 _WHOLE_TABLE = ""
+_MAX_FOLDERS = 16
 
 
 class VersionedTable:
@@ -25,7 +26,7 @@ class VersionedTable:
         spark: The session to read with.
         path: The table's folder, created on the first write.
         schema: Its columns, ``partition_by`` included.
-        partition_by: A non-null integer or date column with one folder per value.
+        partition_by: A column of integers, dates or plain words, with one folder per value.
         keep_versions: How many recent versions stay readable. A long run clears away older ones
             that it wrote itself, and leaves alone whatever earlier runs wrote.
     """
@@ -72,8 +73,14 @@ class VersionedTable:
         self._commit(rows, commit, emptied, replace_written=True)
 
     def append(self, rows: DataFrame, commit: str, emptied: Iterable[object] = ()) -> None:
-        """Add ``rows`` after clearing ``emptied``. Repeating the last commit does nothing."""
-        self._commit(rows, commit, emptied, replace_written=False)
+        """Add ``rows`` after clearing ``emptied``. Repeating the last commit does nothing.
+
+        Partitions that many appends have scattered are rewritten as one folder on the way.
+        """
+        emptied = {str(value) for value in emptied}
+        scattered = {key for key, names in self.partitions().items() if len(names) >= _MAX_FOLDERS}
+        rows = rows.select(self._schema.names).union(self.read(scattered - emptied))
+        self._commit(rows, commit, emptied | scattered, replace_written=False)
 
     def _current(self) -> dict:
         names = self._versions.names()
