@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.times import millis_between, period_start, plus
@@ -55,10 +55,10 @@ def late_corrections(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     is_kept = admission.discard_reason(rules).isNull()
     scores = locate.summarize_sniffers(
         readings,
-        F.avg(F.when(is_kept, F.col("rssi"))).alias("live_score"),
-        F.avg("rssi").alias("full_score"),
-        F.count_if(~is_kept).alias("n_discarded"),
-        window_s=rules.window_s,
+        rules,
+        live_score=F.avg(F.when(is_kept, F.col("rssi"))),
+        full_score=F.avg("rssi"),
+        n_discarded=F.count_if(~is_kept),
     )
     return (
         scores.groupBy("datetime", "adv_addr")
@@ -89,11 +89,7 @@ def locate_with_true_clocks(
         "event_time", F.timestamp_micros(F.unix_micros("event_time") - shift_micros)
     )
     scores = locate.summarize_sniffers(
-        corrected,
-        F.avg("rssi").alias("score"),
-        F.count("*").alias("n_readings"),
-        F.count("skew_ms").alias("n_corrected"),
-        window_s=rules.window_s,
+        corrected, rules, score=F.avg("rssi"), n_corrected=F.count("skew_ms")
     )
     fixes = locate.strongest(scores, F.sum("n_corrected").alias("n_corrected"))
     return fixes.select("adv_addr", "datetime", "sniffer_addr", "n_corrected")
@@ -137,7 +133,7 @@ def cloned_addresses(
     readings: DataFrame, sniffers: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Addresses that were heard at two or more sites within one window."""
-    clash: Column = F.when(F.col("n_sites") > 1, F.col("start"))
+    clash = F.when(F.col("n_sites") > 1, F.col("start"))
     return (
         readings.select("adv_addr", admission.window_start(rules).alias("start"), "sniffer_addr")
         .distinct()

@@ -104,6 +104,8 @@ def heavy_advertisers(readings: DataFrame, min_share: float = 0.001) -> DataFram
         readings.withColumn("part", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("part")
         .agg(sketch.alias("sketch"), F.count("*").alias("n"))
+        # Without a key, empty input would still ask for a merge, of no sketches, which fails.
+        .groupBy(F.lit(True))
         .agg(leaders.alias("leaders"), F.sum("n").alias("total"))
         .select(F.inline("leaders"), "total")
         .toDF("adv_addr", "approx_readings", "total_readings")

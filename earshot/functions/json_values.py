@@ -1,56 +1,47 @@
-"""JSON with strict syntax and lenient values.
+"""Flat JSON objects, read with strict syntax and lenient values. No input makes this fail.
 
-Fields are parsed as variants, which keep apart a missing key (SQL null), a JSON null, and a
-string that merely looks like another type. No input makes these expressions fail.
+Nearly all texts are regular, and a plain typed parse settles them. Only the rest take a second
+and costlier parse, which keeps apart a missing key, a JSON null and a string that merely looks
+like another type.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "_end"
-
-_JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
-_DECIMAL_TEXT = r"\A\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
-
-
-def parse_marked(text: Column, keys: Sequence[str]) -> Column:
-    """Parse ``text`` as the first element of an array whose second is a checksum of the text.
-
-    ``from_json`` stops after the first value and ignores whatever follows it. The checksum only
-    comes out second if nothing did; ``sole_object`` tests for that.
-    """
-    fields = ", ".join(f"`{key}`: variant" for key in keys)
-    marked = F.concat(
-        F.lit("["), text, F.lit(f',{{"{_END_MARK}":"'), F.hash(text).cast("string"), F.lit('"}]')
-    )
-    return F.from_json(marked, f"array<struct<{fields}, {_END_MARK}: string>>", _STRICT_SYNTAX)
+NUMBER, TEXT = "double", "string"
 
+_STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ERROR = "_error"
+_MARK = "~"
 
-def sole_object(marked: Column, text: Column) -> Column:
-    """The fields found by ``parse_marked``; null unless ``text`` is exactly one JSON object."""
-    return F.when(F.get(marked, 1)[_END_MARK] == F.hash(text).cast("string"), F.get(marked, 0))
-
+_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
+_JSON_NUMBER = rf'\A(?:{_MARK}?-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|"-?Infinity")\z'
+_DECIMAL_TEXT = rf"\A{_MARK}\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s*\z"
+_MARK_OR_CONTAINER = rf"(?s)\A(?:{_MARK}|[{{\[].*)"
 
-def as_number(value: Column) -> Column:
-    """A JSON value as a double: numeric strings parse, true is 1, and anything else is 0."""
-    is_junk_text = (F.schema_of_variant(value) == "STRING") & ~_text(value).rlike(_DECIMAL_TEXT)
-    return F.coalesce(F.when(~is_junk_text, value.try_cast("double")), F.lit(0.0))
 
+def typed_parse(text: Column, kinds: Mapping[str, str]) -> Column:
+    """The first, cheap parse of ``text``, for keys whose ``kinds`` are ``NUMBER`` or ``TEXT``."""
+    schema = ", ".join(f"`{key}` {kind}" for key, kind in {**kinds, _ERROR: TEXT}.items())
+    return F.from_json(text, schema, {**_STRICT_SYNTAX, "columnNameOfCorruptRecord": _ERROR})
 
-def as_text(value: Column) -> Column:
-    """A JSON value as text: strings unchanged, other scalars as in JSON, containers empty."""
-    kind = F.schema_of_variant(value)
-    return F.when(kind.contains("<"), "").otherwise(F.coalesce(_text(value), F.lit("null")))
 
+def lenient_fields(text: Column, typed: Column, kinds: Mapping[str, str]) -> Column:
+    """The values in ``text`` as a struct, given its ``typed_parse``.
 
-def is_number(value: Column) -> Column:
-    """Whether a JSON value is a number, or a string that holds exactly one JSON number."""
-    kind = F.schema_of_variant(value)
-    is_numeric_kind = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-    return F.when(kind == "STRING", _text(value).rlike(_JSON_NUMBER)).otherwise(is_numeric_kind)
+    The struct is null unless the text is exactly one JSON object, and a field is null only if its
+    key is absent. Of duplicate keys the last counts. The extra field ``coerced`` lists the keys
+    whose value was null, or no number where one belongs.
+    """
+    # With a single closing brace, at the very end, nothing is nested and nothing trails.
+    is_regular = (F.instr(text, "}") == F.length(text)) & ~text.contains("[")
+    is_regular &= typed[_ERROR].isNull()
+    for key in kinds:
+        is_regular &= typed[key].isNotNull()
+    regular = F.struct(*(typed[key].alias(key) for key in kinds), F.array().alias("coerced"))
+    return F.when(is_regular, regular).otherwise(_irregular_fields(text, kinds))
 
 
 def quoted(text: Column | str) -> Column:
@@ -58,5 +49,45 @@ def quoted(text: Column | str) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
-def _text(value: Column) -> Column:
-    return value.try_cast("string")
+def _irregular_fields(text: Column, kinds: Mapping[str, str]) -> Column:
+    # Parsed as text, 1 and "1" would look alike, so a mark is first put inside every string.
+    marked = F.regexp_replace(text, _STRING_TOKEN, f'"{_MARK}$1')
+    # ``from_json`` ignores whatever follows the first value. So the text is parsed as the first
+    # element of an array, and its checksum comes out second only if nothing followed.
+    checksum = F.hash(text).cast("string")
+    framed = F.concat(F.lit("["), marked, F.lit(',{"checksum":'), checksum, F.lit("}]"))
+    parsed = F.from_json(framed, "array<map<string, string>>", _STRICT_SYNTAX)
+
+    def fields(elements: Column) -> Column:
+        members = F.map_entries(F.get(elements, 0))
+        values, coerced = [], {}
+        for key, kind in kinds.items():
+            member = _last_named(members, _MARK + key)
+            value, is_coerced = (_as_number if kind == NUMBER else _as_text)(member["value"])
+            values.append(F.when(member.isNotNull(), value).alias(key))
+            coerced[key] = F.when(is_coerced, key)
+        names = F.array_compact(F.array(*(coerced[key] for key in sorted(kinds))))
+        is_sole_object = members.isNotNull() & (F.get(elements, 1)["checksum"] == checksum)
+        return F.when(is_sole_object, F.struct(*values, names.alias("coerced")))
+
+    # As the argument of a lambda, the parse is evaluated once however often it is used.
+    return F.get(F.transform(F.array(parsed), fields), 0)
+
+
+def _last_named(members: Column, key: str) -> Column:
+    return F.try_element_at(F.filter(members, lambda member: member["key"] == key), F.lit(-1))
+
+
+def _as_number(raw: Column) -> tuple[Column, Column]:
+    """Numeric strings parse, true is 1 and anything else 0; and whether it was no JSON number."""
+    # A number beyond the range of a double is reported as "Infinity", with the quotes.
+    digits = F.when(raw.startswith(_MARK), F.regexp_extract(raw, _DECIMAL_TEXT, 1)).otherwise(
+        F.btrim(raw, F.lit('"'))
+    )
+    number = F.when(raw == "true", 1.0).otherwise(F.coalesce(digits.try_cast(NUMBER), F.lit(0.0)))
+    return number, raw.isNull() | ~raw.rlike(_JSON_NUMBER)
+
+
+def _as_text(raw: Column) -> tuple[Column, Column]:
+    """Strings stay, other scalars read as in JSON and containers as ''; and whether it was null."""
+    return F.coalesce(F.regexp_replace(raw, _MARK_OR_CONTAINER, ""), F.lit("null")), raw.isNull()

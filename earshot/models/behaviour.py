@@ -36,5 +36,7 @@ def with_cluster(beacons: DataFrame, n_clusters: int = 4, seed: int = 7) -> Data
         return raw.select(*beacons.columns, F.lit(0).alias("cluster"))
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True)
     points = scaler.fit(raw).transform(raw)
-    model = KMeans(k=n_clusters, seed=seed, maxIter=100, tol=0.02, predictionCol="cluster").fit(points)
-    return model.transform(points).select(*beacons.columns, "cluster")
+    # The default block solver fails if there are fewer distinct profiles than clusters.
+    k_means = KMeans(k=n_clusters, seed=seed, maxIter=100, tol=0.02, solver="row")
+    clustered = k_means.fit(points).transform(points)
+    return clustered.select(*beacons.columns, F.col("prediction").alias("cluster"))

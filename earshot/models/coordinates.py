@@ -56,7 +56,7 @@ def trilaterate(
     loss = F.coalesce("rssi_at_1m", F.lit(TYPICAL_RSSI_AT_1M)) - F.col("rssi")
     rated = readings.where(is_measured()).join(makers, "adv_constructor", "left")
     scenes = (
-        locate.summarize_sniffers(rated, F.avg(loss).alias("loss"), window_s=rules.window_s)
+        locate.summarize_sniffers(rated, rules, loss=F.avg(loss))
         .join(sniffers.where(is_placed()), "sniffer_addr")
         .withColumn("circle", F.struct("x_m", "y_m", amplitude("loss").alias("range_m")))
         .groupBy("adv_addr", F.col("window.start").alias("window_start"), "site_id")

@@ -1,36 +1,40 @@
 """From raw JSON messages to typed readings. Works alike on batches and streams."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions import json_values
+from earshot.functions.json_values import NUMBER, TEXT, lenient_fields, typed_parse
 from earshot.functions.times import from_epoch_seconds
 
-# The keys that every message must have.
-MESSAGE_KEYS = ("rssi", "adv_addr", "adv_constructor", "sniffer_addr", "datetime")
-_NUMBER_KEYS = ("rssi", "datetime")
-_TEXT_KEYS = tuple(key for key in MESSAGE_KEYS if key not in _NUMBER_KEYS)
+# The keys that every message must have, and the kind of value each holds.
+MESSAGE_KEYS = {
+    "rssi": NUMBER,
+    "adv_addr": TEXT,
+    "adv_constructor": TEXT,
+    "sniffer_addr": TEXT,
+    "datetime": NUMBER,
+}
+_TEXT_KEYS = [key for key, kind in MESSAGE_KEYS.items() if kind == TEXT]
 
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 
-def with_json_fields(rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
-    """Add ``fields``, a struct of variants that is null unless ``text`` is one JSON object.
+def with_json_fields(rows: DataFrame, text: str, kinds: Mapping[str, str]) -> DataFrame:
+    """Add ``fields``, the struct that ``lenient_fields`` makes of the column ``text``.
 
-    The parse goes through a one-row generator. Filters cannot be pushed into that, so however
-    many expressions use the fields, each text is parsed once.
+    It comes out of a one-row generator. Filters cannot be pushed into that, so however many
+    expressions use the fields, the text is not parsed again for each.
     """
-    parsed = F.explode(F.array(json_values.parse_marked(F.col(text), keys)))
-    return rows.withColumn("fields", parsed).withColumn(
-        "fields", json_values.sole_object(F.col("fields"), F.col(text))
-    )
+    fields = lenient_fields(F.col(text), F.col("fields"), kinds)
+    typed = rows.withColumn("fields", typed_parse(F.col(text), kinds))
+    return typed.withColumn("fields", F.explode(F.array(fields)))
 
 
-def lacks_any(keys: Sequence[str]) -> Column:
+def lacks_any(keys: Iterable[str]) -> Column:
     """Whether ``fields`` misses one of ``keys``. A JSON null counts as present."""
     return reduce(or_, (_field(key).isNull() for key in keys))
 
@@ -41,15 +45,14 @@ def decode_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
     The reason is ``malformed_json``, ``missing_key`` or ``bad_timestamp``. Odd values are
     coerced, so junk becomes 0, unless ``strict`` rejects them as ``bad_value``.
     """
-    parsed = with_json_fields(messages, "payload", MESSAGE_KEYS)
-    rssi = F.greatest(F.lit(_INT_MIN), F.least(F.lit(_INT_MAX), _number("rssi")))
-    decoded = parsed.withColumns(
-        {
-            "rssi": rssi.cast("int"),
-            **{key: json_values.as_text(_field(key)) for key in _TEXT_KEYS},
-        }
+    rssi = F.greatest(F.lit(_INT_MIN), F.least(F.lit(_INT_MAX), _field("rssi")))
+    return with_json_fields(messages, "payload", MESSAGE_KEYS).select(
+        *messages.columns,
+        rssi.cast("int").alias("rssi"),
+        *map(_field, _TEXT_KEYS),
+        from_epoch_seconds(_field("datetime")).alias("event_time"),
+        _reason(strict).alias("reason"),
     )
-    return _with_reason(decoded, strict).drop("fields")
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -66,47 +69,28 @@ def rejected(decoded: DataFrame) -> DataFrame:
 
 def validate(messages: DataFrame) -> DataFrame:
     """Add the strict ``verdict`` on each message and the ``bad_fields`` that cause it."""
-    judged = _with_reason(with_json_fields(messages, "payload", MESSAGE_KEYS), strict=True)
-    reason = F.col("reason")
-
-    def keys_where(is_at_fault) -> Column:
-        flagged = [F.when(is_at_fault(key), key) for key in sorted(MESSAGE_KEYS)]
-        return F.array_compact(F.array(*flagged))
-
+    verdict = F.col("verdict")
+    absent = F.array(*(F.when(_field(key).isNull(), key) for key in sorted(MESSAGE_KEYS)))
     bad_fields = (
-        F.when(reason == "missing_key", keys_where(lambda key: _field(key).isNull()))
-        .when(reason == "bad_value", keys_where(_is_bad_value))
-        .when(reason == "bad_timestamp", F.array(F.lit("datetime")))
+        F.when(verdict == "missing_key", F.array_compact(absent))
+        .when(verdict == "bad_value", _field("coerced"))
+        .when(verdict == "bad_timestamp", F.lit(["datetime"]))
         .otherwise(F.array())
     )
-    return judged.select(
-        *messages.columns,
-        F.coalesce(reason, F.lit("ok")).alias("verdict"),
-        bad_fields.alias("bad_fields"),
+    return (
+        with_json_fields(messages, "payload", MESSAGE_KEYS)
+        .withColumn("verdict", _reason(strict=True).otherwise("ok"))
+        .select(*messages.columns, verdict, bad_fields.alias("bad_fields"))
     )
 
 
-def _with_reason(parsed: DataFrame, strict: bool) -> DataFrame:
+def _reason(strict: bool) -> Column:
     reason = F.when(F.col("fields").isNull(), "malformed_json")
     reason = reason.when(lacks_any(MESSAGE_KEYS), "missing_key")
     if strict:
-        reason = reason.when(reduce(or_, map(_is_bad_value, MESSAGE_KEYS)), "bad_value")
-    return (
-        parsed.withColumn("event_time", F.explode(F.array(_number("datetime"))))
-        .withColumn("event_time", from_epoch_seconds(F.col("event_time")))
-        .withColumn("reason", reason.when(F.col("event_time").isNull(), "bad_timestamp"))
-    )
+        reason = reason.when(F.size(_field("coerced")) > 0, "bad_value")
+    return reason.when(from_epoch_seconds(_field("datetime")).isNull(), "bad_timestamp")
 
 
 def _field(key: str) -> Column:
-    return F.col("fields")[key]
-
-
-def _number(key: str) -> Column:
-    return json_values.as_number(_field(key))
-
-
-def _is_bad_value(key: str) -> Column:
-    if key in _NUMBER_KEYS:
-        return ~json_values.is_number(_field(key))
-    return F.is_variant_null(_field(key))
+    return F.col(f"fields.{key}")

@@ -45,46 +45,36 @@ def fix_time(window_end: Column | str) -> Column:
     return F.timestamp_millis(F.unix_millis(window_end) - 1)
 
 
-def summarize_sniffers(
-    readings: DataFrame, *aggregates: Column, window_s: int, slide_s: int | None = None
-) -> DataFrame:
-    """Aggregate per ``window``, beacon and sniffer, and add the window's fix ``datetime``.
-
-    Windows are half-open and epoch-aligned. They tumble unless ``slide_s`` is given.
-    """
-    window = F.window("event_time", f"{window_s} seconds", f"{slide_s or window_s} seconds")
-    summaries = readings.groupBy(window, "adv_addr", "sniffer_addr").agg(*aggregates)
-    return summaries.withColumn("datetime", fix_time("window.end"))
+def window(length_s: int, every_s: int | None = None) -> Column:
+    """A reading's half-open, epoch-aligned windows. They tumble unless ``every_s`` is less."""
+    return F.window("event_time", f"{length_s} seconds", f"{every_s or length_s} seconds")
+
+
+def summarize_sniffers(readings: DataFrame, rules: Rules, **aggregates: Column) -> DataFrame:
+    """``n_readings`` and ``aggregates`` per ``window``, beacon and sniffer, with the fix time."""
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return (
+        readings.groupBy(window(rules.window_s), "adv_addr", "sniffer_addr")
+        .agg(F.count("*").alias("n_readings"), *named)
+        .withColumn("datetime", fix_time("window.end"))
+    )
 
 
 def sniffer_scores(
-    readings: DataFrame,
-    method: str = "mean",
-    rules: Rules = DEFAULT_RULES,
-    span_s: int | None = None,
+    readings: DataFrame, method: str = "mean", rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Each sniffer's ``score`` and ``n_readings`` per beacon and window.
-
-    With ``span_s``, every window looks back that far, so that successive windows overlap.
-    """
-    return summarize_sniffers(
-        readings,
-        score_by(method).alias("score"),
-        F.count("*").alias("n_readings"),
-        window_s=span_s or rules.window_s,
-        slide_s=rules.window_s,
-    )
+    """Each sniffer's ``score`` and ``n_readings`` per beacon and window."""
+    return summarize_sniffers(readings, rules, score=score_by(method))
 
 
 def scores_by_all_methods(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Like ``sniffer_scores``, with one column per method, in a single pass."""
     return summarize_sniffers(
         readings,
-        F.count("*").alias("n_readings"),
-        score_by("mean").alias("mean_rssi"),
-        score_by("median").alias("median_rssi"),
-        score_by("median_legacy").alias("legacy_median_rssi"),
-        window_s=rules.window_s,
+        rules,
+        mean_rssi=score_by("mean"),
+        median_rssi=score_by("median"),
+        legacy_median_rssi=score_by("median_legacy"),
     )
 
 

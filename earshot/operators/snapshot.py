@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions import json_values
+from earshot.functions.json_values import NUMBER, TEXT, quoted
 from earshot.functions.times import epoch_seconds, from_epoch_seconds
 from earshot.operators.decode import lacks_any, with_json_fields
 
 # The keys and the layout of a stored value, as consumers of the store expect them.
-VALUE_KEYS = ("sniffer_addr", "adv_addr", "datetime")
+VALUE_KEYS = {"sniffer_addr": TEXT, "adv_addr": TEXT, "datetime": NUMBER}
 VALUE_FORMAT = '{"sniffer_addr": %s, "adv_addr": %s, "datetime": %s}'
 
 
@@ -16,8 +16,8 @@ def encode_entries(fixes: DataFrame) -> DataFrame:
     """Add each fix's ``store_key`` and ``store_value``. The text is the same in every locale."""
     value = F.format_string(
         VALUE_FORMAT,
-        json_values.quoted("sniffer_addr"),
-        json_values.quoted("adv_addr"),
+        quoted("sniffer_addr"),
+        quoted("adv_addr"),
         epoch_seconds("datetime").cast("string"),
     )
     return fixes.withColumns({"store_key": F.col("adv_addr"), "store_value": value})
@@ -25,20 +25,14 @@ def encode_entries(fixes: DataFrame) -> DataFrame:
 
 def decode_entries(entries: DataFrame) -> DataFrame:
     """Add the fix that each entry holds, or nulls and ``is_corrupt`` if it holds none."""
-    fields = F.col("fields")
-    seconds = F.when(~lacks_any(VALUE_KEYS), json_values.as_number(fields["datetime"]))
-    is_intact = F.col("datetime").isNotNull()
-    return (
-        with_json_fields(entries, "store_value", VALUE_KEYS)
-        .withColumn("datetime", seconds)
-        .withColumn("datetime", from_epoch_seconds(F.col("datetime")))
-        .select(
-            *entries.columns,
-            F.when(is_intact, json_values.as_text(fields["sniffer_addr"])).alias("sniffer_addr"),
-            F.when(is_intact, json_values.as_text(fields["adv_addr"])).alias("adv_addr"),
-            "datetime",
-            (~is_intact).alias("is_corrupt"),
-        )
+    time = F.when(~lacks_any(VALUE_KEYS), from_epoch_seconds(F.col("fields.datetime")))
+    is_intact = time.isNotNull()
+    return with_json_fields(entries, "store_value", VALUE_KEYS).select(
+        *entries.columns,
+        F.when(is_intact, F.col("fields.sniffer_addr")).alias("sniffer_addr"),
+        F.when(is_intact, F.col("fields.adv_addr")).alias("adv_addr"),
+        time.alias("datetime"),
+        (~is_intact).alias("is_corrupt"),
     )
 
 

@@ -5,7 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.operators import admission, positions
 from earshot.sources.appends import append_once
 from earshot.sources.locations import run_folder
-from earshot.sources.tables import load
+from earshot.sources.tables import load, spread
+
+
+def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived raw messages, ready to be decoded on all cores."""
+    return spread(load(spark, data_dir, "sniffer_messages"))
 
 
 def load_own_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from earshot import schemas
 from earshot.functions.times import millis_between
 from earshot.operators import admission, decode
 from earshot.plans import _sql
-from earshot.plans._inputs import load_own_readings, save
+from earshot.plans._inputs import load_messages, load_own_readings, save
 from earshot.sources.appends import read_appended
 from earshot.sources.locations import run_folder
 from earshot.sources.tables import load, stream_messages, table_path
@@ -45,7 +45,7 @@ MESSAGE_INGEST_JOB_SQL = f"WITH {_sql.MESSAGES} SELECT {_READING_COLUMNS} FROM d
 
 def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode archived messages strictly, keeping only readings with no value made up."""
-    messages = load(spark, data_dir, "sniffer_messages")
+    messages = load_messages(spark, data_dir)
     return decode.accepted(decode.decode_messages(messages, strict=True))
 
 
@@ -66,7 +66,7 @@ WITH {_sql.MESSAGES} SELECT {_READING_COLUMNS} FROM decoded WHERE len({_BAD_VALU
 
 def event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's own time, and how long after it the broker took the message."""
-    readings = decode.accepted(decode.decode_messages(load(spark, data_dir, "sniffer_messages")))
+    readings = decode.accepted(decode.decode_messages(load_messages(spark, data_dir)))
     delay = millis_between("event_time", "publish_time").alias("delay_ms")
     return readings.select("message_id", "event_time", delay)
 
@@ -78,7 +78,7 @@ WITH {_sql.MESSAGES} SELECT message_id, epoch_ms(t) AS event_time, p - t AS dela
 
 def rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that the decoder drops, so that faulty senders can be repaired."""
-    decoded = decode.decode_messages(load(spark, data_dir, "sniffer_messages"))
+    decoded = decode.decode_messages(load_messages(spark, data_dir))
     return save(decode.rejected(decoded), "quarantine")
 
 
@@ -90,7 +90,7 @@ WITH {_sql.MESSAGES} SELECT message_id, payload, reason FROM parsed WHERE reason
 def strict_payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the fields that lenient decoding would silently coerce, and quarantine the failures."""
     fails = F.col("verdict") != "ok"
-    judged = decode.validate(load(spark, data_dir, "sniffer_messages")).select(
+    judged = decode.validate(load_messages(spark, data_dir)).select(
         "message_id", "verdict", "bad_fields", F.when(fails, F.col("payload")).alias("payload")
     )
     verdicts = save(judged.distinct(), "verdicts")

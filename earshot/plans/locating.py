@@ -7,7 +7,7 @@ from earshot.functions.times import epoch_seconds
 from earshot.operators import admission, decode
 from earshot.operators import locate as locating
 from earshot.plans import _sql
-from earshot.plans._inputs import load_own_readings
+from earshot.plans._inputs import load_messages, load_own_readings
 from earshot.sources.tables import load
 
 _FIXES = "SELECT adv_addr, sniffer_addr, epoch_ms(w + 9999) AS datetime FROM winners"
@@ -15,7 +15,7 @@ _FIXES = "SELECT adv_addr, sniffer_addr, epoch_ms(w + 9999) AS datetime FROM win
 
 def locate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each beacon's nearest sniffer per window, straight from the raw messages."""
-    readings = decode.accepted(decode.decode_messages(load(spark, data_dir, "sniffer_messages")))
+    readings = decode.accepted(decode.decode_messages(load_messages(spark, data_dir)))
     return locating.locate(admission.own_readings(readings))
 
 

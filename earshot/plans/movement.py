@@ -60,11 +60,14 @@ def sniffer_flapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SNIFFER_FLAPPING_SQL = f"""
 WITH {_sql.FIXES}
-SELECT a.sniffer_addr AS home_sniffer, b.sniffer_addr AS rival_sniffer, count(*) AS n_flaps,
-       count(DISTINCT a.adv_addr) AS n_beacons, count(*) / max(a.at_home) AS flap_rate
-FROM (SELECT *, count(*) OVER (PARTITION BY sniffer_addr) AS at_home FROM fixes) a
-JOIN fixes b ON b.adv_addr = a.adv_addr AND b.t = a.t + 10000 AND b.sniffer_addr <> a.sniffer_addr
-JOIN fixes c ON c.adv_addr = a.adv_addr AND c.t = a.t + 20000 AND c.sniffer_addr = a.sniffer_addr
+SELECT sniffer_addr AS home_sniffer, rival_sniffer, count(*) AS n_flaps,
+       count(DISTINCT adv_addr) AS n_beacons, count(*) / max(at_home) AS flap_rate
+FROM (
+    SELECT *, lead(sniffer_addr) OVER track AS rival_sniffer,
+           count(*) OVER (PARTITION BY sniffer_addr) AS at_home
+    FROM fixes WINDOW track AS (PARTITION BY adv_addr ORDER BY t)
+    QUALIFY rival_sniffer <> sniffer_addr AND lead(sniffer_addr, 2) OVER track = sniffer_addr
+        AND lead(t) OVER track = t + 10000 AND lead(t, 2) OVER track = t + 20000)
 GROUP BY 1, 2
 """
 

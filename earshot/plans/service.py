@@ -92,7 +92,7 @@ def window_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WINDOW_CLOSE_SQL = f"""
 WITH {_LIVE_READINGS}, {_sql.winners("kept")}
-{_FIXES} WHERE w + 10000 <= (SELECT max(t) - 21000 FROM kept)
+{_FIXES} WHERE w + 10000 <= (SELECT max(t) - 20000 FROM kept)
 """
 
 

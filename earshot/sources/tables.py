@@ -22,6 +22,15 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has too few splits, ahead of costly per-row work.
+
+    A scan with enough splits, as any large one has, is returned as it is and never shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.read.schema(schema).parquet().limit(0)
@@ -55,6 +64,8 @@ def stream_messages(
     as published when they were last modified. Any other format names a connector, such as
     ``kafka``, which is set up by ``options``.
     """
+    if source is None and source_format in (*_STRUCTURED_FILE_FORMATS, "text"):
+        raise ValueError(f"a source of {source_format} files needs a path")
     if source_format in _STRUCTURED_FILE_FORMATS:
         return stream_files(spark, source, schemas.MESSAGE, source_format, options)
     if source_format == "text":
@@ -77,10 +88,23 @@ def as_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def stream_history(
-    spark: SparkSession, path: str, options: Mapping[str, str] | None = None
-) -> DataFrame:
+def stream_readings(spark: SparkSession, path: str) -> DataFrame:
+    """Follow decoded readings. Those written by the ingest job are known by their message's id."""
+    rows = stream_files(spark, path, f"{schemas.READING}, message_id bigint")
+    return rows.withColumn("reading_id", F.coalesce("reading_id", "message_id")).drop("message_id")
+
+
+def stream_history(spark: SparkSession, path: str) -> DataFrame:
     """Follow a fix history. Rows without ``seq`` are ordered by when their file was written."""
-    rows = stream_files(spark, path, schemas.NUMBERED_FIX, options=options)
+    return _numbered(stream_files(spark, path, schemas.NUMBERED_FIX))
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """Read a fix history. Rows without ``seq`` are ordered by when their file was written."""
+    reader = spark.read.schema(schemas.NUMBERED_FIX).option("recursiveFileLookup", True)
+    return _numbered(reader.parquet(path))
+
+
+def _numbered(history: DataFrame) -> DataFrame:
     written = F.unix_micros("_metadata.file_modification_time")
-    return rows.withColumn("seq", F.coalesce("seq", written))
+    return history.withColumn("seq", F.coalesce("seq", written))

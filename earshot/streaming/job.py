@@ -1,4 +1,4 @@
-"""What all streaming jobs share: checkpoints, commit names, watermarks and ways to run."""
+"""What all streaming jobs share: checkpoints, commit names, heartbeats and ways to run."""
 
 import uuid
 from collections.abc import Callable
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from earshot.functions.times import plus
 from earshot.sources.locations import Location
 from earshot.sources.tables import no_rows
 
@@ -53,23 +52,11 @@ class StreamJob:
         """
         self._heartbeats.publish_text(uuid.uuid4().hex, str(int(until.timestamp())))
 
-    def with_watermark(self, readings: DataFrame, disorder_s: int) -> DataFrame:
-        """Watermark readings that are never more than ``disorder_s`` behind an earlier one."""
-        # Spark also drops a row that lies exactly on the watermark.
-        delay_s = disorder_s + 1
+    def heartbeats(self) -> DataFrame:
+        """The times given to ``close_windows``, as a stream with the column ``until``."""
         self._heartbeats.make_folder()
-        beats = self.spark.readStream.text(self._heartbeats.path).select(
-            plus(F.timestamp_seconds(F.col("value").cast("long")), delay_s).alias("event_time"),
-            F.lit(True).alias("is_heartbeat"),
-        )
-        # Naming the event time keeps the filter from being pushed below the watermark.
-        is_reading = F.when(F.col("is_heartbeat").isNull(), F.col("event_time")).isNotNull()
-        return (
-            readings.unionByName(beats, allowMissingColumns=True)
-            .withWatermark("event_time", f"{delay_s} seconds")
-            .where(is_reading)
-            .drop("is_heartbeat")
-        )
+        beats = self.spark.readStream.text(self._heartbeats.path)
+        return beats.select(F.timestamp_seconds(F.col("value").cast("long")).alias("until"))
 
     def add_stage(self, name: str, rows: DataFrame, write: BatchWriter) -> None:
         """Add a query that calls ``write(batch, commit)`` for each non-empty micro-batch."""

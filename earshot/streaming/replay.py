@@ -1,5 +1,7 @@
 """Run a streaming job over an archived table, in the order in which its rows once arrived."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
@@ -7,6 +9,8 @@ from pyspark.sql.types import TimestampType
 from earshot.sources.locations import Location, run_folder
 from earshot.streaming.job import StreamJob
 
+_MIN_FILE_ROWS = 20_000
+
 
 class Replay:
     """An archive as a stream, with a new folder for the tables of the job that reads it.
@@ -38,23 +42,23 @@ class Replay:
         The job stops after each part and resumes from its checkpoint for the next. With
         ``close_windows``, the feed ends with the last part, so that no window stays open.
         """
+        shares = [part / batches for part in range(1, batches + 1)]
+        quantiles = F.percentile_approx(self._position, shares, accuracy=100)
+        ends, n_rows = self._archive.agg(quantiles, F.count("*")).first()
+        # Like the partitions of a broker, several files per part let all cores read it.
+        cores = self._archive.sparkSession.sparkContext.defaultParallelism
+        file_rows = max(_MIN_FILE_ROWS, math.ceil(n_rows / batches / cores))
+
+        def deliver(rows: DataFrame) -> None:
+            rows.write.option("maxRecordsPerFile", file_rows).mode("append").parquet(self._inbox)
+
         rest = self._archive
-        for cut in self._cuts(batches):
-            bound = self._to_arrival(F.lit(cut))
-            self._deliver(rest.where(self._arrival <= bound))
+        for end in sorted(set(ends or []))[:-1]:
+            bound = self._to_arrival(F.lit(end))
+            deliver(rest.where(self._arrival <= bound))
             job.catch_up()
             rest = self._archive.where(self._arrival > bound)
-        self._deliver(rest)
+        deliver(rest)
         if close_windows:
             job.close_windows()
         job.catch_up()
-
-    def _cuts(self, batches: int) -> list[int]:
-        shares = [part / batches for part in range(1, batches)]
-        if not shares:
-            return []
-        cuts = self._archive.select(F.percentile_approx(self._position, shares, 100)).first()[0]
-        return sorted(set(cuts or []))
-
-    def _deliver(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self._inbox)

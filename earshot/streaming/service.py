@@ -10,6 +10,7 @@ from earshot.sources.locations import Location
 from earshot.sources.store import PositionStore
 from earshot.sources.tables import stream_files
 from earshot.streaming.ingest import IngestJob
+from earshot.streaming.windows import closed_window_scores
 
 
 class PresenceService(IngestJob):
@@ -59,13 +60,13 @@ class PresenceService(IngestJob):
         Location(self.spark, readings).make_folder()
         decoded = stream_files(self.spark, readings, schemas.DECODED_MESSAGE)
         kept = admission.on_time(admission.own_readings(decoded, rules), rules)
-        timed = self.with_watermark(kept, rules.clock_lead_s + rules.grace_s + reorder_s)
-        self.add_stage("locate", locate.sniffer_scores(timed, method, rules), self._publish_fixes)
+        wait_s = rules.grace_s + reorder_s
+        scores = closed_window_scores(kept, self.heartbeats(), wait_s, method, rules=rules)
+        self.add_stage("locate", scores, self._publish_fixes)
 
     def history(self) -> DataFrame:
         return read_appended(self.spark, self._history, schemas.FIX)
 
     def _publish_fixes(self, scores: DataFrame, commit: str) -> None:
-        # The watermark is global, so all scores of a window come in the same micro-batch.
         fixes = locate.strongest(scores).select(schemas.FIX_COLUMNS)
         self.store.upsert(append_once(fixes, self._history, commit), commit, self._expiry_s)

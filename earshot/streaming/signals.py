@@ -15,6 +15,7 @@ from earshot.rules import DEFAULT_RULES, Rules
 from earshot.sources.appends import append_once, read_appended
 from earshot.sources.versioned import VersionedTable
 from earshot.streaming.job import StreamJob
+from earshot.streaming.windows import closed_window_scores
 
 COUNTED_FIX = "adv_addr string, datetime timestamp, sniffer_addr string, n_readings bigint"
 WINDOW_MEAN = "adv_addr string, sniffer_addr string, window_start timestamp, mean_rssi double"
@@ -43,10 +44,10 @@ class DeduplicatedLocateJob(_LocateJob):
     ) -> None:
         super().__init__(readings, table, checkpoint)
         kept = admission.on_time(admission.own_readings(readings, rules), rules)
-        timed = self.with_watermark(kept, rules.clock_lead_s + rules.grace_s + rules.window_s)
-        # Copies share their event time, which as part of the key lets the watermark forget ids.
-        once = timed.dropDuplicates(["reading_id", "event_time"])
-        self.add_stage("locate", locate.sniffer_scores(once, rules=rules), self._append_fixes)
+        scores = closed_window_scores(
+            kept, self.heartbeats(), rules.grace_s, once_per="reading_id", rules=rules
+        )
+        self.add_stage("locate", scores, self._append_fixes)
 
 
 class SlidingLocateJob(_LocateJob):
@@ -68,8 +69,9 @@ class SlidingLocateJob(_LocateJob):
         super().__init__(readings, table, checkpoint)
         is_fresh = F.col("publish_time") <= plus("event_time", max_delay_s)
         kept = admission.own_readings(readings, rules).where(is_fresh & ~admission.is_future(rules))
-        timed = self.with_watermark(kept, rules.clock_lead_s + max_delay_s)
-        scores = locate.sniffer_scores(timed, rules=rules, span_s=span_s)
+        scores = closed_window_scores(
+            kept, self.heartbeats(), max_delay_s, span_s=span_s, rules=rules
+        )
         self.add_stage("locate", scores, self._append_fixes)
 
 
@@ -98,8 +100,7 @@ class SmoothedRssiJob(StreamJob):
         self._pause_s = rules.expiry_s
         self._levels = VersionedTable(self.spark, (self.checkpoint / "levels").path, WINDOW_MEAN)
         kept = admission.on_time(admission.own_readings(readings, rules), rules)
-        timed = self.with_watermark(kept, rules.clock_lead_s + rules.grace_s)
-        means = locate.sniffer_scores(timed, rules=rules).select(
+        means = closed_window_scores(kept, self.heartbeats(), rules.grace_s, rules=rules).select(
             *_PAIR, F.col("window.start").alias("window_start"), F.col("score").alias("mean_rssi")
         )
         self.add_stage("smooth", means, self._append_smoothed)
