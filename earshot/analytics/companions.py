@@ -26,10 +26,10 @@ def companions(
     minute = period_number("datetime", MINUTE_S).alias("minute")
     trails = materialize(fixes.select("adv_addr", "sniffer_addr", minute).distinct())
     buckets = _band_buckets(trails.withColumn("spot", F.xxhash64(*spot)), bands, band_hashes)
-    buckets = pairs.with_stripes(materialize(buckets.where(F.col("size") >= min_trail)), ["bucket"])
+    buckets = materialize(buckets.where(F.col("size") >= min_trail))
     sizes_allow_it = F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= min_similarity
     candidates = (
-        pairs.pair_up(buckets, ["bucket"], "adv_addr", sizes_allow_it)
+        pairs.pair_up(buckets, pairs.find_crowds(buckets, ["bucket"]), "adv_addr", sizes_allow_it)
         .select("a.adv_addr", "b.adv_addr", F.col("a.size") + F.col("b.size"))
         .toDF("adv_a", "adv_b", "both_sizes")
         .distinct()

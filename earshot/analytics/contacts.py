@@ -28,22 +28,19 @@ def contacts(
     blocks set aside looked up.
     """
     stays = materialize(pairs.attendance(fixes, ["sniffer_addr", "adv_addr"], "datetime"))
-    stays = pairs.with_stripes(stays, _VENUE, stripe_rows)
-    aside = materialize(_brief_crowd_stays(stays, min_meetings - 1))
-    if aside.isEmpty():
-        meetings = _meetings(stays)
-    else:
-        found = _per_sniffer(_meetings(stays.join(aside, [*_VENUE, "adv_addr"], "anti")))
-        found = materialize(found)
-        return _totals(found.union(_per_sniffer(_looked_up(found, aside, stays))), min_meetings)
-    return _totals(_per_sniffer(meetings), min_meetings)
-
-
-def _brief_crowd_stays(stays: DataFrame, max_fixes: int) -> DataFrame:
+    crowds = pairs.find_crowds(stays, _VENUE, stripe_rows)
+    if crowds.isEmpty():
+        return _totals(_per_sniffer(_meetings(stays, crowds)), min_meetings)
+    aside = materialize(_brief_crowd_stays(stays.join(crowds, _VENUE), min_meetings - 1))
+    rest = stays.join(aside, [*_VENUE, "adv_addr"], "anti")
+    found = materialize(_per_sniffer(_meetings(rest, crowds)))
+    return _totals(found.union(_per_sniffer(_looked_up(found, aside, stays))), min_meetings)
+
+
+def _brief_crowd_stays(crowded: DataFrame, max_fixes: int) -> DataFrame:
     most_crowded_first = Window.partitionBy("adv_addr").orderBy(F.desc("stripes"), *_VENUE)
     return (
-        stays.where(F.col("stripes") > 1)
-        .withColumn("place", F.row_number().over(most_crowded_first))
+        crowded.withColumn("place", F.row_number().over(most_crowded_first))
         .where(F.col("place") <= max_fixes)
         .withColumn("n_fixes", F.sum(F.bit_count("mask")).over(most_crowded_first))
         .where(F.col("n_fixes") <= max_fixes)
@@ -51,9 +48,9 @@ def _brief_crowd_stays(stays: DataFrame, max_fixes: int) -> DataFrame:
     )
 
 
-def _meetings(stays: DataFrame) -> DataFrame:
+def _meetings(stays: DataFrame, crowds: DataFrame) -> DataFrame:
     shared = F.col("a.mask").bitwiseAND(F.col("b.mask"))
-    return pairs.pair_up(stays, _VENUE, "adv_addr", shared != 0).select(
+    return pairs.pair_up(stays, crowds, "adv_addr", shared != 0).select(
         F.col("a.adv_addr").alias("adv_a"),
         F.col("b.adv_addr").alias("adv_b"),
         *_VENUE,
@@ -130,7 +127,7 @@ def encounters(
     if not 0 <= reach <= pairs.BLOCK_SLOTS:
         raise ValueError(f"within_s must be from 0 to {pairs.BLOCK_SLOTS * pairs.SLOT_S}")
     is_old = F.lit(False) if is_new is None else ~is_new
-    stays = (
+    stays = materialize(
         pairs.with_slot_bit(fixes, "datetime", lead_in=reach)
         .groupBy(*_VENUE, "adv_addr")
         .agg(
@@ -162,11 +159,10 @@ def encounters(
         matched = reduce(lambda one, other: one.bitwiseOR(other), hits(later, earlier, "mask"))
         return pairs.first_time(matched, F.col(later)["phase"], lead_in=reach)
 
-    place = ["block", "sniffer_addr"]
     has_news = (F.col("a.mask") != F.col("a.old")) | (F.col("b.mask") != F.col("b.old"))
-    striped = pairs.with_stripes(materialize(stays), place, stripe_rows)
+    crowds = pairs.find_crowds(stays, ["block", "sniffer_addr"], stripe_rows)
     return (
-        pairs.pair_up(striped, place, "adv_addr", has_news)
+        pairs.pair_up(stays, crowds, "adv_addr", has_news)
         .select(
             F.col("a.adv_addr").alias("adv_a"),
             F.col("b.adv_addr").alias("adv_b"),

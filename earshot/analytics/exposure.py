@@ -1,9 +1,9 @@
 """How contamination from restricted zones could pass from beacon to beacon within a day."""
 
+from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,14 +36,12 @@ def exposures(
     direct = timed.join(restricted, "sniffer_addr", "semi").select(
         "day", "adv_addr", F.col("time").alias("since"), F.lit(None).cast("string").alias("source")
     )
-    gathering = ["time", "day", "sniffer_addr"]
-    shared = timed.groupBy(*gathering).count().where(F.col("count") > 1)
     exposed = graphs.spread_least_labels(
-        timed.join(shared, gathering, "semi"),
+        timed,
         direct,
         group="day",
         node="adv_addr",
-        unit=gathering,
+        unit=["time", "sniffer_addr"],
         relax=_pass_on_in_time_order,
         block_rows=block_rows,
     )
@@ -55,11 +53,9 @@ def exposures(
     )
 
 
-def _pass_on_in_time_order(block: pd.DataFrame) -> pd.DataFrame:
-    known = block[block["since"].notna()]
-    since = dict(zip(known["adv_addr"], known["since"]))
+def _pass_on_in_time_order(block: dict[str, list]) -> Iterator[tuple]:
+    since = {who: time for who, time in zip(block["adv_addr"], block["since"]) if time is not None}
     present = sorted(zip(block["time"], block["sniffer_addr"], block["adv_addr"]))
-    passed_on = []
     for (time, _), rows in groupby(present, key=itemgetter(0, 1)):
         beacons = [beacon for _, _, beacon in rows]
         source = next((beacon for beacon in beacons if since.get(beacon, time) < time), None)
@@ -68,6 +64,4 @@ def _pass_on_in_time_order(block: pd.DataFrame) -> pd.DataFrame:
         for beacon in beacons:
             if since.get(beacon, time) >= time:
                 since[beacon] = time
-                passed_on.append((beacon, time, source))
-    found = pd.DataFrame(passed_on, columns=["adv_addr", "since", "source"])
-    return found.assign(day=block["day"].iloc[0])
+                yield beacon, time, source

@@ -2,8 +2,8 @@
 
 import heapq
 from collections import defaultdict
+from collections.abc import Iterable
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +13,7 @@ from earshot.functions.values import is_kind
 from earshot.operators import graphs, timeline
 from earshot.operators.medians import lower_median
 from earshot.rules import DEFAULT_RULES, Rules
+from earshot.sources.locations import materialize
 
 
 def flow_rank(fixes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -37,16 +38,17 @@ def walkways(
         tracks.with_steps(fixes, rules, previous=-1)
         .where(F.coalesce(tracks.is_move(), F.lit(True)))
         .select(
+            "slice",
             "adv_addr",
             "datetime",
             F.col("previous.sniffer_addr").alias("from_sniffer"),
             F.col("sniffer_addr").alias("to_sniffer"),
         )
     )
-    passages = (
+    passages = materialize(
         timeline.with_preceding(arrivals, ["adv_addr"], "datetime", F.col("datetime"), since=1)
         .where(F.col("from_sniffer").isNotNull())
-        .withColumn("took_ms", millis_between("since", "datetime"))
+        .select("from_sniffer", "to_sniffer", millis_between("since", "datetime").alias("took_ms"))
     )
     sites = sniffers.select("sniffer_addr", "site_id")
     return (
@@ -66,7 +68,7 @@ def times_to_exit(
         "site_id", "sniffer_addr", F.lit(0).cast("long").alias("travel_ms"), F.lit(0).alias("n_links")
     )
     reached = graphs.spread_least_labels(
-        links.withColumnRenamed("to_sniffer", "sniffer_addr"),
+        materialize(links.withColumnRenamed("to_sniffer", "sniffer_addr")),
         entrances,
         group="site_id",
         node="sniffer_addr",
@@ -77,13 +79,13 @@ def times_to_exit(
     return sniffers.select("sniffer_addr").join(reached.drop("site_id"), "sniffer_addr", "left")
 
 
-def _walk_back_from_exits(links: pd.DataFrame) -> pd.DataFrame:
+def _walk_back_from_exits(links: dict[str, list]) -> Iterable[tuple]:
     """Dijkstra's algorithm on one block, against the direction of its links."""
     leading_to = defaultdict(list)
-    for link in links.itertuples():
-        leading_to[link.sniffer_addr].append((link.from_sniffer, link.cost_ms))
-    known = links[links["travel_ms"].notna()]
-    queue = sorted({(int(k.travel_ms), int(k.n_links), k.sniffer_addr) for k in known.itertuples()})
+    for origin, target, cost_ms in zip(links["from_sniffer"], links["sniffer_addr"], links["cost_ms"]):
+        leading_to[target].append((origin, cost_ms))
+    labels = set(zip(links["travel_ms"], links["n_links"], links["sniffer_addr"]))
+    queue = sorted(label for label in labels if label[0] is not None)
     settled = {}
     while queue:
         travel_ms, n_links, sniffer = heapq.heappop(queue)
@@ -91,5 +93,4 @@ def _walk_back_from_exits(links: pd.DataFrame) -> pd.DataFrame:
             settled[sniffer] = (sniffer, travel_ms, n_links)
             for origin, cost_ms in leading_to[sniffer]:
                 heapq.heappush(queue, (travel_ms + cost_ms, n_links + 1, origin))
-    found = pd.DataFrame(settled.values(), columns=["sniffer_addr", "travel_ms", "n_links"])
-    return found.assign(site_id=links["site_id"].iloc[0])
+    return settled.values()

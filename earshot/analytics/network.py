@@ -51,7 +51,7 @@ def overlaps(readings: DataFrame, sniffers: DataFrame, rules: Rules = DEFAULT_RU
     shared = F.col("a.mask").bitwiseAND(F.col("b.mask"))
     either = F.col("n_a") + F.col("n_b") - F.col("n_shared")
     return (
-        pairs.pair_up(pairs.with_stripes(heard, scene), scene, "sniffer_addr", shared != 0)
+        pairs.pair_up(heard, pairs.find_crowds(heard, scene), "sniffer_addr", shared != 0)
         .groupBy(
             F.col("a.sniffer_addr").alias("sniffer_a"),
             F.col("b.sniffer_addr").alias("sniffer_b"),

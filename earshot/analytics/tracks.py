@@ -139,9 +139,11 @@ def frequent_routes(
         previous=-1,
     )
     came_from = F.when(F.col("previous.site_id") == F.col("site_id"), F.col("previous.zone_id"))
-    crossings = steps.select(
-        "adv_addr", "datetime", "site_id", came_from.alias("zone_2"), F.col("zone_id").alias("zone_3")
-    ).where(~F.col("zone_2").eqNullSafe(F.col("zone_3")))
+    crossings = (
+        steps.withColumns({"zone_2": came_from, "zone_3": F.col("zone_id")})
+        .where(~F.col("zone_2").eqNullSafe(F.col("zone_3")))
+        .select("slice", "adv_addr", "datetime", "site_id", "zone_2", "zone_3")
+    )
     trips = timeline.with_preceding(crossings, ["adv_addr"], "datetime", F.col("zone_2"), zone_1=1)
     route = ["zone_1", "zone_2", "zone_3"]
     by_use = Window.partitionBy("site_id").orderBy(F.desc("n_trips"), *route)

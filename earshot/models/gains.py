@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from earshot.functions.values import is_measured
 from earshot.operators import locate
 from earshot.operators.graphs import BLOCK_ROWS
+from earshot.operators.partitioning import fan_out
 from earshot.rules import DEFAULT_RULES, Rules
 from earshot.sources.locations import materialize
 
@@ -44,7 +45,7 @@ def calibrate(
     casts = materialize(_casts(readings, sniffers, rules))
     large_sites = casts.groupBy("site_id").count().where(F.col("count") > block_rows)
     offsets = (
-        casts.join(large_sites, "site_id", "anti")
+        fan_out(casts.join(large_sites, "site_id", "anti"), "site_id")
         .groupBy("site_id")
         .applyInPandas(
             lambda site: _solve_in_task(site, ridge),

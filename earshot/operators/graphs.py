@@ -4,12 +4,14 @@ Every loop runs until its result is final, however many passes that takes, and c
 in the shared checkpoint folder, so that a lost executor costs one pass at most.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from earshot.operators.partitioning import fan_out
 from earshot.sources.locations import materialize
 
 BLOCK_ROWS = 500_000
@@ -23,13 +25,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     that grows only with the logarithm of a component's size.
     """
     edges = links.toDF("node", "root")
-    edges = materialize(edges.mapInPandas(_local_forests, edges.schema))
+    edges = materialize(edges.mapInArrow(_local_forests, edges.schema))
     while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges
 
 
-def _local_forests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _local_forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parent: dict = {}
 
     def root_of(node):
@@ -40,11 +42,11 @@ def _local_forests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for links in batches:
         parent.clear()
-        for one, other in zip(links["node"], links["root"]):
+        for one, other in zip(*links.to_pydict().values()):
             smaller, larger = sorted((root_of(one), root_of(other)))
             parent[larger] = smaller
-        edges = [(node, root_of(node)) for node in parent if root_of(node) != node]
-        yield pd.DataFrame(edges, columns=["node", "root"])
+        nodes = [node for node in parent if root_of(node) != node]
+        yield pa.record_batch([nodes, list(map(root_of, nodes))], schema=links.schema)
 
 
 def _with_least(edges: DataFrame) -> DataFrame:
@@ -76,28 +78,31 @@ def page_rank(
 ) -> DataFrame:
     """The weighted PageRank ``rank`` of each ``node``, within ``tolerance`` of its true value.
 
-    ``edges`` has ``source``, ``target`` and ``share``, the chance of following the edge. Every
-    node must be the target of some edge, if need be of its own with share 0.
+    ``edges`` has ``source``, ``target`` and ``share``, the chance of following the edge. A node
+    without other edges can be listed by one to itself with share 0.
 
     The loop solves ``x = 1 + damping * flow(x)``, which is proportional to PageRank and needs no
     global sum for the nodes without exits. In that system no node's relative error exceeds the
     largest change of a step, and scaling to a sum of 1 at most doubles it.
     """
-    edges = materialize(edges)
-    even_start = F.lit(1 / (1 - damping)).alias("rank")
-    ranks = edges.select(F.col("target").alias("node"), even_start).distinct()
-    while True:
-        before = ranks.withColumnRenamed("rank", "before")
-        for _ in range(steps_per_pass):
-            ranks = (
-                edges.join(ranks.toDF("source", "rank"), "source")
-                .groupBy(F.col("target").alias("node"))
-                .agg((1 + damping * F.sum(F.col("share") * F.col("rank"))).alias("rank"))
-            )
-        ranks = materialize(ranks)
-        moved = F.abs(F.col("rank") - F.col("before")) > tolerance / 2.5
-        if ranks.join(before, "node").where(moved).isEmpty():
-            return ranks.withColumn("rank", F.col("rank") / ranks.select(F.sum("rank")).scalar())
+    edges = materialize(edges.select("source", "target", "share"))
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    # A weightless edge to itself keeps every node in the result, and hands on its last rank.
+    edges = fan_out(edges.union(nodes.select("node", "node", F.lit(0.0))), "source").persist()
+    inflow = (1 + damping * F.sum(F.col("share") * F.col("rank"))).alias("rank")
+    before = F.max(F.when(F.col("source") == F.col("target"), F.col("rank"))).alias("before")
+    ranks = nodes.withColumn("rank", F.lit(1 / (1 - damping)))
+    try:
+        while True:
+            for _ in range(steps_per_pass):
+                flows = edges.join(ranks.hint("shuffle_hash"), F.col("source") == F.col("node"))
+                ranks = flows.groupBy(F.col("target").alias("node")).agg(inflow, before)
+            ranks = materialize(ranks)
+            if ranks.where(F.abs(F.col("rank") - F.col("before")) > tolerance / 2.5).isEmpty():
+                total = ranks.select(F.sum("rank")).scalar()
+                return ranks.select("node", (F.col("rank") / total).alias("rank"))
+    finally:
+        edges.unpersist()
 
 
 def spread_least_labels(
@@ -106,7 +111,7 @@ def spread_least_labels(
     group: str,
     node: str,
     unit: Sequence[str],
-    relax: Callable[[pd.DataFrame], pd.DataFrame],
+    relax: Callable[[dict[str, list]], Iterable[tuple]],
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Spread labels along edges until no node can get a smaller one, as for shortest paths.
@@ -116,31 +121,38 @@ def spread_least_labels(
     pass settles a group that fits a block. Only larger groups go through further passes.
 
     Args:
-        edges: Rows with ``group``, ``node`` and whatever ``relax`` needs.
+        edges: Materialized rows with ``group``, ``node`` and whatever ``relax`` needs.
         labels: ``group``, ``node`` and the label's columns, which compare in order.
         group: The column that no edge crosses.
         node: The column by which an edge looks up the current label.
         unit: Columns whose equal rows must stay in one block.
-        relax: Takes a block's edges with their labels, null where there is none yet, and returns
-            the labels that they imply.
+        relax: Takes the columns of a block's edges and of their labels, None where there is none
+            yet. Returns the labels that these imply, as tuples that start with the node.
         block_rows: The bound on a task's memory.
     """
     key = [group, node]
     label = [name for name in labels.columns if name not in key]
-    schema = ", ".join(f"{name} {kind}" for name, kind in labels.dtypes)
+    schema = labels.select(*key, *label).schema.toNullable()
+    row_type = pa.struct(to_arrow_schema(schema))
+
+    def relax_block(block: pa.Table) -> pa.Table:
+        home = block[group][0].as_py()
+        offers = [(home, *offer) for offer in relax(block.to_pydict())]
+        return pa.Table.from_struct_array(pa.array(offers, row_type))
 
     def least(candidates: DataFrame) -> DataFrame:
         best = candidates.groupBy(*key).agg(F.min(F.struct(*label)).alias("label"))
         return best.select(*key, "label.*")
 
     def one_pass(blocks: DataFrame, known: DataFrame) -> DataFrame:
-        offers = blocks.join(known, key, "left").groupBy(group, "block").applyInPandas(relax, schema)
+        labelled = fan_out(blocks.drop("n_blocks").join(known, key, "left"), group, "block")
+        offers = labelled.groupBy(group, "block").applyInArrow(relax_block, schema)
         return least(known.unionByName(offers))
 
-    edges = materialize(edges)
     sizes = edges.groupBy(group).agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
+    sizes = materialize(sizes)
     blocks = edges.join(sizes, group).withColumn("block", F.pmod(F.xxhash64(*unit), "n_blocks"))
-    labels = one_pass(blocks, least(labels))
+    labels = one_pass(blocks, materialize(least(labels)))
     is_split = F.col("n_blocks") > 1
     if sizes.where(is_split).isEmpty():
         return labels

@@ -1,22 +1,24 @@
 """Exact medians of integers with many distinct values, for groups of any size."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_BAND_BITS = 12
+_BAND_BITS = 8
 
 
 def lower_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key, the ``median`` of the non-null values and their number, ``n_values``.
 
     An even count gives the lower middle value. Values are counted first. A histogram over bands
-    of 4,096 values then finds the band of the median, and only that band is searched, so no task
+    of 256 values then finds the band of the median, and only that band is searched, so no task
     holds all values of a key.
     """
     counts = (
-        rows.where(F.col(value).isNotNull())
+        rows.where(reduce(and_, (F.col(name).isNotNull() for name in (*keys, value))))
         .groupBy(*keys, value)
         .agg(F.count("*").alias("n"))
         .withColumn("band", F.shiftright(value, _BAND_BITS))

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.times import MICROS_PER_S, floor_div, period_number
+from earshot.operators.partitioning import fan_out
+from earshot.sources.locations import materialize
 
 SLOT_S = 10
 BLOCK_SLOTS = 30
@@ -26,9 +28,11 @@ def with_slot_bit(sightings: DataFrame, time: Column | str, lead_in: int = 0) ->
     sightings in those slots appear in two rows.
     """
     slot = period_number(time, SLOT_S)
-    blocks = F.sequence(floor_div(slot, BLOCK_SLOTS), floor_div(slot + lead_in, BLOCK_SLOTS))
+    block = floor_div(slot, BLOCK_SLOTS)
+    if lead_in:
+        block = F.explode_outer(F.sequence(block, floor_div(slot + lead_in, BLOCK_SLOTS)))
     place = (slot - F.col("block") * BLOCK_SLOTS + lead_in).cast("int")
-    return sightings.withColumn("block", F.explode_outer(blocks)).withColumns(
+    return sightings.withColumn("block", block).withColumns(
         {
             "phase": F.pmod(F.unix_micros(time), F.lit(_SLOT_MICROS)),
             "bit": F.call_function("shiftleft", F.lit(1).cast("long"), place),
@@ -58,31 +62,27 @@ def _time_of(place: Column, phase: Column) -> Column:
     return F.timestamp_micros((F.col("block") * BLOCK_SLOTS + place) * _SLOT_MICROS + phase)
 
 
-def with_stripes(
-    rows: DataFrame, group: Sequence[str], stripe_rows: int = STRIPE_ROWS
-) -> DataFrame:
-    """Add ``stripes``: into how many parts of about ``stripe_rows`` the row's group is cut."""
-    crowds = (
-        rows.groupBy(*group)
-        .agg(F.ceil(F.count("*") / stripe_rows).alias("stripes"))
-        .where(F.col("stripes") > 1)
-    )
-    return rows.join(crowds, list(group), "left").fillna({"stripes": 1})
+def find_crowds(rows: DataFrame, group: Sequence[str], stripe_rows: int = STRIPE_ROWS) -> DataFrame:
+    """The groups of over ``stripe_rows`` rows, with the number of ``stripes`` to cut each into."""
+    sizes = rows.groupBy(*group).agg(F.ceil(F.count("*") / stripe_rows).alias("stripes"))
+    return materialize(sizes.where(F.col("stripes") > 1))
 
 
-def pair_up(rows: DataFrame, group: Sequence[str], member: str, matches: Column) -> DataFrame:
+def pair_up(rows: DataFrame, crowds: DataFrame, member: str, matches: Column) -> DataFrame:
     """The pairs of a group's rows that meet ``matches``, as structs ``a`` and ``b``.
 
-    ``rows`` come from ``with_stripes``, and ``a`` has the smaller ``member``. The condition runs
-    inside the join, so pairs that fail it are never built.
+    ``crowds`` comes from ``find_crowds`` and defines the groups. ``a`` has the smaller ``member``.
+    The condition runs inside the join, so pairs that fail it are never built.
     """
-    details = F.struct(*(name for name in rows.columns if name not in (*group, "stripes")))
+    group = crowds.drop("stripes").columns
+    details = F.struct(*rows.drop(*group).columns)
+    striped = rows.join(crowds, group, "left").fillna({"stripes": 1})
     own_stripe = F.pmod(F.xxhash64(member), F.col("stripes"))
     every_stripe = F.explode_outer(F.sequence(F.lit(0), F.col("stripes") - 1))
-    left = rows.select(*group, own_stripe.alias("stripe"), details.alias("a"))
-    right = rows.select(*group, every_stripe.alias("stripe"), details.alias("b"))
+    left = striped.select(*group, own_stripe.alias("stripe"), details.alias("a"))
+    right = striped.select(*group, every_stripe.alias("stripe"), details.alias("b"))
     return (
-        left.hint("merge")
+        fan_out(left, *group, "stripe")
         .join(right, [*group, "stripe"])
         .where((F.col("a")[member] < F.col("b")[member]) & matches)
         .drop("stripe")

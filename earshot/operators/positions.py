@@ -76,40 +76,42 @@ def present(history: DataFrame, expiry_s: int) -> DataFrame:
     return latest_fixes(recent).withColumn("expires_at", plus("datetime", expiry_s))
 
 
+def arrival() -> Column:
+    """A fix as a struct that is greater the sooner the fix arrived, and on a tie the older it is."""
+    return F.struct(_earliness(), -F.unix_micros("datetime"), "seq", "datetime", "sniffer_addr")
+
+
 def accepted_fixes(history: DataFrame) -> DataFrame:
-    """The fixes that a store accepts on arrival, each with the accepted one before it.
+    """The fixes that a store accepts on arrival, each with the ``successor`` that replaces it.
 
-    A fix is accepted if it is newer than all that arrived earlier, that is, if it arrived before
-    all fixes of its time or later. Put that way, the replay runs along time and can be sliced.
-    ``previous`` is a struct of ``datetime`` and ``sniffer_addr``, null for a beacon's first fix.
+    A fix is accepted if it is newer than all that arrived earlier, that is, if no newer one
+    arrived before it. And it is replaced by the first newer one to arrive. Put that way, the
+    replay is one scan along time, which can be sliced. ``successor`` is an ``arrival`` or null.
     """
     fixes = first_arrivals(history, F.min("seq").alias("seq"))
     raced = timeline.with_running_max(
-        fixes, ["adv_addr"], "datetime", _earliness(), "earliest", backwards=True
-    )
-    accepted = raced.where(_earliness() == F.col("earliest")).select("seq", *FIX_COLUMNS)
-    return timeline.with_preceding(
-        accepted, ["adv_addr"], "datetime", F.struct("datetime", "sniffer_addr"), previous=1
+        fixes, ["adv_addr"], "datetime", arrival(), "successor", ahead=True
     )
+    return raced.where(F.col("successor").isNull() | (F.col("seq") <= F.col("successor.seq")))
 
 
-def is_update(expiry_s: int | None) -> Column:
-    """Whether an accepted fix found an entry to replace, if entries live ``expiry_s``."""
+def is_replaced(expiry_s: int | None) -> Column:
+    """Whether an accepted fix is still stored when its successor comes, given ``expiry_s``."""
     if expiry_s is None:
-        return F.col("previous").isNotNull()
-    return F.coalesce(F.col("datetime") < plus("previous.datetime", expiry_s), F.lit(False))
+        return F.col("successor").isNotNull()
+    return F.coalesce(F.col("successor.datetime") < plus("datetime", expiry_s), F.lit(False))
 
 
 def update_log(history: DataFrame, expiry_s: int | None = None) -> DataFrame:
     """Every accepted replacement of a stored position, also where the sniffer stays the same."""
     return (
         accepted_fixes(history)
-        .where(is_update(expiry_s))
+        .where(is_replaced(expiry_s))
         .select(
             "adv_addr",
-            "datetime",
-            F.col("previous.sniffer_addr").alias("from_sniffer"),
-            F.col("sniffer_addr").alias("to_sniffer"),
+            "successor.datetime",
+            F.col("sniffer_addr").alias("from_sniffer"),
+            F.col("successor.sniffer_addr").alias("to_sniffer"),
         )
     )
 

@@ -66,11 +66,13 @@ def with_preceding(
     """Add the ``value`` of rows that come earlier in time, however long ago.
 
     ``offsets`` name the new columns, as in ``previous=1, before_previous=2``. A column is null
-    if the key has too few earlier rows. Times must be unique within a key.
+    if the key has too few earlier rows. Times must be unique within a key. Rows that still have
+    the ``slice`` of ``with_adjacent`` save a shuffle.
     """
     depth = max(offsets.values())
     in_slice = Window.partitionBy("slice", *keys).orderBy(time)
-    local = rows.withColumn("slice", slice_of(time)).withColumns(
+    sliced = rows if "slice" in rows.columns else rows.withColumn("slice", slice_of(time))
+    local = sliced.withColumns(
         {
             "_opens": F.row_number().over(in_slice) <= depth,
             "_closes": F.lead(time, depth).over(in_slice).isNull(),
@@ -93,14 +95,15 @@ def with_running_max(
     time: str,
     value: Column,
     name: str,
-    backwards: bool = False,
+    ahead: bool = False,
 ) -> DataFrame:
-    """Add the greatest non-null ``value`` at or before each row's time, or at or after it.
+    """Add the greatest non-null ``value`` at or before each row's time.
 
-    With a struct that starts with the time, this carries the latest known value forward.
+    With a struct that starts with the time, this carries the latest known value forward. With
+    ``ahead``, the greatest is instead taken over the later rows, and times must be unique.
     ``keys`` must not be null. ``rows`` is read twice, so it should be cheap or materialized.
     """
-    ordered = F.desc if backwards else F.asc
+    ordered = F.desc if ahead else F.asc
     sliced = rows.withColumn("slice", slice_of(time))
     earlier_slices = (
         Window.partitionBy(*keys)
@@ -113,6 +116,8 @@ def with_running_max(
         .withColumn("_carried", F.max("_carried").over(earlier_slices))
     )
     in_slice = Window.partitionBy("slice", *keys).orderBy(ordered(time))
+    if ahead:
+        in_slice = in_slice.rowsBetween(Window.unboundedPreceding, -1)
     return (
         sliced.join(carried, ["slice", *keys], "left")
         .withColumn(name, F.greatest(F.max(value).over(in_slice), F.col("_carried")))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators import admission, positions
+from earshot.operators.partitioning import spread
 from earshot.sources.appends import append_once
 from earshot.sources.locations import run_folder
-from earshot.sources.tables import load, spread
+from earshot.sources.tables import load
 
 
 def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:

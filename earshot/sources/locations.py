@@ -84,6 +84,11 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that losing an executor loses nothing."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, so that losing an executor loses nothing.
+
+    Unlike a checkpoint, a Parquet table lets later steps prune columns, and gives the optimizer a
+    true size where an estimate would grow with every pass of a loop.
+    """
+    path = run_folder(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

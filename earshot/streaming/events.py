@@ -45,14 +45,12 @@ class PresenceEventJob(StreamJob):
         super().__init__(history.sparkSession, checkpoint)
         self._expiry_s = rules.expiry_s
         self._log = TimeoutLog(self.spark, table, PRESENCE_EVENT, "event_time", period_hours * HOUR_S)
-        self.add_stage("events", history.where(positions.is_complete()), self._write_events)
+        fixes = history.where(positions.is_complete())
+        self.add_stage("events", fixes, self._write_events, cache=False)
 
     def result(self) -> DataFrame:
         return self._log.read()
 
-    def _expiry(self, time: str, sniffer: str) -> Column:
-        return _event(plus(time, self._expiry_s), "expire", F.col(sniffer), None)
-
     def _write_events(self, batch: DataFrame, commit: str) -> None:
         stored = self._log.open_rows().select(
             F.lit(_BEFORE_ANY_ARRIVAL).alias("seq"),
@@ -62,22 +60,27 @@ class PresenceEventJob(StreamJob):
         )
         fixes = batch.select(stored.columns).union(stored)
 
-        is_update = positions.is_update(self._expiry_s)
-        written = _event(
-            F.col("datetime"),
+        time, sniffer, successor = F.col("datetime"), F.col("sniffer_addr"), F.col("successor")
+
+        is_update = positions.is_replaced(self._expiry_s)
+        expiry = F.when(~is_update, _event(plus(time, self._expiry_s), "expire", sniffer, None))
+        next_write = _event(
+            successor["datetime"],
             F.when(is_update, "update").otherwise("insert"),
-            F.when(is_update, F.col("previous.sniffer_addr")),
-            F.col("sniffer_addr"),
+            F.when(is_update, sniffer),
+            successor["sniffer_addr"],
         )
-        lapsed = F.when(~is_update, self._expiry("previous.datetime", "previous.sniffer_addr"))
-        settled = (
-            positions.accepted_fixes(fixes)
-            .where(F.col("seq") != _BEFORE_ANY_ARRIVAL)
-            .select("adv_addr", F.inline(F.array(written, lapsed)), F.lit(False).alias("is_open"))
-            .where(F.col("event_time").isNotNull())
+        sequels = positions.accepted_fixes(fixes).select(
+            "adv_addr", F.inline(F.array(expiry, next_write)), successor.isNull().alias("is_open")
         )
-        upcoming = positions.latest_fixes(fixes).select(
-            "adv_addr", F.inline(F.array(self._expiry("datetime", "sniffer_addr"))), F.lit(True)
+        first_writes = (
+            fixes.groupBy("adv_addr")
+            .agg(F.max(positions.arrival()).alias("first"))
+            .select("adv_addr", "first.*")
+            .where(F.col("seq") != _BEFORE_ANY_ARRIVAL)
+            .select("adv_addr", F.inline(F.array(_event(time, "insert", None, sniffer))))
+            .withColumn("is_open", F.lit(False))
         )
+        events = sequels.union(first_writes).where(F.col("event_time").isNotNull())
         is_due = F.col("event_time") <= positions.newest_time(fixes)
-        self._log.advance(settled.union(upcoming), commit, F.col("is_open"), is_due)
+        self._log.advance(events, commit, F.col("is_open"), is_due)

@@ -58,14 +58,17 @@ class StreamJob:
         beats = self.spark.readStream.text(self._heartbeats.path)
         return beats.select(F.timestamp_seconds(F.col("value").cast("long")).alias("until"))
 
-    def add_stage(self, name: str, rows: DataFrame, write: BatchWriter) -> None:
-        """Add a query that calls ``write(batch, commit)`` for each non-empty micro-batch."""
+    def add_stage(self, name: str, rows: DataFrame, write: BatchWriter, cache: bool = True) -> None:
+        """Add a query that calls ``write(batch, commit)`` for each non-empty micro-batch.
+
+        ``cache`` may be turned off for a plain scan, which is cheaper to repeat than to cache.
+        """
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
             try:
                 # Counting runs every partition, which stateful queries need even on a repeat.
-                if batch.count():
+                has_rows = batch.persist().count() > 0 if cache else not batch.isEmpty()
+                if has_rows:
                     # The session of a stateful query has adaptive execution turned off. In the
                     # job's own session, the writer's joins get skew handling again.
                     adopted = no_rows(self.spark, batch.schema).union(batch)

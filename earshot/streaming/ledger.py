@@ -31,7 +31,7 @@ class LedgerJob(StreamJob, ABC):
         ledger = (self.checkpoint / "ledger").path
         schema = f"{schemas.FIX}, commit string"
         self._ledger = PeriodTable(self.spark, ledger, schema, "datetime", period_s)
-        self.add_stage("follow", history.where(positions.is_complete()), self._enter)
+        self.add_stage("follow", history.where(positions.is_complete()), self._enter, cache=False)
 
     @abstractmethod
     def update(self, fixes: DataFrame, periods: set[int], commit: str) -> None:

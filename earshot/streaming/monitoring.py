@@ -68,8 +68,9 @@ class SnifferSilenceJob(StreamJob):
         super().__init__(readings.sparkSession, checkpoint)
         self._silence_s = silence_s
         self._log = TimeoutLog(self.spark, table, SILENCE, "resumed_at", DAY_S)
-        reports = readings.where(admission.is_own_sniffer(rules))
-        self.add_stage("watch", reports.select("sniffer_addr", "publish_time").dropna(), self._watch)
+        own = readings.where(admission.is_own_sniffer(rules))
+        reports = own.select("sniffer_addr", "publish_time").dropna()
+        self.add_stage("watch", reports, self._watch, cache=False)
 
     def result(self) -> DataFrame:
         return self._log.read()

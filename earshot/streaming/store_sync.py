@@ -18,4 +18,4 @@ class StoreSyncJob(StreamJob):
     def __init__(self, history: DataFrame, *, store: str, checkpoint: str) -> None:
         super().__init__(history.sparkSession, checkpoint)
         self.store = PositionStore(self.spark, store)
-        self.add_stage("sync", history, self.store.upsert)
+        self.add_stage("sync", history, self.store.upsert, cache=False)

@@ -7,6 +7,7 @@ from pyspark.sql.window import WindowSpec
 from earshot.functions.times import HOUR_S, plus
 from earshot.operators import timeline
 from earshot.rules import DEFAULT_RULES, Rules
+from earshot.sources.locations import materialize
 from earshot.streaming.ledger import LedgerJob
 from earshot.streaming.sinks import PeriodTable
 
@@ -50,7 +51,7 @@ class VisitJob(LedgerJob):
         # A visit is filed under its end, which may lie any time after a fix that belongs to it.
         periods = periods | self._stops.periods_from(min(periods))
         known = self._stops.read(periods).drop("last_seen")
-        stops = known.unionByName(self._stops_within_slices(fixes.where("is_new")))
+        stops = known.unionByName(materialize(self._stops_within_slices(fixes.where("is_new"))))
         self._stops.replace(self._with_visits_joined(stops), commit, periods)
         visits = (
             self._stops.read(periods)

@@ -42,10 +42,10 @@ def test_sliced_lags_equal_those_of_a_plain_window(series):
     assert_rows(sliced, series.select("*", *(F.lag("value", n).over(whole_key()) for n in (1, 3))))
 
 
-@pytest.mark.parametrize("backwards", [False, True])
-def test_sliced_running_max_equals_that_of_a_plain_window(series, backwards):
-    span = (0, Window.unboundedFollowing) if backwards else (Window.unboundedPreceding, 0)
-    sliced = timeline.with_running_max(series, ["key"], "time", F.col("value"), "top", backwards)
+@pytest.mark.parametrize("ahead", [False, True])
+def test_sliced_running_max_equals_that_of_a_plain_window(series, ahead):
+    span = (1, Window.unboundedFollowing) if ahead else (Window.unboundedPreceding, 0)
+    sliced = timeline.with_running_max(series, ["key"], "time", F.col("value"), "top", ahead)
     assert_rows(sliced, series.select("*", F.max("value").over(whole_key().rowsBetween(*span))))
 
 
