@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.times import MINUTE_S, period_number
 from earshot.operators import pairs
+from earshot.operators.partitioning import find_crowds
 from earshot.sources.locations import materialize
 
 
@@ -29,7 +30,7 @@ def companions(
     buckets = materialize(buckets.where(F.col("size") >= min_trail))
     sizes_allow_it = F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= min_similarity
     candidates = (
-        pairs.pair_up(buckets, pairs.find_crowds(buckets, ["bucket"]), "adv_addr", sizes_allow_it)
+        pairs.pair_up(buckets, find_crowds(buckets, ["bucket"]), "adv_addr", sizes_allow_it)
         .select("a.adv_addr", "b.adv_addr", F.col("a.size") + F.col("b.size"))
         .toDF("adv_a", "adv_b", "both_sizes")
         .distinct()

@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from earshot.functions.times import HOUR_S, MICROS_PER_S, period_start
 from earshot.operators import graphs, pairs
+from earshot.operators.partitioning import STRIPE_ROWS, find_crowds
 from earshot.sources.locations import materialize
 
 _VENUE = ["block", "phase", "sniffer_addr"]
 
 
-def contacts(
-    fixes: DataFrame, min_meetings: int = 6, stripe_rows: int = pairs.STRIPE_ROWS
-) -> DataFrame:
+def contacts(fixes: DataFrame, min_meetings: int = 6, stripe_rows: int = STRIPE_ROWS) -> DataFrame:
     """Every pair of beacons with at least ``min_meetings`` meetings, counted in full.
 
     A crowd that soon parts yields no pairs. Each beacon sets aside its most crowded blocks as
@@ -28,13 +27,20 @@ def contacts(
     blocks set aside looked up.
     """
     stays = materialize(pairs.attendance(fixes, ["sniffer_addr", "adv_addr"], "datetime"))
-    crowds = pairs.find_crowds(stays, _VENUE, stripe_rows)
-    if crowds.isEmpty():
-        return _totals(_per_sniffer(_meetings(stays, crowds)), min_meetings)
-    aside = materialize(_brief_crowd_stays(stays.join(crowds, _VENUE), min_meetings - 1))
-    rest = stays.join(aside, [*_VENUE, "adv_addr"], "anti")
-    found = materialize(_per_sniffer(_meetings(rest, crowds)))
-    return _totals(found.union(_per_sniffer(_looked_up(found, aside, stays))), min_meetings)
+    crowds = find_crowds(stays, _VENUE, stripe_rows)
+    if not crowds.isEmpty():
+        crowded = stays.join(crowds, _VENUE)
+        aside = materialize(_brief_crowd_stays(crowded, min_meetings - 1))
+        # The look-ups cost about as much as half of the comparisons.
+        if 2 * _comparisons(aside) >= _comparisons(crowded):
+            rest = stays.join(aside, [*_VENUE, "adv_addr"], "anti")
+            found = materialize(_per_sniffer(_meetings(rest, crowds)))
+            return _totals(found.union(_per_sniffer(_looked_up(found, aside, stays))), min_meetings)
+    return _totals(_per_sniffer(_meetings(stays, crowds)), min_meetings)
+
+
+def _comparisons(crowded: DataFrame) -> int:
+    return crowded.agg(F.sum("stripes")).first()[0] or 0
 
 
 def _brief_crowd_stays(crowded: DataFrame, max_fixes: int) -> DataFrame:
@@ -44,7 +50,7 @@ def _brief_crowd_stays(crowded: DataFrame, max_fixes: int) -> DataFrame:
         .where(F.col("place") <= max_fixes)
         .withColumn("n_fixes", F.sum(F.bit_count("mask")).over(most_crowded_first))
         .where(F.col("n_fixes") <= max_fixes)
-        .select(*_VENUE, "adv_addr", "mask")
+        .select(*_VENUE, "adv_addr", "mask", "stripes")
     )
 
 
@@ -116,7 +122,7 @@ def encounters(
     fixes: DataFrame,
     within_s: int = 30,
     is_new: Column | None = None,
-    stripe_rows: int = pairs.STRIPE_ROWS,
+    stripe_rows: int = STRIPE_ROWS,
 ) -> DataFrame:
     """Per pair of beacons, sniffer and UTC hour, their fixes at most ``within_s`` apart.
 
@@ -160,7 +166,7 @@ def encounters(
         return pairs.first_time(matched, F.col(later)["phase"], lead_in=reach)
 
     has_news = (F.col("a.mask") != F.col("a.old")) | (F.col("b.mask") != F.col("b.old"))
-    crowds = pairs.find_crowds(stays, ["block", "sniffer_addr"], stripe_rows)
+    crowds = find_crowds(stays, ["block", "sniffer_addr"], stripe_rows)
     return (
         pairs.pair_up(stays, crowds, "adv_addr", has_news)
         .select(

@@ -65,7 +65,10 @@ def times_to_exit(
 ) -> DataFrame:
     """Per listed sniffer, the least ``travel_ms`` to an entrance and its fewest ``n_links``."""
     entrances = sniffers.where(is_kind("zone_kind", "entrance")).select(
-        "site_id", "sniffer_addr", F.lit(0).cast("long").alias("travel_ms"), F.lit(0).alias("n_links")
+        "site_id",
+        "sniffer_addr",
+        F.lit(0).cast("long").alias("travel_ms"),
+        F.lit(0).alias("n_links"),
     )
     reached = graphs.spread_least_labels(
         materialize(links.withColumnRenamed("to_sniffer", "sniffer_addr")),
@@ -82,8 +85,8 @@ def times_to_exit(
 def _walk_back_from_exits(links: dict[str, list]) -> Iterable[tuple]:
     """Dijkstra's algorithm on one block, against the direction of its links."""
     leading_to = defaultdict(list)
-    for origin, target, cost_ms in zip(links["from_sniffer"], links["sniffer_addr"], links["cost_ms"]):
-        leading_to[target].append((origin, cost_ms))
+    for target, *link in zip(links["sniffer_addr"], links["from_sniffer"], links["cost_ms"]):
+        leading_to[target].append(link)
     labels = set(zip(links["travel_ms"], links["n_links"], links["sniffer_addr"]))
     queue = sorted(label for label in labels if label[0] is not None)
     settled = {}

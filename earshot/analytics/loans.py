@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.times import HOUR_S, period_start, plus, utc_date
 from earshot.operators import positions, timeline
+from earshot.operators.partitioning import find_crowds, striped_join
 from earshot.rules import DEFAULT_RULES, Rules
 
 
@@ -19,10 +20,9 @@ def with_loan(fixes: DataFrame, loans: DataFrame) -> DataFrame:
     hourly = fixes.withColumn("hour", period_start("datetime", HOUR_S))
     starts = F.greatest("valid_from", "hour")
     ends = F.least("valid_to", plus("hour", HOUR_S))
+    hours_seen = hourly.select("adv_addr", "hour").distinct()
     claims = (
-        hourly.select("adv_addr", "hour")
-        .distinct()
-        .join(loans, "adv_addr")
+        striped_join(loans, hours_seen, find_crowds(loans, ["adv_addr"]), "loan_id")
         .where(starts < ends)
         .groupBy(
             F.col("hour").alias("claim_hour"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from earshot.analytics.quality import clock_skews, fixes_with_margin
 from earshot.functions.values import best_by, is_measured
 from earshot.operators import admission, pairs
+from earshot.operators.partitioning import find_crowds
 from earshot.rules import DEFAULT_RULES, Rules
 from earshot.sources.locations import materialize
 
@@ -51,7 +52,7 @@ def overlaps(readings: DataFrame, sniffers: DataFrame, rules: Rules = DEFAULT_RU
     shared = F.col("a.mask").bitwiseAND(F.col("b.mask"))
     either = F.col("n_a") + F.col("n_b") - F.col("n_shared")
     return (
-        pairs.pair_up(heard, pairs.find_crowds(heard, scene), "sniffer_addr", shared != 0)
+        pairs.pair_up(heard, find_crowds(heard, scene), "sniffer_addr", shared != 0)
         .groupBy(
             F.col("a.sniffer_addr").alias("sniffer_a"),
             F.col("b.sniffer_addr").alias("sniffer_b"),

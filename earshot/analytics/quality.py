@@ -95,7 +95,9 @@ def locate_with_true_clocks(
     return fixes.select("adv_addr", "datetime", "sniffer_addr", "n_corrected")
 
 
-def sweep_window_lengths(readings: DataFrame, lengths_s: Sequence[int] = (5, 10, 30, 60)) -> DataFrame:
+def sweep_window_lengths(
+    readings: DataFrame, lengths_s: Sequence[int] = (5, 10, 30, 60)
+) -> DataFrame:
     """Per window length, how many fixes it gives and how often adjacent ones differ.
 
     The readings are read and shuffled once, as sums over the longest period that divides all

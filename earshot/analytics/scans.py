@@ -15,7 +15,9 @@ def _is_usable() -> Column:
 
 def has_usable_sample() -> Column:
     """Whether some sniffer heard the scan with a real signal strength."""
-    return F.exists("samples", lambda one: one["sniffer_addr"].isNotNull() & is_measured(one["rssi"]))
+    return F.exists(
+        "samples", lambda sample: sample["sniffer_addr"].isNotNull() & is_measured(sample["rssi"])
+    )
 
 
 def usable_samples(scans: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from earshot.functions.times import HOUR_S, millis_between, period_start, utc_da
 
 # A HyperLogLog sketch of 2 ** 13 registers takes up to 8 KB and errs by about 1.2 percent.
 _HLL_BITS = 13
+# A KLL sketch of this size is exact up to as many values, and beyond errs by 0.1 percent in rank.
+_KLL_SIZE = 3_000
 _MERGE_GROUPS = 64
 
 
@@ -23,11 +25,9 @@ def distinct_devices(readings: DataFrame, sniffers: DataFrame) -> DataFrame:
     hour = period_start("event_time", HOUR_S).alias("hour_start")
     level = F.get(F.lit(["site_hour", "site", "all"]), F.bit_count(F.grouping_id()))
     return (
-        readings.groupBy("sniffer_addr", hour, "adv_addr")
-        .count()
+        readings.groupBy("sniffer_addr", hour)
+        .agg(F.count("*").alias("n_readings"), _advertisers())
         .join(sniffers, "sniffer_addr")
-        .groupBy("site_id", "hour_start")
-        .agg(F.sum("count").alias("n_readings"), _advertisers())
         .rollup("site_id", "hour_start")
         .agg(
             level.alias("level"),
@@ -59,31 +59,31 @@ def rolling_beacons(summaries: DataFrame, days: int = 7) -> DataFrame:
 
 
 def signal_quantiles(
-    readings: DataFrame, percentiles: Sequence[int] = (5, 50, 95, 99), rank_error: float = 0.001
+    readings: DataFrame, percentiles: Sequence[int] = (5, 50, 95, 99)
 ) -> DataFrame:
     """Percentiles of ``rssi`` and ``delay_ms`` per sniffer, and overall under a null sniffer.
 
-    Each estimate is one of the values, and its rank is off by ``rank_error`` at most.
+    Each estimate is one of the values. The overall sketch is merged from those of the sniffers.
     """
-    values = readings.select(
-        "sniffer_addr",
-        F.col("rssi").cast("long"),
-        millis_between("event_time", "publish_time").alias("delay_ms"),
-    )
-    shares = [percentile / 100 for percentile in percentiles]
+    measures = {"rssi": F.col("rssi"), "delay_ms": millis_between("event_time", "publish_time")}
     summaries = [
         F.struct(
-            F.lit(measure).alias("measure"),
-            F.count(measure).alias("n_values"),
-            F.percentile_approx(measure, shares, math.ceil(1 / rank_error)).alias("estimates"),
+            F.lit(name).alias("measure"),
+            F.count(value).alias("n_values"),
+            F.kll_sketch_agg_bigint(value, _KLL_SIZE).alias("sketch"),
         )
-        for measure in ("rssi", "delay_ms")
+        for name, value in measures.items()
     ]
+    shares = F.lit([percentile / 100 for percentile in percentiles])
+    estimates = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch"), shares)
     percentile = F.get(F.lit(list(percentiles)), "pos").alias("percentile")
     return (
-        values.rollup("sniffer_addr")
+        readings.groupBy("sniffer_addr")
         .agg(F.array(*summaries).alias("summaries"))
         .select("sniffer_addr", F.inline("summaries"))
+        .where(F.col("n_values") > 0)
+        .groupingSets([["measure", "sniffer_addr"], ["measure"]], "measure", "sniffer_addr")
+        .agg(F.sum("n_values").alias("n_values"), estimates.alias("estimates"))
         .select("*", F.posexplode("estimates").alias("pos", "estimate"))
         .select("sniffer_addr", "measure", percentile, "n_values", "estimate")
     )

@@ -55,18 +55,16 @@ def trilaterate(
     """
     loss = F.coalesce("rssi_at_1m", F.lit(TYPICAL_RSSI_AT_1M)) - F.col("rssi")
     rated = readings.where(is_measured()).join(makers, "adv_constructor", "left")
+    circles = F.sort_array(F.collect_list(F.struct("x_m", "y_m", amplitude("loss").alias("range"))))
     scenes = (
         locate.summarize_sniffers(rated, rules, loss=F.avg(loss))
         .join(sniffers.where(is_placed()), "sniffer_addr")
-        .withColumn("circle", F.struct("x_m", "y_m", amplitude("loss").alias("range_m")))
         .groupBy("adv_addr", F.col("window.start").alias("window_start"), "site_id")
-        .agg(F.count("*").alias("n_sniffers"), F.sort_array(F.collect_list("circle")).alias("circles"))
+        .agg(F.count("*").alias("n_sniffers"), circles.alias("circles"))
         .where(F.col("n_sniffers") >= 3)
     )
-    schema = scenes.drop("circles").schema
-    for name in ("x_m", "y_m", "misfit_m"):
-        schema = schema.add(name, "double")
-    return scenes.mapInArrow(_fit_scenes, schema)
+    kept = scenes.drop("circles").schema.toDDL()
+    return scenes.mapInArrow(_fit_scenes, f"{kept}, x_m double, y_m double, misfit_m double")
 
 
 def _fit_scenes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -66,7 +66,9 @@ def predict_positions(training: DataFrame, scans: DataFrame) -> DataFrame:
 def radio_map(training: DataFrame) -> DataFrame:
     """Per spot and sniffer the ``typical`` level, with the spot's labels and ``n_scans``."""
     cell = (F.when(is_placed(), F.floor(F.col(axis) / SPOT_M)) for axis in ("x_m", "y_m"))
-    spotted = training.withColumn("spot", F.xxhash64(F.to_json(F.array("zone_id", "floor_no", *cell))))
+    # As JSON the parts keep their places, whereas a hash would skip the null ones.
+    name = F.to_json(F.array("zone_id", "floor_no", *cell))
+    spotted = training.withColumn("spot", F.xxhash64(name))
     spot = ["site_id", "spot"]
     labels = spotted.groupBy(*spot).agg(
         F.count("*").alias("n_scans"),

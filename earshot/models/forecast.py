@@ -41,32 +41,27 @@ def forecast_day(loads: DataFrame, first_day: int, target_day: int) -> DataFrame
     weighted_load = F.sum(weight(F.col("day")) * F.col("load")).alias("past_load")
     actual = F.sum(F.when(F.col("day") == target_day, F.col("load"))).alias("actual_beacons")
 
-    per_hour = loads.where(F.col("day") < target_day).groupBy("hour").agg(weighted_load)
-    shape = per_hour.select(
-        "hour", (F.col("past_load") / per_hour.select(F.sum("past_load")).scalar()).alias("shape")
-    )
+    past_loads = loads.where(F.col("day") < target_day)
+    per_hour = past_loads.groupBy("hour").agg(weighted_load)
+    share = F.col("past_load") / per_hour.select(F.sum("past_load")).scalar()
+    # The daily shape has 24 rows at most.
+    shape = F.broadcast(per_hour.select("hour", share.alias("shape")))
+    per_site_hour = loads.groupBy("site_id", "hour").agg(weighted_load, actual)
+
     site_load = F.sum("past_load").over(Window.partitionBy("site_id"))
-    prior = F.col("site_load") / F.col("n_days") * F.col("shape")
+    prior = site_load / F.col("n_days") * F.col("shape")
     forecast = (F.col("past_load") + PRIOR_DAYS * prior) / (F.col("n_days") + PRIOR_DAYS)
+    hour_start = F.timestamp_seconds(F.col("hour").cast("long") * HOUR_S + target_day * DAY_S)
     return (
-        loads.where(F.col("day") < target_day)
-        .select("site_id")
+        past_loads.select("site_id")
         .distinct()
         .withColumn("n_days", n_days)
-        .withColumn("hour", F.explode(F.lit(list(range(24)))))
-        .join(loads.groupBy("site_id", "hour").agg(weighted_load, actual), ["site_id", "hour"], "left")
-        # The shape has one row per hour of the day.
-        .join(F.broadcast(shape), "hour", "left")
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .join(per_site_hour, ["site_id", "hour"], "left")
+        .join(shape, "hour", "left")
         .fillna(0)
-        .withColumn("site_load", site_load)
-        .select(
-            "site_id",
-            F.timestamp_seconds(F.col("hour").cast("long") * HOUR_S + target_day * DAY_S).alias(
-                "hour_start"
-            ),
-            "actual_beacons",
-            forecast.alias("forecast_beacons"),
-        )
+        .withColumns({"hour_start": hour_start, "forecast_beacons": forecast})
+        .select("site_id", "hour_start", "actual_beacons", "forecast_beacons")
     )
 
 

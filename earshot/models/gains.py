@@ -53,7 +53,8 @@ def calibrate(
         )
     )
     if not large_sites.isEmpty():
-        offsets = offsets.union(_solve_across_tasks(casts.join(large_sites, "site_id", "semi"), ridge))
+        large = casts.join(large_sites, "site_id", "semi")
+        offsets = offsets.union(_solve_across_tasks(large, ridge))
     return offsets.withColumn("gain", F.pow(10.0, F.col("offset") / 10)).drop("offset")
 
 
@@ -80,7 +81,7 @@ def _solve_in_task(casts: pd.DataFrame, ridge: float) -> pd.DataFrame:
     sniffer, addresses = pd.factorize(casts["sniffer_addr"])
     cast, _ = pd.factorize(casts["cast"])
     coupling = (casts["n_scenes"] / casts["size"]).to_numpy()
-    n_scenes = np.bincount(sniffer, casts["n_scenes"])
+    n_scenes = np.bincount(sniffer, casts["n_scenes"]).astype(int)
     diagonal = n_scenes + ridge
 
     residual = np.bincount(sniffer, casts["excess"])
@@ -92,7 +93,7 @@ def _solve_in_task(casts: pd.DataFrame, ridge: float) -> pd.DataFrame:
         effect = diagonal * direction - pull
         step = energy / (direction @ effect)
         offset, residual, last_energy = offset + step * direction, residual - step * effect, energy
-    return pd.DataFrame({"sniffer_addr": addresses, "n_scenes": n_scenes.astype(int), "offset": offset})
+    return pd.DataFrame({"sniffer_addr": addresses, "n_scenes": n_scenes, "offset": offset})
 
 
 def _solve_across_tasks(casts: DataFrame, ridge: float) -> DataFrame:
@@ -109,15 +110,18 @@ def _solve_across_tasks(casts: DataFrame, ridge: float) -> DataFrame:
         worst, energy = state.agg(F.max(F.abs(residual)), F.sum(residual**2 / diagonal)).first()
         if worst <= ridge * _TOLERANCE_DB:
             return state.select("sniffer_addr", "n_scenes", "offset")
-        state = state.withColumn("direction", residual / diagonal + energy / last_energy * direction)
-        totals = casts.join(state, "sniffer_addr").groupBy("cast").agg(F.sum(direction).alias("total"))
+        turned = residual / diagonal + energy / last_energy * direction
+        state = state.withColumn("direction", turned)
+        members = casts.join(state, "sniffer_addr")
+        totals = members.groupBy("cast").agg(F.sum(direction).alias("total"))
         pulls = (
             casts.join(totals, "cast")
             .groupBy("sniffer_addr")
             .agg(F.sum(F.col("n_scenes") / F.col("size") * F.col("total")).alias("pull"))
         )
         pulled = state.join(pulls, "sniffer_addr")
-        state = materialize(pulled.withColumn("effect", diagonal * direction - F.col("pull")).drop("pull"))
+        pulled = pulled.withColumn("effect", diagonal * direction - F.col("pull"))
+        state = materialize(pulled.drop("pull"))
         step = energy / state.agg(F.sum(direction * effect)).first()[0]
         moved = {"offset": F.col("offset") + step * direction, "residual": residual - step * effect}
         state, last_energy = state.withColumns(moved), energy

@@ -35,10 +35,11 @@ def moves_with_approach(fixes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 def predict(training: DataFrame, moves: DataFrame) -> DataFrame:
     """Add ``predicted_sniffer`` to ``moves``; null if no training move leaves their sniffer."""
     counts = training.groupBy(*_APPROACH, "to_sniffer").agg(F.count("*").alias("n"))
+    leaving = F.sum("n").over(Window.partitionBy("from_sniffer"))
     flows = (
         counts.groupBy("from_sniffer", "to_sniffer")
-        .agg(F.sum("n").alias("share"))
-        .withColumn("share", F.col("share") / F.sum("share").over(Window.partitionBy("from_sniffer")))
+        .agg(F.sum("n").alias("n"))
+        .select("from_sniffer", "to_sniffer", (F.col("n") / leaving).alias("share"))
     )
     usual = flows.groupBy("from_sniffer").agg(best_by("to_sniffer", "share").alias("usual"))
     specific = (

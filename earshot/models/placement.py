@@ -1,4 +1,9 @@
-"""Where unlisted or unplaced sniffers hang, judging by the beacons they hear with placed ones."""
+"""Where unlisted or unplaced sniffers hang, judging by the devices they hear with placed ones.
+
+Two sniffers can only both hear a beacon loudly if they hang close together. How that shared level
+falls with distance is learned from the placed sniffers. A *stray* is then put at the lattice
+point that best fits its implied distances to the placed ones.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +13,17 @@ from earshot.operators import admission, locate
 from earshot.rules import DEFAULT_RULES, Rules
 from earshot.sources.locations import materialize
 
-_SIGHTING = ["datetime", "adv_addr"]
+LATTICE_M = 2.0
+# How far from the centre of its neighbours a stray is looked for, and what each step away costs.
+SEARCH_STEPS = 8
+STEP_COST = 0.004
+# Sniffers are not hung within this many steps of each other, which settles most mirror images.
+CLEARANCE_STEPS = 3
+# A link of this many sightings is trusted half.
+HALF_TRUST_SIGHTINGS = 3
+
+_FLOOR = ["site_id", "floor_no"]
+_UNKNOWN_FLOOR = -(2**31)
 
 
 def place_sniffers(
@@ -16,14 +31,16 @@ def place_sniffers(
 ) -> DataFrame:
     """One row per own sniffer that reports but is ``unlisted``, or listed but ``unplaced``.
 
-    Takes all readings. ``site_id``, ``floor_no``, ``x_m`` and ``y_m`` are estimates from
-    ``n_sightings`` shared with placed sniffers, and null without any; a listed site or floor is
-    kept. ``site_share`` is the part of the evidence that speaks for the site.
+    Takes all readings, as foreign devices show nearness as well as own ones. ``site_id``,
+    ``floor_no``, ``x_m`` and ``y_m`` are estimates from ``n_neighbours`` placed sniffers on that
+    floor, and null without any; a listed site or floor is kept. ``floor_share`` is the part of the
+    shared sightings that speaks for that site and floor.
 
     ``replaces`` names a listed sniffer that never reports and hangs within ``reach_m`` of an
     unlisted one on the same floor, if each is the other's nearest such partner.
     """
-    reporting = readings.where(admission.is_own_sniffer(rules)).select("sniffer_addr").distinct()
+    heard = readings.where(admission.is_own_sniffer(rules))
+    reporting = heard.select("sniffer_addr").distinct()
     register = materialize(
         reporting.withColumn("reports", F.lit(True)).join(sniffers, "sniffer_addr", "full")
     )
@@ -34,17 +51,21 @@ def place_sniffers(
         F.col("site_id").alias("listed_site"),
         F.col("floor_no").alias("listed_floor"),
     )
-    usable = admission.own_readings(readings, rules).where(is_measured())
-    estimates = _estimates(locate.sniffer_scores(usable, rules=rules), sniffers, strays)
+    anchors = register.where(F.col("reports") & is_placed()).fillna({"floor_no": _UNKNOWN_FLOOR})
+    anchors = anchors.select(F.col("sniffer_addr").alias("anchor"), *_FLOOR, "x_m", "y_m")
+    links = _links(locate.sniffer_scores(heard.where(is_measured()), rules=rules), sniffers)
+    links = _with_implied_distance(materialize(links.join(anchors, "anchor")), anchors)
+    on_floors = materialize(_on_likeliest_floor(links.join(strays, "sniffer_addr")))
+    estimates = _best_points(on_floors, anchors)
     placed = strays.join(estimates, "sniffer_addr", "left").select(
         "sniffer_addr",
         "status",
         F.coalesce("listed_site", "site_id").alias("site_id"),
-        F.coalesce("listed_floor", "floor_no").alias("floor_no"),
-        "x_m",
-        "y_m",
-        F.coalesce("n_sightings", F.lit(0)).alias("n_sightings"),
-        "site_share",
+        F.coalesce("listed_floor", F.nullif("floor_no", F.lit(_UNKNOWN_FLOOR))).alias("floor_no"),
+        (F.col("point.across") * LATTICE_M).alias("x_m"),
+        (F.col("point.up") * LATTICE_M).alias("y_m"),
+        F.coalesce("n_neighbours", F.lit(0)).alias("n_neighbours"),
+        "floor_share",
     )
     placed = materialize(placed)
     newcomers = placed.where((F.col("status") == "unlisted") & is_placed())
@@ -52,47 +73,107 @@ def place_sniffers(
     return placed.join(_replacements(newcomers, silent, reach_m), "sniffer_addr", "left")
 
 
-def _power() -> Column:
-    return F.pow(10.0, F.col("score") / 10)
-
-
-def _centre(weight: Column) -> list[Column]:
-    return [(F.sum(weight * F.col(axis)) / F.sum(weight)).alias(axis) for axis in ("x_m", "y_m")]
+def _links(scores: DataFrame, sniffers: DataFrame) -> DataFrame:
+    """The mean ``level`` at which two sniffers shared ``n`` sightings, in both directions.
 
-
-def _estimates(scores: DataFrame, sniffers: DataFrame, strays: DataFrame) -> DataFrame:
-    """Each stray's place: the mean of its beacons' places, weighted by how loud it heard them."""
-    beacon_places = (
-        scores.join(sniffers.where(is_placed()), "sniffer_addr")
-        .groupBy(*_SIGHTING)
+    A sighting links only its loudest sniffer to the others, so the work stays linear.
+    """
+    sighting = ["datetime", "adv_addr"]
+    loudest = (
+        scores.join(sniffers, "sniffer_addr", "left")
+        .groupBy(*sighting)
         .agg(
-            F.min("site_id").alias("site_id"),
-            F.max("site_id").alias("other_site"),
-            best_by("floor_no", "score").alias("floor_no"),
-            F.max("score").alias("loudest"),
-            *_centre(_power()),
+            best_by("sniffer_addr", "score").alias("loudest"),
+            F.max("score").alias("top_score"),
+            F.min("site_id").eqNullSafe(F.max("site_id")).alias("is_one_site"),
         )
         # A cloned address, heard at several sites at once, says nothing about nearness.
-        .where(F.col("site_id") == F.col("other_site"))
+        .where("is_one_site")
+    )
+    level = (F.col("score") + F.col("top_score")) / 2
+    one_way = (
+        scores.join(loudest, sighting)
+        .where(F.col("sniffer_addr") != F.col("loudest"))
+        .select(F.array("sniffer_addr", "loudest").alias("ends"), level.alias("level"))
+    )
+    return (
+        one_way.withColumn("ends", F.explode(F.array("ends", F.reverse("ends"))))
+        .groupBy(F.get("ends", 0).alias("sniffer_addr"), F.get("ends", 1).alias("anchor"))
+        .agg(F.avg("level").alias("level"), F.count("*").alias("n"))
+    )
+
+
+def _log_distance(x: Column, y: Column, place: Column) -> Column:
+    return F.log(F.greatest(F.hypot(x - place["x_m"], y - place["y_m"]), F.lit(1.0)))
+
+
+def _with_implied_distance(links: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Add ``log_distance``, from a line fitted to the links between placed sniffers."""
+    own_places = anchors.select("anchor", *_FLOOR, F.struct("x_m", "y_m"))
+    known = links.join(own_places.toDF("sniffer_addr", *_FLOOR, "own"), ["sniffer_addr", *_FLOOR])
+    truth = _log_distance(F.col("x_m"), F.col("y_m"), F.col("own"))
+    slope, intercept = (
+        known.where(F.col("n") >= HALF_TRUST_SIGHTINGS)
+        .agg(F.regr_slope(truth, "level"), F.regr_intercept(truth, "level"))
+        .first()
     )
-    # The weight levels off once the stray is the loudest, so that no single reading decides.
-    weight = 1 / (1 + F.pow(10.0, (F.col("loudest") - F.col("score")) / 10))
+    return links.withColumn("log_distance", (intercept or 0.0) + (slope or 0.0) * F.col("level"))
+
+
+def _on_likeliest_floor(links: DataFrame) -> DataFrame:
+    """Per stray, the floor with most shared sightings, the ``neighbours`` and their centre."""
+    trust = F.col("n") / (F.col("n") + HALF_TRUST_SIGHTINGS)
+    weight = trust * F.pow(10.0, F.col("level") / 10)
+    fits_listing = (F.col("listed_site") == F.col("site_id")) & (
+        F.col("listed_floor") == F.col("floor_no")
+    )
+    neighbour = F.struct("x_m", "y_m", "log_distance", trust.alias("trust"))
     stray = Window.partitionBy("sniffer_addr")
-    site = Window.partitionBy("sniffer_addr", "site_id")
-    likeliest = stray.orderBy(F.desc("site_share"), F.desc("weight"), "site_id", "floor_no")
     return (
-        scores.join(strays, "sniffer_addr")
-        .join(beacon_places, _SIGHTING)
-        .where(F.col("listed_site").isNull() | (F.col("listed_site") == F.col("site_id")))
-        .groupBy("sniffer_addr", "site_id", "floor_no")
-        .agg(F.sum(weight).alias("weight"), F.count("*").alias("n"), *_centre(weight))
-        .withColumn("n_sightings", F.sum("n").over(site))
-        .withColumn("site_share", F.col("n_sightings") / F.sum("n").over(stray))
-        .withColumn("place", F.row_number().over(likeliest))
+        links.where(F.coalesce(fits_listing, F.lit(True)))
+        .groupBy("sniffer_addr", *_FLOOR)
+        .agg(
+            F.sum("n").alias("n"),
+            F.count("*").alias("n_neighbours"),
+            F.collect_list(neighbour).alias("neighbours"),
+            *((F.sum(weight * F.col(axis)) / F.sum(weight)).alias(axis) for axis in ("x_m", "y_m")),
+        )
+        .withColumn("floor_share", F.col("n") / F.sum("n").over(stray))
+        .withColumn("place", F.row_number().over(stray.orderBy(F.desc("n"), *_FLOOR)))
         .where(F.col("place") == 1)
     )
 
 
+def _lattice_around(places: DataFrame, steps: int) -> DataFrame:
+    """One row per lattice ``point`` within ``steps`` of each place, and its squared ``steps``."""
+    span = range(-steps, steps + 1)
+    shifts = ", ".join(f"({i}, {j})" for i in span for j in span if i * i + j * j <= steps**2)
+    across, up = F.col("across"), F.col("up")
+    point = F.struct(
+        (F.rint(F.col("x_m") / LATTICE_M) + across).alias("across"),
+        (F.rint(F.col("y_m") / LATTICE_M) + up).alias("up"),
+    )
+    shifted = places.select("*", F.inline(F.expr(f"array({shifts})")).alias("across", "up"))
+    return shifted.withColumns({"point": point, "steps": across * across + up * up})
+
+
+def _best_points(strays: DataFrame, anchors: DataFrame) -> DataFrame:
+    taken = _lattice_around(anchors.join(strays, _FLOOR, "semi"), CLEARANCE_STEPS)
+    x, y = F.col("point.across") * LATTICE_M, F.col("point.up") * LATTICE_M
+
+    def add_error(total: Column, neighbour: Column) -> Column:
+        error = _log_distance(x, y, neighbour) - neighbour["log_distance"]
+        return total + neighbour["trust"] * error**2
+
+    misfit = F.aggregate("neighbours", STEP_COST * F.col("steps"), add_error)
+    return (
+        _lattice_around(strays, SEARCH_STEPS)
+        .join(taken, [*_FLOOR, "point"], "anti")
+        .groupBy("sniffer_addr", *_FLOOR, "n_neighbours", "floor_share")
+        .agg(best_by("point", -F.round(misfit, 9)).alias("point"))
+    )
+
+
 def _replacements(newcomers: DataFrame, silent: DataFrame, reach_m: float) -> DataFrame:
     """Mutually nearest pairs, looked for only in neighbouring grid cells of ``reach_m``."""
 

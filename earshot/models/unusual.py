@@ -73,7 +73,9 @@ def holder_days(
 
     holder = Window.partitionBy("holder_id")
     n_days = F.count("*").over(holder)
-    chances = {name: F.when(F.col(name), F.count_if(name).over(holder) / (n_days + 1)) for name in signs}
+    chances = {
+        name: F.when(F.col(name), F.count_if(name).over(holder) / (n_days + 1)) for name in signs
+    }
     reasons = [F.when(chance <= max_chance, name) for name, chance in chances.items()]
     reasons.append(F.when(F.col("n_site_jumps") > 0, "site_jump"))
     judged = days.withColumns(
@@ -107,7 +109,9 @@ def _observations(held: DataFrame, sniffers: DataFrame, rules: Rules) -> DataFra
     ).count()
 
     def seen(habit: str, value: Column, n: Column) -> Column:
-        return F.struct(F.lit(habit).alias("habit"), value.cast("string").alias("value"), n.alias("n"))
+        return F.struct(
+            F.lit(habit).alias("habit"), value.cast("string").alias("value"), n.alias("n")
+        )
 
     habits = ("hour", "site", "route", "restricted", "jump")
     shown = [seen(habit, F.col(habit), F.col("count")) for habit in habits]

@@ -88,21 +88,18 @@ def page_rank(
     edges = materialize(edges.select("source", "target", "share"))
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     # A weightless edge to itself keeps every node in the result, and hands on its last rank.
-    edges = fan_out(edges.union(nodes.select("node", "node", F.lit(0.0))), "source").persist()
+    edges = materialize(edges.union(nodes.select("node", "node", F.lit(0.0))))
+    leaves_node, next_node = F.col("source") == F.col("node"), F.col("target").alias("node")
     inflow = (1 + damping * F.sum(F.col("share") * F.col("rank"))).alias("rank")
     before = F.max(F.when(F.col("source") == F.col("target"), F.col("rank"))).alias("before")
     ranks = nodes.withColumn("rank", F.lit(1 / (1 - damping)))
-    try:
-        while True:
-            for _ in range(steps_per_pass):
-                flows = edges.join(ranks.hint("shuffle_hash"), F.col("source") == F.col("node"))
-                ranks = flows.groupBy(F.col("target").alias("node")).agg(inflow, before)
-            ranks = materialize(ranks)
-            if ranks.where(F.abs(F.col("rank") - F.col("before")) > tolerance / 2.5).isEmpty():
-                total = ranks.select(F.sum("rank")).scalar()
-                return ranks.select("node", (F.col("rank") / total).alias("rank"))
-    finally:
-        edges.unpersist()
+    while True:
+        for _ in range(steps_per_pass):
+            ranks = edges.join(ranks, leaves_node).groupBy(next_node).agg(inflow, before)
+        ranks = materialize(ranks)
+        if ranks.where(F.abs(F.col("rank") - F.col("before")) > tolerance / 2.5).isEmpty():
+            total = ranks.select(F.sum("rank")).scalar()
+            return ranks.select("node", (F.col("rank") / total).alias("rank"))
 
 
 def spread_least_labels(

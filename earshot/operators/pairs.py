@@ -11,12 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.times import MICROS_PER_S, floor_div, period_number
-from earshot.operators.partitioning import fan_out
-from earshot.sources.locations import materialize
+from earshot.operators.partitioning import striped_join
 
 SLOT_S = 10
 BLOCK_SLOTS = 30
-STRIPE_ROWS = 256
 
 _SLOT_MICROS = SLOT_S * MICROS_PER_S
 
@@ -62,12 +60,6 @@ def _time_of(place: Column, phase: Column) -> Column:
     return F.timestamp_micros((F.col("block") * BLOCK_SLOTS + place) * _SLOT_MICROS + phase)
 
 
-def find_crowds(rows: DataFrame, group: Sequence[str], stripe_rows: int = STRIPE_ROWS) -> DataFrame:
-    """The groups of over ``stripe_rows`` rows, with the number of ``stripes`` to cut each into."""
-    sizes = rows.groupBy(*group).agg(F.ceil(F.count("*") / stripe_rows).alias("stripes"))
-    return materialize(sizes.where(F.col("stripes") > 1))
-
-
 def pair_up(rows: DataFrame, crowds: DataFrame, member: str, matches: Column) -> DataFrame:
     """The pairs of a group's rows that meet ``matches``, as structs ``a`` and ``b``.
 
@@ -76,14 +68,6 @@ def pair_up(rows: DataFrame, crowds: DataFrame, member: str, matches: Column) ->
     """
     group = crowds.drop("stripes").columns
     details = F.struct(*rows.drop(*group).columns)
-    striped = rows.join(crowds, group, "left").fillna({"stripes": 1})
-    own_stripe = F.pmod(F.xxhash64(member), F.col("stripes"))
-    every_stripe = F.explode_outer(F.sequence(F.lit(0), F.col("stripes") - 1))
-    left = striped.select(*group, own_stripe.alias("stripe"), details.alias("a"))
-    right = striped.select(*group, every_stripe.alias("stripe"), details.alias("b"))
-    return (
-        fan_out(left, *group, "stripe")
-        .join(right, [*group, "stripe"])
-        .where((F.col("a")[member] < F.col("b")[member]) & matches)
-        .drop("stripe")
-    )
+    left, right = (rows.select(*group, details.alias(side)) for side in "ab")
+    joined = striped_join(left, right, crowds, F.col("a")[member])
+    return joined.where((F.col("a")[member] < F.col("b")[member]) & matches)

@@ -1,6 +1,11 @@
-"""Keeping all cores busy where the work is large but the rows are few."""
+"""Keeping all cores busy where the size of a partition says little about the work it holds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from earshot.sources.locations import materialize
+
+STRIPE_ROWS = 256
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -19,3 +24,28 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     lies in what it makes of each row.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def find_crowds(rows: DataFrame, keys: list[str], stripe_rows: int = STRIPE_ROWS) -> DataFrame:
+    """The keys with over ``stripe_rows`` rows, and the number of ``stripes`` to cut each into."""
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / stripe_rows).alias("stripes"))
+    return materialize(sizes.where(F.col("stripes") > 1))
+
+
+def striped_join(
+    left: DataFrame, right: DataFrame, crowds: DataFrame, salt: Column | str
+) -> DataFrame:
+    """A many-to-many inner join in which each crowded key is shared among several tasks.
+
+    ``crowds`` comes from ``find_crowds`` on ``left`` and names the join keys. A left row goes to
+    the stripe that its ``salt`` hashes to, and a right row to all stripes of its key.
+    """
+    keys = crowds.drop("stripes").columns
+    stripes = F.coalesce("stripes", F.lit(1))
+
+    def striped(rows: DataFrame, stripe: Column) -> DataFrame:
+        return rows.join(crowds, keys, "left").withColumn("stripe", stripe).drop("stripes")
+
+    ones = striped(left, F.pmod(F.xxhash64(salt), stripes))
+    others = striped(right, F.explode_outer(F.sequence(F.lit(0), stripes - 1)))
+    return fan_out(ones, *keys, "stripe").join(others, [*keys, "stripe"]).drop("stripe")

@@ -77,7 +77,7 @@ def present(history: DataFrame, expiry_s: int) -> DataFrame:
 
 
 def arrival() -> Column:
-    """A fix as a struct that is greater the sooner the fix arrived, and on a tie the older it is."""
+    """A fix as a struct that is greater the sooner it arrived, and on a tie the older it is."""
     return F.struct(_earliness(), -F.unix_micros("datetime"), "seq", "datetime", "sniffer_addr")
 
 

@@ -122,7 +122,8 @@ def stream_presence_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_PRESENCE_EVENTS_SQL = f"""
 WITH {_sql.ACCEPTED}
-SELECT adv_addr, epoch_ms(t) AS event_time, if(t - previous_t < 180000, 'update', 'insert') AS event,
+SELECT adv_addr, epoch_ms(t) AS event_time,
+       if(t - previous_t < 180000, 'update', 'insert') AS event,
        if(event = 'update', from_sniffer, NULL) AS from_sniffer, sniffer_addr AS to_sniffer
 FROM accepted
 UNION ALL

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_short_lived: ContextVar[list[Location]] = ContextVar("short_lived")
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -91,4 +96,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = run_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
+    _short_lived.get([]).append(Location(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_stages() -> Iterator[None]:
+    """Remove what ``materialize`` writes inside the block, so that a stream does not pile it up."""
+    written: list[Location] = []
+    token = _short_lived.set(written)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for stage in written:
+            stage.discard()

@@ -16,7 +16,9 @@ PRESENCE_EVENT = (
 _BEFORE_ANY_ARRIVAL = -(2**63)
 
 
-def _event(time: Column, name: Column | str, origin: Column | None, target: Column | None) -> Column:
+def _event(
+    time: Column, name: Column | str, origin: Column | None, target: Column | None
+) -> Column:
     return F.struct(
         time.alias("event_time"),
         F.lit(name).alias("event"),
@@ -44,7 +46,8 @@ class PresenceEventJob(StreamJob):
     ) -> None:
         super().__init__(history.sparkSession, checkpoint)
         self._expiry_s = rules.expiry_s
-        self._log = TimeoutLog(self.spark, table, PRESENCE_EVENT, "event_time", period_hours * HOUR_S)
+        period_s = period_hours * HOUR_S
+        self._log = TimeoutLog(self.spark, table, PRESENCE_EVENT, "event_time", period_s)
         fixes = history.where(positions.is_complete())
         self.add_stage("events", fixes, self._write_events, cache=False)
 

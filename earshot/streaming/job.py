@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from earshot.sources.locations import Location
+from earshot.sources.locations import Location, short_lived_stages
 from earshot.sources.tables import no_rows
 
 END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
@@ -72,7 +72,8 @@ class StreamJob:
                     # The session of a stateful query has adaptive execution turned off. In the
                     # job's own session, the writer's joins get skew handling again.
                     adopted = no_rows(self.spark, batch.schema).union(batch)
-                    write(adopted, f"{name}-{self._id}-{batch_id:010d}")
+                    with short_lived_stages():
+                        write(adopted, f"{name}-{self._id}-{batch_id:010d}")
             finally:
                 batch.unpersist()
 

@@ -1,8 +1,11 @@
 """Run a streaming job over an archived table, in the order in which its rows once arrived."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -10,6 +13,7 @@ from earshot.sources.locations import Location, run_folder
 from earshot.streaming.job import StreamJob
 
 _MIN_FILE_ROWS = 20_000
+_PARTITION_ROWS = 250_000
 
 
 class Replay:
@@ -45,20 +49,30 @@ class Replay:
         shares = [part / batches for part in range(1, batches + 1)]
         quantiles = F.percentile_approx(self._position, shares, accuracy=100)
         ends, n_rows = self._archive.agg(quantiles, F.count("*")).first()
+        cuts = [self._to_arrival(F.lit(end)) for end in sorted(set(ends or []))[:-1]]
+        cores = job.spark.sparkContext.defaultParallelism
         # Like the partitions of a broker, several files per part let all cores read it.
-        cores = self._archive.sparkSession.sparkContext.defaultParallelism
         file_rows = max(_MIN_FILE_ROWS, math.ceil(n_rows / batches / cores))
+        with _at_most_partitions(job.spark, max(cores, n_rows // _PARTITION_ROWS)):
+            for after, up_to in pairwise([None, *cuts, None]):
+                part = self._archive
+                if after is not None:
+                    part = part.where(self._arrival > after)
+                if up_to is not None:
+                    part = part.where(self._arrival <= up_to)
+                elif close_windows:
+                    job.close_windows()
+                part.write.option("maxRecordsPerFile", file_rows).parquet(self._inbox, "append")
+                job.catch_up()
 
-        def deliver(rows: DataFrame) -> None:
-            rows.write.option("maxRecordsPerFile", file_rows).mode("append").parquet(self._inbox)
 
-        rest = self._archive
-        for end in sorted(set(ends or []))[:-1]:
-            bound = self._to_arrival(F.lit(end))
-            deliver(rest.where(self._arrival <= bound))
-            job.catch_up()
-            rest = self._archive.where(self._arrival > bound)
-        deliver(rest)
-        if close_windows:
-            job.close_windows()
-        job.catch_up()
+@contextmanager
+def _at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Partitions of streaming state are never merged, so a small archive must ask for few."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = int(spark.conf.get(setting))
+    spark.conf.set(setting, min(usual, limit))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

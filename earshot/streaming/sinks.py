@@ -51,8 +51,8 @@ class PeriodTable:
         """
         rows = self.read(periods).unionByName(changes)
         key = [name for name in rows.columns if name not in merges]
-        merged = rows.groupBy(*key).agg(*(merge(name).alias(name) for name, merge in merges.items()))
-        self.replace(merged, commit, periods)
+        values = (merge(name).alias(name) for name, merge in merges.items())
+        self.replace(rows.groupBy(*key).agg(*values), commit, periods)
 
     def _period(self, time: Column | str) -> Column:
         return period_number(time, self._period_s)

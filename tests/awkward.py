@@ -58,7 +58,8 @@ def _readings(dice: random.Random) -> list[tuple]:
 
 
 def _messages(readings: list[tuple]) -> list[tuple]:
-    odd_values = [None, True, False, "-70", "-70.9", -70.9, "junk", "", [1], {"a": 1}, 4e250]
+    odd_values = [None, True, False, "-70", "-70.9", -70.9, "junk", "", [1], {"a": 1}]
+    odd_times = [*odd_values, 4e250, -62_135_596_800, 253_402_300_799]
     rows = []
     for number, rssi, advertiser, maker, receiver, heard, published in readings:
         dice = random.Random(number)
@@ -71,7 +72,7 @@ def _messages(readings: list[tuple]) -> list[tuple]:
         }
         if dice.random() < 0.15:
             key = dice.choice(list(fields))
-            fields[key] = dice.choice(odd_values if key == "datetime" else odd_values[:-1])
+            fields[key] = dice.choice(odd_times if key == "datetime" else odd_values)
         if dice.random() < 0.03:
             del fields[dice.choice(list(fields))]
         text = json.dumps(fields, ensure_ascii=dice.random() < 0.5)
@@ -96,7 +97,7 @@ def _history(dice: random.Random) -> list[tuple]:
     rows.sort(key=lambda row: row[2].timestamp() + dice.choice([0] * 8 + [25, 400, 3 * _DAY]))
     for index in range(0, len(rows), 40):
         hole = dice.randrange(3)
-        rows[index] = tuple(None if at_ == hole else value for at_, value in enumerate(rows[index]))
+        rows[index] = (*rows[index][:hole], None, *rows[index][hole + 1 :])
     rows = [(7 * seq - 500, *row) for seq, *row in numbered(rows)]
     dice.shuffle(rows)
     return rows

@@ -8,7 +8,7 @@ import math
 import statistics
 from collections import Counter, defaultdict
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -97,7 +97,8 @@ def check_exit_travel_times(rows, tables: Tables) -> None:
     passages = grouped(
         ((origin, target), arrival - since)
         for (who, since, until, origin), (next_who, arrival, _, target) in pairwise(stays)
-        if who == next_who and arrival - until < 180_000 and site.get(origin, -1) == site.get(target)
+        if who == next_who and arrival - until < 180_000
+        if origin in site and site[origin] == site.get(target)
     )
     links = {link: statistics.median_low(took) for link, took in passages.items() if len(took) >= 3}
     best, before = dict.fromkeys(_of_kind(tables, "entrance"), (0, 0)), None
@@ -154,7 +155,7 @@ def check_trilaterate_positions(rows, tables: Tables) -> None:
 
 
 def check_most_likely_track(rows, tables: Tables) -> None:
-    heard = grouped(((who, time), (at, score)) for who, time, at, score in tables(_SCORES.format("")))
+    heard = grouped((score[:2], score[2:]) for score in tables(_SCORES.format("")))
     assert [row[:2] for row in rows] == sorted(heard)
     visits = []
     for before, row in pairwise([None, *rows]):
@@ -201,9 +202,10 @@ def check_approx_rolling_beacons(rows, tables: Tables) -> None:
 
 
 def check_approx_signal_quantiles(rows, tables: Tables) -> None:
+    readings = tables(f"WITH {_sql.OWN_READINGS} SELECT sniffer_addr, rssi, p - t FROM own")
     values = grouped(
         ((place, measure), value)
-        for receiver, *both in tables(f"WITH {_sql.OWN_READINGS} SELECT sniffer_addr, rssi, p - t FROM own")
+        for receiver, *both in readings
         for measure, value in zip(("rssi", "delay_ms"), both)
         for place in (receiver, None)
         if value is not None
@@ -232,7 +234,8 @@ def check_approx_companion_beacons(rows, tables: Tables) -> None:
     alike = {
         (one, other): similarity
         for (one, its), (other, theirs) in combinations(trails.items(), 2)
-        if not its.isdisjoint(theirs) and (similarity := len(its & theirs) / len(its | theirs)) >= 0.5
+        if not its.isdisjoint(theirs)
+        if (similarity := len(its & theirs) / len(its | theirs)) >= 0.5
     }
     for one, other, similarity in rows:
         assert similarity == pytest.approx(alike[one, other])
@@ -295,7 +298,7 @@ def check_occupancy_forecast(rows, tables: Tables) -> None:
     if not fixes:
         assert not rows
         return
-    first, last = (fixes[end][0].replace(hour=0, minute=0, second=0, microsecond=0) for end in (0, -1))
+    first, last = (datetime.fromordinal(fixes[end][0].toordinal()) for end in (0, -1))
     target = last - timedelta(1)
     sightings = {
         (site[at], time.replace(minute=0, second=0, microsecond=0), who)
@@ -346,6 +349,8 @@ def check_sniffer_self_survey(rows, tables: Tables) -> None:
         FROM readings LEFT JOIN sniffers USING (sniffer_addr)
         WHERE starts_with(sniffer_addr, 'b8:27:eb:') AND isfinite(x_m + y_m) IS NOT TRUE""")
     assert_rows([row[:2] for row in rows], strays)
-    silent = tables("SELECT sniffer_addr, site_id FROM sniffers ANTI JOIN readings USING (sniffer_addr)")
+    silent = tables(
+        "SELECT sniffer_addr, site_id FROM sniffers ANTI JOIN readings USING (sniffer_addr)"
+    )
     replaced = [(row[-2], row[2]) for row in rows if row[-2] is not None]
     assert len(set(replaced)) == len(replaced) and set(replaced) <= set(silent)

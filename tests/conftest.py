@@ -9,6 +9,9 @@ from earshot.session import get_session
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
+# The tables are tiny, so quick compilation matters more than fast code.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,8 +23,8 @@ def spark():
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # The tables are tiny, so quick compilation matters more than fast code.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
+            "spark.buffer.pageSize": "1m",
         }
     )
     session.sparkContext.setLogLevel("OFF")

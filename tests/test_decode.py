@@ -39,6 +39,9 @@ CASES = {
     "extra key": (text(channel="37"), decoded(), []),
     "nested namesake": (text(previous='{"rssi": -1}'), decoded(), []),
     "extra keys named like internals": (text(_error='"x"', _end='"y"'), decoded(), []),
+    "long and nested": (text(frame=json.dumps([["\\\"é" * 20_000]])), decoded(), []),
+    "deeply nested": (text(frame="[" * 900 + "]" * 900), decoded(), []),
+    "endlessly nested": (text(frame="[" * 40_000), "malformed_json", []),
     "escaped key": (text().replace("rssi", "\\u0072ssi"), decoded(), []),
     "last duplicate wins": (text()[:-1] + ', "rssi": -40}', decoded(rssi=-40), []),
     "last duplicate is null": (text()[:-1] + ', "rssi": null}', decoded(rssi=0), ["rssi"]),
@@ -164,5 +167,5 @@ def test_every_one_character_damage_is_judged_like_a_strict_parser(spark):
 @pytest.mark.parametrize("strict", [False, True])
 def test_accepted_and_rejected_split_the_input(spark, strict):
     both = decode.decode_messages(messages(spark, [case[0] for case in CASES.values()]), strict)
-    ids = decode.accepted(both).select("message_id").union(decode.rejected(both).select("message_id"))
-    assert_rows(ids, [(number,) for number in range(len(CASES))])
+    kept, dropped = (side(both).select("message_id") for side in (decode.accepted, decode.rejected))
+    assert_rows(kept.union(dropped), [(number,) for number in range(len(CASES))])

@@ -62,8 +62,8 @@ def test_senseless_rules_are_refused(bad):
 
 def test_only_exact_prefixes_pass_the_filter(spark):
     kept = [(beacon(1), sniffer(1)), ("18:7a:93:", "b8:27:eb:zz")]
-    dropped = [(one, sniffer(1)) for one in ("aa:bb:cc:00", "18:7A:93:00", "18:7a:93", " 18:7a:93:")]
-    dropped.append((beacon(1), "dd:ee:ff:00:00:05"))
+    foreign = ["aa:bb:cc:00", "18:7A:93:00", "18:7a:93", " 18:7a:93:"]
+    dropped = [(beacon(1), "dd:ee:ff:00:00:05"), *((one, sniffer(1)) for one in foreign)]
     addresses = frame(spark, kept + dropped, "adv_addr string, sniffer_addr string")
     assert_rows(admission.own_readings(addresses), kept)
 

@@ -77,9 +77,10 @@ def test_swapped_sniffers_are_placed_and_matched_to_their_old_entry(spark, sampl
     candidates = sniffers.dropna().join(busy, "sniffer_addr", "semi")
     swapped = {row[0]: row for row in {row[1]: row for row in rows_of(candidates)}.values()}
     address = F.col("sniffer_addr")
-    old_address = F.when(address.isin(*swapped), F.concat(F.lit("old "), address)).otherwise(address)
+    is_swapped = address.isin(*swapped)
+    old_address = F.when(is_swapped, F.concat(F.lit("old "), address)).otherwise(address)
     placed = placement.place_sniffers(readings, sniffers.withColumn("sniffer_addr", old_address))
-    found = [(row, swapped[row.sniffer_addr]) for row in placed.where(address.isin(*swapped)).collect()]
+    found = [(row, swapped[row.sniffer_addr]) for row in placed.where(is_swapped).collect()]
 
     assert len(found) == len(swapped) >= 10
     assert all(row.site_id == truth[1] for row, truth in found)

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
@@ -13,7 +14,7 @@ from earshot.models import gains
 from earshot.operators import admission, graphs, positions, timeline
 from earshot.operators.medians import lower_median
 from earshot.sources.tables import load
-from tests.builders import at, fix, frame, listed, numbered, reading, write_tables
+from tests.builders import at, beacon, fix, frame, listed, numbered, reading, write_tables
 from tests.compare import assert_rows, rows_of
 from tests.verdict import assert_right
 
@@ -64,47 +65,62 @@ def test_adjacent_rows_are_found_across_slices_but_not_across_gaps(series):
 
 def test_banded_median_is_exact(spark):
     dice = random.Random(4)
-    groups = {
-        size: [dice.choice([-1, 0, 4_095, 4_096, dice.randint(-(10**5), 10**5)]) for _ in range(size)]
-        for size in [*range(1, 40), 5_000]
-    }
+    pool = [-1, 0, 255, 256] * 200 + [dice.randint(-(10**5), 10**5) for _ in range(800)]
+    groups = {size: dice.choices(pool, k=size) for size in [*range(1, 40), 5_000]}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     medians = lower_median(frame(spark, [*rows, (0, None)], "key int, v bigint"), ["key"], "v")
-    assert_rows(medians, [(key, statistics.median_low(found), key) for key, found in groups.items()])
+    assert_rows(medians, [(size, statistics.median_low(groups[size]), size) for size in groups])
 
 
 def test_components_are_joined_across_tasks(spark):
     dice = random.Random(5)
     chain = dice.sample(range(300), 300)
-    links = [*zip(chain, chain[1:]), *((1_500, spoke) for spoke in range(1_000, 1_200)), (2_000, 2_001)]
+    star = [(1_500, spoke) for spoke in range(1_000, 1_200)]
+    links = [*zip(chain, chain[1:]), *star, (2_000, 2_001)]
     dice.shuffle(links)
     roots = graphs.connected_components(frame(spark, links, "a bigint, b bigint").repartition(6))
     nodes = {node for link in links for node in link}
     assert_rows(roots, [(node, node - node % 1_000) for node in nodes if node % 1_000])
 
 
-@pytest.fixture(scope="module")
-def crowd_dir(spark, tmp_path_factory):
-    """Sixty beacons in brief crowds, which are often what makes a pair reach six meetings."""
+def crowd_tables(folder, stay_lengths: list[int]) -> str:
+    """Sixty beacons in crowds, which are often what makes a pair reach six meetings."""
     dice = random.Random(6)
     rows = [
-        fix(who, place, 600 * gathering + 10 * slot)
+        fix(who, gathering % 3, 600 * gathering + 10 * slot)
         for gathering, size in enumerate([60, 55, 50, 40, 40, 30, 30, 20, 8, 8, 5, 5, 3, 3])
-        for who, place in zip(dice.sample(range(60), size), [gathering % 3] * size)
-        for slot in dice.sample(range(4), dice.choice([1, 1, 2, 4]))
+        for who in dice.sample(range(60), size)
+        for slot in dice.sample(range(max(stay_lengths)), dice.choice(stay_lengths))
     ]
-    return write_tables(tmp_path_factory.mktemp("crowd"), fix_history=numbered(rows))
+    return write_tables(folder, fix_history=numbered(rows))
+
+
+@pytest.mark.parametrize(("stay_lengths", "is_pruned"), [([1, 1, 2, 4], True), ([2, 7, 9], False)])
+def test_crowds_are_cut_up_without_losing_a_meeting(spark, tmp_path, stay_lengths, is_pruned):
+    data_dir = crowd_tables(tmp_path, stay_lengths)
+    with mock.patch.object(contacts, "_looked_up", wraps=contacts._looked_up) as look_up:
+        found = contacts.contacts(fixes_in(spark, data_dir), stripe_rows=10).toArrow()
+    assert look_up.called == is_pruned and found.num_rows > 100
+    assert_right("beacon_contacts", found, data_dir)
 
 
-def test_crowds_are_striped_and_pruned_without_losing_a_meeting(spark, crowd_dir):
-    found = contacts.contacts(fixes_in(spark, crowd_dir), stripe_rows=10).toArrow()
-    assert found.num_rows > 100
-    assert_right("beacon_contacts", found, crowd_dir)
+def test_striped_encounters_are_whole(spark, tmp_path):
+    data_dir = crowd_tables(tmp_path, [1, 2, 9])
+    found = contacts.encounters(fixes_in(spark, data_dir), stripe_rows=10)
+    assert_right("stream_encounters", found, data_dir)
 
 
-def test_striped_encounters_are_whole(spark, crowd_dir):
-    found = contacts.encounters(fixes_in(spark, crowd_dir), stripe_rows=10)
-    assert_right("stream_encounters", found, crowd_dir)
+@pytest.mark.parametrize("name", ["holder_daily_presence", "position_at_loan_end"])
+def test_a_beacon_with_a_thousand_loans_is_attributed_exactly(spark, tmp_path, name):
+    dice = random.Random(8)
+    starts = [dice.randrange(-9_000, 9_000, 50) for _ in range(1_000)]
+    loans = [
+        (beacon(1), dice.randrange(40), None, at(start), at(start + dice.choice([20, 90, 9_000])))
+        for start in starts
+    ]
+    fixes = [fix(1, dice.randrange(5), seconds) for seconds in range(-10_000, 20_000, 10)]
+    data_dir = write_tables(tmp_path, fix_history=numbered(fixes), beacon_loans=numbered(loans))
+    assert_right(name, all_queries()[name](spark, data_dir), data_dir)
 
 
 def test_exposure_crosses_blocks(spark, awkward_dir):
@@ -151,8 +167,9 @@ def test_a_visit_over_many_slices_gets_the_best_track(spark, tmp_path):
         for place in dice.sample(range(4), dice.randint(2, 4))
     ]
     # Two sniffers tie for hours, and only the last window says which to have chosen.
-    tied = [reading(99, place, -60, at) for place in (1, 2) for at in range(0, 15_000, 100)]
-    data_dir = write_tables(tmp_path, readings=numbered([*noisy, *tied, reading(99, 2, -60, 15_000)]))
+    tied = [reading(99, place, -60, when) for place in (1, 2) for when in range(0, 15_000, 100)]
+    tied.append(reading(99, 2, -60, 15_000))
+    data_dir = write_tables(tmp_path, readings=numbered(noisy + tied))
     assert_right("most_likely_track", all_queries()["most_likely_track"](spark, data_dir), data_dir)
 
 
@@ -165,6 +182,7 @@ def test_heavy_advertisers_stand_out_among_more_addresses_than_the_sketch_holds(
         .otherwise(number.cast("string"))
     )
     readings = spark.range(0, 300_000, 1, 6).select(address.alias("adv_addr"))
-    (rare, rare_count, total), (flood, flood_count, _) = rows_of(sketches.heavy_advertisers(readings))
+    found = sketches.heavy_advertisers(readings)
+    (rare, rare_count, total), (flood, flood_count, _) = rows_of(found)
     assert (rare, flood, total) == ("at the limit", "flood", 300_000)
     assert 300 <= rare_count <= 375 and 99_860 <= flood_count <= 99_935

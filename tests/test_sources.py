@@ -19,7 +19,7 @@ ROW = "day bigint, n bigint"
 def failing(spark):
     """Rows whose write fails after other tasks have written theirs."""
     late_failure = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost executor"))
-    return spark.range(0, 100, 1, 20).select(F.lit(1).cast("long").alias("day"), late_failure.alias("n"))
+    return spark.range(0, 100, 1, 20).select("id", late_failure).toDF("day", "n")
 
 
 def test_appends_are_whole_once_and_beside_old_files(spark, tmp_path):
@@ -80,7 +80,8 @@ def test_compacting_again_replaces_its_days_and_doubles_nothing(spark, tmp_path)
 def test_connector_records_become_messages(spark):
     # The second record's bytes are made up so as not to be UTF-8.
     records = [(b"{}", at(1), 0), (b"\xff{}", at(1), 1), (b"{}", at(1), 2)]
-    messages = tables.as_messages(frame(spark, records, "value binary, timestamp timestamp, offset long"))
+    schema = "value binary, timestamp timestamp, offset bigint"
+    messages = tables.as_messages(frame(spark, records, schema))
     assert messages.select("message_id").distinct().count() == 3
     assert_rows(messages.drop("message_id"), [(at(1), "{}"), (at(1), "�{}"), (at(1), "{}")])
 
@@ -89,6 +90,14 @@ def test_intermediate_data_goes_to_the_shared_folder(spark):
     assert locations.run_folder(spark, "trial").startswith(spark.sparkContext.getCheckpointDir())
 
 
+def test_only_stages_written_in_a_short_lived_block_are_removed(spark):
+    lasting = locations.materialize(spark.range(3))
+    with locations.short_lived_stages():
+        passing = locations.materialize(spark.range(3)).inputFiles()
+    assert lasting.count() == 3
+    assert passing and not any(locations.Location(spark, path).exists() for path in passing)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
