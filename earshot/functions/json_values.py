@@ -5,7 +5,7 @@ and costlier parse, which keeps apart a missing key, a JSON null and a string th
 like another type.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,8 +36,8 @@ def lenient_fields(text: Column, typed: Column, kinds: Mapping[str, str]) -> Col
     whose value was null, or no number where one belongs.
     """
     # With a single closing brace, at the very end, nothing is nested and nothing trails.
-    is_regular = (F.instr(text, "}") == F.length(text)) & ~text.contains("[")
-    is_regular &= typed[_ERROR].isNull()
+    ends_at_first_brace = F.concat(F.substring_index(text, "}", 1), F.lit("}")) == text
+    is_regular = ends_at_first_brace & ~text.contains("[") & typed[_ERROR].isNull()
     for key in kinds:
         is_regular &= typed[key].isNotNull()
     regular = F.struct(*(typed[key].alias(key) for key in kinds), F.array().alias("coerced"))
@@ -58,20 +58,27 @@ def _irregular_fields(text: Column, kinds: Mapping[str, str]) -> Column:
     framed = F.concat(F.lit("["), marked, F.lit(',{"checksum":'), checksum, F.lit("}]"))
     parsed = F.from_json(framed, "array<map<string, string>>", _STRICT_SYNTAX)
 
-    def fields(elements: Column) -> Column:
-        members = F.map_entries(F.get(elements, 0))
+    def members_of(elements: Column) -> Column:
+        entries = F.map_entries(F.get(elements, 0))
+        is_sole_object = entries.isNotNull() & (F.get(elements, 1)["checksum"] == checksum)
+        members = (_last_named(entries, _MARK + key).alias(key) for key in kinds)
+        return F.when(is_sole_object, F.struct(*members))
+
+    def fields_of(members: Column) -> Column:
         values, coerced = [], {}
         for key, kind in kinds.items():
-            member = _last_named(members, _MARK + key)
-            value, is_coerced = (_as_number if kind == NUMBER else _as_text)(member["value"])
-            values.append(F.when(member.isNotNull(), value).alias(key))
+            value, is_coerced = (_as_number if kind == NUMBER else _as_text)(members[key]["value"])
+            values.append(F.when(members[key].isNotNull(), value).alias(key))
             coerced[key] = F.when(is_coerced, key)
         names = F.array_compact(F.array(*(coerced[key] for key in sorted(kinds))))
-        is_sole_object = members.isNotNull() & (F.get(elements, 1)["checksum"] == checksum)
-        return F.when(is_sole_object, F.struct(*values, names.alias("coerced")))
+        return F.when(members.isNotNull(), F.struct(*values, names.alias("coerced")))
+
+    return _once(_once(parsed, members_of), fields_of)
+
 
-    # As the argument of a lambda, the parse is evaluated once however often it is used.
-    return F.get(F.transform(F.array(parsed), fields), 0)
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def _last_named(members: Column, key: str) -> Column:

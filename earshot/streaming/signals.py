@@ -1,6 +1,7 @@
 """Live jobs on decoded readings that arrive in publish order.
 
-Their state lies in Spark's state store and is bounded by the watermark.
+Their state is bounded by the watermark. Readings without a publish time are skipped, as nothing
+would keep a wrong clock in one of them from closing every window.
 """
 
 import math
@@ -24,6 +25,11 @@ SMOOTHED_MEAN = f"{WINDOW_MEAN}, smoothed_rssi double"
 _PAIR = ["adv_addr", "sniffer_addr"]
 
 
+def _admitted(readings: DataFrame, rules: Rules) -> DataFrame:
+    published = readings.where(F.col("publish_time").isNotNull())
+    return admission.on_time(admission.own_readings(published, rules), rules)
+
+
 class _LocateJob(StreamJob):
     def __init__(self, readings: DataFrame, table: str, checkpoint: str) -> None:
         super().__init__(readings.sparkSession, checkpoint)
@@ -43,7 +49,7 @@ class DeduplicatedLocateJob(_LocateJob):
         self, readings: DataFrame, *, table: str, checkpoint: str, rules: Rules = DEFAULT_RULES
     ) -> None:
         super().__init__(readings, table, checkpoint)
-        kept = admission.on_time(admission.own_readings(readings, rules), rules)
+        kept = _admitted(readings, rules)
         scores = closed_window_scores(
             kept, self.heartbeats(), rules.grace_s, once_per="reading_id", rules=rules
         )
@@ -99,7 +105,7 @@ class SmoothedRssiJob(StreamJob):
         self._weight = weight
         self._pause_s = rules.expiry_s
         self._levels = VersionedTable(self.spark, (self.checkpoint / "levels").path, WINDOW_MEAN)
-        kept = admission.on_time(admission.own_readings(readings, rules), rules)
+        kept = _admitted(readings, rules)
         means = closed_window_scores(kept, self.heartbeats(), rules.grace_s, rules=rules).select(
             *_PAIR, F.col("window.start").alias("window_start"), F.col("score").alias("mean_rssi")
         )

@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -47,3 +48,19 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(schemas.TABLES, []))
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Calls a function with the parameters of each selected test of the module, several at once.
+
+    Small Spark jobs mostly wait, so this saves much time. Returns finished futures by parameters.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+
+    def run(function) -> dict:
+        with ThreadPoolExecutor(max_workers=5, thread_name_prefix="test") as pool:
+            cases = (item.callspec.params for item in selected)
+            return {tuple(case.values()): pool.submit(function, **case) for case in cases}
+
+    return run

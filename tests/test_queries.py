@@ -8,8 +8,17 @@ from tests.verdict import assert_right
 QUERIES = all_queries()
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir, empty_dir) -> dict[str, str]:
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(spark, folders, side_by_side) -> dict:
+    return side_by_side(lambda name, tables: QUERIES[name](spark, folders[tables]).toArrow())
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_is_right(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_right(name, QUERIES[name](spark, data_dir), data_dir)
+def test_query_is_right(results, folders, name, tables):
+    assert_right(name, results[name, tables].result(), folders[tables])

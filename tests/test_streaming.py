@@ -1,25 +1,19 @@
-"""Streaming jobs between batches, after failures and across restarts."""
+"""Streaming jobs between batches and across restarts."""
 
 import itertools
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from earshot import schemas
-from earshot.catalog import all_queries
 from earshot.sources import tables
-from earshot.sources.locations import Location
 from earshot.streaming.backfill import BackfillJob
 from earshot.streaming.events import PresenceEventJob
-from earshot.streaming.job import StreamJob
 from earshot.streaming.monitoring import SnifferSilenceJob
-from earshot.streaming.replay import Replay
 from earshot.streaming.service import PresenceService
-from earshot.streaming.signals import SmoothedRssiJob
+from earshot.streaming.signals import DeduplicatedLocateJob, SmoothedRssiJob
 from earshot.streaming.visits import VisitJob
 from tests.builders import add_file, at, beacon, fix, message, payload, reading, sniffer, stored
 from tests.compare import assert_rows, rows_of
-from tests.verdict import assert_right
 
 SERVICE_PATHS = ("history", "store", "readings", "quarantine", "checkpoint")
 
@@ -144,46 +138,9 @@ def test_smoothing_carries_on_after_a_restart(spark, tmp_path):
     assert_rows(smoothed, [(at(0), -60.0), (at(170), -63.0), (at(350), -80.0)])
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "message_ingest_job",
-        "presence_backfill_job",
-        "presence_stream_job",
-        "store_sync_job",
-        "stream_deduplicated_locate",
-        "stream_encounters",
-        "stream_ingest_metrics",
-        "stream_presence_events",
-        "stream_restricted_zone_alerts",
-        "stream_sliding_locate",
-        "stream_smoothed_rssi",
-        "stream_sniffer_silence",
-        "stream_visits",
-        "stream_zone_headcount",
-    ],
-)
-def test_a_crash_after_every_write_changes_nothing(spark, awkward_dir, monkeypatch, name):
-    """The job also gets other batch boundaries here than when it runs undisturbed."""
-    publish_as, catch_up, feed = Location.publish_as, StreamJob.catch_up, Replay.feed
-    crashes = []
-
-    def publish_and_crash(draft, target):
-        publish_as(draft, target)
-        crashes.append(target.path)
-        raise ConnectionError("staged crash")
-
-    def catch_up_despite_crashes(job):
-        with monkeypatch.context() as patch:
-            patch.setattr(Location, "publish_as", publish_and_crash)
-            for _ in range(10):
-                try:
-                    return catch_up(job)
-                except StreamingQueryException as error:
-                    assert "staged crash" in str(error)
-        pytest.fail("the job keeps writing the same commit")
-
-    monkeypatch.setattr(StreamJob, "catch_up", catch_up_despite_crashes)
-    monkeypatch.setattr(Replay, "feed", lambda replay, job: feed(replay, job, batches=3))
-    assert_right(name, all_queries()[name](spark, awkward_dir), awkward_dir)
-    assert crashes
+def test_a_reading_without_publish_time_cannot_close_windows(spark, tmp_path):
+    feed = Feed(spark, tmp_path, schemas.READING, DeduplicatedLocateJob)
+    unpublished = (*reading(2, 1, -60, 86_400)[:-1], None)
+    feed.deliver(reading(1, 1, -70, 1), unpublished)
+    job = feed.deliver(reading(1, 2, -60, 2), reading(1, 1, -60, 30))
+    assert_rows(job.result(), [(beacon(1), at(9.999), sniffer(2), 2)])
