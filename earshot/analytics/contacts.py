@@ -3,14 +3,10 @@
 Two beacons *meet* when both have a fix at the same sniffer and time.
 """
 
-import math
-from functools import reduce
-from operator import add
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.times import HOUR_S, MICROS_PER_S, period_start
+from earshot.functions.values import best_by
 from earshot.operators import graphs, pairs
 from earshot.operators.partitioning import STRIPE_ROWS, find_crowds
 from earshot.sources.locations import materialize
@@ -26,8 +22,15 @@ def contacts(fixes: DataFrame, min_meetings: int = 6, stripe_rows: int = STRIPE_
     the least crowded block that the two share, and only for the pairs found that way are the
     blocks set aside looked up.
     """
+    return _contacts(*_stays_and_crowds(fixes, stripe_rows), min_meetings)
+
+
+def _stays_and_crowds(fixes: DataFrame, stripe_rows: int) -> tuple[DataFrame, DataFrame]:
     stays = materialize(pairs.attendance(fixes, ["sniffer_addr", "adv_addr"], "datetime"))
-    crowds = find_crowds(stays, _VENUE, stripe_rows)
+    return stays.withColumn("is_core", F.lit(False)), find_crowds(stays, _VENUE, stripe_rows)
+
+
+def _contacts(stays: DataFrame, crowds: DataFrame, min_meetings: int) -> DataFrame:
     if not crowds.isEmpty():
         crowded = stays.join(crowds, _VENUE)
         aside = materialize(_brief_crowd_stays(crowded, min_meetings - 1))
@@ -55,10 +58,12 @@ def _brief_crowd_stays(crowded: DataFrame, max_fixes: int) -> DataFrame:
 
 
 def _meetings(stays: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Per pair and block the slots they share, leaving out pairs in which both are ``is_core``."""
     shared = F.col("a.mask").bitwiseAND(F.col("b.mask"))
-    return pairs.pair_up(stays, crowds, "adv_addr", shared != 0).select(
-        F.col("a.adv_addr").alias("adv_a"),
-        F.col("b.adv_addr").alias("adv_b"),
+    found = pairs.pair_up(stays, crowds, "adv_addr", shared != 0, settled=F.col("is_core"))
+    return found.select(
+        F.least("a.adv_addr", "b.adv_addr").alias("adv_a"),
+        F.greatest("a.adv_addr", "b.adv_addr").alias("adv_b"),
         *_VENUE,
         shared.alias("shared"),
     )
@@ -102,14 +107,27 @@ def _totals(per_sniffer: DataFrame, min_meetings: int) -> DataFrame:
     return totals.where(F.col("n_meetings") >= min_meetings)
 
 
-def contact_groups(fixes: DataFrame, min_meetings: int = 6) -> DataFrame:
-    """Each beacon's group under any chain of contacts: its smallest address and its size."""
-    links = contacts(fixes, min_meetings).select("adv_a", "adv_b")
+def contact_groups(
+    fixes: DataFrame, min_meetings: int = 6, stripe_rows: int = STRIPE_ROWS
+) -> DataFrame:
+    """Each beacon's group under any chain of contacts: its smallest address and its size.
+
+    A group needs only enough links to hold together. A crowd that lasts is tied together by one
+    link per member, and its members are then compared with outsiders only.
+    """
+    stays, crowds = _stays_and_crowds(fixes, stripe_rows)
+    if crowds.isEmpty() or min_meetings > pairs.BLOCK_SLOTS:
+        links = _contacts(stays, crowds, min_meetings).select("adv_a", "adv_b")
+    else:
+        crowded = stays.join(crowds, _VENUE)
+        ties = graphs.connected_components(_links_by_shared_runs(crowded, min_meetings))
+        marked = _with_core(stays, crowded, ties)
+        links = ties.union(_contacts(marked, crowds, min_meetings).select("adv_a", "adv_b"))
     roots = graphs.connected_components(links).toDF("adv_addr", "root")
     sizes = roots.groupBy(F.col("root").alias("group_addr")).agg(F.count("*").alias("n_others"))
     group_size = (F.coalesce("n_others", F.lit(0)) + 1).alias("group_size")
     return (
-        fixes.select("adv_addr")
+        stays.select("adv_addr")
         .distinct()
         .join(roots, "adv_addr", "left")
         .withColumn("group_addr", F.coalesce("root", "adv_addr"))
@@ -118,66 +136,21 @@ def contact_groups(fixes: DataFrame, min_meetings: int = 6) -> DataFrame:
     )
 
 
-def encounters(
-    fixes: DataFrame,
-    within_s: int = 30,
-    is_new: Column | None = None,
-    stripe_rows: int = STRIPE_ROWS,
-) -> DataFrame:
-    """Per pair of beacons, sniffer and UTC hour, their fixes at most ``within_s`` apart.
-
-    Two such fixes are one match, dated at the later. Matches are counted by shifting bit masks
-    against each other and never listed. With ``is_new``, only matches with a new fix are counted.
-    """
-    reach = math.ceil(within_s / pairs.SLOT_S)
-    if not 0 <= reach <= pairs.BLOCK_SLOTS:
-        raise ValueError(f"within_s must be from 0 to {pairs.BLOCK_SLOTS * pairs.SLOT_S}")
-    is_old = F.lit(False) if is_new is None else ~is_new
-    stays = materialize(
-        pairs.with_slot_bit(fixes, "datetime", lead_in=reach)
-        .groupBy(*_VENUE, "adv_addr")
-        .agg(
-            F.bit_or("bit").alias("mask"),
-            F.bit_or(F.when(is_old, F.col("bit")).otherwise(0)).alias("old"),
-        )
-    )
-
-    def hits(later: str, earlier: str, mask: str) -> list[Column]:
-        """Per distance in slots, the fixes of ``later`` that follow one of ``earlier``."""
-        in_block = F.col(later)[mask].bitwiseAND(F.lit(-(1 << reach)))
-        offset = F.col(later)["phase"] - F.col(earlier)["phase"]
-        # Simultaneous fixes are counted on the side of ``a`` only.
-        least_lag = 0 if later == "a" else 1
-        return [
-            F.when(
-                (offset + slots * pairs.SLOT_S * MICROS_PER_S).between(
-                    least_lag, within_s * MICROS_PER_S
-                ),
-                in_block.bitwiseAND(F.shiftleft(F.col(earlier)[mask], slots)),
-            ).otherwise(0)
-            for slots in range(reach + 1)
-        ]
-
-    def n_matches(mask: str) -> Column:
-        return reduce(add, map(F.bit_count, hits("a", "b", mask) + hits("b", "a", mask)))
-
-    def first_match(later: str, earlier: str) -> Column:
-        matched = reduce(lambda one, other: one.bitwiseOR(other), hits(later, earlier, "mask"))
-        return pairs.first_time(matched, F.col(later)["phase"], lead_in=reach)
-
-    has_news = (F.col("a.mask") != F.col("a.old")) | (F.col("b.mask") != F.col("b.old"))
-    crowds = find_crowds(stays, ["block", "sniffer_addr"], stripe_rows)
-    return (
-        pairs.pair_up(stays, crowds, "adv_addr", has_news)
-        .select(
-            F.col("a.adv_addr").alias("adv_a"),
-            F.col("b.adv_addr").alias("adv_b"),
-            "sniffer_addr",
-            F.least(first_match("a", "b"), first_match("b", "a")).alias("first_match"),
-            (n_matches("mask") - n_matches("old")).alias("n_matches"),
-        )
-        .where(F.col("n_matches") > 0)
-        .withColumn("hour_start", period_start("first_match", HOUR_S))
-        .groupBy("adv_a", "adv_b", "sniffer_addr", "hour_start")
-        .agg(F.min("first_match").alias("first_match"), F.sum("n_matches").alias("n_matches"))
+def _links_by_shared_runs(crowded: DataFrame, length: int) -> DataFrame:
+    """All who share ``length`` slots in a row are contacts; link each to the smallest of them."""
+    runs = [(2**length - 1) << start for start in range(pairs.BLOCK_SLOTS - length + 1)]
+    present = crowded.withColumn("run", F.explode(F.lit(runs))).where(
+        F.col("mask").bitwiseAND(F.col("run")) == F.col("run")
     )
+    hubs = present.groupBy(*_VENUE, "run").agg(F.min("adv_addr").alias("hub"))
+    return present.join(hubs, [*_VENUE, "run"]).select("adv_addr", "hub").distinct()
+
+
+def _with_core(stays: DataFrame, crowded: DataFrame, ties: DataFrame) -> DataFrame:
+    """Set ``is_core`` for the largest part of each crowd that ``ties`` already hold together."""
+    roots = ties.toDF("adv_addr", "root")
+    parts = crowded.join(roots, "adv_addr").groupBy(*_VENUE, "root").count()
+    cores = parts.groupBy(*_VENUE).agg(best_by("root", "count").alias("core"))
+    marked = stays.join(roots, "adv_addr", "left").join(cores, _VENUE, "left")
+    is_core = F.coalesce(F.col("root") == F.col("core"), F.lit(False))
+    return materialize(marked.withColumn("is_core", is_core).select(stays.columns))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.times import HOUR_S, period_start, plus, utc_date
+from earshot.functions.values import is_kind
 from earshot.operators import positions, timeline
 from earshot.operators.partitioning import find_crowds, striped_join
 from earshot.rules import DEFAULT_RULES, Rules
@@ -110,3 +111,34 @@ def missing(history: DataFrame, loans: DataFrame, silence_s: int = 72 * HOUR_S)
             F.col("sniffer_addr").alias("last_sniffer"),
         )
     )
+
+
+def roll_call(
+    history: DataFrame,
+    sniffers: DataFrame,
+    loans: DataFrame,
+    shift_s: int = 12 * HOUR_S,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Where each holder seen in the last ``shift_s`` was last located, by any of their beacons.
+
+    ``status`` is ``present`` while that fix has not expired. After that it is ``left`` if the fix
+    was at an entrance, and otherwise ``unaccounted``: the holder may still be inside.
+    """
+    now = positions.newest_time(history.where(positions.is_complete()))
+    recent = positions.first_arrivals(history.where(F.col("datetime") > plus(now, -shift_s)))
+    last_fix = F.max(F.struct("datetime", "adv_addr", "sniffer_addr")).alias("last")
+    status = (
+        F.when(plus("datetime", rules.expiry_s) > now, "present")
+        .when(is_kind("zone_kind", "entrance"), "left")
+        .otherwise("unaccounted")
+    )
+    return (
+        held_fixes(recent, loans)
+        .groupBy("holder_id")
+        .agg(last_fix)
+        .select("holder_id", "last.*")
+        .join(sniffers, "sniffer_addr", "left")
+        .withColumns({"status": status, "last_seen": F.col("datetime")})
+        .select("holder_id", "status", "last_seen", "adv_addr", "site_id", "floor_no", "zone_id")
+    )

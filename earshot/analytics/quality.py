@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,6 +73,40 @@ def late_corrections(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     )
 
 
+def sweep_grace_periods(
+    readings: DataFrame,
+    graces_s: Sequence[int] = (0, 10, 60, 600, 3_600),
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Per wait for late readings, how many a live run would discard and what that does to fixes.
+
+    ``n_missed`` fixes would not exist, and ``n_wrong`` would name another sniffer than with all
+    readings. Every wait is a column of the same two aggregations, so no row is multiplied.
+    """
+    trials = {f"wait_{grace_s}": grace_s for grace_s in graces_s}
+    scoring = {"score": F.avg("rssi")}
+    for name, grace_s in trials.items():
+        is_kept = admission.discard_reason(replace(rules, grace_s=grace_s)).isNull()
+        scoring[name] = F.avg(F.when(is_kept, F.col("rssi")))
+        scoring[f"{name}_lost"] = F.count_if(~is_kept)
+    fixes = locate.strongest(
+        locate.summarize_sniffers(readings, rules, **scoring),
+        *(best_by("sniffer_addr", name).alias(name) for name in trials),
+        *(F.sum(f"{name}_lost").alias(f"{name}_lost") for name in trials),
+    )
+    outcomes = (
+        F.struct(
+            F.lit(grace_s).alias("grace_s"),
+            F.coalesce(F.sum(f"{name}_lost"), F.lit(0)).alias("n_discarded"),
+            F.count(name).alias("n_fixes"),
+            F.count_if(F.col(name).isNull()).alias("n_missed"),
+            F.count_if(F.col(name) != F.col("sniffer_addr")).alias("n_wrong"),
+        )
+        for name, grace_s in trials.items()
+    )
+    return fixes.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
 def clock_skews(readings: DataFrame) -> DataFrame:
     """Each sniffer's ``skew_ms``: the median lead of its clock over the broker's."""
     leads = readings.withColumn("lead_ms", millis_between("publish_time", "event_time"))

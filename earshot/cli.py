@@ -32,7 +32,7 @@ _PATH_HELP = {
     "source": "folder of input files",
     "history": "folder of the fix history",
     "store": "folder of the latest-position store",
-    "readings": "folder for the decoded readings",
+    "decoded": "folder for the tables of readings and rejected payloads",
     "quarantine": "folder for the rows that are set aside",
     "table": "folder for the result",
     "checkpoint": "the job's own folder on shared storage; keep it to resume",
@@ -70,7 +70,7 @@ def _serve(spark: SparkSession, args: Args) -> None:
     """Turn raw messages into fixes, append them to the history and keep the store current."""
     service = PresenceService(
         _messages(spark, args),
-        **_pick(args, "history", "store", "readings", "quarantine", "checkpoint"),
+        **_pick(args, "history", "store", "decoded", "checkpoint"),
         **_pick(args, "method", "expire", "strict", "reorder_s"),
         rules=_rules(args),
     )
@@ -80,7 +80,7 @@ def _serve(spark: SparkSession, args: Args) -> None:
 
 def _ingest(spark: SparkSession, args: Args) -> None:
     """Decode raw messages into a table of readings, and quarantine the rest."""
-    options = _pick(args, "readings", "quarantine", "checkpoint", "strict")
+    options = _pick(args, "decoded", "checkpoint", "strict")
     _run(IngestJob(_messages(spark, args), **options), args)
 
 
@@ -210,7 +210,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
-    ingested = ["readings", "quarantine", "checkpoint"]
+    ingested = ["decoded", "checkpoint"]
     locating = [feed, decoding, scoring, rules]
     serve = command("serve", _serve, ["history", "store", *ingested], *locating, seeding, running)
     serve.add_argument("--no-expiry", dest="expire", action="store_false", help="keep old entries")

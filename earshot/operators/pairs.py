@@ -60,14 +60,18 @@ def _time_of(place: Column, phase: Column) -> Column:
     return F.timestamp_micros((F.col("block") * BLOCK_SLOTS + place) * _SLOT_MICROS + phase)
 
 
-def pair_up(rows: DataFrame, crowds: DataFrame, member: str, matches: Column) -> DataFrame:
+def pair_up(
+    rows: DataFrame, crowds: DataFrame, member: str, matches: Column, settled: Column | bool = False
+) -> DataFrame:
     """The pairs of a group's rows that meet ``matches``, as structs ``a`` and ``b``.
 
-    ``crowds`` comes from ``find_crowds`` and defines the groups. ``a`` has the smaller ``member``.
-    The condition runs inside the join, so pairs that fail it are never built.
+    ``crowds`` comes from ``find_crowds`` and defines the groups. The condition runs inside the
+    join, so pairs that fail it are never built. Two ``settled`` rows are not even compared. A
+    settled row is always ``b``, and otherwise ``a`` has the smaller ``member``.
     """
     group = crowds.drop("stripes").columns
-    details = F.struct(*rows.drop(*group).columns)
+    details = F.struct(*rows.drop(*group).columns, F.lit(settled).alias("settled"))
     left, right = (rows.select(*group, details.alias(side)) for side in "ab")
-    joined = striped_join(left, right, crowds, F.col("a")[member])
-    return joined.where((F.col("a")[member] < F.col("b")[member]) & matches)
+    joined = striped_join(left.where(~F.col("a.settled")), right, crowds, F.col("a")[member])
+    in_order = F.col("b.settled") | (F.col("a")[member] < F.col("b")[member])
+    return joined.where(matches & in_order)

@@ -11,6 +11,8 @@ from earshot.operators.decode import lacks_any, with_json_fields
 VALUE_KEYS = {"sniffer_addr": TEXT, "adv_addr": TEXT, "datetime": NUMBER}
 VALUE_FORMAT = '{"sniffer_addr": %s, "adv_addr": %s, "datetime": %s}'
 
+_CONTENT = ["store_value", "sniffer_addr", "datetime"]
+
 
 def encode_entries(fixes: DataFrame) -> DataFrame:
     """Add each fix's ``store_key`` and ``store_value``. The text is the same in every locale."""
@@ -23,11 +25,11 @@ def encode_entries(fixes: DataFrame) -> DataFrame:
     return fixes.withColumns({"store_key": F.col("adv_addr"), "store_value": value})
 
 
-def decode_entries(entries: DataFrame) -> DataFrame:
+def decode_entries(entries: DataFrame, value: str = "store_value") -> DataFrame:
     """Add the fix that each entry holds, or nulls and ``is_corrupt`` if it holds none."""
     time = F.when(~lacks_any(VALUE_KEYS), from_epoch_seconds(F.col("fields.datetime")))
     is_intact = time.isNotNull()
-    return with_json_fields(entries, "store_value", VALUE_KEYS).select(
+    return with_json_fields(entries, value, VALUE_KEYS).select(
         *entries.columns,
         F.when(is_intact, F.col("fields.sniffer_addr")).alias("sniffer_addr"),
         F.when(is_intact, F.col("fields.adv_addr")).alias("adv_addr"),
@@ -43,22 +45,31 @@ def merge_if_newer(entries: DataFrame, latest: DataFrame) -> DataFrame:
     newer fix replaces an entry, and a corrupt entry blocks its key so that it can be looked into.
     Values that are not written stay byte for byte. Keys are unique on both sides of the join.
     """
-    columns = ["store_value", "sniffer_addr", "datetime"]
-    stored = decode_entries(entries).select(
-        "store_key", "is_corrupt", F.struct(*columns).alias("stored")
-    )
-    incoming = encode_entries(latest).select("store_key", F.struct(*columns).alias("incoming"))
+    return _settle(decode_entries(_with_incoming(entries, latest)))
+
+
+def upserted(entries: DataFrame, latest: DataFrame) -> DataFrame:
+    """The entries that ``merge_if_newer`` leaves, parsing only those that a fix contests."""
+    contested = F.when(F.col("incoming").isNotNull(), F.col("store_value"))
+    both = _with_incoming(entries, latest).withColumn("contested", contested)
+    return _settle(decode_entries(both, "contested")).select("store_key", "store_value")
+
+
+def _with_incoming(entries: DataFrame, latest: DataFrame) -> DataFrame:
+    incoming = encode_entries(latest).select("store_key", F.struct(*_CONTENT).alias("incoming"))
+    return entries.join(incoming, "store_key", "full")
+
+
+def _settle(both: DataFrame) -> DataFrame:
     action = (
-        F.when(F.col("stored").isNull(), "insert")
+        F.when(F.col("store_value").isNull(), "insert")
         .when(F.col("is_corrupt"), "corrupt")
         .when(F.col("incoming").isNull(), "untouched")
-        .when(F.col("stored.datetime") < F.col("incoming.datetime"), "replace")
+        .when(F.col("datetime") < F.col("incoming.datetime"), "replace")
         .otherwise("keep")
     )
     is_written = F.col("action").isin("insert", "replace")
-    winner = F.when(is_written, F.col("incoming")).otherwise(F.col("stored"))
-    return (
-        stored.join(incoming, "store_key", "full")
-        .withColumn("action", action)
-        .select("store_key", "action", *(winner[name].alias(name) for name in columns))
+    winner = F.when(is_written, F.col("incoming")).otherwise(F.struct(*_CONTENT))
+    return both.withColumn("action", action).select(
+        "store_key", "action", *(winner[name].alias(name) for name in _CONTENT)
     )

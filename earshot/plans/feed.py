@@ -32,7 +32,7 @@ SELECT message_id, epoch_ms(epoch_ms(publish_time)) AS publish_time, payload FRO
 def message_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream raw messages into a typed table of readings, and quarantine the rest."""
     replay = Replay(load(spark, data_dir, "sniffer_messages"), "publish_time")
-    job = IngestJob(replay.stream, **replay.paths("readings", "quarantine", "checkpoint"))
+    job = IngestJob(replay.stream, **replay.paths("decoded", "checkpoint"))
     replay.feed(job)
     return job.readings()
 

@@ -7,6 +7,12 @@ from earshot.plans import _sql
 from earshot.plans._inputs import load_fixes
 from earshot.sources.tables import load
 
+_HELD = f"""{_sql.FIXES},
+held AS (
+    SELECT f.*, first(holder_id ORDER BY valid_from DESC, loan_id DESC) AS holder_id
+    FROM fixes f JOIN beacon_loans l ON {_sql.LOAN_COVERS_FIX}
+    GROUP BY ALL HAVING first(holder_id ORDER BY valid_from DESC, loan_id DESC) IS NOT NULL)"""
+
 
 def holder_daily_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presence per day of the person or asset that held each beacon at the time."""
@@ -14,11 +20,7 @@ def holder_daily_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOLDER_DAILY_PRESENCE_SQL = f"""
-WITH {_sql.FIXES},
-held AS (
-    SELECT f.*, holder_id FROM fixes f JOIN beacon_loans l ON {_sql.LOAN_COVERS_FIX}
-    QUALIFY row_number() OVER (PARTITION BY f.adv_addr, t ORDER BY valid_from DESC, loan_id DESC)
-            = 1)
+WITH {_HELD}
 SELECT holder_id, epoch_ms(t)::DATE AS presence_date, epoch_ms(min(t)) AS first_seen,
        epoch_ms(max(t)) AS last_seen, 10 * count(DISTINCT t) AS seconds_present,
        count(DISTINCT adv_addr) AS n_beacons, count(DISTINCT sniffer_addr) AS n_sniffers
@@ -55,3 +57,24 @@ LEFT JOIN latest USING (adv_addr)
 WHERE epoch_ms(valid_from) <= now - 259200000 AND (valid_to IS NULL OR epoch_ms(valid_to) > now)
   AND (t IS NULL OR t <= now - 259200000)
 """
+
+
+def holder_roll_call(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For an evacuation: who is inside, who has left, and who was lost track of, and where."""
+    return loans.roll_call(
+        load(spark, data_dir, "fix_history"),
+        load(spark, data_dir, "sniffers"),
+        load(spark, data_dir, "beacon_loans"),
+    )
+
+
+HOLDER_ROLL_CALL_SQL = f"""
+WITH {_HELD}
+SELECT holder_id,
+       CASE WHEN age < 180000 THEN 'present' WHEN lower(trim(zone_kind, ' ')) = 'entrance'
+            THEN 'left' ELSE 'unaccounted' END AS status,
+       epoch_ms(t) AS last_seen, adv_addr, site_id, floor_no, zone_id
+FROM (SELECT *, (SELECT max(t) FROM fixes) - t AS age FROM held)
+LEFT JOIN sniffers USING (sniffer_addr) WHERE age < 43200000
+QUALIFY row_number() OVER (PARTITION BY holder_id ORDER BY t DESC, adv_addr DESC) = 1
+"""

@@ -53,6 +53,25 @@ WHERE live_sniffer IS DISTINCT FROM full_sniffer
 """
 
 
+def grace_period_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixes missed or wrong for waits from none to an hour, to trade delay against accuracy."""
+    return quality.sweep_grace_periods(load_own_readings(spark, data_dir))
+
+
+GRACE_PERIOD_SWEEP_SQL = f"WITH {_sql.OWN_READINGS}, {_sql.winners('own')} " + " UNION ALL ".join(
+    f"""(
+    WITH kept AS (FROM own WHERE p IS NULL OR (t <= p + 10000 AND p < w + {10 + grace} * 1000)),
+    {_sql.winners("kept", name="live")}
+    SELECT {grace} AS grace_s,
+           (SELECT count(*) FROM own) - (SELECT count(*) FROM kept) AS n_discarded,
+           count(live.score) AS n_fixes, count(*) - count(live.score) AS n_missed,
+           count(*) FILTER (live.sniffer_addr <> winners.sniffer_addr) AS n_wrong
+    FROM winners LEFT JOIN live USING (adv_addr, w)
+    )"""
+    for grace in (0, 10, 60, 600, 3_600)
+)
+
+
 def locate_clock_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate again after removing the error of sniffer clocks that run fast or slow."""
     return quality.locate_with_true_clocks(load_own_readings(spark, data_dir))

@@ -18,7 +18,7 @@ _FIXES = "SELECT adv_addr, sniffer_addr, epoch_ms(w + 9999) AS datetime FROM win
 
 def _prepare(spark: SparkSession, data_dir: str, **options) -> tuple[Replay, PresenceService]:
     replay = Replay(load(spark, data_dir, "sniffer_messages"), "publish_time")
-    paths = replay.paths("history", "store", "readings", "quarantine", "checkpoint")
+    paths = replay.paths("history", "store", "decoded", "checkpoint")
     return replay, PresenceService(replay.stream, **paths, **options)
 
 

@@ -28,7 +28,10 @@ class PositionStore:
         With ``expiry_s``, entries that much older than the newest of these fixes are removed.
         Expiry thus follows event time, and a replay gives the same store as the live run.
         """
-        merged = snapshot.merge_if_newer(self.entries(), positions.latest_fixes(history))
-        if expiry_s is not None:
-            merged = positions.unexpired(merged, positions.newest_time(history), expiry_s)
-        self._table.replace(merged, commit)
+        latest = positions.latest_fixes(history)
+        if expiry_s is None:
+            entries = snapshot.upserted(self.entries(), latest)
+        else:
+            merged = snapshot.merge_if_newer(self.entries(), latest)
+            entries = positions.unexpired(merged, positions.newest_time(history), expiry_s)
+        self._table.replace(entries, commit)

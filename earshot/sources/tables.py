@@ -80,9 +80,10 @@ def as_messages(records: DataFrame) -> DataFrame:
 
 
 def stream_readings(spark: SparkSession, path: str) -> DataFrame:
-    """Follow decoded readings. Those written by the ingest job are known by their message's id."""
-    rows = stream_files(spark, path, f"{schemas.READING}, message_id bigint")
-    return rows.withColumn("reading_id", F.coalesce("reading_id", "message_id")).drop("message_id")
+    """Follow a table of readings, or those in the ``decoded`` folder of an ingest job."""
+    rows = stream_files(spark, path, f"{schemas.READING}, message_id bigint, reason string")
+    identified = rows.withColumn("reading_id", F.coalesce("reading_id", "message_id"))
+    return identified.where(F.col("reason").isNull()).drop("message_id", "reason")
 
 
 def stream_history(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from earshot.operators import admission, decode, locate
 from earshot.rules import DEFAULT_RULES, Rules
 from earshot.sources.appends import append_once, read_appended
 from earshot.sources.tables import stream_messages
-from earshot.streaming.ingest import decoded_for_caching
+from earshot.streaming.ingest import decoded_compactly
 from earshot.streaming.job import StreamJob
 
 
@@ -53,7 +53,7 @@ class BackfillJob(StreamJob):
         self._method = method
         self._rules = rules
         messages = stream_messages(spark, archive, archive_format, options)
-        self.add_stage("backfill", decoded_for_caching(messages, strict), self._append_fixes)
+        self.add_stage("backfill", decoded_compactly(messages, strict), self._append_fixes)
 
     def history(self) -> DataFrame:
         return read_appended(self.spark, self._history, schemas.FIX)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from earshot import schemas
 from earshot.operators import decode
-from earshot.sources.appends import append_once, read_appended
+from earshot.sources.locations import Location
 from earshot.streaming.job import StreamJob
 
 
-def decoded_for_caching(messages: DataFrame, strict: bool) -> DataFrame:
+def decoded_compactly(messages: DataFrame, strict: bool) -> DataFrame:
     """Decoded messages that keep the bulky payload only where the quarantine needs it."""
     needed = F.when(F.col("reason").isNotNull(), F.col("payload"))
     return decode.decode_messages(messages, strict).withColumn("payload", needed)
@@ -18,34 +18,35 @@ def decoded_for_caching(messages: DataFrame, strict: bool) -> DataFrame:
 class IngestJob(StreamJob):
     """Appends every message to one of two tables. No payload stops it.
 
+    The tables are the folders ``table=readings`` and ``table=quarantine`` of one file sink. A
+    single pass thus fills both, and Spark commits both together, exactly once.
+
     Args:
         messages: The raw stream, as from ``stream_messages``.
-        readings: Table for the decoded readings, unfiltered and with redeliveries.
-        quarantine: Table for the payloads that hold no reading, with the reason.
+        decoded: The folder of the two tables; it must be this job's own.
         checkpoint: The job's own folder.
         strict: Whether to reject null and non-numeric values instead of coercing them.
     """
 
     def __init__(
-        self,
-        messages: DataFrame,
-        *,
-        readings: str,
-        quarantine: str,
-        checkpoint: str,
-        strict: bool = False,
+        self, messages: DataFrame, *, decoded: str, checkpoint: str, strict: bool = False
     ) -> None:
         super().__init__(messages.sparkSession, checkpoint)
-        self._readings = readings
-        self._quarantine = quarantine
-        self.add_stage("ingest", decoded_for_caching(messages, strict), self._file_messages)
+        self._decoded = decoded
+        Location(self.spark, decoded).make_folder()
+        table = F.when(F.col("reason").isNull(), "readings").otherwise("quarantine")
+        rows = decoded_compactly(messages, strict).withColumn("table", table)
+        sink = rows.writeStream.format("parquet").partitionBy("table").option("path", decoded)
+        self.add_query("ingest", sink)
 
     def readings(self) -> DataFrame:
-        return read_appended(self.spark, self._readings, schemas.DECODED_MESSAGE)
+        """The decoded readings, unfiltered and with redeliveries."""
+        return self._read("readings", schemas.DECODED_MESSAGE)
 
     def quarantined(self) -> DataFrame:
-        return read_appended(self.spark, self._quarantine, schemas.REJECTED_MESSAGE)
+        """The payloads that hold no reading, with the reason."""
+        return self._read("quarantine", schemas.REJECTED_MESSAGE)
 
-    def _file_messages(self, decoded: DataFrame, commit: str) -> None:
-        append_once(decode.rejected(decoded), self._quarantine, commit)
-        append_once(decode.accepted(decoded), self._readings, commit)
+    def _read(self, table: str, schema: str) -> DataFrame:
+        both = self.spark.read.schema(f"{schema}, table string").parquet(self._decoded)
+        return both.where(F.col("table") == table).drop("table")

@@ -1,5 +1,6 @@
 """What all streaming jobs share: checkpoints, commit names, heartbeats and ways to run."""
 
+import logging
 import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
@@ -15,6 +16,8 @@ END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
 
 BatchWriter = Callable[[DataFrame, str], None]
 
+_log = logging.getLogger(__name__)
+
 
 class StreamJob:
     """A chain of streaming queries under one checkpoint folder.
@@ -28,20 +31,24 @@ class StreamJob:
         self.spark = spark
         self.checkpoint = Location(spark, checkpoint)
         self._heartbeats = self.checkpoint / "heartbeats"
-        self._stages: list[DataStreamWriter] = []
+        self._queries: list[DataStreamWriter] = []
         if not (self.checkpoint / "job-id").exists():
             self.checkpoint.publish_text("job-id", uuid.uuid4().hex[:12])
         self._id = (self.checkpoint / "job-id").read_text()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop. Suits scheduled runs."""
-        for stage in self._stages:
-            stage.trigger(availableNow=True).start().awaitTermination()
+        for sink in self._queries:
+            query = sink.trigger(availableNow=True).start()
+            query.awaitTermination()
+            states = (state for batch in query.recentProgress for state in batch.stateOperators)
+            if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+                _log.warning("dropped %d rows that came too far out of publish order", dropped)
 
     def start(self, interval_s: int = 10) -> list[StreamingQuery]:
         """Keep running in the background, looking for new input every ``interval_s``."""
         interval = f"{interval_s} seconds"
-        return [stage.trigger(processingTime=interval).start() for stage in self._stages]
+        return [sink.trigger(processingTime=interval).start() for sink in self._queries]
 
     def close_windows(self, until: datetime = END_OF_TIME) -> None:
         """Declare that no reading dated before ``until`` is still to come.
@@ -58,6 +65,10 @@ class StreamJob:
         beats = self.spark.readStream.text(self._heartbeats.path)
         return beats.select(F.timestamp_seconds(F.col("value").cast("long")).alias("until"))
 
+    def add_query(self, name: str, sink: DataStreamWriter) -> None:
+        """Add a query to the end of the chain."""
+        self._queries.append(sink.option("checkpointLocation", (self.checkpoint / name).path))
+
     def add_stage(self, name: str, rows: DataFrame, write: BatchWriter, cache: bool = True) -> None:
         """Add a query that calls ``write(batch, commit)`` for each non-empty micro-batch.
 
@@ -77,6 +88,4 @@ class StreamJob:
             finally:
                 batch.unpersist()
 
-        checkpoint = (self.checkpoint / name).path
-        writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-        self._stages.append(writer)
+        self.add_query(name, rows.writeStream.foreachBatch(write_batch))

@@ -6,9 +6,8 @@ from earshot import schemas
 from earshot.operators import admission, locate
 from earshot.rules import DEFAULT_RULES, Rules
 from earshot.sources.appends import append_once, read_appended
-from earshot.sources.locations import Location
 from earshot.sources.store import PositionStore
-from earshot.sources.tables import stream_files
+from earshot.sources.tables import stream_readings
 from earshot.streaming.ingest import IngestJob
 from earshot.streaming.windows import closed_window_scores
 
@@ -23,8 +22,7 @@ class PresenceService(IngestJob):
         messages: The raw stream, as from ``stream_messages``.
         history: Table that the fixes are appended to. Other jobs may append to it as well.
         store: Folder of the latest-position store, new or existing.
-        readings: Table for the decoded readings; it must be this job's own.
-        quarantine: Table for the payloads that hold no reading.
+        decoded: Folder for the tables of readings and rejected payloads; see ``IngestJob``.
         checkpoint: The job's own folder.
         method: How sniffers are scored; one of ``locate.METHODS``.
         expire: Whether store entries are removed ``rules.expiry_s`` after their fix.
@@ -40,8 +38,7 @@ class PresenceService(IngestJob):
         *,
         history: str,
         store: str,
-        readings: str,
-        quarantine: str,
+        decoded: str,
         checkpoint: str,
         method: str = "mean",
         expire: bool = True,
@@ -50,16 +47,13 @@ class PresenceService(IngestJob):
         rules: Rules = DEFAULT_RULES,
     ) -> None:
         locate.check_method(method)
-        super().__init__(
-            messages, readings=readings, quarantine=quarantine, checkpoint=checkpoint, strict=strict
-        )
+        super().__init__(messages, decoded=decoded, checkpoint=checkpoint, strict=strict)
         self.store = PositionStore(self.spark, store)
         self._history = history
         self._expiry_s = rules.expiry_s if expire else None
 
-        Location(self.spark, readings).make_folder()
-        decoded = stream_files(self.spark, readings, schemas.DECODED_MESSAGE)
-        kept = admission.on_time(admission.own_readings(decoded, rules), rules)
+        readings = stream_readings(self.spark, decoded)
+        kept = admission.on_time(admission.own_readings(readings, rules), rules)
         wait_s = rules.grace_s + reorder_s
         scores = closed_window_scores(kept, self.heartbeats(), wait_s, method, rules=rules)
         self.add_stage("locate", scores, self._publish_fixes)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.analytics.contacts import encounters
+from earshot.analytics.encounters import encounters
 from earshot.analytics.loans import with_loan
 from earshot.functions.times import HOUR_S, MINUTE_S, period_start
 from earshot.functions.values import is_kind

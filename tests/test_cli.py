@@ -29,8 +29,8 @@ def test_other_jobs_follow_the_tables_of_the_service(spark, tmp_path, run):
     entries = [stored(1, 1, 19.999), stored(2, 2, 39.999)]
 
     run(
-        "serve --source @feed --history @history --store @store --readings @readings "
-        "--quarantine @quarantine --checkpoint @serve --seed-store @dump --no-expiry "
+        "serve --source @feed --history @history --store @store --decoded @decoded "
+        "--checkpoint @serve --seed-store @dump --no-expiry "
         "--method median --window-s 20 --drain"
     )
     assert_rows(read_appended(spark, f"{tmp_path}/history", schemas.FIX), fixes)
@@ -45,7 +45,7 @@ def test_other_jobs_follow_the_tables_of_the_service(spark, tmp_path, run):
     by_day = compacted_table(spark, f"{tmp_path}/by-day").read()
     assert_rows(by_day.select(schemas.FIX_COLUMNS), fixes)
 
-    run("deduplicated-fixes --source @readings --table @once --checkpoint @dedup --drain")
+    run("deduplicated-fixes --source @decoded --table @once --checkpoint @dedup --drain")
     counted = read_appended(spark, f"{tmp_path}/once", COUNTED_FIX)
     assert_rows(counted.select("n_readings"), [(4,), (1,)])
 

@@ -22,6 +22,14 @@ JOBS = {
 }
 
 
+def forget_last_ingest_batch(job: StreamJob) -> bool:
+    """Leave the checkpoint as if the job had died just after Spark's file sink took a batch."""
+    commits = job.checkpoint / "ingest" / "commits"
+    for name in commits.names()[-1:]:
+        (commits / name).discard()
+    return commits.exists()
+
+
 @pytest.fixture(scope="module")
 def outcomes(spark, awkward_dir, side_by_side) -> dict:
     publish_as, catch_up = Location.publish_as, StreamJob.catch_up
@@ -34,6 +42,12 @@ def outcomes(spark, awkward_dir, side_by_side) -> dict:
             raise ConnectionError("staged crash")
 
     def catch_up_despite_crashes(job):
+        retry_until_done(job)
+        if forget_last_ingest_batch(job):
+            this_run.crashes += 1
+            retry_until_done(job)
+
+    def retry_until_done(job):
         for _ in range(10):
             try:
                 return catch_up(job)

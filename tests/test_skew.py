@@ -1,5 +1,6 @@
 """The paths that only hot keys, crowds and long chains reach must give the same results."""
 
+import math
 import random
 import statistics
 from unittest import mock
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from earshot.analytics import contacts, exposure, flows, sketches
+from earshot.analytics import contacts, encounters, exposure, flows, sketches
 from earshot.catalog import all_queries
 from earshot.models import gains
 from earshot.operators import admission, graphs, positions, timeline
@@ -104,9 +105,24 @@ def test_crowds_are_cut_up_without_losing_a_meeting(spark, tmp_path, stay_length
     assert_right("beacon_contacts", found, data_dir)
 
 
+def test_groups_in_a_lasting_crowd_need_few_of_its_pairs(spark, tmp_path):
+    dice = random.Random(9)
+    shifts = [(range(200), range(15)), (range(200, 230), range(15, 30))]
+    crowd = [fix(who, 1, 10 * slot) for team, slots in shifts for who in team for slot in slots]
+    # Passers-by have five or six fixes with the first shift, with gaps between them.
+    passing = [fix(who, 1, 20 * slot) for who in range(300, 310) for slot in range(5 + who % 2)]
+    rows = [row for row in crowd if dice.random() < 0.95] + passing
+    data_dir = write_tables(tmp_path, fix_history=numbered(rows))
+    spy = mock.Mock(wraps=graphs.connected_components)
+    with mock.patch.object(graphs, "connected_components", spy):
+        groups = contacts.contact_groups(fixes_in(spark, data_dir), stripe_rows=50)
+    assert_right("contact_groups", groups, data_dir)
+    assert spy.call_args.args[0].count() < 0.2 * math.comb(200, 2)
+
+
 def test_striped_encounters_are_whole(spark, tmp_path):
     data_dir = crowd_tables(tmp_path, [1, 2, 9])
-    found = contacts.encounters(fixes_in(spark, data_dir), stripe_rows=10)
+    found = encounters.encounters(fixes_in(spark, data_dir), stripe_rows=10)
     assert_right("stream_encounters", found, data_dir)
 
 

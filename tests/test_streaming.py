@@ -15,7 +15,7 @@ from earshot.streaming.visits import VisitJob
 from tests.builders import add_file, at, beacon, fix, message, payload, reading, sniffer, stored
 from tests.compare import assert_rows, rows_of
 
-SERVICE_PATHS = ("history", "store", "readings", "quarantine", "checkpoint")
+SERVICE_PATHS = ("history", "store", "decoded", "checkpoint")
 
 
 class Feed:
