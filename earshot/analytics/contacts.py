@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.values import best_by
 from earshot.operators import graphs, pairs
-from earshot.operators.partitioning import STRIPE_ROWS, find_crowds
+from earshot.operators.partitioning import STRIPE_ROWS, find_crowds, look_up
 from earshot.sources.locations import materialize
 
 _VENUE = ["block", "phase", "sniffer_addr"]
@@ -126,14 +126,9 @@ def contact_groups(
     roots = graphs.connected_components(links).toDF("adv_addr", "root")
     sizes = roots.groupBy(F.col("root").alias("group_addr")).agg(F.count("*").alias("n_others"))
     group_size = (F.coalesce("n_others", F.lit(0)) + 1).alias("group_size")
-    return (
-        stays.select("adv_addr")
-        .distinct()
-        .join(roots, "adv_addr", "left")
-        .withColumn("group_addr", F.coalesce("root", "adv_addr"))
-        .join(sizes, "group_addr", "left")
-        .select("adv_addr", "group_addr", group_size)
-    )
+    beacons = stays.select("adv_addr").distinct().join(roots, "adv_addr", "left")
+    members = beacons.withColumn("group_addr", F.coalesce("root", "adv_addr"))
+    return look_up(members, sizes, ["group_addr"]).select("adv_addr", "group_addr", group_size)
 
 
 def _links_by_shared_runs(crowded: DataFrame, length: int) -> DataFrame:
@@ -143,7 +138,7 @@ def _links_by_shared_runs(crowded: DataFrame, length: int) -> DataFrame:
         F.col("mask").bitwiseAND(F.col("run")) == F.col("run")
     )
     hubs = present.groupBy(*_VENUE, "run").agg(F.min("adv_addr").alias("hub"))
-    return present.join(hubs, [*_VENUE, "run"]).select("adv_addr", "hub").distinct()
+    return look_up(present, hubs, [*_VENUE, "run"]).select("adv_addr", "hub").distinct()
 
 
 def _with_core(stays: DataFrame, crowded: DataFrame, ties: DataFrame) -> DataFrame:
@@ -151,6 +146,6 @@ def _with_core(stays: DataFrame, crowded: DataFrame, ties: DataFrame) -> DataFra
     roots = ties.toDF("adv_addr", "root")
     parts = crowded.join(roots, "adv_addr").groupBy(*_VENUE, "root").count()
     cores = parts.groupBy(*_VENUE).agg(best_by("root", "count").alias("core"))
-    marked = stays.join(roots, "adv_addr", "left").join(cores, _VENUE, "left")
+    marked = look_up(stays.join(roots, "adv_addr", "left"), cores, _VENUE)
     is_core = F.coalesce(F.col("root") == F.col("core"), F.lit(False))
     return materialize(marked.withColumn("is_core", is_core).select(stays.columns))

@@ -11,7 +11,9 @@ from earshot.functions.times import millis_between, period_start, plus
 from earshot.functions.values import best_by, is_measured
 from earshot.operators import admission, locate, timeline
 from earshot.operators.medians import lower_median
+from earshot.operators.partitioning import look_up
 from earshot.rules import DEFAULT_RULES, Rules
+from earshot.sources.locations import materialize
 
 
 def compare_methods(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -120,7 +122,7 @@ def locate_with_true_clocks(
     """Fixes after removing each clock skew beyond ``tolerance_s``, with the rows shifted."""
     wrong_clocks = clock_skews(readings).where(F.abs("skew_ms") > tolerance_s * 1000)
     shift_micros = F.coalesce("skew_ms", F.lit(0)) * 1000
-    corrected = readings.join(wrong_clocks, "sniffer_addr", "left").withColumn(
+    corrected = look_up(readings, wrong_clocks, ["sniffer_addr"]).withColumn(
         "event_time", F.timestamp_micros(F.unix_micros("event_time") - shift_micros)
     )
     scores = locate.summarize_sniffers(
@@ -193,11 +195,12 @@ def weak_beacons(
     readings: DataFrame, deficit_db: float = 8, min_fixes: int = 6, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Beacons whose fixes mostly score over ``deficit_db`` below the usual at their sniffer."""
-    fixes = locate.strongest(locate.sniffer_scores(readings.where(is_measured()), rules=rules))
+    scores = locate.sniffer_scores(readings.where(is_measured()), rules=rules)
+    fixes = materialize(locate.strongest(scores).select("adv_addr", "sniffer_addr", "score"))
     usual = fixes.groupBy("sniffer_addr").agg(F.avg("score").alias("usual"))
     is_weak = F.round(F.col("usual") - F.col("score"), 6) > deficit_db
     return (
-        fixes.join(usual, "sniffer_addr")
+        look_up(fixes, usual, ["sniffer_addr"])
         .groupBy("adv_addr")
         .agg(
             F.count("*").alias("n_fixes"),

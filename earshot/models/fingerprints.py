@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from earshot.analytics.scans import has_usable_sample, usable_samples
 from earshot.functions.values import best_by, is_placed
+from earshot.operators.partitioning import look_up
 
 # Chosen on a validation day taken from the training scans. A sniffer that heard nothing counts as
 # having heard the noise floor.
@@ -107,4 +108,4 @@ def _votes(training: DataFrame, scans: DataFrame, labels: Sequence[str]) -> Data
 
 def _with_answers(scans: DataFrame, per_scan: DataFrame, per_site: DataFrame) -> DataFrame:
     heard = scans.where(has_usable_sample()).select(*_SCAN)
-    return heard.join(per_site, "site_id", "left").join(per_scan, "scan_id", "left")
+    return look_up(heard, per_site, ["site_id"]).join(per_scan, "scan_id", "left")

@@ -43,7 +43,7 @@ def calibrate(
     if ridge <= 0:
         raise ValueError("ridge must be positive")
     casts = materialize(_casts(readings, sniffers, rules))
-    large_sites = casts.groupBy("site_id").count().where(F.col("count") > block_rows)
+    large_sites = materialize(casts.groupBy("site_id").count().where(F.col("count") > block_rows))
     offsets = (
         fan_out(casts.join(large_sites, "site_id", "anti"), "site_id")
         .groupBy("site_id")

@@ -7,6 +7,7 @@ from earshot.analytics import tracks
 from earshot.functions.times import DAY_S, period_start, plus
 from earshot.functions.values import best_by
 from earshot.operators import positions
+from earshot.operators.partitioning import look_up
 from earshot.rules import DEFAULT_RULES, Rules
 from earshot.sources.locations import materialize
 
@@ -34,7 +35,7 @@ def moves_with_approach(fixes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 def predict(training: DataFrame, moves: DataFrame) -> DataFrame:
     """Add ``predicted_sniffer`` to ``moves``; null if no training move leaves their sniffer."""
-    counts = training.groupBy(*_APPROACH, "to_sniffer").agg(F.count("*").alias("n"))
+    counts = materialize(training.groupBy(*_APPROACH, "to_sniffer").agg(F.count("*").alias("n")))
     leaving = F.sum("n").over(Window.partitionBy("from_sniffer"))
     flows = (
         counts.groupBy("from_sniffer", "to_sniffer")
@@ -47,11 +48,8 @@ def predict(training: DataFrame, moves: DataFrame) -> DataFrame:
         .groupBy(*_APPROACH)
         .agg(best_by("to_sniffer", F.col("n") + PRIOR_MOVES * F.col("share")).alias("specific"))
     )
-    return (
-        moves.join(specific, _APPROACH, "left")
-        .join(usual, "from_sniffer", "left")
-        .select(*moves.columns, F.coalesce("specific", "usual").alias("predicted_sniffer"))
-    )
+    both = look_up(look_up(moves, specific, _APPROACH), usual, ["from_sniffer"])
+    return both.select(*moves.columns, F.coalesce("specific", "usual").alias("predicted_sniffer"))
 
 
 def backtest(history: DataFrame, test_days: int = 2, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from earshot.operators.partitioning import fan_out
+from earshot.operators.partitioning import fan_out, look_up
 from earshot.sources.locations import materialize
 
 BLOCK_ROWS = 500_000
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.toDF("node", "root")
     edges = materialize(edges.mapInArrow(_local_forests, edges.schema))
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges
 
 
@@ -51,7 +51,7 @@ def _local_forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _with_least(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("node").agg(F.min(F.least("node", "root")).alias("least"))
-    return edges.join(least, "node")
+    return look_up(edges, least, ["node"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -26,6 +26,16 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def look_up(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+    """Left-join ``rows``, whose keys may be skewed, with a ``summary`` aggregated by those keys.
+
+    Spark cannot split a skewed partition while one side still has the partitioning of its
+    aggregation. So the summary is written out first. Spark then knows its true size, and either
+    broadcasts it or shuffles both sides and splits the hot keys.
+    """
+    return rows.join(materialize(summary), keys, "left")
+
+
 def find_crowds(rows: DataFrame, keys: list[str], stripe_rows: int = STRIPE_ROWS) -> DataFrame:
     """The keys with over ``stripe_rows`` rows, and the number of ``stripes`` to cut each into."""
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / stripe_rows).alias("stripes"))

@@ -3,17 +3,18 @@
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import pairwise
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
 from earshot.sources.locations import Location, run_folder
+from earshot.sources.tables import stream_files
 from earshot.streaming.job import StreamJob
 
-_MIN_FILE_ROWS = 20_000
-_PARTITION_ROWS = 250_000
+# A micro-batch, and with it the job's state, holds about this many rows per core at most.
+_ROWS_PER_CORE = 500_000
+_MIN_FILE_ROWS = 10_000
 
 
 class Replay:
@@ -21,54 +22,57 @@ class Replay:
 
     Args:
         archive: The rows to stream, unchanged.
-        arrival: An integer or timestamp column that orders them. Rows without it are skipped.
+        arrival: A number or timestamp column that orders them. Rows without it are skipped.
     """
 
     def __init__(self, archive: DataFrame, arrival: str) -> None:
         spark = archive.sparkSession
-        is_time = isinstance(archive.schema[arrival].dataType, TimestampType)
-        self._archive = archive.where(F.col(arrival).isNotNull())
-        self._arrival = F.col(arrival)
-        self._position = F.unix_micros(arrival) if is_time else self._arrival
-        self._to_arrival = F.timestamp_micros if is_time else F.lit
-        self._folder = run_folder(spark, "replay")
-        self._inbox = f"{self._folder}/inbox"
-        Location(spark, self._inbox).make_folder()
-        self.stream = spark.readStream.schema(archive.schema).parquet(self._inbox)
+        self._rows = archive.dropna(subset=arrival).withColumn("at", F.col(arrival).cast("double"))
+        self._folder = Location(spark, run_folder(spark, "replay"))
+        self._inbox = self._folder / "inbox"
+        self._inbox.make_folder()
+        self.stream = stream_files(spark, self._inbox.path, archive.schema.toDDL())
 
     def paths(self, *names: str) -> dict[str, str]:
         """Paths in this replay's folder, as keyword arguments for a job."""
-        return {name: f"{self._folder}/{name}" for name in names}
+        return {name: (self._folder / name).path for name in names}
 
-    def feed(self, job: StreamJob, batches: int = 2, close_windows: bool = True) -> None:
-        """Deliver the archive in ``batches`` parts of similar size.
+    def feed(self, job: StreamJob, min_batches: int = 2, close_windows: bool = True) -> None:
+        """Deliver the archive in parts of similar, bounded size, each as one micro-batch.
 
         The job stops after each part and resumes from its checkpoint for the next. With
         ``close_windows``, the feed ends with the last part, so that no window stays open.
         """
-        shares = [part / batches for part in range(1, batches + 1)]
-        quantiles = F.percentile_approx(self._position, shares, accuracy=100)
-        ends, n_rows = self._archive.agg(quantiles, F.count("*")).first()
-        cuts = [self._to_arrival(F.lit(end)) for end in sorted(set(ends or []))[:-1]]
         cores = job.spark.sparkContext.defaultParallelism
-        # Like the partitions of a broker, several files per part let all cores read it.
-        file_rows = max(_MIN_FILE_ROWS, math.ceil(n_rows / batches / cores))
-        with _at_most_partitions(job.spark, max(cores, n_rows // _PARTITION_ROWS)):
-            for after, up_to in pairwise([None, *cuts, None]):
-                part = self._archive
-                if after is not None:
-                    part = part.where(self._arrival > after)
-                if up_to is not None:
-                    part = part.where(self._arrival <= up_to)
-                elif close_windows:
+        parts = self._cut_into_parts(min_batches, cores)
+        with _at_most_partitions(job.spark, cores):
+            for number, part in enumerate(parts, 1):
+                part.publish_as(self._inbox / str(number))
+                if close_windows and number == len(parts):
                     job.close_windows()
-                part.write.option("maxRecordsPerFile", file_rows).parquet(self._inbox, "append")
                 job.catch_up()
 
+    def _cut_into_parts(self, min_batches: int, cores: int) -> list[Location]:
+        n_rows = self._rows.count()
+        n_parts = max(min_batches, math.ceil(n_rows / cores / _ROWS_PER_CORE))
+        shares = [part / n_parts for part in range(1, n_parts + 1)]
+        ends = self._rows.agg(F.percentile_approx("at", shares, 50 * n_parts)).first()[0]
+        if ends is None:
+            return []
+        splits = [-math.inf, *sorted({math.nextafter(end, math.inf) for end in ends}), math.inf]
+        parted = Bucketizer(splits=splits, inputCol="at", outputCol="part").transform(self._rows)
+        # Like the partitions of a broker, several files per part let all cores read it.
+        file_rows = max(_MIN_FILE_ROWS, math.ceil(n_rows / n_parts / cores))
+        waiting = self._folder / "waiting"
+        writer = parted.drop("at").write.option("maxRecordsPerFile", file_rows)
+        writer.partitionBy("part").parquet(waiting.path)
+        parts = (waiting / f"part={float(number)}" for number in range(len(splits) - 1))
+        return [part for part in parts if part.exists()]
+
 
 @contextmanager
 def _at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Partitions of streaming state are never merged, so a small archive must ask for few."""
+    """Partitions of streaming state are never merged, and each costs a commit in every batch."""
     setting = "spark.sql.shuffle.partitions"
     usual = int(spark.conf.get(setting))
     spark.conf.set(setting, min(usual, limit))

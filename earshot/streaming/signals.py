@@ -50,10 +50,17 @@ class DeduplicatedLocateJob(_LocateJob):
     ) -> None:
         super().__init__(readings, table, checkpoint)
         kept = _admitted(readings, rules)
-        scores = closed_window_scores(
-            kept, self.heartbeats(), rules.grace_s, once_per="reading_id", rules=rules
+        # Unlike ``dropDuplicates``, an aggregation merges a flood of copies before the shuffle.
+        once = closed_window_scores(
+            kept, self.heartbeats(), rules.grace_s, also_by=["reading_id"], rules=rules
         )
-        self.add_stage("locate", scores, self._append_fixes)
+        self.add_stage("locate", once, self._score_and_append)
+
+    def _score_and_append(self, once: DataFrame, commit: str) -> None:
+        scores = once.groupBy("datetime", "adv_addr", "sniffer_addr").agg(
+            F.avg("score").alias("score"), F.count("*").alias("n_readings")
+        )
+        self._append_fixes(scores, commit)
 
 
 class SlidingLocateJob(_LocateJob):

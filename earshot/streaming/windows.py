@@ -1,6 +1,7 @@
 """Scores of live windows, each emitted once, when no reading can reach it any more."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ def closed_window_scores(
     wait_s: int,
     method: str = "mean",
     span_s: int | None = None,
-    once_per: str | None = None,
+    also_by: Sequence[str] = (),
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The streaming form of ``locate.sniffer_scores``. Its state is bounded by the watermark.
@@ -31,7 +32,7 @@ def closed_window_scores(
         wait_s: How long after a window's end its readings may still be published.
         method: How sniffers are scored; one of ``locate.METHODS``.
         span_s: How far each window looks back, if further than ``rules.window_s``.
-        once_per: A column whose repeats within a window count once.
+        also_by: Further columns to group by.
         rules: The installation's settings.
     """
     span_s = span_s or rules.window_s
@@ -39,16 +40,12 @@ def closed_window_scores(
     beats = heartbeats.select(plus("until", margin_s).alias("event_time"))
     # Spark's watermark starts at 1970, so earlier windows are held until just after that.
     closes_at = F.greatest("window.end", F.timestamp_seconds(F.lit(1)))
-    timed = (
+    return (
         readings.unionByName(beats, allowMissingColumns=True)
         .withColumn("window", locate.window(span_s, rules.window_s))
         .withColumn("closes_at", closes_at)
         .withWatermark("closes_at", f"{margin_s + span_s} seconds")
-    )
-    if once_per is not None:
-        timed = timed.dropDuplicates([once_per, "closes_at"])
-    return (
-        timed.groupBy("closes_at", "window", "adv_addr", "sniffer_addr")
+        .groupBy("closes_at", "window", "adv_addr", "sniffer_addr", *also_by)
         .agg(locate.score_by(method).alias("score"), F.count("*").alias("n_readings"))
         # Only now can the heartbeats go, or the optimizer would drop them below the watermark.
         .where(F.col("score").isNotNull())

@@ -63,7 +63,7 @@ def outcomes(spark, awkward_dir, side_by_side) -> dict:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Location, "publish_as", publish_and_crash)
         patch.setattr(StreamJob, "catch_up", catch_up_despite_crashes)
-        patch.setattr(Replay, "feed", partialmethod(Replay.feed, batches=3))
+        patch.setattr(Replay, "feed", partialmethod(Replay.feed, min_batches=3))
         return side_by_side(run)
 
 
