@@ -29,7 +29,7 @@ def companions(
     buckets = _band_buckets(trails.withColumn("spot", F.xxhash64(*spot)), bands, band_hashes)
     buckets = materialize(buckets.where(F.col("size") >= min_trail))
     sizes_allow_it = F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= min_similarity
-    candidates = (
+    candidates = materialize(
         pairs.pair_up(buckets, find_crowds(buckets, ["bucket"]), "adv_addr", sizes_allow_it)
         .select("a.adv_addr", "b.adv_addr", F.col("a.size") + F.col("b.size"))
         .toDF("adv_a", "adv_b", "both_sizes")
@@ -38,7 +38,7 @@ def companions(
     similarity = F.count("*") / (F.col("both_sizes") - F.count("*"))
     return (
         candidates.join(trails.toDF("adv_a", *spot), "adv_a")
-        .join(trails.toDF("adv_b", *spot), ["adv_b", *spot])
+        .join(trails.toDF("adv_b", *spot).hint("merge"), ["adv_b", *spot])
         .groupBy("adv_a", "adv_b", "both_sizes")
         .agg(similarity.alias("similarity"))
         .where(F.col("similarity") >= min_similarity)

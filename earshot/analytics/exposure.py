@@ -1,9 +1,10 @@
 """How contamination from restricted zones could pass from beacon to beacon within a day."""
 
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,15 +54,21 @@ def exposures(
     )
 
 
-def _pass_on_in_time_order(block: dict[str, list]) -> Iterator[tuple]:
-    since = {who: time for who, time in zip(block["adv_addr"], block["since"]) if time is not None}
-    present = sorted(zip(block["time"], block["sniffer_addr"], block["adv_addr"]))
-    for (time, _), rows in groupby(present, key=itemgetter(0, 1)):
-        beacons = [beacon for _, _, beacon in rows]
-        source = next((beacon for beacon in beacons if since.get(beacon, time) < time), None)
-        if source is None:
+def _pass_on_in_time_order(block: pa.Table) -> Iterator[tuple]:
+    order = ["time", "sniffer_addr", "adv_addr"]
+    block = block.select([*order, "since"]).sort_by([(name, "ascending") for name in order])
+    times, places, present, known = (column.to_numpy() for column in block.columns)
+    is_known = ~np.isnan(known)
+    since = dict(zip(present[is_known], known[is_known].tolist()))
+    is_border = (times[1:] != times[:-1]) | (places[1:] != places[:-1])
+    borders = np.flatnonzero(np.r_[True, is_border, True]).tolist()
+    times, present = times.tolist(), present.tolist()
+    for start, end in pairwise(borders):
+        if end - start == 1:
             continue
-        for beacon in beacons:
-            if since.get(beacon, time) >= time:
+        time, beacons = times[start], present[start:end]
+        sources = [beacon for beacon in beacons if since.get(beacon, time) < time]
+        if 0 < len(sources) < len(beacons):
+            for beacon in set(beacons).difference(sources):
                 since[beacon] = time
-                yield beacon, time, source
+                yield beacon, time, sources[0]

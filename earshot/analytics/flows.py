@@ -4,6 +4,7 @@ import heapq
 from collections import defaultdict
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,8 +83,9 @@ def times_to_exit(
     return sniffers.select("sniffer_addr").join(reached.drop("site_id"), "sniffer_addr", "left")
 
 
-def _walk_back_from_exits(links: dict[str, list]) -> Iterable[tuple]:
+def _walk_back_from_exits(block: pa.Table) -> Iterable[tuple]:
     """Dijkstra's algorithm on one block, against the direction of its links."""
+    links = block.to_pydict()
     leading_to = defaultdict(list)
     for target, *link in zip(links["sniffer_addr"], links["from_sniffer"], links["cost_ms"]):
         leading_to[target].append(link)

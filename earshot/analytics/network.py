@@ -19,14 +19,19 @@ def health(readings: DataFrame, sniffers: DataFrame) -> DataFrame:
     Takes all readings, foreign ones included. Only ``n_deliveries`` counts redeliveries.
     """
     used = ["reading_id", "sniffer_addr", "adv_addr", "rssi", "event_time", "publish_time"]
-    once = materialize(readings.groupBy(*used).count().drop("reading_id"))
+    # Redeliveries are few, so they are cancelled by rows of negative weight, not by a rewrite.
+    surplus = readings.groupBy(*used).agg((1 - F.count("*")).alias("weight"))
+    weight = F.col("weight")
+    weighted = readings.select(*used, F.lit(1).alias("weight")).union(
+        materialize(surplus.where(weight < 0))
+    )
     counts = {
-        "n_deliveries": F.sum("count"),
-        "n_readings": F.count("*"),
+        "n_deliveries": F.count_if(weight > 0),
+        "n_readings": F.sum(weight),
         "n_advertisers": F.count_distinct("adv_addr"),
-        "n_bad_rssi": F.count_if(~is_measured()),
+        "n_bad_rssi": F.sum(F.when(~is_measured(), weight)),
     }
-    traffic = once.groupBy("sniffer_addr").agg(
+    traffic = weighted.groupBy("sniffer_addr").agg(
         *(count.alias(name) for name, count in counts.items()),
         F.max("publish_time").alias("last_published"),
     )
@@ -36,7 +41,7 @@ def health(readings: DataFrame, sniffers: DataFrame) -> DataFrame:
         .otherwise("unlisted")
     )
     return (
-        traffic.join(clock_skews(once), "sniffer_addr", "left")
+        traffic.join(clock_skews(weighted, weight), "sniffer_addr", "left")
         .join(sniffers.withColumn("is_listed", F.lit(True)), "sniffer_addr", "full")
         .select("sniffer_addr", status.alias("status"), *counts, "last_published", "skew_ms")
         .fillna(0, list(counts))

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.times import millis_between, period_start, plus
@@ -109,10 +109,10 @@ def sweep_grace_periods(
     return fixes.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
-def clock_skews(readings: DataFrame) -> DataFrame:
+def clock_skews(readings: DataFrame, weight: Column | int = 1) -> DataFrame:
     """Each sniffer's ``skew_ms``: the median lead of its clock over the broker's."""
     leads = readings.withColumn("lead_ms", millis_between("publish_time", "event_time"))
-    medians = lower_median(leads, ["sniffer_addr"], "lead_ms")
+    medians = lower_median(leads, ["sniffer_addr"], "lead_ms", weight)
     return medians.select("sniffer_addr", F.col("median").alias("skew_ms"))
 
 
@@ -122,7 +122,7 @@ def locate_with_true_clocks(
     """Fixes after removing each clock skew beyond ``tolerance_s``, with the rows shifted."""
     wrong_clocks = clock_skews(readings).where(F.abs("skew_ms") > tolerance_s * 1000)
     shift_micros = F.coalesce("skew_ms", F.lit(0)) * 1000
-    corrected = look_up(readings, wrong_clocks, ["sniffer_addr"]).withColumn(
+    corrected = look_up(readings, wrong_clocks, ["sniffer_addr"], salted=True).withColumn(
         "event_time", F.timestamp_micros(F.unix_micros("event_time") - shift_micros)
     )
     scores = locate.summarize_sniffers(
@@ -138,19 +138,22 @@ def sweep_window_lengths(
     """Per window length, how many fixes it gives and how often adjacent ones differ.
 
     The readings are read and shuffled once, as sums over the longest period that divides all
-    lengths.
+    lengths. After one more shuffle, by the shortest ``span`` that all lengths divide, every
+    length is scored and decided in place.
     """
     lengths = F.explode(F.lit(sorted(set(lengths_s)))).alias("window_s")
     finest = period_start("event_time", math.gcd(*lengths_s)).alias("start")
     scores = (
         readings.groupBy(finest, "adv_addr", "sniffer_addr")
         .agg(F.sum("rssi").alias("total"), F.count("*").alias("n"))
+        .withColumn("span", period_start("start", math.lcm(*lengths_s)))
+        .repartition("span", "adv_addr")
         .select("*", lengths)
         .withColumn("start", period_start("start", F.col("window_s")))
-        .groupBy("start", "window_s", "adv_addr", "sniffer_addr")
+        .groupBy("start", "span", "window_s", "adv_addr", "sniffer_addr")
         .agg((F.sum("total") / F.sum("n")).alias("score"), F.sum("n").alias("n"))
     )
-    fixes = scores.groupBy("start", "window_s", "adv_addr").agg(
+    fixes = scores.groupBy("start", "span", "window_s", "adv_addr").agg(
         best_by("sniffer_addr", "score").alias("sniffer_addr"), F.sum("n").alias("n")
     )
     steps = timeline.with_adjacent(

@@ -15,6 +15,7 @@ from earshot.session import get_session
 from earshot.sources.compaction import compact_history
 from earshot.sources.store import PositionStore
 from earshot.sources.tables import read_history, stream_history, stream_messages, stream_readings
+from earshot.sources.versioned import read_versioned
 from earshot.streaming.backfill import BackfillJob
 from earshot.streaming.events import PresenceEventJob
 from earshot.streaming.ingest import IngestJob
@@ -34,7 +35,7 @@ _PATH_HELP = {
     "store": "folder of the latest-position store",
     "decoded": "folder for the tables of readings and rejected payloads",
     "quarantine": "folder for the rows that are set aside",
-    "table": "folder for the result",
+    "table": "folder of the resulting table",
     "checkpoint": "the job's own folder on shared storage; keep it to resume",
     "sniffers": "the register of sniffers, in Parquet",
     "beacon_loans": "the loans of beacons, in Parquet",
@@ -108,9 +109,9 @@ def _compact(spark: SparkSession, args: Args) -> None:
     compact_history(read_history(spark, args.history), args.table, args.quarantine)
 
 
-def _dump_store(spark: SparkSession, args: Args) -> None:
-    """Show or export the store's current entries."""
-    _emit(PositionStore(spark, args.store).entries(), args)
+def _dump(spark: SparkSession, args: Args) -> None:
+    """Show or export the store, a compacted history or another table that changes in place."""
+    _emit(read_versioned(spark, args.table), args)
 
 
 def _query(spark: SparkSession, args: Args) -> None:
@@ -218,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, ingested, feed, decoding, running)
     command("backfill", _backfill, ["history", "quarantine", "checkpoint"], *locating)
     command("sync-store", _sync_store, ["history", "store", "checkpoint"], seeding, running)
-    command("dump-store", _dump_store, ["store"], output)
+    command("dump", _dump, ["table"], output)
     command("compact", _compact, ["history", "table", "quarantine"])
     for name, (job_type, followed, lookups) in _LIVE_TABLES.items():
         paths = [*lookups, "table", "checkpoint"]

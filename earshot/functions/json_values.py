@@ -14,8 +14,9 @@ NUMBER, TEXT = "double", "string"
 
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ERROR = "_error"
-_MARK = "~"
 
+# In the second parse every value is text, and those that were JSON strings start with the mark.
+_MARK = "~"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 _JSON_NUMBER = rf'\A(?:{_MARK}?-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|"-?Infinity")\z'
 _DECIMAL_TEXT = rf"\A{_MARK}\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s*\z"

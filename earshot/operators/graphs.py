@@ -108,7 +108,7 @@ def spread_least_labels(
     group: str,
     node: str,
     unit: Sequence[str],
-    relax: Callable[[dict[str, list]], Iterable[tuple]],
+    relax: Callable[[pa.Table], Iterable[tuple]],
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Spread labels along edges until no node can get a smaller one, as for shortest paths.
@@ -123,8 +123,8 @@ def spread_least_labels(
         group: The column that no edge crosses.
         node: The column by which an edge looks up the current label.
         unit: Columns whose equal rows must stay in one block.
-        relax: Takes the columns of a block's edges and of their labels, None where there is none
-            yet. Returns the labels that these imply, as tuples that start with the node.
+        relax: Takes a block's edges with their labels, null where there is none yet. Returns the
+            labels that these imply, as tuples that start with the node.
         block_rows: The bound on a task's memory.
     """
     key = [group, node]
@@ -134,7 +134,7 @@ def spread_least_labels(
 
     def relax_block(block: pa.Table) -> pa.Table:
         home = block[group][0].as_py()
-        offers = [(home, *offer) for offer in relax(block.to_pydict())]
+        offers = [(home, *offer) for offer in relax(block)]
         return pa.Table.from_struct_array(pa.array(offers, row_type))
 
     def least(candidates: DataFrame) -> DataFrame:

@@ -1,33 +1,31 @@
 """Exact medians of integers with many distinct values, for groups of any size."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.sources.locations import materialize
+
 _BAND_BITS = 8
 
 
-def lower_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def lower_median(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: Column | int = 1
+) -> DataFrame:
     """Per key, the ``median`` of the non-null values and their number, ``n_values``.
 
-    An even count gives the lower middle value. Values are counted first. A histogram over bands
-    of 256 values then finds the band of the median, and only that band is searched, so no task
-    holds all values of a key.
+    An even count gives the lower middle value, and each row counts ``weight`` times. A histogram
+    over bands of 256 values finds the band of the median. A second pass over ``rows`` counts the
+    values of that band only, so no task holds all values of a key.
     """
-    counts = (
-        rows.where(reduce(and_, (F.col(name).isNotNull() for name in (*keys, value))))
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("n"))
-        .withColumn("band", F.shiftright(value, _BAND_BITS))
-    )
+    banded = rows.dropna(subset=value).withColumn("band", F.shiftright(value, _BAND_BITS))
+    count = F.sum(F.lit(weight)).alias("n")
     whole_key = Window.partitionBy(*keys)
     middle = F.shiftright(F.col("n_values") + 1, 1)
-    middle_band = (
-        counts.groupBy(*keys, "band")
-        .agg(F.sum("n").alias("n"))
+    middle_band = materialize(
+        banded.groupBy(*keys, "band")
+        .agg(count)
         .withColumns(
             {
                 "n_below": F.sum("n").over(whole_key.orderBy("band")) - F.col("n"),
@@ -40,7 +38,9 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
     n_up_to = F.sum("n").over(whole_key.orderBy(value))
     return (
-        counts.join(middle_band, [*keys, "band"])
+        banded.join(middle_band, [*keys, "band"])
+        .groupBy(*keys, "place", "n_values", value)
+        .agg(count)
         .withColumn("reached", n_up_to >= F.col("place"))
         .where("reached")
         .groupBy(*keys)

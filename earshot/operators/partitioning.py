@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from earshot.sources.locations import materialize
 
 STRIPE_ROWS = 256
+_SALTS = 16
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -26,14 +27,21 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def look_up(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+def look_up(
+    rows: DataFrame, summary: DataFrame, keys: list[str], salted: bool = False
+) -> DataFrame:
     """Left-join ``rows``, whose keys may be skewed, with a ``summary`` aggregated by those keys.
 
     Spark cannot split a skewed partition while one side still has the partitioning of its
     aggregation. So the summary is written out first. Spark then knows its true size, and either
-    broadcasts it or shuffles both sides and splits the hot keys.
+    broadcasts it or shuffles both sides and splits the hot keys. It also holds back where the
+    next step groups by the keys; there, ``salted`` spreads each key by the split it was read from.
     """
-    return rows.join(materialize(summary), keys, "left")
+    if salted:
+        rows = rows.withColumn("salt", F.spark_partition_id() % _SALTS)
+        summary = summary.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        keys = [*keys, "salt"]
+    return rows.join(materialize(summary), keys, "left").drop("salt")
 
 
 def find_crowds(rows: DataFrame, keys: list[str], stripe_rows: int = STRIPE_ROWS) -> DataFrame:
@@ -58,4 +66,6 @@ def striped_join(
 
     ones = striped(left, F.pmod(F.xxhash64(salt), stripes))
     others = striped(right, F.explode_outer(F.sequence(F.lit(0), stripes - 1)))
-    return fan_out(ones, *keys, "stripe").join(others, [*keys, "stripe"]).drop("stripe")
+    # The optimizer's size estimate misses the copies, so it must not choose to broadcast them.
+    joined = fan_out(ones, *keys, "stripe").join(others.hint("merge"), [*keys, "stripe"])
+    return joined.drop("stripe")

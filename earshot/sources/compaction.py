@@ -15,13 +15,8 @@ COMPACTED_FIX = (
 )
 
 
-def compacted_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The table that ``compact_history`` writes, with one folder per ``fix_date``."""
-    return VersionedTable(spark, path, COMPACTED_FIX, partition_by="fix_date")
-
-
 def compact_history(history: DataFrame, path: str, quarantine: str) -> VersionedTable:
-    """Write one row per fix to ``path``, and the rows with a null to ``quarantine``.
+    """Write each fix once, in a folder per ``fix_date``, and rows with a null to ``quarantine``.
 
     The days found in ``history`` are replaced all at once and other days stay, so a run may cover
     only recent days. A rerun doubles nothing in either table.
@@ -31,6 +26,6 @@ def compact_history(history: DataFrame, path: str, quarantine: str) -> Versioned
     known = read_appended(spark, quarantine, schemas.NUMBERED_FIX)
     skipped = history.where(~positions.is_complete()).select(known.columns)
     append_once(skipped.exceptAll(known), quarantine, commit)
-    table = compacted_table(spark, path)
+    table = VersionedTable(spark, path, COMPACTED_FIX, partition_by="fix_date")
     table.replace(positions.compacted(history), commit)
     return table

@@ -19,6 +19,19 @@ _WHOLE_TABLE = ""
 _MAX_FOLDERS = 16
 
 
+def read_versioned(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any versioned table: the store, a compacted history or a live table."""
+    version = _newest(Location(spark, path) / "versions")
+    if version is None:
+        raise FileNotFoundError(f"no version of a table has been written to {path}")
+    return VersionedTable(spark, path, version["schema"]).read()
+
+
+def _newest(versions: Location) -> dict | None:
+    names = versions.names()
+    return json.loads((versions / names[-1]).read_text()) if names else None
+
+
 class VersionedTable:
     """A table with one writer at a time and any number of readers.
 
@@ -27,6 +40,7 @@ class VersionedTable:
         path: The table's folder, created on the first write.
         schema: Its columns, ``partition_by`` included.
         partition_by: A column of integers, dates or plain words, with one folder per value.
+            Values that start with an underscore are the writer's own, and read only by name.
         keep_versions: How many recent versions stay readable. A long run clears away older ones
             that it wrote itself, and leaves alone whatever earlier runs wrote.
     """
@@ -58,7 +72,9 @@ class VersionedTable:
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows: all of them, or only those of the given partition values."""
         current = self.partitions()
-        wanted = current if partitions is None else {str(value) for value in partitions}
+        if partitions is None:
+            partitions = (key for key in current if not key.startswith("_"))
+        wanted = {str(value) for value in partitions}
         paths = [f"{self._data.path}/{name}" for key in wanted for name in current.get(key, [])]
         if not paths:
             return no_rows(self._spark, self._schema)
@@ -83,10 +99,7 @@ class VersionedTable:
         self._commit(rows, commit, emptied | scattered, replace_written=False)
 
     def _current(self) -> dict:
-        names = self._versions.names()
-        if not names:
-            return {"number": 0, "commit": None, "partitions": {}}
-        return json.loads((self._versions / names[-1]).read_text())
+        return _newest(self._versions) or {"number": 0, "commit": None, "partitions": {}}
 
     def _commit(
         self, rows: DataFrame, commit: str, emptied: Iterable[object], replace_written: bool
@@ -99,7 +112,12 @@ class VersionedTable:
         partitions = {key: old for key, old in before["partitions"].items() if key not in dropped}
         for key, folder in written.items():
             partitions.setdefault(key, []).append(folder)
-        version = {"number": before["number"] + 1, "commit": commit, "partitions": partitions}
+        version = {
+            "number": before["number"] + 1,
+            "commit": commit,
+            "schema": self._schema.toDDL(),
+            "partitions": partitions,
+        }
         name = f"{version['number']:012d}.json"
         self._versions.publish_text(name, json.dumps(version))
         self._retire_own_versions(name, partitions)

@@ -55,6 +55,7 @@ class PresenceEventJob(StreamJob):
         return self._log.read()
 
     def _write_events(self, batch: DataFrame, commit: str) -> None:
+        # Each open expiry stands for the stored fix, which arrived before all in this batch.
         stored = self._log.open_rows().select(
             F.lit(_BEFORE_ANY_ARRIVAL).alias("seq"),
             "adv_addr",
@@ -62,9 +63,9 @@ class PresenceEventJob(StreamJob):
             plus("event_time", -self._expiry_s).alias("datetime"),
         )
         fixes = batch.select(stored.columns).union(stored)
-
         time, sniffer, successor = F.col("datetime"), F.col("sniffer_addr"), F.col("successor")
 
+        # Every accepted fix reports what ends it: its expiry, the next write, or both.
         is_update = positions.is_replaced(self._expiry_s)
         expiry = F.when(~is_update, _event(plus(time, self._expiry_s), "expire", sniffer, None))
         next_write = _event(

@@ -65,7 +65,7 @@ class TimeoutLog:
     change in one commit, a reader never sees a timeout twice or beside the row that cancelled it.
     """
 
-    _DUE, _WAITING = "due", "waiting"
+    _DUE, _WAITING = "due", "_waiting"
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time: str, period_s: int):
         self._table = VersionedTable(spark, path, f"{schema}, part string", "part")
@@ -73,7 +73,7 @@ class TimeoutLog:
 
     def read(self) -> DataFrame:
         """The settled rows and the open ones that are due."""
-        return self._table.read(set(self._table.partitions()) - {self._WAITING}).drop("part")
+        return self._table.read().drop("part")
 
     def open_rows(self) -> DataFrame:
         return self._table.read([self._DUE, self._WAITING]).drop("part")

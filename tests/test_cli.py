@@ -5,8 +5,8 @@ import pytest
 from earshot import schemas
 from earshot.cli import main
 from earshot.sources.appends import read_appended
-from earshot.sources.compaction import compacted_table
 from earshot.sources.store import PositionStore
+from earshot.sources.versioned import read_versioned
 from earshot.streaming.signals import COUNTED_FIX
 from tests.builders import add_file, fix, message, numbered, stored
 from tests.compare import assert_rows
@@ -35,14 +35,14 @@ def test_other_jobs_follow_the_tables_of_the_service(spark, tmp_path, run):
     )
     assert_rows(read_appended(spark, f"{tmp_path}/history", schemas.FIX), fixes)
 
-    run("dump-store --store @store --output @export")
+    run("dump --table @store --output @export")
     assert_rows(spark.read.parquet(f"{tmp_path}/export"), [*entries, stored(9, 9, -500)])
 
     run("sync-store --history @history --store @replica --checkpoint @sync --once")
     assert_rows(PositionStore(spark, f"{tmp_path}/replica").entries(), entries)
 
     run("compact --history @history --table @by-day --quarantine @skipped")
-    by_day = compacted_table(spark, f"{tmp_path}/by-day").read()
+    by_day = read_versioned(spark, f"{tmp_path}/by-day")
     assert_rows(by_day.select(schemas.FIX_COLUMNS), fixes)
 
     run("deduplicated-fixes --source @decoded --table @once --checkpoint @dedup --drain")
@@ -50,6 +50,33 @@ def test_other_jobs_follow_the_tables_of_the_service(spark, tmp_path, run):
     assert_rows(counted.select("n_readings"), [(4,), (1,)])
 
 
+def test_a_backfill_appends_to_an_existing_history(spark, tmp_path, run):
+    add_file(tmp_path / "archive", numbered([message(1, 1, -70, 1, delay=900)]), schemas.MESSAGE)
+    add_file(tmp_path / "history", [fix(2, 2, 9.999)], schemas.FIX)
+    run("backfill --source @archive --history @history --quarantine @bad --checkpoint @job")
+    history = read_appended(spark, f"{tmp_path}/history", schemas.FIX)
+    assert_rows(history, [fix(1, 1, 9.999), fix(2, 2, 9.999)])
+
+
+def test_strict_ingest_quarantines_odd_values(spark, tmp_path, run):
+    heard = [message(1, 1, -70, 1), message(1, 1, None, 2)]
+    add_file(tmp_path / "feed", numbered(heard), schemas.MESSAGE)
+    run("ingest --source @feed --decoded @decoded --checkpoint @job --strict --once")
+    both = spark.read.parquet(f"{tmp_path}/decoded").select("message_id", "table", "reason")
+    assert_rows(both, [(1, "readings", None), (2, "quarantine", "bad_value")])
+
+
+def test_a_live_table_takes_its_lookup_tables(spark, tmp_path, awkward_dir, run):
+    run(
+        f"alerts --source {awkward_dir}/fix_history.parquet --table @alerts --checkpoint @job "
+        f"--sniffers {awkward_dir}/sniffers.parquet --once "
+        f"--beacon-loans {awkward_dir}/beacon_loans.parquet"
+    )
+    run("dump --table @alerts --output @export")
+    alerts = spark.read.parquet(f"{tmp_path}/export").drop("period")
+    assert_right("stream_restricted_zone_alerts", alerts, awkward_dir)
+
+
 def test_a_query_runs_by_name(spark, tmp_path, awkward_dir, run):
     run(f"query locate_mean --data {awkward_dir} --output @fixes")
     assert_right("locate_mean", spark.read.parquet(f"{tmp_path}/fixes"), awkward_dir)
