@@ -100,8 +100,8 @@ def _votes(training: DataFrame, scans: DataFrame, labels: Sequence[str]) -> Data
     return (
         _fingerprints(scans.select(*_SCAN, "samples"))
         .join(radio_map(training), ["site_id", "sniffer_addr"])
-        .groupBy("scan_id", "spot", "n_scans", *labels)
-        .agg(distance.alias("distance"))
+        .groupBy("scan_id", "spot")
+        .agg(distance.alias("distance"), *(F.max(one).alias(one) for one in ("n_scans", *labels)))
         .withColumn("vote", F.col("n_scans") * F.exp(-beyond_nearest / (2 * KERNEL_WIDTH_DB**2)))
     )
 

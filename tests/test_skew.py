@@ -202,3 +202,25 @@ def test_heavy_advertisers_stand_out_among_more_addresses_than_the_sketch_holds(
     (rare, rare_count, total), (flood, flood_count, _) = rows_of(found)
     assert (rare, flood, total) == ("at the limit", "flood", 300_000)
     assert 300 <= rare_count <= 375 and 99_860 <= flood_count <= 99_935
+
+
+def test_a_long_run_is_smoothed_as_if_from_its_start(spark, tmp_path):
+    dice = random.Random(10)
+    heard = [reading(1, 1, dice.randint(-100, -30), 10 * window) for window in range(800)]
+    data_dir = write_tables(tmp_path, readings=numbered(heard))
+    name = "stream_smoothed_rssi"
+    assert_right(name, all_queries()[name](spark, data_dir), data_dir)
+
+
+def test_quantiles_keep_their_bound_far_beyond_the_size_of_the_sketch(spark):
+    delay = F.col("id") * 7_919 % 400_000
+    readings = spark.range(0, 400_000, 1, 5).select(
+        F.least(F.col("id") % 30, F.lit(20)).cast("string").alias("sniffer_addr"),
+        F.lit(-70).alias("rssi"),
+        F.timestamp_millis(F.lit(0)).alias("event_time"),
+        F.timestamp_millis(delay).alias("publish_time"),
+    )
+    quantiles = sketches.signal_quantiles(readings)
+    overall = quantiles.where("sniffer_addr IS NULL AND measure = 'delay_ms'")
+    estimates = dict(rows_of(overall.select("percentile", "estimate")))
+    assert estimates == pytest.approx({p: 4_000 * p for p in (5, 50, 95, 99)}, abs=2_000)

@@ -31,9 +31,9 @@ class Feed:
     def put(self, *rows):
         add_file(self._inbox, [(next(self._ids), *row) for row in rows], self._schema)
 
-    def deliver(self, *rows):
+    def deliver(self, *rows, **options):
         self.put(*rows)
-        job = self.job()
+        job = self.job(**options)
         job.catch_up()
         return job
 
@@ -63,6 +63,15 @@ def test_the_service_emits_each_fix_once_when_its_window_closes(service_feed):
     assert_rows(service.quarantined(), [(3, "junk", "malformed_json")])
 
 
+@pytest.mark.parametrize(("reorder_s", "winner"), [(0, 1), (60, 2)])
+def test_a_source_out_of_order_is_waited_for_or_warned_of(service_feed, caplog, reorder_s, winner):
+    service_feed.deliver(message(1, 1, -70, 1), message(2, 1, -70, 50), reorder_s=reorder_s)
+    overtaken = message(1, 2, -50, 2)
+    service = service_feed.deliver(overtaken, message(2, 1, -70, 90), reorder_s=reorder_s)
+    assert_rows(service.history().where(f"adv_addr = '{beacon(1)}'"), [fix(1, winner, 9.999)])
+    assert ("out of publish order" in caplog.text) == (reorder_s == 0)
+
+
 def test_the_service_runs_in_the_background(service_feed):
     service = service_feed.job()
     queries = service.start(interval_s=0)
