@@ -29,9 +29,11 @@ def with_json_fields(rows: DataFrame, text: str, kinds: Mapping[str, str]) -> Da
     It comes out of a one-row generator. Filters cannot be pushed into that, so however many
     expressions use the fields, the text is not parsed again for each.
     """
-    fields = lenient_fields(F.col(text), F.col("fields"), kinds)
-    typed = rows.withColumn("fields", typed_parse(F.col(text), kinds))
-    return typed.withColumn("fields", F.explode(F.array(fields)))
+    return (
+        rows.withColumn("fields", typed_parse(F.col(text), kinds))
+        .withColumn("fields", lenient_fields(F.col(text), F.col("fields"), kinds))
+        .withColumn("fields", F.explode(F.array("fields")))
+    )
 
 
 def lacks_any(keys: Iterable[str]) -> Column:
