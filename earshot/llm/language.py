@@ -114,16 +114,17 @@ def fit_languages(
     idf = 1 + np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(texts)))
 
     def cluster(sample: pa.Table) -> pa.Table:
-        centroids = _spherical_k_means(sample.sort_by("rank")["text"], idf, n_centroids)
-        rows = [centroid.astype("<f4").tobytes() for centroid in centroids]
-        return pa.table({"lang": sample["lang"][: len(rows)], "centroid": rows})
+        sums = _spherical_k_means(sample.sort_by("rank")["text"], idf, n_centroids)
+        rows = [vector.astype("<f4").tobytes() for vector in sums]
+        return pa.table({"lang": sample["lang"][: len(rows)], "vector": rows})
 
     grouped = _sample(texts, sample_rows).groupBy("lang")
-    found = sorted(grouped.applyInArrow(cluster, "lang string, centroid binary").collect())
-    centroids = np.frombuffer(b"".join(row.centroid for row in found), "<f4")
+    found = sorted(grouped.applyInArrow(cluster, "lang string, vector binary").collect())
+    sums = np.frombuffer(b"".join(row.vector for row in found), "<f4").reshape(-1, _N_FEATURES)
     languages = np.array([row.lang for row in found], object)
-    model = LanguageModel(idf, centroids.reshape(-1, _N_FEATURES), languages, np.ones(len(found)))
-    return _calibrated(model, texts, accepted_share)
+    kept = _rightly_labelled(sums, languages)
+    model = LanguageModel(idf, _unit(sums[kept]), languages[kept], np.ones(kept.sum()))
+    return replace(model, max_distances=_usual_distances(model, texts, accepted_share))
 
 
 def _document_frequencies(texts: DataFrame) -> np.ndarray:
@@ -149,42 +150,38 @@ def _sample(texts: DataFrame, sample_rows: int) -> DataFrame:
 
 
 def _spherical_k_means(texts: pa.ChunkedArray, idf: np.ndarray, n_clusters: int) -> np.ndarray:
+    """The sum of the vectors in each cluster, starting from the first texts."""
     parts = [_Vectors.of(part, idf) for c in texts.chunks for (part,) in batches.slices([c])]
     seeds = _Vectors.of(texts[:n_clusters].combine_chunks(), idf)
-    centroids = seeds.sums(np.arange(seeds.n_rows), seeds.n_rows)
+    sums = seeds.sums(np.arange(seeds.n_rows), seeds.n_rows)
     for _ in range(_CLUSTERING_STEPS):
+        before, centroids = sums, _unit(sums)
         sums = sum(part.sums(part.cosines(centroids).argmax(1), len(centroids)) for part in parts)
         sums = sums[sums.any(axis=1)]
-        before, centroids = centroids, sums / np.linalg.norm(sums, axis=1, keepdims=True)
-        if np.array_equal(before, centroids):
+        if np.array_equal(before, sums):
             break
-    return centroids
+    return sums
 
 
-def _calibrated(model: LanguageModel, texts: DataFrame, accepted_share: float) -> LanguageModel:
-    """Set the distances, and drop clusters of wrong labels: they mostly draw other languages."""
-    own = F.col("lang") == F.col("nearest_lang")
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _rightly_labelled(sums: np.ndarray, languages: np.ndarray) -> np.ndarray:
+    """Which clusters to keep. One of wrong labels is nearer to another language than to its own."""
+    is_own = languages[:, None] == np.unique(languages)
+    cosines = _unit(sums) @ _unit(is_own.T @ sums).T
+    leads = cosines[is_own] - cosines.max(axis=1, initial=0)
+    return leads == [leads[languages == lang].max() for lang in languages]
+
+
+def _usual_distances(model: LanguageModel, texts: DataFrame, accepted_share: float) -> np.ndarray:
+    """For each centroid, the distance within which most texts of its language lie."""
     # In whole thousandths, an exact percentile holds at most 1,001 counters.
-    distance = F.when(own, F.ceil(1000 * (1 - F.col("similarity"))))
-    drawn = (
-        identify_language(texts, model)
-        .rollup("nearest_lang", "centroid")
-        .agg(F.avg(own.cast("int")), F.percentile(distance, accepted_share) / 1000)
-    )
-    purities, reaches = np.zeros(len(model.languages)), np.ones(len(model.languages))
-    for lang, centroid, purity, reach in drawn.collect():
-        if centroid is not None:
-            purities[centroid] = purity
-        elif reach is not None:
-            reaches[model.languages == lang] = reach
-    best = np.array([purities[model.languages == lang].max() for lang in model.languages])
-    kept = purities >= np.minimum(best, 0.5)
-    return replace(
-        model,
-        centroids=model.centroids[kept],
-        languages=model.languages[kept],
-        max_distances=reaches[kept],
-    )
+    reach = F.percentile(F.ceil(1000 * (1 - F.col("similarity"))), accepted_share) / 1000
+    recognised = identify_language(texts, model).where(F.col("lang") == F.col("nearest_lang"))
+    reaches = dict(recognised.groupBy("lang").agg(reach).collect())
+    return np.array([reaches.get(lang, 1.0) for lang in model.languages])
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
