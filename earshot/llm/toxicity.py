@@ -24,7 +24,9 @@ THRESHOLD = 0.7
 SAMPLE_ROWS = 30_000
 _STEM_LETTERS = (4, 5, 6)
 _CANDIDATES = 2_000
-_MIN_EVIDENCE = 4
+# A clean example with a marker outweighs this many toxic ones.
+_CLEAN_WEIGHT = 4
+_MIN_SAY = 0.5
 
 
 @dataclass(frozen=True)
@@ -57,10 +59,8 @@ def fit_toxicity(
     examples = with_restored_text(texts, deobfuscator).select("toxic", words).distinct()
     examples = materialize(examples.withColumn("example", F.xxhash64("words")))
     features = examples.select("example", "toxic", F.explode(_markers("words")).alias("marker"))
-    markers, n_marked = _choose_markers(_candidates(features).toArrow())
-    n_examples, n_toxic = examples.select(F.count("*"), F.count_if("toxic")).first()
-    background = min((n_toxic - n_marked + 1) / (n_examples - n_marked + 2), 0.5)
-    return ToxicityModel(deobfuscator, markers, background)
+    sizes = examples.select(F.count("*"), F.count_if("toxic"), F.sum(F.size("words"))).first()
+    return ToxicityModel(deobfuscator, *_choose_markers(_candidates(features).toArrow(), *sizes))
 
 
 def _markers(words: str) -> Column:
@@ -77,17 +77,20 @@ def _candidates(features: DataFrame) -> DataFrame:
     counts = features.groupBy("marker").agg(
         F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean")
     )
-    leaning = counts.where(n_toxic >= 2 + 4 * n_clean)
+    leaning = counts.where(n_toxic >= 2 + _CLEAN_WEIGHT * n_clean)
     best = leaning.orderBy(n_clean - n_toxic, "marker").limit(_CANDIDATES)
     holders = features.where("toxic").join(F.broadcast(best), "marker")
     return holders.groupBy("marker", "n_clean").agg(F.collect_list("example").alias("examples"))
 
 
-def _choose_markers(candidates: pa.Table) -> tuple[dict[str, float], int]:
-    """Pick markers greedily. Returns their probabilities and how many toxic examples they cover.
+def _choose_markers(
+    candidates: pa.Table, n_examples: int, n_toxic: int, n_words: int
+) -> tuple[dict[str, float], float]:
+    """Pick markers greedily. Returns their probabilities and that of a text without any.
 
-    Each pick halves the say of the examples that it explains. So an innocent word that happens to
-    stand beside insults, or in many near copies of one toxic text, finds too little support.
+    A marker must keep company that no word of the sample would keep by chance. And each pick
+    halves the say of the examples that it explains, so an innocent word in many near copies of one
+    toxic text finds too little support.
     """
     lists = candidates["examples"].combine_chunks()
     distinct, numbers = np.unique(lists.flatten().to_numpy(), return_inverse=True)
@@ -96,7 +99,15 @@ def _choose_markers(candidates: pa.Table) -> tuple[dict[str, float], int]:
     say, chosen = np.ones(len(distinct)), {}
 
     def priority(at: int) -> tuple:
-        return 4 * n_clean[at] - say[holders[at]].sum(), -len(names[at]), names[at], at
+        return _CLEAN_WEIGHT * n_clean[at] - say[holders[at]].sum(), -len(names[at]), names[at], at
+
+    def background() -> float:
+        n_explained = np.count_nonzero(say < 1)
+        return (n_toxic - n_explained + 1) / (n_examples - n_explained + 2)
+
+    def is_beyond_chance(examples: np.ndarray) -> bool:
+        chances = np.where(say[examples] < 1, n_toxic / n_examples, background())
+        return np.log(chances).sum() + math.log(n_words / len(examples)) < 0
 
     queue = sorted(map(priority, range(len(names))))
     while queue:
@@ -107,10 +118,10 @@ def _choose_markers(candidates: pa.Table) -> tuple[dict[str, float], int]:
         name, held = names[at], holders[at]
         kin = [k for k in chosen if names[k].startswith(name) or name.startswith(names[k])]
         new = np.setdiff1d(held, np.concatenate([held[:0], *(holders[k] for k in kin)]))
-        if (say[new].sum() - 4 * n_clean[at]) * len(new) >= _MIN_EVIDENCE:
+        if say[new].sum() - _CLEAN_WEIGHT * n_clean[at] >= _MIN_SAY and is_beyond_chance(new):
             chosen[at] = (len(held) + 1) / (len(held) + n_clean[at] + 2)
             say[new] /= 2
-    return {names[at]: chance for at, chance in chosen.items()}, int((say < 1).sum())
+    return {names[at]: chance for at, chance in chosen.items()}, min(float(background()), 0.5)
 
 
 def score_toxicity(
