@@ -1,5 +1,7 @@
 """Timestamp arithmetic on epoch microseconds, which no session time zone can shift."""
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,12 +9,19 @@ MINUTE_S = 60
 HOUR_S = 3_600
 DAY_S = 86_400
 MICROS_PER_S = 1_000_000
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 # Epoch milliseconds of 0001-01-01T00:00:00.000Z and 9999-12-31T23:59:59.999Z.
 FIRST_EPOCH_MS = -62_135_596_800_000
 LAST_EPOCH_MS = 253_402_300_799_999
 
 
+def epoch_micros(moment: datetime) -> int:
+    """A Python time as exact epoch microseconds. One without a zone is taken to be UTC."""
+    zoned = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+    return (zoned - EPOCH) // timedelta(microseconds=1)
+
+
 def floor_div(value: Column, divisor: Column | int) -> Column:
     """Exact integer division that goes down, also for negative values."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
@@ -32,6 +41,12 @@ def period_number(time: Column | str, length_s: Column | int) -> Column:
     return floor_div(F.unix_micros(time), _micros(length_s))
 
 
+def periods_within(time: Column | str, length_s: int, reach_s: int) -> Column:
+    """The numbers of all periods that come within ``reach_s`` of ``time``."""
+    first, last = (period_number(plus(time, shift), length_s) for shift in (-reach_s, reach_s))
+    return F.sequence(first, last)
+
+
 def period_start(time: Column | str, length_s: Column | int) -> Column:
     """Start of the epoch-aligned period that holds ``time``."""
     micros = F.unix_micros(time)

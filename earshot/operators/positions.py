@@ -1,7 +1,8 @@
 """What a history of fixes says about each beacon's current position.
 
 A history is append-only, so it holds late, repeated and contradicting rows. ``seq`` is the order
-of arrival, and of two fixes for the same beacon and time the first to arrive counts.
+of arrival, and of two fixes for the same beacon and time the first to arrive counts. Rows with
+equal ``seq``, or none, count as having arrived in order of time.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,14 @@ from earshot.functions.times import plus, utc_date
 from earshot.operators import timeline
 from earshot.schemas import FIX_COLUMNS
 
+BEFORE_ANY_ARRIVAL = -(2**63)
+
+
+def numbered(history: DataFrame) -> DataFrame:
+    """The history with ``seq`` 0 where that column is null or absent."""
+    given = F.col("seq") if "seq" in history.columns else F.lit(None)
+    return history.withColumn("seq", F.coalesce(given, F.lit(0).cast("long")))
+
 
 def is_complete() -> Column:
     """Whether a history row has a beacon, a sniffer and a time."""
@@ -20,10 +29,11 @@ def is_complete() -> Column:
 
 def first_arrivals(history: DataFrame, *extras: Column) -> DataFrame:
     """One fix per beacon and time. ``extras`` are further aggregates over its copies."""
+    first = F.min(F.struct("seq", "sniffer_addr"))["sniffer_addr"]
     return (
-        history.where(is_complete())
+        numbered(history.where(is_complete()))
         .groupBy("datetime", "adv_addr")
-        .agg(F.min_by("sniffer_addr", "seq").alias("sniffer_addr"), *extras)
+        .agg(first.alias("sniffer_addr"), *extras)
     )
 
 

@@ -19,7 +19,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path)
         self._spark = spark
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -42,9 +42,24 @@ class Location:
         """Sorted names in this folder, without the hidden ones; none if it is absent."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._handle))
+        # Joined in the JVM, since a round trip for each name would be slow for a long list.
+        jvm, statuses = self._spark._jvm, self._files.listStatus(self._handle)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        folder = self._files.makeQualified(self._handle).toString()
+        names = f",{listing[1:-1]}".split(f",{folder.removesuffix('/')}/")[1:]
+        if len(names) != len(paths):
+            names = [path.getName() for path in paths]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """Bytes in this file, or in all files under this folder."""
+        return self._files.getContentSummary(self._handle).getLength()
+
+    def touch(self, name: str) -> None:
+        """Create an empty file in this folder, unless there is one."""
+        self._files.createNewFile((self / name)._handle)
+
     def read_text(self) -> str:
         stream = self._files.open(self._handle)
         try:

@@ -7,13 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earshot import schemas
+from earshot.functions.json_values import NUMBER
+from earshot.functions.times import from_epoch_seconds
+from earshot.operators.decode import with_json_fields
+from earshot.operators.positions import numbered
 from earshot.sources.locations import Location
 
 _STRUCTURED_FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro")
+# By default Spark passes over files that are a week older than the newest it has seen.
+_FOLLOW_ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "3650000d"}
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema."""
+    if table == "fix_history":
+        return read_history(spark, table_path(data_dir, table))
     return spark.read.schema(schemas.TABLES[table]).parquet(table_path(data_dir, table))
 
 
@@ -40,7 +48,7 @@ def stream_files(
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     reader = spark.readStream.format(file_format).schema(schema)
-    return reader.option("recursiveFileLookup", True).options(**(options or {})).load(path)
+    return reader.options(**_FOLLOW_ALL_FILES).options(**(options or {})).load(path)
 
 
 def stream_messages(
@@ -51,21 +59,32 @@ def stream_messages(
 ) -> DataFrame:
     """Follow raw messages as ``message_id, publish_time, payload``.
 
-    Structured files hold these three columns. ``text`` files hold one payload per line and count
-    as published when they were last modified. Any other format names a connector, such as
-    ``kafka``, which is set up by ``options``.
+    Structured files hold these three columns. ``text`` files hold one payload per line. Any other
+    format names a connector, such as ``kafka``, which is set up by ``options``.
     """
     if source is None and source_format in (*_STRUCTURED_FILE_FORMATS, "text"):
         raise ValueError(f"a source of {source_format} files needs a path")
     if source_format in _STRUCTURED_FILE_FORMATS:
         return stream_files(spark, source, schemas.MESSAGE, source_format, options)
     if source_format == "text":
-        lines = stream_files(spark, source, "value string", source_format, options)
-        return as_messages(lines.withColumn("timestamp", F.col("_metadata.file_modification_time")))
+        return _lines_as_messages(stream_files(spark, source, "value string", "text", options))
     reader = spark.readStream.format(source_format).options(**(options or {}))
     return as_messages(reader.load(source))
 
 
+def _lines_as_messages(lines: DataFrame) -> DataFrame:
+    """Every line is a message with an id of its own, even if another line equals it.
+
+    A file's time only says by when its lines were published. So a line counts as published at its
+    own time and is never late, unless it is dated after the file, which shows a wrong clock.
+    """
+    stamps = {"timestamp": F.col("_metadata.file_modification_time"), "line": F.uuid()}
+    messages = as_messages(lines.withColumns(stamps))
+    published = F.least("publish_time", from_epoch_seconds(F.col("fields.datetime")))
+    dated = with_json_fields(messages, "payload", {"datetime": NUMBER})
+    return dated.withColumn("publish_time", published).select(messages.columns)
+
+
 def as_messages(records: DataFrame) -> DataFrame:
     """Turn a connector's records, with ``value`` bytes and a ``timestamp``, into messages.
 
@@ -87,16 +106,18 @@ def stream_readings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_history(spark: SparkSession, path: str) -> DataFrame:
-    """Follow a fix history. Rows without ``seq`` are ordered by when their file was written."""
+    """Follow a fix history. Rows without ``seq`` take that of their commit, or else 0."""
     return _numbered(stream_files(spark, path, schemas.NUMBERED_FIX))
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """Read a fix history. Rows without ``seq`` are ordered by when their file was written."""
+    """Read a fix history. Rows without ``seq`` take that of their commit, or else 0."""
     reader = spark.read.schema(schemas.NUMBERED_FIX).option("recursiveFileLookup", True)
     return _numbered(reader.parquet(path))
 
 
 def _numbered(history: DataFrame) -> DataFrame:
-    written = F.unix_micros("_metadata.file_modification_time")
-    return history.withColumn("seq", F.coalesce("seq", written))
+    path = F.col("_metadata.file_path")
+    digits = F.substring_index(F.substring_index(path, "/seq=", -1), "/", 1)
+    of_commit = F.when(path.contains("/seq="), digits.try_cast("long"))
+    return numbered(history.withColumn("seq", F.coalesce("seq", of_commit)))

@@ -3,11 +3,13 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earshot import schemas
 from earshot.operators import admission, decode, locate
 from earshot.rules import DEFAULT_RULES, Rules
 from earshot.sources.appends import append_once, read_appended
+from earshot.sources.history import append_fixes
 from earshot.sources.tables import stream_messages
 from earshot.streaming.ingest import decoded_compactly
 from earshot.streaming.job import StreamJob
@@ -53,12 +55,15 @@ class BackfillJob(StreamJob):
         self._method = method
         self._rules = rules
         messages = stream_messages(spark, archive, archive_format, options)
-        self.add_stage("backfill", decoded_compactly(messages, strict), self._append_fixes)
+        # The batch is cached for its two tables, so all that neither needs is dropped first.
+        is_own = admission.is_own_beacon(rules) & admission.is_own_sniffer(rules)
+        needed = decoded_compactly(messages, strict).where(F.col("reason").isNotNull() | is_own)
+        self.add_stage("backfill", needed.drop("adv_constructor", "publish_time"), self._append)
 
     def history(self) -> DataFrame:
         return read_appended(self.spark, self._history, schemas.FIX)
 
-    def _append_fixes(self, decoded: DataFrame, commit: str) -> None:
+    def _append(self, decoded: DataFrame, commit: str) -> None:
         append_once(decode.rejected(decoded), self._quarantine, commit)
-        readings = admission.own_readings(decode.accepted(decoded), self._rules)
-        append_once(locate.locate(readings, self._method, self._rules), self._history, commit)
+        readings = decoded.where(F.col("reason").isNull())
+        append_fixes(locate.locate(readings, self._method, self._rules), self._history, commit)

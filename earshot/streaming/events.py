@@ -13,8 +13,6 @@ PRESENCE_EVENT = (
     "adv_addr string, event_time timestamp, event string, from_sniffer string, to_sniffer string"
 )
 
-_BEFORE_ANY_ARRIVAL = -(2**63)
-
 
 def _event(
     time: Column, name: Column | str, origin: Column | None, target: Column | None
@@ -57,7 +55,7 @@ class PresenceEventJob(StreamJob):
     def _write_events(self, batch: DataFrame, commit: str) -> None:
         # Each open expiry stands for the stored fix, which arrived before all in this batch.
         stored = self._log.open_rows().select(
-            F.lit(_BEFORE_ANY_ARRIVAL).alias("seq"),
+            F.lit(positions.BEFORE_ANY_ARRIVAL).alias("seq"),
             "adv_addr",
             F.col("from_sniffer").alias("sniffer_addr"),
             plus("event_time", -self._expiry_s).alias("datetime"),
@@ -81,7 +79,7 @@ class PresenceEventJob(StreamJob):
             fixes.groupBy("adv_addr")
             .agg(F.max(positions.arrival()).alias("first"))
             .select("adv_addr", "first.*")
-            .where(F.col("seq") != _BEFORE_ANY_ARRIVAL)
+            .where(F.col("seq") != positions.BEFORE_ANY_ARRIVAL)
             .select("adv_addr", F.inline(F.array(_event(time, "insert", None, sniffer))))
             .withColumn("is_open", F.lit(False))
         )
