@@ -2,12 +2,13 @@
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earshot import schemas
 from earshot.operators import positions
 from earshot.sources.appends import append_once, read_appended
-from earshot.sources.versioned import VersionedTable
+from earshot.sources.locations import Location
 
 COMPACTED_FIX = (
     "adv_addr string, datetime timestamp, sniffer_addr string, fix_date date, "
@@ -15,17 +16,41 @@ COMPACTED_FIX = (
 )
 
 
-def compact_history(history: DataFrame, path: str, quarantine: str) -> VersionedTable:
+def compact_history(history: DataFrame, path: str, quarantine: str) -> DataFrame:
     """Write each fix once, in a folder per ``fix_date``, and rows with a null to ``quarantine``.
 
-    The days found in ``history`` are replaced all at once and other days stay, so a run may cover
-    only recent days. A rerun doubles nothing in either table.
+    Returns the table, which is plain Parquet. The days found in ``history`` are replaced and other
+    days stay, so a run may cover only recent days. A rerun doubles nothing in either table. A day
+    that has not changed keeps its folder. The old folder of one that has is kept under
+    ``_replaced``, where readers do not look, so a run on the wrong input destroys nothing.
     """
     spark = history.sparkSession
     commit = f"compaction-{uuid.uuid4().hex[:12]}"
     known = read_appended(spark, quarantine, schemas.NUMBERED_FIX)
-    skipped = history.where(~positions.is_complete()).select(known.columns)
+    skipped = positions.numbered(history).where(~positions.is_complete()).select(known.columns)
     append_once(skipped.exceptAll(known), quarantine, commit)
-    table = VersionedTable(spark, path, COMPACTED_FIX, partition_by="fix_date")
-    table.replace(positions.compacted(history), commit)
-    return table
+
+    table, fixes = Location(spark, path), positions.compacted(history)
+    draft, replaced = table.draft(), table / f"_replaced/{commit}"
+    try:
+        fixes.hint("rebalance", "fix_date").write.partitionBy("fix_date").parquet(draft.path)
+        present = set(draft.names()) & set(table.names())
+        unchanged = _checksums(spark, draft, present) & _checksums(spark, table, present)
+        for day in sorted(set(draft.names()) - {day for day, *_ in unchanged}):
+            if day in present:
+                replaced.make_folder()
+                (table / day).publish_as(replaced / day)
+            (draft / day).publish_as(table / day)
+    finally:
+        draft.discard()
+    return spark.read.schema(COMPACTED_FIX).parquet(path).select(fixes.columns)
+
+
+def _checksums(spark: SparkSession, table: Location, days: set[str]) -> set[tuple]:
+    """For each of the day folders its name, its number of rows and a hash of them all."""
+    if not days:
+        return set()
+    rows = spark.read.schema(COMPACTED_FIX).parquet(*((table / day).path for day in days))
+    folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    sums = rows.groupBy(folder).agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns)))
+    return set(map(tuple, sums.collect()))
