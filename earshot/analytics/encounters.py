@@ -60,13 +60,13 @@ def encounters(
         matched = reduce(lambda one, other: one.bitwiseOR(other), hits(later, earlier, "mask"))
         return pairs.first_time(matched, F.col(later)["phase"], lead_in=reach)
 
-    has_news = (F.col("a.mask") != F.col("a.old")) | (F.col("b.mask") != F.col("b.old"))
     crowds = find_crowds(stays, ["block", "sniffer_addr"], stripe_rows)
+    differ = F.col("a.adv_addr") != F.col("b.adv_addr")
     return (
-        pairs.pair_up(stays, crowds, "adv_addr", has_news)
+        pairs.pair_up(stays, crowds, "adv_addr", differ, settled=F.col("mask") == F.col("old"))
         .select(
-            F.col("a.adv_addr").alias("adv_a"),
-            F.col("b.adv_addr").alias("adv_b"),
+            F.least("a.adv_addr", "b.adv_addr").alias("adv_a"),
+            F.greatest("a.adv_addr", "b.adv_addr").alias("adv_b"),
             "sniffer_addr",
             F.least(first_match("a", "b"), first_match("b", "a")).alias("first_match"),
             (n_matches("mask") - n_matches("old")).alias("n_matches"),

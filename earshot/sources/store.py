@@ -1,37 +1,106 @@
-"""The latest-position store: one JSON value per beacon, kept in a versioned table."""
+"""The latest-position store: one JSON value per beacon, kept in a versioned table.
+
+"Newest wins" does not depend on order, so an upsert just appends its own beacons' entries and
+reading picks the winners. Expiry is a cutoff time that is kept with the table. Neither has to
+read, parse or rewrite what is stored.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from earshot import schemas
+from earshot.functions.times import MICROS_PER_S, epoch_micros
 from earshot.operators import positions, snapshot
-from earshot.sources.versioned import VersionedTable
+from earshot.sources.appends import append_once, read_appended
+from earshot.sources.versioned import NO_CUTOFF, Merge, VersionedTable
+
+UPDATE = "adv_addr string, datetime timestamp, from_sniffer string, to_sniffer string"
+
+# Entries compare by time, and then by how early they were written.
+_ROW = (
+    "store_key string, "
+    "entry struct<micros: bigint, earliness: bigint, sniffer_addr: string, store_value: string>"
+)
+_NEWEST = Merge({"entry": "max"}, "entry.micros > cutoff", ("store_key", "entry.store_value"))
+# A corrupt entry is dated beyond any fix, so that it blocks its key and never expires.
+_CORRUPT_MICROS = 2**62
 
 
 class PositionStore:
-    """Keeps each beacon's newest fix. Readers always see a whole version."""
+    """Keeps each beacon's newest fix. Readers always see a whole version.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(spark, path, schemas.STORE_ENTRY)
+    With ``log``, every replacement of an entry is appended to the table at that path.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, log: str | None = None) -> None:
+        self._spark = spark
+        self._table = VersionedTable(spark, path, _ROW, merge=_NEWEST)
+        self._log = log
 
     def entries(self) -> DataFrame:
         """The current ``store_key, store_value`` rows."""
-        return self._table.read()
+        return self._table.read().select(*_NEWEST.shown)
+
+    def entries_at(self, now: datetime, expiry_s: int) -> DataFrame:
+        """The current entries that have not expired by ``now``, even if no job is running."""
+        live = F.col("entry.micros") > _cutoff(epoch_micros(now), expiry_s)
+        return self._table.read().where(live).select(*_NEWEST.shown)
+
+    def updates(self) -> DataFrame:
+        """The logged replacements, with the sniffer before and after."""
+        return read_appended(self._spark, self._log, UPDATE)
 
     def seed(self, dump: DataFrame) -> None:
-        """Start a new store as a copy of ``dump``. A store that exists stays as it is."""
+        """Start a new store as a copy of ``dump``. A store that exists stays as it is.
+
+        Values are parsed unless ``dump`` already has their ``sniffer_addr`` and ``datetime``.
+        """
         if self._table.last_commit() is None:
-            self._table.replace(dump, "seed")
+            is_decoded = {"sniffer_addr", "datetime"} <= set(dump.columns)
+            self._table.replace(self._rows(dump if is_decoded else _decoded(dump)), "seed")
 
     def upsert(self, history: DataFrame, commit: str, expiry_s: int | None = None) -> None:
         """Write each beacon's newest fix in ``history`` if it is newer than the stored one.
 
-        With ``expiry_s``, entries that much older than the newest of these fixes are removed.
-        Expiry thus follows event time, and a replay gives the same store as the live run.
+        With ``expiry_s``, entries that much older than the newest fix ever upserted are removed.
+        Expiry thus follows event time, and the order of batches does not matter to it.
         """
-        latest = positions.latest_fixes(history)
-        if expiry_s is None:
-            entries = snapshot.upserted(self.entries(), latest)
-        else:
-            merged = snapshot.merge_if_newer(self.entries(), latest)
-            entries = positions.unexpired(merged, positions.newest_time(history), expiry_s)
-        self._table.replace(entries, commit)
+        fixes = history.where(positions.is_complete())
+        if self._log is not None:
+            append_once(self._replacements(fixes, expiry_s), self._log, commit)
+        newest = expiry_s and fixes.select(F.max(F.unix_micros("datetime"))).first()[0]
+        rows = self._rows(snapshot.encode_entries(positions.latest_fixes(fixes)))
+        self._table.append(rows, commit, cutoff=_cutoff(newest, expiry_s))
+
+    def expire(self, now: datetime, expiry_s: int) -> None:
+        """Remove the entries that have expired by ``now``, although no newer fix has come."""
+        self._table.raise_cutoff(_cutoff(epoch_micros(now), expiry_s))
+
+    def _rows(self, entries: DataFrame) -> DataFrame:
+        entry = F.struct(
+            F.coalesce(F.unix_micros("datetime"), F.lit(_CORRUPT_MICROS)).alias("micros"),
+            F.lit(-self._table.version()).cast("long").alias("earliness"),
+            F.coalesce("sniffer_addr", F.lit("")).alias("sniffer_addr"),
+            "store_value",
+        )
+        return entries.select("store_key", entry.alias("entry"))
+
+    def _replacements(self, fixes: DataFrame, expiry_s: int | None) -> DataFrame:
+        stored = self._table.read().select(
+            F.lit(positions.BEFORE_ANY_ARRIVAL).alias("seq"),
+            F.col("store_key").alias("adv_addr"),
+            "entry.sniffer_addr",
+            F.timestamp_micros("entry.micros").alias("datetime"),
+        )
+        contested = stored.join(fixes.select("adv_addr").distinct(), "adv_addr", "semi")
+        arrivals = contested.unionByName(positions.numbered(fixes).select(stored.columns))
+        return positions.update_log(arrivals, expiry_s)
+
+
+def _decoded(dump: DataFrame) -> DataFrame:
+    return snapshot.decode_entries(dump.select("store_key", "store_value"))
+
+
+def _cutoff(now_micros: int | None, expiry_s: int | None) -> int:
+    return NO_CUTOFF if now_micros is None else now_micros - expiry_s * MICROS_PER_S

@@ -1,35 +1,60 @@
-"""Parquet tables whose partitions can be replaced while others read them.
+"""Parquet tables that change while others read them.
 
 Plain Parquet has no ``MERGE``, and overwriting in place shows readers a half-written table. So
-each write goes to a new folder, and a small version file then names the current folders.
+each write goes to a new folder, and a small version file then names the current folders. A table
+with a ``Merge`` rule takes only changes, which are combined when it is read.
 """
 
 import json
+import math
+import threading
+import time
 import uuid
-from collections import deque
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from earshot.functions.times import HOUR_S
 from earshot.sources.locations import Location
 from earshot.sources.tables import no_rows
 
+NO_CUTOFF = -(2**63)
 _WHOLE_TABLE = ""
 _MAX_FOLDERS = 16
+_UNWRITTEN = {"number": 0, "commit": None, "merge": None, "cutoff": NO_CUTOFF, "partitions": {}}
+
+
+@dataclass(frozen=True)
+class Merge:
+    """How the rows that several appends hold for one key become one row.
+
+    Attributes:
+        aggregates: The SQL function, such as ``sum``, for each value. Other columns are the key.
+        keep: A SQL condition that merged rows must meet. It may use the table's ``cutoff``.
+        shown: The SQL expressions that ``read_versioned`` returns.
+    """
+
+    aggregates: Mapping[str, str]
+    keep: str = "true"
+    shown: Sequence[str] = ("*",)
 
 
 def read_versioned(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of any versioned table: the store, a compacted history or a live table."""
+    """The current rows of any versioned table: the store or a live table."""
     version = _newest(Location(spark, path) / "versions")
-    if version is None:
+    if not version["number"]:
         raise FileNotFoundError(f"no version of a table has been written to {path}")
-    return VersionedTable(spark, path, version["schema"]).read()
+    merge = version["merge"] and Merge(**version["merge"])
+    rows = VersionedTable(spark, path, version["schema"], merge=merge).read()
+    return rows.selectExpr(*merge.shown) if merge else rows
 
 
-def _newest(versions: Location) -> dict | None:
+def _newest(versions: Location) -> dict:
     names = versions.names()
-    return json.loads((versions / names[-1]).read_text()) if names else None
+    return _UNWRITTEN | (json.loads((versions / names[-1]).read_text()) if names else {})
 
 
 class VersionedTable:
@@ -41,8 +66,9 @@ class VersionedTable:
         schema: Its columns, ``partition_by`` included.
         partition_by: A column of integers, dates or plain words, with one folder per value.
             Values that start with an underscore are the writer's own, and read only by name.
-        keep_versions: How many recent versions stay readable. A long run clears away older ones
-            that it wrote itself, and leaves alone whatever earlier runs wrote.
+        merge: How appended rows of one key are combined, if they are.
+        keep_s: How long a version stays readable after it was replaced. A run then clears it away
+            if it wrote it itself, and leaves alone whatever earlier runs wrote.
     """
 
     def __init__(
@@ -51,95 +77,142 @@ class VersionedTable:
         path: str,
         schema: str,
         partition_by: str | None = None,
-        keep_versions: int = 10,
+        merge: Merge | None = None,
+        keep_s: float = HOUR_S,
     ) -> None:
         self._spark = spark
         self._data = Location(spark, path) / "data"
         self._versions = Location(spark, path) / "versions"
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
-        self._recent: deque[set[str]] = deque(maxlen=keep_versions)
-        self._own_paths: set[str] = set()
+        self._merge = merge
+        self._keep_s = keep_s
+        self._writing = threading.Lock()
+        # What this object wrote, and since when each path is no part of the current version.
+        self._own_paths: dict[str, float] = {}
+
+    def version(self) -> int:
+        """How many versions there have been."""
+        return _newest(self._versions)["number"]
 
     def last_commit(self) -> str | None:
         """Name of the newest commit, or None if the table was never written."""
-        return self._current()["commit"]
+        return _newest(self._versions)["commit"]
 
     def partitions(self) -> dict[str, list[str]]:
         """The current folders of each partition value, as text."""
-        return self._current()["partitions"]
+        return _newest(self._versions)["partitions"]
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows: all of them, or only those of the given partition values."""
-        current = self.partitions()
+        version = _newest(self._versions)
         if partitions is None:
-            partitions = (key for key in current if not key.startswith("_"))
-        wanted = {str(value) for value in partitions}
-        paths = [f"{self._data.path}/{name}" for key in wanted for name in current.get(key, [])]
-        if not paths:
-            return no_rows(self._spark, self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._data.path)
-        return reader.parquet(*paths).select(self._schema.names)
+            partitions = (key for key in version["partitions"] if not key.startswith("_"))
+        folders = [version["partitions"].get(key, []) for key in set(map(str, partitions))]
+        rows = self._scan([name for names in folders for name in names])
+        if any(len(names) > 1 for names in folders):
+            rows = self._merged(rows)
+        return self._kept(rows, version["cutoff"])
 
     def replace(self, rows: DataFrame, commit: str, emptied: Iterable[object] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and those in ``emptied``.
 
-        A table without partitions is replaced whole. Repeating the last commit does nothing.
+        A table without partitions is replaced whole. Under a merge rule, keys must be unique.
+        Repeating the last commit does nothing.
         """
-        self._commit(rows, commit, emptied, replace_written=True)
-
-    def append(self, rows: DataFrame, commit: str, emptied: Iterable[object] = ()) -> None:
+        with self._writing:
+            before = _newest(self._versions)
+            if before["commit"] != commit:
+                written = self._write(rows.select(self._schema.names))
+                self._publish(before, commit=commit, partitions=_without(before, emptied) | written)
+
+    def append(
+        self, rows: DataFrame, commit: str, emptied: Iterable[object] = (), cutoff: int = NO_CUTOFF
+    ) -> None:
         """Add ``rows`` after clearing ``emptied``. Repeating the last commit does nothing.
 
-        Partitions that many appends have scattered are rewritten as one folder on the way.
+        Where many appends have scattered a partition, its small folders are joined on the way.
+        The table's ``cutoff`` is the greatest that it was ever given.
         """
-        emptied = {str(value) for value in emptied}
-        scattered = {key for key, names in self.partitions().items() if len(names) >= _MAX_FOLDERS}
-        rows = rows.select(self._schema.names).union(self.read(scattered - emptied))
-        self._commit(rows, commit, emptied | scattered, replace_written=False)
-
-    def _current(self) -> dict:
-        return _newest(self._versions) or {"number": 0, "commit": None, "partitions": {}}
-
-    def _commit(
-        self, rows: DataFrame, commit: str, emptied: Iterable[object], replace_written: bool
-    ) -> None:
-        before = self._current()
-        if before["commit"] == commit:
-            return
-        written = self._write(rows.select(self._schema.names))
-        dropped = {str(value) for value in emptied} | (set(written) if replace_written else set())
-        partitions = {key: old for key, old in before["partitions"].items() if key not in dropped}
-        for key, folder in written.items():
-            partitions.setdefault(key, []).append(folder)
-        version = {
-            "number": before["number"] + 1,
-            "commit": commit,
-            "schema": self._schema.toDDL(),
-            "partitions": partitions,
-        }
-        name = f"{version['number']:012d}.json"
-        self._versions.publish_text(name, json.dumps(version))
-        self._retire_own_versions(name, partitions)
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+        with self._writing:
+            before = _newest(self._versions)
+            if before["commit"] == commit:
+                return
+            partitions, cutoff, taken = _without(before, emptied), max(cutoff, before["cutoff"]), []
+            for key, names in partitions.items():
+                first = self._first_small(names)
+                partitions[key], taken = names[:first], taken + names[first:]
+            rows = self._merged(rows.select(self._schema.names).union(self._scan(taken)))
+            for key, names in self._write(self._kept(rows, cutoff)).items():
+                partitions[key] = partitions.get(key, []) + names
+            partitions = {key: names for key, names in partitions.items() if names}
+            self._publish(before, commit=commit, partitions=partitions, cutoff=cutoff)
+
+    def raise_cutoff(self, cutoff: int) -> None:
+        """Move the cutoff on without writing any row."""
+        with self._writing:
+            before = _newest(self._versions)
+            if cutoff > before["cutoff"]:
+                self._publish(before, cutoff=cutoff)
+
+    def _first_small(self, names: list[str]) -> int:
+        """A folder is rewritten only with at least as much newer data, and so only a few times."""
+        if len(names) < _MAX_FOLDERS:
+            return len(names)
+        sizes = [(self._data / name).size() for name in names]
+        small = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        return next(small, len(names))
+
+    def _scan(self, names: list[str]) -> DataFrame:
+        if not names:
+            return no_rows(self._spark, self._schema)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._data.path)
+        rows = reader.parquet(*(f"{self._data.path}/{name}" for name in names))
+        return rows.select(self._schema.names)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        if self._merge is None:
+            return rows
+        functions = self._merge.aggregates
+        values = (F.call_function(how, F.col(name)).alias(name) for name, how in functions.items())
+        key = [name for name in self._schema.names if name not in functions]
+        return rows.groupBy(*key).agg(*values).select(self._schema.names)
+
+    def _kept(self, rows: DataFrame, cutoff: int) -> DataFrame:
+        if self._merge is None:
+            return rows
+        return rows.withColumn("cutoff", F.lit(cutoff)).where(self._merge.keep).drop("cutoff")
+
+    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         name = f"write=w{uuid.uuid4().hex}"
         folder = self._data / name
+        self._own_paths[folder.path] = math.inf
         if self._partition_by is None:
             rows.write.parquet(folder.path)
-            written = {_WHOLE_TABLE: name}
-        else:
-            balanced = rows.hint("rebalance", self._partition_by)
-            balanced.write.partitionBy(self._partition_by).parquet(folder.path)
-            written = {part.partition("=")[2]: f"{name}/{part}" for part in folder.names()}
-        self._own_paths.add(folder.path)
-        return written
+            return {_WHOLE_TABLE: [name]}
+        balanced = rows.hint("rebalance", self._partition_by)
+        balanced.write.partitionBy(self._partition_by).parquet(folder.path)
+        return {part.partition("=")[2]: [f"{name}/{part}"] for part in folder.names()}
+
+    def _publish(self, before: dict, **changes: object) -> None:
+        layout = {"schema": self._schema.toDDL(), "merge": self._merge and asdict(self._merge)}
+        version = before | changes | layout | {"number": before["number"] + 1}
+        name = f"{version['number']:012d}.json"
+        self._versions.publish_text(name, json.dumps(version))
+        self._retire_own_versions(name, version["partitions"])
 
     def _retire_own_versions(self, name: str, partitions: dict[str, list[str]]) -> None:
-        version_file = f"{self._versions.path}/{name}"
-        self._own_paths.add(version_file)
+        version_file, now = f"{self._versions.path}/{name}", time.monotonic()
+        self._own_paths[version_file] = math.inf
         writes = {folder.partition("/")[0] for names in partitions.values() for folder in names}
-        self._recent.append({version_file, *(f"{self._data.path}/{write}" for write in writes)})
-        for path in self._own_paths.difference(*self._recent):
-            Location(self._spark, path).discard()
-            self._own_paths.remove(path)
+        current = {version_file, *(f"{self._data.path}/{write}" for write in writes)}
+        for path in self._own_paths.keys() - current:
+            self._own_paths[path] = min(self._own_paths[path], now)
+            if self._own_paths[path] + self._keep_s <= now:
+                Location(self._spark, path).discard()
+                del self._own_paths[path]
+
+
+def _without(version: dict, emptied: Iterable[object]) -> dict[str, list[str]]:
+    dropped = set(map(str, emptied))
+    return {key: names for key, names in version["partitions"].items() if key not in dropped}

@@ -6,41 +6,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot import schemas
+from earshot.functions.times import MINUTE_S, period_number
 from earshot.operators import positions
+from earshot.sources.locations import materialize
 from earshot.streaming.job import StreamJob
-from earshot.streaming.sinks import PeriodTable
+from earshot.streaming.sinks import PeriodTable, periods_near
+
+_BLOCK_S = 5 * MINUTE_S
 
 
 class LedgerJob(StreamJob, ABC):
     """Follows the history and tells first arrivals from repeats by a ledger of fixes seen.
 
     Fixes may be any amount late, so a watermark would lose some and Spark's state could never
-    shrink. The ledger is instead a table by period, of which a micro-batch reads only the periods
-    that it falls in. ``period_s`` is fixed for the life of a checkpoint.
+    shrink. The ledger is instead a table by period, of which a micro-batch reads only the
+    five-minute blocks that it falls in. ``period_s`` is fixed for the life of a checkpoint.
 
     Args:
         history: The stream of fixes, as from ``stream_history``.
         checkpoint: The job's own folder, which also holds the ledger.
-        period_s: Length of the periods by which ledger and result are partitioned.
-        reach_s: How far in time a new fix can affect the result.
+        period_s: Length of the periods by which ledger and result are partitioned; whole hours.
+        reach_s: How far from a new fix ``update`` needs to see the known ones.
     """
 
-    def __init__(self, history: DataFrame, checkpoint: str, period_s: int, reach_s: int) -> None:
+    def __init__(self, history: DataFrame, checkpoint: str, period_s: int, reach_s: int = 0):
         super().__init__(history.sparkSession, checkpoint)
+        self._period_s = period_s
         self._reach_s = reach_s
         ledger = (self.checkpoint / "ledger").path
-        schema = f"{schemas.FIX}, commit string"
+        schema = f"{schemas.FIX}, block bigint, commit string"
         self._ledger = PeriodTable(self.spark, ledger, schema, "datetime", period_s)
         self.add_stage("follow", history.where(positions.is_complete()), self._enter, cache=False)
 
     @abstractmethod
-    def update(self, fixes: DataFrame, periods: set[int], commit: str) -> None:
-        """Bring the result up to date, given all ``fixes`` of ``periods`` marked by ``is_new``."""
+    def update(self, fresh: DataFrame, known: DataFrame, commit: str) -> None:
+        """Write what the ``fresh`` fixes change, given the ``known`` ones of the same blocks."""
 
     def _enter(self, batch: DataFrame, commit: str) -> None:
-        periods = self._ledger.periods_of(batch, self._reach_s)
-        known = self._ledger.read(periods)
+        blocks = periods_near(batch, "datetime", _BLOCK_S, self._reach_s)
+        entered = self._ledger.read({block * _BLOCK_S // self._period_s for block in blocks})
+        # Parquet's statistics on the block let the scan skip the files of other batches.
+        nearby = entered.where(f"block IN ({', '.join(map(str, blocks))})")
+        known = nearby.where(F.col("commit") != commit).select(schemas.FIX_COLUMNS)
         fresh = positions.first_arrivals(batch).join(known, ["datetime", "adv_addr"], "anti")
-        self._ledger.append(fresh.withColumn("commit", F.lit(commit)), commit)
-        fixes = self._ledger.read(periods).withColumn("is_new", F.col("commit") == commit)
-        self.update(fixes.drop("commit"), periods, commit)
+        fresh = materialize(fresh)
+        marks = {"block": period_number("datetime", _BLOCK_S), "commit": F.lit(commit)}
+        self._ledger.append(fresh.withColumns(marks), commit)
+        self.update(fresh, known, commit)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from earshot.functions.times import DAY_S, HOUR_S, MINUTE_S, period_number, period_start, plus
 from earshot.operators import admission, decode
 from earshot.rules import DEFAULT_RULES, Rules
+from earshot.sources.versioned import Merge
 from earshot.streaming.job import StreamJob
 from earshot.streaming.sinks import PeriodTable, TimeoutLog
 
@@ -26,7 +27,8 @@ class IngestMetricsJob(StreamJob):
         self, messages: DataFrame, *, table: str, checkpoint: str, rules: Rules = DEFAULT_RULES
     ) -> None:
         super().__init__(messages.sparkSession, checkpoint)
-        self._counts = PeriodTable(self.spark, table, INGEST_COUNTS, "minute_start", DAY_S)
+        sums = Merge(dict.fromkeys(_COUNTS, "sum"))
+        self._counts = PeriodTable(self.spark, table, INGEST_COUNTS, "minute_start", DAY_S, sums)
         outcome = (
             F.when(F.col("reason").isNotNull(), "undecodable")
             .when(~(admission.is_own_beacon(rules) & admission.is_own_sniffer(rules)), "foreign")
@@ -45,8 +47,7 @@ class IngestMetricsJob(StreamJob):
             F.count("*").alias("n_messages"),
             *(F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in OUTCOMES),
         )
-        periods = self._counts.periods_of(judged)
-        self._counts.accumulate(gains, commit, periods, **dict.fromkeys(_COUNTS, F.sum))
+        self._counts.append(gains, commit)
 
 
 class SnifferSilenceJob(StreamJob):

@@ -1,27 +1,34 @@
-"""Tables that a stream keeps current. A micro-batch touches only the periods that it changes."""
+"""Tables that a stream keeps current. A micro-batch writes only what it changes."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.functions.times import period_number, plus
-from earshot.sources.versioned import VersionedTable
+from earshot.functions.times import period_number, periods_within
+from earshot.sources.versioned import Merge, VersionedTable
+
+
+def periods_near(rows: DataFrame, time: str, period_s: int, reach_s: int = 0) -> set[int]:
+    """The periods within ``reach_s`` of any row. Their number grows with time, not rows."""
+    periods = rows.select(F.explode(periods_within(time, period_s, reach_s)).alias("period"))
+    return set(periods.agg(F.collect_set("period")).first()[0])
 
 
 class PeriodTable:
     """A versioned table with one partition per ``period_s`` seconds of its ``time`` column."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time: str, period_s: int):
-        self._table = VersionedTable(spark, path, f"{schema}, period bigint", "period")
-        self._time = time
-        self._period_s = period_s
-
-    def periods_of(self, rows: DataFrame, reach_s: int = 0) -> set[int]:
-        """The periods within ``reach_s`` of any row. Their number grows with time, not rows."""
-        first, last = (self._period(plus(self._time, shift)) for shift in (-reach_s, reach_s))
-        periods = rows.select(F.explode(F.sequence(first, last)).alias("period"))
-        return set(periods.agg(F.collect_set("period")).first()[0])
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        time: str,
+        period_s: int,
+        merge: Merge | None = None,
+    ) -> None:
+        self._table = VersionedTable(spark, path, f"{schema}, period bigint", "period", merge)
+        self._period = period_number(time, period_s)
 
     def periods_from(self, first: int) -> set[int]:
         """The periods that hold rows, from ``first`` on."""
@@ -31,31 +38,7 @@ class PeriodTable:
         return self._table.read(periods).drop("period")
 
     def append(self, rows: DataFrame, commit: str) -> None:
-        self._table.append(rows.withColumn("period", self._period(self._time)), commit)
-
-    def replace(self, rows: DataFrame, commit: str, periods: Collection[int]) -> None:
-        """Make ``rows``, which must lie in ``periods``, the content of those periods."""
-        self._table.replace(rows.withColumn("period", self._period(self._time)), commit, periods)
-
-    def accumulate(
-        self,
-        changes: DataFrame,
-        commit: str,
-        periods: Collection[int],
-        **merges: Callable[[str], Column],
-    ) -> None:
-        """Fold ``changes``, which must lie in ``periods``, into the table.
-
-        ``merges`` gives the aggregate for each value, as in ``n_fixes=F.sum``. All other columns
-        are the key.
-        """
-        rows = self.read(periods).unionByName(changes)
-        key = [name for name in rows.columns if name not in merges]
-        values = (merge(name).alias(name) for name, merge in merges.items())
-        self.replace(rows.groupBy(*key).agg(*values), commit, periods)
-
-    def _period(self, time: Column | str) -> Column:
-        return period_number(time, self._period_s)
+        self._table.append(rows.withColumn("period", self._period), commit)
 
 
 class TimeoutLog:

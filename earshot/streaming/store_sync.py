@@ -13,9 +13,12 @@ class StoreSyncJob(StreamJob):
         history: The stream of fixes, as from ``stream_history``.
         store: Folder of the latest-position store, new or existing.
         checkpoint: The job's own folder.
+        update_log: Table to which every replacement in the store is appended, if any.
     """
 
-    def __init__(self, history: DataFrame, *, store: str, checkpoint: str) -> None:
+    def __init__(
+        self, history: DataFrame, *, store: str, checkpoint: str, update_log: str | None = None
+    ) -> None:
         super().__init__(history.sparkSession, checkpoint)
-        self.store = PositionStore(self.spark, store)
+        self.store = PositionStore(self.spark, store, update_log)
         self.add_stage("sync", history, self.store.upsert, cache=False)

@@ -2,14 +2,16 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import WindowSpec
 
 from earshot.functions.times import HOUR_S, plus
 from earshot.operators import timeline
 from earshot.rules import DEFAULT_RULES, Rules
 from earshot.sources.locations import materialize
+from earshot.sources.versioned import Merge
 from earshot.streaming.ledger import LedgerJob
-from earshot.streaming.sinks import PeriodTable
+from earshot.streaming.sinks import PeriodTable, periods_near
 
 VISIT = (
     "adv_addr string, first_seen timestamp, last_seen timestamp, entry_sniffer string, "
@@ -25,7 +27,8 @@ class VisitJob(LedgerJob):
     """Keeps every visit, unfinished ones included. A late fix may extend one or join two.
 
     The state is one *stop* per visit and sniffer. Stops can be merged without going back to the
-    fixes, and they count a visit's sniffers exactly without holding them in a list.
+    fixes, and they count a visit's sniffers exactly without holding them in a list. A batch writes
+    only the visits that it changes: the old rows with ``weight`` -1 and the new ones with 1.
     """
 
     def __init__(
@@ -38,32 +41,46 @@ class VisitJob(LedgerJob):
         rules: Rules = DEFAULT_RULES,
     ) -> None:
         period_s = period_hours * HOUR_S
-        super().__init__(history, checkpoint, period_s, reach_s=rules.expiry_s)
+        super().__init__(history, checkpoint, period_s)
         self._gap_s = rules.expiry_s
-        stops = (self.checkpoint / "stops").path
-        self._stops = PeriodTable(self.spark, stops, _STOP, "last_seen", period_s)
-        self._visits = PeriodTable(self.spark, table, VISIT, "last_seen", period_s)
+        self._stops = self._signed_table((self.checkpoint / "stops").path, _STOP)
+        self._visits = self._signed_table(table, VISIT)
 
     def result(self) -> DataFrame:
-        return self._visits.read()
+        return self._visits.read().drop("weight")
 
-    def update(self, fixes: DataFrame, periods: set[int], commit: str) -> None:
-        # A visit is filed under its end, which may lie any time after a fix that belongs to it.
-        periods = periods | self._stops.periods_from(min(periods))
-        known = self._stops.read(periods).drop("last_seen")
-        stops = known.unionByName(materialize(self._stops_within_slices(fixes.where("is_new"))))
-        self._stops.replace(self._with_visits_joined(stops), commit, periods)
-        visits = (
-            self._stops.read(periods)
-            .groupBy("first_seen", "last_seen", "adv_addr")
-            .agg(
-                F.min_by("sniffer_addr", "first_fix").alias("entry_sniffer"),
-                F.max_by("sniffer_addr", "last_fix").alias("exit_sniffer"),
-                F.sum("n_fixes").alias("n_fixes"),
-                F.count("*").alias("n_sniffers"),
-            )
+    def update(self, fresh: DataFrame, known: DataFrame, commit: str) -> None:
+        periods = periods_near(fresh, "datetime", self._period_s, self._gap_s)
+        if not periods:
+            return
+        before = materialize(self._stops_near(fresh, min(periods)))
+        stops = before.drop("last_seen").unionByName(materialize(self._stops_within_slices(fresh)))
+        after = self._with_visits_joined(stops).withColumn("weight", F.lit(1))
+        changes = materialize(after.unionByName(before.withColumn("weight", F.lit(-1))))
+        visits = changes.groupBy("first_seen", "last_seen", "adv_addr", "weight").agg(
+            F.min_by("sniffer_addr", "first_fix").alias("entry_sniffer"),
+            F.max_by("sniffer_addr", "last_fix").alias("exit_sniffer"),
+            F.sum("n_fixes").alias("n_fixes"),
+            F.count("*").alias("n_sniffers"),
+        )
+        # The stops come last, since a repeat of the batch must start from the same ones.
+        self._visits.append(visits, commit)
+        self._stops.append(changes, commit)
+
+    def _signed_table(self, path: str, schema: str) -> PeriodTable:
+        merge = Merge({"weight": "sum"}, "weight != 0", StructType.fromDDL(schema).names)
+        signed = f"{schema}, weight bigint"
+        return PeriodTable(self.spark, path, signed, "last_seen", self._period_s, merge)
+
+    def _stops_near(self, fresh: DataFrame, first_period: int) -> DataFrame:
+        """The stops of the visits that fresh fixes may reach. They are filed under their end."""
+        spans = fresh.groupBy(F.col("adv_addr").alias("beacon")).agg(
+            plus(F.min("datetime"), -self._gap_s).alias("since"),
+            plus(F.max("datetime"), self._gap_s).alias("until"),
         )
-        self._visits.replace(visits, commit, periods | self._visits.periods_from(min(periods)))
+        overlaps = (F.col("last_seen") > F.col("since")) & (F.col("first_seen") < F.col("until"))
+        stops = self._stops.read(self._stops.periods_from(first_period)).drop("weight")
+        return stops.join(spans, (F.col("adv_addr") == F.col("beacon")) & overlaps, "semi")
 
     def _visit_start(self, start: str, end: str, track: WindowSpec) -> Column:
         """For spans in order of their start, the start of the visit that each belongs to."""

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from earshot.analytics.encounters import encounters
 from earshot.analytics.loans import with_loan
-from earshot.functions.times import HOUR_S, MINUTE_S, period_start
+from earshot.functions.times import HOUR_S, MINUTE_S, period_number, period_start, periods_within
 from earshot.functions.values import is_kind
+from earshot.sources.versioned import Merge
 from earshot.streaming.ledger import LedgerJob
 from earshot.streaming.sinks import PeriodTable
 
@@ -21,6 +22,15 @@ ENCOUNTER = (
 )
 
 
+def _with_context(fresh: DataFrame, known: DataFrame, key: str, reach_s: int = 0) -> DataFrame:
+    """The fresh fixes, marked ``is_new``, and known ones of the same ``key`` in minutes nearby."""
+    minutes = F.explode(periods_within("datetime", MINUTE_S, reach_s)).alias("minute")
+    touched = fresh.select(key, minutes).distinct()
+    timed = known.withColumn("minute", period_number("datetime", MINUTE_S))
+    context = timed.join(touched, [key, "minute"], "semi").select(*fresh.columns, F.lit(False))
+    return fresh.withColumn("is_new", F.lit(True)).union(context)
+
+
 class ZoneHeadcountJob(LedgerJob):
     """Keeps the exact number of beacons and fixes per zone and minute."""
 
@@ -34,17 +44,19 @@ class ZoneHeadcountJob(LedgerJob):
         period_hours: int = 1,
     ) -> None:
         period_s = period_hours * HOUR_S
-        super().__init__(history, checkpoint, period_s, reach_s=0)
+        super().__init__(history, checkpoint, period_s)
         self._zones = sniffers.select("sniffer_addr", "zone_id").dropna()
-        self._counts = PeriodTable(self.spark, table, HEADCOUNT, "minute_start", period_s)
+        sums = Merge({"n_beacons": "sum", "n_fixes": "sum"})
+        self._counts = PeriodTable(self.spark, table, HEADCOUNT, "minute_start", period_s, sums)
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
-    def update(self, fixes: DataFrame, periods: set[int], commit: str) -> None:
+    def update(self, fresh: DataFrame, known: DataFrame, commit: str) -> None:
         minute = period_start("datetime", MINUTE_S).alias("minute_start")
         gains = (
-            fixes.join(self._zones, "sniffer_addr")
+            _with_context(fresh, known, "adv_addr")
+            .join(self._zones, "sniffer_addr")
             .groupBy("zone_id", minute, "adv_addr")
             .agg(
                 F.bool_and("is_new").cast("long").alias("n_beacons"),
@@ -53,7 +65,7 @@ class ZoneHeadcountJob(LedgerJob):
             .where(F.col("n_fixes") > 0)
             .drop("adv_addr")
         )
-        self._counts.accumulate(gains, commit, periods, n_beacons=F.sum, n_fixes=F.sum)
+        self._counts.append(gains, commit)
 
 
 class RestrictedZoneAlertJob(LedgerJob):
@@ -70,16 +82,17 @@ class RestrictedZoneAlertJob(LedgerJob):
         period_hours: int = 1,
     ) -> None:
         period_s = period_hours * HOUR_S
-        super().__init__(history, checkpoint, period_s, reach_s=0)
+        super().__init__(history, checkpoint, period_s)
         self._restricted = sniffers.where(is_kind("zone_kind", "restricted"))
         self._staff_loans = loans.where(is_kind("holder_kind", "staff"))
-        self._alerts = PeriodTable(self.spark, table, ALERT, "minute_start", period_s)
+        merge = Merge({"first_fix": "min", "n_fixes": "sum"})
+        self._alerts = PeriodTable(self.spark, table, ALERT, "minute_start", period_s, merge)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
-    def update(self, fixes: DataFrame, periods: set[int], commit: str) -> None:
-        inside = fixes.where("is_new").join(self._restricted, "sniffer_addr", "semi")
+    def update(self, fresh: DataFrame, known: DataFrame, commit: str) -> None:
+        inside = fresh.join(self._restricted, "sniffer_addr", "semi")
         offences = with_loan(inside, self._staff_loans).where(F.col("loan_id").isNull())
         alerts = offences.select(
             "adv_addr",
@@ -88,7 +101,7 @@ class RestrictedZoneAlertJob(LedgerJob):
             F.col("datetime").alias("first_fix"),
             F.lit(1).alias("n_fixes"),
         )
-        self._alerts.accumulate(alerts, commit, periods, first_fix=F.min, n_fixes=F.sum)
+        self._alerts.append(alerts, commit)
 
 
 class EncounterJob(LedgerJob):
@@ -106,11 +119,12 @@ class EncounterJob(LedgerJob):
         period_s = period_hours * HOUR_S
         super().__init__(history, checkpoint, period_s, reach_s=within_s)
         self._within_s = within_s
-        self._encounters = PeriodTable(self.spark, table, ENCOUNTER, "hour_start", period_s)
+        merge = Merge({"first_match": "min", "n_matches": "sum"})
+        self._encounters = PeriodTable(self.spark, table, ENCOUNTER, "hour_start", period_s, merge)
 
     def result(self) -> DataFrame:
         return self._encounters.read()
 
-    def update(self, fixes: DataFrame, periods: set[int], commit: str) -> None:
-        gains = encounters(fixes, self._within_s, is_new=F.col("is_new"))
-        self._encounters.accumulate(gains, commit, periods, first_match=F.min, n_matches=F.sum)
+    def update(self, fresh: DataFrame, known: DataFrame, commit: str) -> None:
+        fixes = _with_context(fresh, known, "sniffer_addr", self._within_s)
+        self._encounters.append(encounters(fixes, self._within_s, is_new=F.col("is_new")), commit)

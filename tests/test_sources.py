@@ -56,7 +56,7 @@ def test_readers_see_neither_a_failed_nor_a_later_write(spark, tmp_path):
 def test_a_long_run_tidies_its_own_versions_only(spark, tmp_path):
     VersionedTable(spark, str(tmp_path), ROW, "day").append(frame(spark, [(1, 0)], ROW), "earlier")
     earlier = set(tmp_path.rglob("*"))
-    table = VersionedTable(spark, str(tmp_path), ROW, "day", keep_versions=2)
+    table = VersionedTable(spark, str(tmp_path), ROW, "day", keep_s=0)
     for n in range(1, 19):
         table.append(frame(spark, [(1, n)], ROW), f"commit-{n}")
     assert_rows(table.read(), [(1, n) for n in range(19)])
@@ -69,14 +69,22 @@ def test_compacting_again_replaces_its_days_and_doubles_nothing(spark, tmp_path)
     rows = numbered([fix(1, 1, -0.001), (None, "s", at(0)), fix(1, 2, 9.999), fix(1, 3, 9.999)])
     compact_history(frame(spark, rows[:3], schemas.NUMBERED_FIX), *paths)
     table = compact_history(frame(spark, rows[1:], schemas.NUMBERED_FIX), *paths)
-    assert [row[-2:] for row in rows_of(table.read())] == [(1, False), (2, True)]
-    assert {day: len(folders) for day, folders in table.partitions().items()} == {
-        "2025-03-02": 1,
-        "2025-03-03": 1,
-    }
+    assert [row[-2:] for row in rows_of(table)] == [(1, False), (2, True)]
+    days = sorted(day.name for day in (tmp_path / "fixes").glob("[!_.]*"))
+    assert days == ["fix_date=2025-03-02", "fix_date=2025-03-03"]
+    assert spark.read.parquet(paths[0]).count() == 2
     assert_rows(read_appended(spark, paths[1], schemas.NUMBERED_FIX), [rows[1]])
 
 
+def test_compacting_the_same_history_three_times_leaves_one_copy(spark, tmp_path):
+    fixes = [fix(who, 1, 86_400 * day) for who in range(5) for day in range(3)]
+    history = frame(spark, numbered(fixes * 2), schemas.NUMBERED_FIX)
+    for _ in range(3):
+        compact_history(history, f"{tmp_path}/fixes", f"{tmp_path}/quarantine")
+    assert_rows(spark.read.parquet(f"{tmp_path}/fixes").select(schemas.FIX_COLUMNS), fixes)
+    assert len(list(tmp_path.rglob("fix_date=*"))) == 3
+
+
 def test_connector_records_become_messages(spark):
     # The second record's bytes are made up so as not to be UTF-8.
     records = [(b"{}", at(1), 0), (b"\xff{}", at(1), 1), (b"{}", at(1), 2)]

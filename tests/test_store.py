@@ -78,3 +78,36 @@ def test_the_store_is_seeded_once_and_expires_by_event_time(spark, tmp_path):
     store.upsert(frame(spark, [fix(5, 1, 200)], schemas.FIX), "first", expiry_s=180)
     store.seed(frame(spark, [stored(9, 9, 0)], schemas.STORE_ENTRY))
     assert_rows(store.entries(), [*lasting, stored(5, 1, 200)])
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
+def test_the_order_of_batches_does_not_change_an_expiring_store(spark, tmp_path, order):
+    store = PositionStore(spark, str(tmp_path))
+    fixes = [fix(1, 1, 500), fix(2, 1, 1_000), fix(1, 2, 100)]
+    for number in order:
+        store.upsert(frame(spark, [fixes[number]], schemas.FIX), f"batch-{number}", expiry_s=180)
+    assert_rows(store.entries(), [stored(2, 1, 1_000)])
+    assert_rows(store.entries_at(at(1_179.999), 180), [stored(2, 1, 1_000)])
+    assert_rows(store.entries_at(at(1_180), 180), [])
+
+
+def test_only_real_replacements_are_logged(spark, tmp_path):
+    store = PositionStore(spark, f"{tmp_path}/store", log=f"{tmp_path}/log")
+    entries = [stored(1, 7, 10), stored(2, 7, 99), (beacon(3), "not json")]
+    store.seed(frame(spark, entries, schemas.STORE_ENTRY))
+    arrivals = history(spark, [fix(who, n, 10 + 10 * n) for n in (1, 2) for who in (1, 2, 3, 4)])
+    for commit in ("first", "first", "replayed"):
+        store.upsert(arrivals, commit)
+    moves = [(1, 20, 7, 1), (1, 30, 1, 2), (4, 30, 1, 2)]
+    expected = [(beacon(who), at(when), *map(sniffer, places)) for who, when, *places in moves]
+    assert_rows(store.updates(), expected)
+
+
+def test_a_slow_reader_outlives_many_commits(spark, tmp_path):
+    store = PositionStore(spark, str(tmp_path))
+    store.seed(frame(spark, [stored(1, 1, 0)], schemas.STORE_ENTRY))
+    opened = store.entries()
+    for number in range(1, 31):
+        store.upsert(frame(spark, [fix(1, 2, number)], schemas.FIX), f"batch-{number}")
+    assert_rows(opened, [stored(1, 1, 0)])
+    assert_rows(store.entries(), [stored(1, 2, 30)])
