@@ -4,13 +4,14 @@ import argparse
 import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot import schemas
 from earshot.catalog import all_queries
 from earshot.operators.locate import METHODS
-from earshot.rules import Rules
+from earshot.rules import DEFAULT_RULES, Rules
 from earshot.session import get_session
 from earshot.sources.compaction import compact_history
 from earshot.sources.store import PositionStore
@@ -19,7 +20,7 @@ from earshot.sources.versioned import read_versioned
 from earshot.streaming.backfill import BackfillJob
 from earshot.streaming.events import PresenceEventJob
 from earshot.streaming.ingest import IngestJob
-from earshot.streaming.job import StreamJob
+from earshot.streaming.job import IDLE_S, StreamJob
 from earshot.streaming.monitoring import IngestMetricsJob, SnifferSilenceJob
 from earshot.streaming.service import PresenceService
 from earshot.streaming.signals import DeduplicatedLocateJob, SlidingLocateJob, SmoothedRssiJob
@@ -71,7 +72,7 @@ def _serve(spark: SparkSession, args: Args) -> None:
     """Turn raw messages into fixes, append them to the history and keep the store current."""
     service = PresenceService(
         _messages(spark, args),
-        **_pick(args, "history", "store", "decoded", "checkpoint"),
+        **_pick(args, "history", "store", "decoded", "checkpoint", "update_log"),
         **_pick(args, "method", "expire", "strict", "reorder_s"),
         rules=_rules(args),
     )
@@ -99,7 +100,8 @@ def _backfill(spark: SparkSession, args: Args) -> None:
 
 def _sync_store(spark: SparkSession, args: Args) -> None:
     """Follow the history and keep the store current."""
-    job = StoreSyncJob(stream_history(spark, args.history), **_pick(args, "store", "checkpoint"))
+    paths = _pick(args, "store", "checkpoint", "update_log")
+    job = StoreSyncJob(stream_history(spark, args.history), **paths)
     _seed(spark, job.store, args)
     _run(job, args)
 
@@ -110,8 +112,11 @@ def _compact(spark: SparkSession, args: Args) -> None:
 
 
 def _dump(spark: SparkSession, args: Args) -> None:
-    """Show or export the store, a compacted history or another table that changes in place."""
-    _emit(read_versioned(spark, args.table), args)
+    """Show or export the store or a live table that changes in place."""
+    if args.as_of:
+        _emit(PositionStore(spark, args.table).entries_at(args.as_of, args.expiry_s), args)
+    else:
+        _emit(read_versioned(spark, args.table), args)
 
 
 def _query(spark: SparkSession, args: Args) -> None:
@@ -128,7 +133,8 @@ def _keep_table(spark: SparkSession, args: Args) -> None:
     else:
         stream = stream_history(spark, args.source)
     tables = [spark.read.schema(schemas.TABLES[name]).parquet(vars(args)[name]) for name in lookups]
-    options = {"rules": _rules(args)} if _takes_rules(job_type) else {}
+    options = {"rules": _rules(args)} if _takes(job_type, "rules") else {}
+    options |= _pick(args, "reorder_s") if _takes(job_type, "reorder_s") else {}
     _run(job_type(stream, *tables, **_pick(args, "table", "checkpoint"), **options), args)
 
 
@@ -140,8 +146,8 @@ def _rules(args: Args) -> Rules:
     return Rules(**_pick(args, *(field.name for field in dataclasses.fields(Rules))))
 
 
-def _takes_rules(job_type: type) -> bool:
-    return "rules" in inspect.signature(job_type).parameters
+def _takes(job_type: type, parameter: str) -> bool:
+    return parameter in inspect.signature(job_type).parameters
 
 
 def _messages(spark: SparkSession, args: Args) -> DataFrame:
@@ -154,14 +160,17 @@ def _seed(spark: SparkSession, store: PositionStore, args: Args) -> None:
 
 
 def _run(job: StreamJob, args: Args) -> None:
-    if args.once or args.drain:
-        job.catch_up()
-        if args.drain:
-            job.close_windows()
-            job.catch_up()
-    else:
-        job.start(args.interval_s)
+    if not (args.once or args.as_of or args.drain):
+        job.start(args.interval_s, args.idle_s)
         job.spark.streams.awaitAnyTermination()
+        return
+    job.catch_up()
+    if args.as_of:
+        job.advance_clock(args.as_of)
+    if args.drain:
+        job.close_windows()
+    if args.as_of or args.drain:
+        job.catch_up()
 
 
 def _emit(rows: DataFrame, args: Args) -> None:
@@ -180,13 +189,19 @@ def _key_value(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _moment(text: str) -> datetime:
+    moment = datetime.now(timezone.utc) if text == "now" else datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def _parser() -> argparse.ArgumentParser:
     pairs = {"action": "append", "default": [], "type": _key_value, "metavar": "KEY=VALUE"}
+    moment = {"type": _moment, "metavar": "ISO_TIME|now"}
     parser = argparse.ArgumentParser(prog="earshot", description=__doc__)
     parser.add_argument("--conf", help="a Spark setting", **pairs)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    feed, decoding, scoring, rules, seeding, running, output = (
-        argparse.ArgumentParser(add_help=False) for _ in range(7)
+    feed, decoding, scoring, rules, seeding, ordering, running, output = (
+        argparse.ArgumentParser(add_help=False) for _ in range(8)
     )
 
     feed.add_argument("--source", help="file or folder of messages; not needed for a connector")
@@ -198,6 +213,10 @@ def _parser() -> argparse.ArgumentParser:
         flag = f"--{field.name.replace('_', '-')}"
         rules.add_argument(flag, type=field.type, default=field.default, help="default %(default)s")
     seeding.add_argument("--seed-store", help="a Parquet dump from which a new store starts")
+    seeding.add_argument("--update-log", help="folder for a log of the store's replacements")
+    ordering.add_argument("--reorder-s", type=int, default=0, help="disorder to allow the source")
+    running.add_argument("--idle-s", type=int, default=IDLE_S, help="silence that closes windows")
+    running.add_argument("--as-of", help="like --once, and let the clock run to then", **moment)
     running.add_argument("--interval-s", type=int, default=10, help="time between micro-batches")
     running.add_argument("--once", action="store_true", help="process what has arrived and stop")
     running.add_argument("--drain", action="store_true", help="also close all windows, for good")
@@ -213,17 +232,20 @@ def _parser() -> argparse.ArgumentParser:
 
     ingested = ["decoded", "checkpoint"]
     locating = [feed, decoding, scoring, rules]
-    serve = command("serve", _serve, ["history", "store", *ingested], *locating, seeding, running)
+    serving = [*locating, seeding, ordering, running]
+    serve = command("serve", _serve, ["history", "store", *ingested], *serving)
     serve.add_argument("--no-expiry", dest="expire", action="store_false", help="keep old entries")
-    serve.add_argument("--reorder-s", type=int, default=0, help="disorder of the source to allow")
     command("ingest", _ingest, ingested, feed, decoding, running)
     command("backfill", _backfill, ["history", "quarantine", "checkpoint"], *locating)
     command("sync-store", _sync_store, ["history", "store", "checkpoint"], seeding, running)
-    command("dump", _dump, ["table"], output)
+    dump = command("dump", _dump, ["table"], output)
+    dump.add_argument("--as-of", help="of a store, only who is still present then", **moment)
+    dump.add_argument("--expiry-s", type=int, default=DEFAULT_RULES.expiry_s, help="for --as-of")
     command("compact", _compact, ["history", "table", "quarantine"])
     for name, (job_type, followed, lookups) in _LIVE_TABLES.items():
         paths = [*lookups, "table", "checkpoint"]
-        parents = [running, rules] if _takes_rules(job_type) else [running]
+        parents = [running, rules] if _takes(job_type, "rules") else [running]
+        parents += [ordering] if _takes(job_type, "reorder_s") else []
         if followed == "sniffer_messages":
             command(name, _keep_table, paths, feed, *parents, about=job_type)
         else:

@@ -1,21 +1,33 @@
-"""What all streaming jobs share: checkpoints, commit names, heartbeats and ways to run."""
+"""What all streaming jobs share: checkpoints, commit names, reports of drops and ways to run."""
 
 import logging
+import threading
+import time
 import uuid
+from collections import Counter
 from collections.abc import Callable
-from datetime import datetime, timezone
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from earshot.sources.locations import Location, short_lived_stages
 from earshot.sources.tables import no_rows
+from earshot.streaming.clock import END_OF_TIME, FeedClock
 
-END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
+IDLE_S = 60
 
 BatchWriter = Callable[[DataFrame, str], None]
 
+_POLL_S = 1
+_DROPS = {
+    "late": "were published after their window had closed",
+    "future": "are dated too far after their publication",
+    "out_of_order": "came too far out of publish order",
+}
+
 _log = logging.getLogger(__name__)
 
 
@@ -25,45 +37,83 @@ class StreamJob:
     Each micro-batch is handed to its writer with a commit name that is the same when Spark
     repeats the batch after a failure, and that no other job uses. The tables in
     ``earshot.sources`` ignore a repeated commit, so every row takes effect exactly once.
+
+    Attributes:
+        dropped: The rows that this run has dropped as ``late``, ``future`` or ``out_of_order``.
+            Each batch's drops are also logged as warnings. Spark counts the last kind after a
+            partial aggregation, so several readings may count as one.
     """
 
     def __init__(self, spark: SparkSession, checkpoint: str) -> None:
         self.spark = spark
         self.checkpoint = Location(spark, checkpoint)
-        self._heartbeats = self.checkpoint / "heartbeats"
+        self.clock = FeedClock(spark, self.checkpoint)
+        self.dropped: Counter[str] = Counter()
         self._queries: list[DataStreamWriter] = []
+        self._reported: dict[str, int] = {}
+        self._wait = self._span = timedelta()
+        self._last_heard = time.monotonic()
         if not (self.checkpoint / "job-id").exists():
             self.checkpoint.publish_text("job-id", uuid.uuid4().hex[:12])
         self._id = (self.checkpoint / "job-id").read_text()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop. Suits scheduled runs."""
+        self.clock.refuse_if_drained()
         for sink in self._queries:
             query = sink.trigger(availableNow=True).start()
-            query.awaitTermination()
-            states = (state for batch in query.recentProgress for state in batch.stateOperators)
-            if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-                _log.warning("dropped %d rows that came too far out of publish order", dropped)
+            try:
+                while not query.awaitTermination(_POLL_S):
+                    self._report(query)
+            finally:
+                self._report(query)
+        self.clock.note_if_drained()
 
-    def start(self, interval_s: int = 10) -> list[StreamingQuery]:
-        """Keep running in the background, looking for new input every ``interval_s``."""
+    def start(self, interval_s: int = 10, idle_s: float | None = IDLE_S) -> list[StreamingQuery]:
+        """Keep running in the background, looking for new input every ``interval_s``.
+
+        After ``idle_s`` without a reading, the feed counts as quiet rather than delayed, and its
+        clock runs on from the last publish time. So it must exceed the time between deliveries.
+        """
+        self.clock.refuse_if_drained()
         interval = f"{interval_s} seconds"
-        return [sink.trigger(processingTime=interval).start() for sink in self._queries]
+        queries = [sink.trigger(processingTime=interval).start() for sink in self._queries]
+        self._last_heard = time.monotonic()
+        threading.Thread(target=self._supervise, args=(queries, idle_s), daemon=True).start()
+        return queries
+
+    def advance_clock(self, now: datetime) -> None:
+        """Declare that all messages published before ``now`` have arrived.
+
+        The next batch emits the windows that have closed by then, also if no message follows.
+        """
+        self.close_windows(now - self._wait)
+        self.time_passed(now)
 
     def close_windows(self, until: datetime = END_OF_TIME) -> None:
         """Declare that no reading dated before ``until`` is still to come.
 
-        A watermark only moves with data, so the last windows of an idle or finished feed would
-        stay open. After this call, the next run emits those that end by ``until``. The default
-        ends the feed for good. Call it only when the job has no backlog beyond one batch.
+        The next batch emits the windows that end by then. The default drains the job: it ends the
+        feed for good, and after one more run the checkpoint cannot be resumed. Call it only when
+        the job has no backlog beyond one batch.
         """
-        self._heartbeats.publish_text(uuid.uuid4().hex, str(int(until.timestamp())))
+        self.clock.beat(until)
+
+    def time_passed(self, now: datetime) -> None:
+        """Called when the feed's clock moves without data, for jobs with something to expire."""
 
-    def heartbeats(self) -> DataFrame:
-        """The times given to ``close_windows``, as a stream with the column ``until``."""
-        self._heartbeats.make_folder()
-        beats = self.spark.readStream.text(self._heartbeats.path)
-        return beats.select(F.timestamp_seconds(F.col("value").cast("long")).alias("until"))
+    def admit(self, readings: DataFrame, reason: Column, wait_s: int, span_s: int) -> DataFrame:
+        """The readings whose ``reason`` is null. Those that are ``late`` or ``future`` are counted.
+
+        The job's windows are ``span_s`` long, and close ``wait_s`` after their end.
+        """
+        self._wait, self._span = timedelta(seconds=wait_s), timedelta(seconds=span_s)
+        counts = (F.count_if(reason == name).alias(name) for name in ("late", "future"))
+        times = (
+            F.max(F.when(reason.isNull(), F.unix_micros(name))).alias(name)
+            for name in ("publish_time", "event_time")
+        )
+        return readings.observe("admission", *counts, *times).where(reason.isNull())
 
     def add_query(self, name: str, sink: DataStreamWriter) -> None:
         """Add a query to the end of the chain."""
@@ -89,3 +139,46 @@ class StreamJob:
                 batch.unpersist()
 
         self.add_query(name, rows.writeStream.foreachBatch(write_batch))
+
+    def _supervise(self, queries: list[StreamingQuery], idle_s: float | None) -> None:
+        while all(query.isActive for query in queries):
+            time.sleep(_POLL_S)
+            states = [query.status for query in queries]
+            for query in queries:
+                self._report(query)
+            is_busy = any(state["isTriggerActive"] and state["isDataAvailable"] for state in states)
+            quiet_s = time.monotonic() - self._last_heard
+            if idle_s is not None and quiet_s >= idle_s and not is_busy:
+                self._run_on(timedelta(seconds=quiet_s))
+
+    def _run_on(self, quiet: timedelta) -> None:
+        if newest := self.clock.newest():
+            published, heard = newest
+            # Later windows are empty so far. They stay open, in case the feed is merely held up.
+            self.close_windows(min(published + quiet - self._wait, heard + self._span))
+            self.time_passed(published + quiet)
+
+    def _report(self, query: StreamingQuery) -> None:
+        """Account for the batches that have finished since the last call."""
+        last, run = query.lastProgress, query.runId
+        if last is None:
+            return
+        expected = self._reported.get(run, 0)
+        for batch in [last] if last.batchId <= expected else query.recentProgress:
+            # An idle trigger reports progress too, under the number of the batch to come.
+            has_run = "addBatch" in batch.durationMs
+            if has_run and batch.batchId >= expected:
+                self._account_for(batch)
+            expected = max(expected, batch.batchId + has_run)
+        self._reported[run] = expected
+
+    def _account_for(self, batch: StreamingQueryProgress) -> None:
+        drops = Counter(out_of_order=sum(s.numRowsDroppedByWatermark for s in batch.stateOperators))
+        if seen := batch.observedMetrics.get("admission"):
+            drops.update(late=seen.late, future=seen.future)
+            if seen.event_time is not None:
+                self._last_heard = time.monotonic()
+                self.clock.note(seen.publish_time or seen.event_time, seen.event_time)
+        for reason, count in (+drops).items():
+            _log.warning("batch %d dropped %d rows that %s", batch.batchId, count, _DROPS[reason])
+        self.dropped += drops

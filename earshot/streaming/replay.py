@@ -1,11 +1,9 @@
 """Run a streaming job over an archived table, in the order in which its rows once arrived."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.sources.locations import Location, run_folder
@@ -45,12 +43,11 @@ class Replay:
         """
         cores = job.spark.sparkContext.defaultParallelism
         parts = self._cut_into_parts(min_batches, cores)
-        with _at_most_partitions(job.spark, cores):
-            for number, part in enumerate(parts, 1):
-                part.publish_as(self._inbox / str(number))
-                if close_windows and number == len(parts):
-                    job.close_windows()
-                job.catch_up()
+        for number, part in enumerate(parts, 1):
+            part.publish_as(self._inbox / str(number))
+            if close_windows and number == len(parts):
+                job.close_windows()
+            job.catch_up()
 
     def _cut_into_parts(self, min_batches: int, cores: int) -> list[Location]:
         n_rows = self._rows.count()
@@ -68,15 +65,3 @@ class Replay:
         writer.partitionBy("part").parquet(waiting.path)
         parts = (waiting / f"part={float(number)}" for number in range(len(splits) - 1))
         return [part for part in parts if part.exists()]
-
-
-@contextmanager
-def _at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Partitions of streaming state are never merged, and each costs a commit in every batch."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = int(spark.conf.get(setting))
-    spark.conf.set(setting, min(usual, limit))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)

@@ -1,11 +1,14 @@
 """The presence service: raw messages in, a history of fixes and a store of positions out."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from earshot import schemas
 from earshot.operators import admission, locate
 from earshot.rules import DEFAULT_RULES, Rules
-from earshot.sources.appends import append_once, read_appended
+from earshot.sources.appends import read_appended
+from earshot.sources.history import append_fixes
 from earshot.sources.store import PositionStore
 from earshot.sources.tables import stream_readings
 from earshot.streaming.ingest import IngestJob
@@ -24,6 +27,7 @@ class PresenceService(IngestJob):
         store: Folder of the latest-position store, new or existing.
         decoded: Folder for the tables of readings and rejected payloads; see ``IngestJob``.
         checkpoint: The job's own folder.
+        update_log: Table to which every replacement in the store is appended, if any.
         method: How sniffers are scored; one of ``locate.METHODS``.
         expire: Whether store entries are removed ``rules.expiry_s`` after their fix.
         strict: Whether to reject null and non-numeric values instead of coercing them.
@@ -40,6 +44,7 @@ class PresenceService(IngestJob):
         store: str,
         decoded: str,
         checkpoint: str,
+        update_log: str | None = None,
         method: str = "mean",
         expire: bool = True,
         strict: bool = False,
@@ -48,19 +53,23 @@ class PresenceService(IngestJob):
     ) -> None:
         locate.check_method(method)
         super().__init__(messages, decoded=decoded, checkpoint=checkpoint, strict=strict)
-        self.store = PositionStore(self.spark, store)
+        self.store = PositionStore(self.spark, store, update_log)
         self._history = history
         self._expiry_s = rules.expiry_s if expire else None
 
-        readings = stream_readings(self.spark, decoded)
-        kept = admission.on_time(admission.own_readings(readings, rules), rules)
+        own = admission.own_readings(stream_readings(self.spark, decoded), rules)
         wait_s = rules.grace_s + reorder_s
-        scores = closed_window_scores(kept, self.heartbeats(), wait_s, method, rules=rules)
+        kept = self.admit(own, admission.discard_reason(rules), wait_s, rules.window_s)
+        scores = closed_window_scores(kept, self.clock.heartbeats(), wait_s, method, rules=rules)
         self.add_stage("locate", scores, self._publish_fixes)
 
     def history(self) -> DataFrame:
         return read_appended(self.spark, self._history, schemas.FIX)
 
+    def time_passed(self, now: datetime) -> None:
+        if self._expiry_s is not None:
+            self.store.expire(now, self._expiry_s)
+
     def _publish_fixes(self, scores: DataFrame, commit: str) -> None:
-        fixes = locate.strongest(scores).select(schemas.FIX_COLUMNS)
-        self.store.upsert(append_once(fixes, self._history, commit), commit, self._expiry_s)
+        fixes = append_fixes(locate.strongest(scores), self._history, commit)
+        self.store.upsert(fixes, commit, self._expiry_s)

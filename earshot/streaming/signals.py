@@ -1,12 +1,13 @@
 """Live jobs on decoded readings that arrive in publish order.
 
 Their state is bounded by the watermark. Readings without a publish time are skipped, as nothing
-would keep a wrong clock in one of them from closing every window.
+would keep a wrong clock in one of them from closing every window. Where the source may deliver
+out of order, ``reorder_s`` says by how much, and results wait that much longer.
 """
 
-import math
-import sys
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +26,13 @@ SMOOTHED_MEAN = f"{WINDOW_MEAN}, smoothed_rssi double"
 _PAIR = ["adv_addr", "sniffer_addr"]
 
 
-def _admitted(readings: DataFrame, rules: Rules) -> DataFrame:
-    published = readings.where(F.col("publish_time").isNotNull())
-    return admission.on_time(admission.own_readings(published, rules), rules)
+def _window_means(
+    job: StreamJob, readings: DataFrame, reorder_s: int, rules: Rules, also_by: Sequence[str] = ()
+) -> DataFrame:
+    own = admission.own_readings(readings.where(F.col("publish_time").isNotNull()), rules)
+    wait_s = rules.grace_s + reorder_s
+    kept = job.admit(own, admission.discard_reason(rules), wait_s, rules.window_s)
+    return closed_window_scores(kept, job.clock.heartbeats(), wait_s, also_by=also_by, rules=rules)
 
 
 class _LocateJob(StreamJob):
@@ -46,14 +51,17 @@ class DeduplicatedLocateJob(_LocateJob):
     """Appends fixes for which each ``reading_id`` counts once, so retries cannot tip a mean."""
 
     def __init__(
-        self, readings: DataFrame, *, table: str, checkpoint: str, rules: Rules = DEFAULT_RULES
+        self,
+        readings: DataFrame,
+        *,
+        table: str,
+        checkpoint: str,
+        reorder_s: int = 0,
+        rules: Rules = DEFAULT_RULES,
     ) -> None:
         super().__init__(readings, table, checkpoint)
-        kept = _admitted(readings, rules)
         # Unlike ``dropDuplicates``, an aggregation merges a flood of copies before the shuffle.
-        once = closed_window_scores(
-            kept, self.heartbeats(), rules.grace_s, also_by=["reading_id"], rules=rules
-        )
+        once = _window_means(self, readings, reorder_s, rules, also_by=["reading_id"])
         self.add_stage("locate", once, self._score_and_append)
 
     def _score_and_append(self, once: DataFrame, commit: str) -> None:
@@ -77,13 +85,17 @@ class SlidingLocateJob(_LocateJob):
         checkpoint: str,
         span_s: int = 30,
         max_delay_s: int = 20,
+        reorder_s: int = 0,
         rules: Rules = DEFAULT_RULES,
     ) -> None:
         super().__init__(readings, table, checkpoint)
-        is_fresh = F.col("publish_time") <= plus("event_time", max_delay_s)
-        kept = admission.own_readings(readings, rules).where(is_fresh & ~admission.is_future(rules))
+        own = admission.own_readings(readings.where(F.col("publish_time").isNotNull()), rules)
+        is_late = F.col("publish_time") > plus("event_time", max_delay_s)
+        reason = F.when(admission.is_future(rules), "future").when(is_late, "late")
+        wait_s = max_delay_s + reorder_s
+        kept = self.admit(own, reason, wait_s, span_s)
         scores = closed_window_scores(
-            kept, self.heartbeats(), max_delay_s, span_s=span_s, rules=rules
+            kept, self.clock.heartbeats(), wait_s, span_s=span_s, rules=rules
         )
         self.add_stage("locate", scores, self._append_fixes)
 
@@ -103,6 +115,7 @@ class SmoothedRssiJob(StreamJob):
         table: str,
         checkpoint: str,
         weight: float = 0.3,
+        reorder_s: int = 0,
         rules: Rules = DEFAULT_RULES,
     ) -> None:
         if not 0 < weight < 1:
@@ -112,8 +125,7 @@ class SmoothedRssiJob(StreamJob):
         self._weight = weight
         self._pause_s = rules.expiry_s
         self._levels = VersionedTable(self.spark, (self.checkpoint / "levels").path, WINDOW_MEAN)
-        kept = _admitted(readings, rules)
-        means = closed_window_scores(kept, self.heartbeats(), rules.grace_s, rules=rules).select(
+        means = _window_means(self, readings, reorder_s, rules).select(
             *_PAIR, F.col("window.start").alias("window_start"), F.col("score").alias("mean_rssi")
         )
         self.add_stage("smooth", means, self._append_smoothed)
@@ -142,17 +154,18 @@ class SmoothedRssiJob(StreamJob):
     def _smoothed(self, means: DataFrame) -> DataFrame:
         """However busy a pair is, it has only one row here for each window of the batch."""
         in_order = Window.partitionBy(*_PAIR).orderBy("window_start")
-        resumes = F.col("window_start") >= plus(F.lag("window_start").over(in_order), self._pause_s)
-        # Beyond this many windows, a mean's weight is too small to change a double.
-        memory = math.ceil(math.log(sys.float_info.epsilon / 8) / math.log(1 - self._weight))
-        run = Window.partitionBy(*_PAIR, "run").orderBy("window_start").rowsBetween(-memory, 0)
-        average = F.aggregate(
-            "recent",
-            F.get("recent", 0),
-            lambda level, mean: level + self._weight * (mean - level),
-        )
-        return (
-            means.withColumn("run", F.count_if(resumes).over(in_order))
-            .withColumn("recent", F.collect_list("mean_rssi").over(run))
-            .select(*means.columns, average.alias("smoothed_rssi"))
-        )
+        goes_on = F.col("window_start") < plus(F.lag("window_start").over(in_order), self._pause_s)
+        weighted = means.withColumn("weight", F.when(goes_on, self._weight).otherwise(1.0))
+        schema = f"{means.schema.toDDL()}, smoothed_rssi double"
+        return weighted.sortWithinPartitions(*_PAIR, "window_start").mapInArrow(_averages, schema)
+
+
+def _averages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One pass of the recurrence over sorted rows. A weight of 1 starts it afresh."""
+    level = 0.0
+    for batch in batches:
+        levels = []
+        for weight, mean in zip(batch["weight"].to_pylist(), batch["mean_rssi"].to_pylist()):
+            level = weight * mean + (1 - weight) * level
+            levels.append(level)
+        yield batch.drop_columns("weight").append_column("smoothed_rssi", pa.array(levels))

@@ -6,7 +6,6 @@ from earshot import schemas
 from earshot.cli import main
 from earshot.sources.appends import read_appended
 from earshot.sources.store import PositionStore
-from earshot.sources.versioned import read_versioned
 from earshot.streaming.signals import COUNTED_FIX
 from tests.builders import add_file, fix, message, numbered, stored
 from tests.compare import assert_rows
@@ -42,7 +41,7 @@ def test_other_jobs_follow_the_tables_of_the_service(spark, tmp_path, run):
     assert_rows(PositionStore(spark, f"{tmp_path}/replica").entries(), entries)
 
     run("compact --history @history --table @by-day --quarantine @skipped")
-    by_day = read_versioned(spark, f"{tmp_path}/by-day")
+    by_day = spark.read.parquet(f"{tmp_path}/by-day")
     assert_rows(by_day.select(schemas.FIX_COLUMNS), fixes)
 
     run("deduplicated-fixes --source @decoded --table @once --checkpoint @dedup --drain")
@@ -50,6 +49,19 @@ def test_other_jobs_follow_the_tables_of_the_service(spark, tmp_path, run):
     assert_rows(counted.select("n_readings"), [(4,), (1,)])
 
 
+def test_scheduled_runs_let_the_clock_run_on(spark, tmp_path, run):
+    heard = [message(1, 1, -60, 1), message(2, 1, -60, 61), message(2, 2, -60, 71)]
+    add_file(tmp_path / "feed", numbered(heard), schemas.MESSAGE)
+    run(
+        "serve --source @feed --history @history --store @store --decoded @decoded "
+        "--checkpoint @serve --update-log @log --as-of 2025-03-03T00:02:00"
+    )
+    store = PositionStore(spark, f"{tmp_path}/store", f"{tmp_path}/log")
+    assert (store.entries().count(), store.updates().count()) == (2, 1)
+    run("dump --table @store --as-of 2025-03-03T00:04:00 --output @present")
+    assert_rows(spark.read.parquet(f"{tmp_path}/present"), [stored(2, 2, 79.999)])
+
+
 def test_a_backfill_appends_to_an_existing_history(spark, tmp_path, run):
     add_file(tmp_path / "archive", numbered([message(1, 1, -70, 1, delay=900)]), schemas.MESSAGE)
     add_file(tmp_path / "history", [fix(2, 2, 9.999)], schemas.FIX)

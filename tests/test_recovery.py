@@ -19,6 +19,8 @@ JOBS = {
     name: query
     for name, query in all_queries().items()
     if name.endswith("_job") or query.__module__.endswith(".live")
+    # These are batch jobs, which have no micro-batch to repeat.
+    if not name.startswith("history_")
 }
 
 
@@ -27,6 +29,7 @@ def forget_last_ingest_batch(job: StreamJob) -> bool:
     commits = job.checkpoint / "ingest" / "commits"
     for name in commits.names()[-1:]:
         (commits / name).discard()
+        (job.checkpoint / "drained").discard()
     return commits.exists()
 
 

@@ -1,16 +1,20 @@
 """Streaming jobs between batches and across restarts."""
 
 import itertools
+import os
+import time
+from contextlib import contextmanager
 
 import pytest
 
 from earshot import schemas
+from earshot.rules import Rules
 from earshot.sources import tables
 from earshot.streaming.backfill import BackfillJob
 from earshot.streaming.events import PresenceEventJob
 from earshot.streaming.monitoring import SnifferSilenceJob
 from earshot.streaming.service import PresenceService
-from earshot.streaming.signals import DeduplicatedLocateJob, SmoothedRssiJob
+from earshot.streaming.signals import DeduplicatedLocateJob, SlidingLocateJob, SmoothedRssiJob
 from earshot.streaming.visits import VisitJob
 from tests.builders import add_file, at, beacon, fix, message, payload, reading, sniffer, stored
 from tests.compare import assert_rows, rows_of
@@ -38,6 +42,23 @@ class Feed:
         return job
 
 
+@contextmanager
+def running(job, **options):
+    queries = job.start(interval_s=0, **options)
+    try:
+        yield queries
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def wait_until(condition) -> None:
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.5)
+
+
 @pytest.fixture
 def service_feed(spark, tmp_path) -> Feed:
     return Feed(spark, tmp_path, schemas.MESSAGE, PresenceService, SERVICE_PATHS)
@@ -74,17 +95,69 @@ def test_a_source_out_of_order_is_waited_for_or_warned_of(service_feed, caplog,
 
 def test_the_service_runs_in_the_background(service_feed):
     service = service_feed.job()
-    queries = service.start(interval_s=0)
-    try:
+    with running(service) as queries:
         service_feed.put(message(1, 1, -70, 1), message(1, 2, -60, 45))
         for query in queries:
             query.processAllAvailable()
-    finally:
-        for query in queries:
-            query.stop()
     assert_rows(service.history(), [fix(1, 1, 9.999)])
 
 
+def test_a_live_service_outlasts_a_quiet_spell_and_reports_its_drops(service_feed, caplog):
+    service = service_feed.job(rules=Rules(window_s=1, grace_s=1, expiry_s=4))
+    with running(service, idle_s=2):
+        late, future = message(2, 1, -70, -50, 50), message(3, 1, -70, 99, -99)
+        service_feed.put(message(1, 1, -70, 0), late, late, future)
+        wait_until(lambda: not service.history().isEmpty())
+        service_feed.put(message(1, 2, -70, 1), message(4, 1, -70, -30))
+        wait_until(lambda: service.history().count() == 2 and service.store.entries().isEmpty())
+    assert_rows(service.history(), [fix(1, 1, 0.999), fix(1, 2, 1.999)])
+    assert service.dropped == {"late": 2, "future": 1, "out_of_order": 1}
+    assert "dropped 2 rows that were published after" in caplog.text
+
+
+def test_positions_expire_without_new_traffic(service_feed):
+    service = service_feed.deliver(message(1, 1, -70, 1))
+    for now, expected in [(19.999, []), (20, [stored(1, 1, 9.999)]), (189.999, [])]:
+        service.advance_clock(at(now))
+        service.catch_up()
+        assert_rows(service.store.entries(), expected)
+    service = service_feed.deliver(message(1, 2, -70, 191), message(2, 2, -70, 221))
+    assert_rows(service.history(), [fix(1, 1, 9.999), fix(1, 2, 199.999)])
+    assert_rows(service.store.entries(), [stored(1, 2, 199.999)])
+
+
+def test_a_drained_checkpoint_refuses_to_resume(service_feed):
+    service = service_feed.deliver(message(1, 1, -70, 1))
+    service.close_windows()
+    service.catch_up()
+    for resume in (service.catch_up, service_feed.job().start):
+        with pytest.raises(RuntimeError, match="drained"):
+            resume()
+    assert_rows(service_feed.job().history(), [fix(1, 1, 9.999)])
+
+
+def test_a_text_file_of_five_minutes_gives_all_its_fixes(spark, tmp_path):
+    lines = [payload(1, 1, -70, seconds) for seconds in [0, *range(0, 300, 10), 86_400]]
+    (tmp_path / "inbox").mkdir()
+    (file := tmp_path / "inbox" / "lines.txt").write_text("\n".join(lines))
+    os.utime(file, (0, at(300).timestamp()))
+    messages = tables.stream_messages(spark, str(file.parent), "text")
+    service = PresenceService(messages, **{name: str(tmp_path / name) for name in SERVICE_PATHS})
+    service.close_windows()
+    service.catch_up()
+    assert_rows(service.history(), [fix(1, 1, seconds + 9.999) for seconds in range(0, 300, 10)])
+    assert service.dropped == {"future": 1}
+    assert service.readings().select("message_id").distinct().count() == len(lines)
+
+
+@pytest.mark.parametrize("job_type", [DeduplicatedLocateJob, SlidingLocateJob, SmoothedRssiJob])
+def test_jobs_on_readings_wait_for_a_source_out_of_order(spark, tmp_path, job_type):
+    feed = Feed(spark, tmp_path, schemas.READING, job_type)
+    feed.deliver(reading(2, 1, -70, 100), reorder_s=100)
+    job = feed.deliver(reading(1, 1, -70, 1), reading(2, 1, -70, 300), reorder_s=100)
+    assert not job.dropped and not job.result().where(f"adv_addr = '{beacon(1)}'").isEmpty()
+
+
 @pytest.mark.parametrize("method", ["max", "Mean"])
 def test_the_service_refuses_a_method_before_touching_anything(service_feed, tmp_path, method):
     with pytest.raises(ValueError, match="unknown method"):
@@ -108,6 +181,10 @@ def test_a_backfill_takes_each_text_file_once(spark, tmp_path):
     assert_rows(run(), [fix(1, 1, 9.999)] * 2)
     (archive / "tuesday.txt").write_text(payload(2, 1, -70, 86_400))
     assert_rows(run(), [fix(1, 1, 9.999)] * 2 + [fix(2, 1, 86_409.999)])
+    for days_old in (8, 9_000):
+        (old_file := archive / f"{days_old}.txt").write_text(payload(days_old, 1, -70, 0))
+        os.utime(old_file, (0, time.time() - days_old * 86_400))
+    assert run().count() == 5
 
 
 def test_a_late_fix_joins_two_visits_across_periods(spark, tmp_path):
