@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.times import millis_between, plus
+from earshot.functions.times import millis_between, plus, utc_date
 from earshot.operators import timeline
 from earshot.rules import DEFAULT_RULES, Rules
 from earshot.sources.locations import materialize
@@ -25,6 +25,19 @@ def _same_sniffer(neighbour: str) -> Column:
     return F.col(neighbour)["sniffer_addr"].eqNullSafe(F.col("sniffer_addr"))
 
 
+def beacon_days(fixes: DataFrame) -> DataFrame:
+    """Per beacon and UTC date its fixes, and how many differ from the one before, however old."""
+    sniffer = F.col("sniffer_addr")
+    steps = timeline.with_preceding(fixes, ["adv_addr"], "datetime", sniffer, previous=1)
+    return steps.groupBy("adv_addr", utc_date("datetime").alias("fix_date")).agg(
+        F.count("*").alias("n_fixes"),
+        F.count_if(F.col("previous") != sniffer).alias("n_changes"),
+        F.min("datetime").alias("first_seen"),
+        F.max("datetime").alias("last_seen"),
+        F.max_by(sniffer, "datetime").alias("last_sniffer"),
+    )
+
+
 def stays(fixes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each unbroken run of a beacon's fixes at one sniffer, with its length in ``dwell_s``."""
     in_slice = Window.partitionBy("slice", "adv_addr").orderBy("datetime")

@@ -1,12 +1,16 @@
 """The whole presence service, run over the archived feed."""
 
+from datetime import timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.functions.times import EPOCH
 from earshot.operators import snapshot
 from earshot.plans import _sql
-from earshot.sources.appends import append_once
-from earshot.sources.locations import run_folder
+from earshot.sources.history import append_fixes
+from earshot.sources.locations import materialize, run_folder
 from earshot.sources.tables import load, table_path
 from earshot.streaming.backfill import BackfillJob
 from earshot.streaming.replay import Replay
@@ -96,11 +100,45 @@ WITH {_LIVE_READINGS}, {_sql.winners("kept")}
 """
 
 
+def quiet_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each beacon's fixes and presence as the clock runs on after the feed has fallen quiet."""
+    replay, service = _prepare(spark, data_dir)
+    replay.feed(service, close_windows=False)
+    last_published, _ = service.clock.newest() or (EPOCH, None)
+
+    def state_after(idle_s: int) -> DataFrame:
+        service.advance_clock(last_published + timedelta(seconds=idle_s))
+        service.catch_up()
+        beacons = service.history().groupBy(F.lit(idle_s).alias("idle_s"), "adv_addr")
+        newest = beacons.agg(
+            F.count("*").alias("n_fixes"),
+            F.max_by("sniffer_addr", "datetime").alias("sniffer_addr"),
+            F.max("datetime").alias("datetime"),
+        )
+        stored = service.store.entries()
+        marked = newest.join(stored, F.col("adv_addr") == F.col("store_key"), "left")
+        in_store = F.col("store_key").isNotNull().alias("in_store")
+        return materialize(marked.select(*newest.columns, in_store))
+
+    return reduce(DataFrame.union, map(state_after, (0, 30, 120, 240)))
+
+
+QUIET_FEED_JOB_SQL = f"""
+WITH {_LIVE_READINGS}, {_sql.winners("kept")},
+clocks AS (
+    SELECT idle_s, (SELECT max(p) FROM kept) + 1000 * idle_s AS now
+    FROM unnest([0, 30, 120, 240]) AS idle(idle_s))
+SELECT idle_s, adv_addr, count(*) AS n_fixes, arg_max(sniffer_addr, w) AS sniffer_addr,
+       epoch_ms(max(w) + 9999) AS datetime, max(w) + 9999 + 180000 > now AS in_store
+FROM winners JOIN clocks ON w + 20000 <= now GROUP BY idle_s, now, adv_addr
+"""
+
+
 def presence_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the fixes of all archived messages, late ones included, to a copy of the history."""
     folder = run_folder(spark, "backfill")
     paths = {name: f"{folder}/{name}" for name in ("history", "quarantine", "checkpoint")}
-    append_once(load(spark, data_dir, "fix_history").drop("seq"), paths["history"], "copy")
+    append_fixes(load(spark, data_dir, "fix_history"), paths["history"], "copy")
     job = BackfillJob(spark, table_path(data_dir, "sniffer_messages"), **paths)
     job.catch_up()
     return job.history()

@@ -1,17 +1,22 @@
 """The history of fixes and the latest-position store: reading, merging and upkeep."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earshot import schemas
+from earshot.analytics import tracks
+from earshot.functions.times import utc_hour
 from earshot.operators import admission, locate, positions, snapshot
 from earshot.plans import _sql
 from earshot.plans._inputs import load_own_readings, save
 from earshot.rules import DEFAULT_RULES
-from earshot.sources.appends import append_once, read_appended
+from earshot.sources.appends import read_appended
 from earshot.sources.compaction import compact_history
+from earshot.sources.history import append_fixes
 from earshot.sources.locations import materialize, run_folder
+from earshot.sources.retention import retire_old_fixes
 from earshot.sources.store import PositionStore
-from earshot.sources.tables import load
+from earshot.sources.tables import load, read_history
 from earshot.streaming.replay import Replay
 from earshot.streaming.store_sync import StoreSyncJob
 
@@ -114,6 +119,28 @@ FULL JOIN (SELECT *, {_sql.STORE_VALUE} AS store_value FROM latest) l ON s.store
 STORE_SYNC_JOB_SQL = f"WITH {_sql.LATEST}, {_sql.STORED} {_UPSERTED}"
 
 
+def store_update_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every replacement that a running store really makes, given the entries it starts with."""
+    replay = Replay(load(spark, data_dir, "fix_history"), "seq")
+    job = StoreSyncJob(replay.stream, **replay.paths("store", "checkpoint", "update_log"))
+    job.store.seed(load(spark, data_dir, "position_store"))
+    replay.feed(job)
+    return job.store.updates()
+
+
+STORE_UPDATE_LOG_JOB_SQL = f"""
+WITH {_sql.ACCEPTED}, {_sql.STORED},
+written AS (
+    SELECT a.adv_addr, epoch_ms(a.t) AS datetime,
+           coalesce(lag(a.sniffer_addr) OVER (PARTITION BY a.adv_addr ORDER BY a.t),
+                    s.sniffer_addr) AS from_sniffer,
+           a.sniffer_addr AS to_sniffer
+    FROM accepted a LEFT JOIN stored s ON s.store_key = a.adv_addr
+    WHERE s.store_key IS NULL OR s.t < a.t)
+SELECT * FROM written WHERE from_sniffer IS NOT NULL
+"""
+
+
 def latest_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a copy of the store up to date from the readings that were published on time."""
     store = PositionStore(spark, run_folder(spark, "store"))
@@ -161,8 +188,8 @@ WHERE coalesce(t + 180000 > (SELECT epoch_ms(max(datetime)) FROM fix_history), t
 def history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the fixes of the archived readings to a copy of the history."""
     history = run_folder(spark, "history")
-    append_once(load(spark, data_dir, "fix_history").drop("seq"), history, "copy")
-    append_once(locate.locate(load_own_readings(spark, data_dir)), history, "archive")
+    append_fixes(load(spark, data_dir, "fix_history"), history, "copy")
+    append_fixes(locate.locate(load_own_readings(spark, data_dir)), history, "archive")
     return read_appended(spark, history, schemas.FIX)
 
 
@@ -173,11 +200,55 @@ UNION ALL SELECT adv_addr, sniffer_addr, epoch_ms(w + 9999) FROM winners
 """
 
 
+def history_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archive into a new history shift by shift, and report each beacon's days from it."""
+    history = run_folder(spark, "history")
+    fixes = materialize(locate.locate(load_own_readings(spark, data_dir)))
+    for first_hour in (0, 8, 16):
+        shift = fixes.where(utc_hour("datetime").between(first_hour, first_hour + 7))
+        append_fixes(shift, history, f"shift-{first_hour}")
+    return tracks.beacon_days(positions.first_arrivals(read_history(spark, history)))
+
+
+HISTORY_REPORT_JOB_SQL = f"""
+WITH {_sql.OWN_READINGS}, {_sql.winners("own")}
+SELECT adv_addr, t::DATE AS fix_date, count(*) AS n_fixes, count(*) FILTER (changed) AS n_changes,
+       min(t) AS first_seen, max(t) AS last_seen, arg_max(sniffer_addr, t) AS last_sniffer
+FROM (
+    SELECT *, epoch_ms(w + 9999) AS t,
+           sniffer_addr <> lag(sniffer_addr) OVER (PARTITION BY adv_addr ORDER BY w) AS changed
+    FROM winners)
+GROUP BY adv_addr, fix_date
+"""
+
+
+def history_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep seven days of tracks in a copy of the history, and only hourly counts of older ones."""
+    folder = run_folder(spark, "retention")
+    history = load(spark, data_dir, "fix_history")
+    kept, counts = retire_old_fixes(history, f"{folder}/history", f"{folder}/counts")
+    detail = kept.select(F.lit("detail").alias("tier"), "*")
+    return detail.unionByName(counts.withColumn("tier", F.lit("hourly")), allowMissingColumns=True)
+
+
+HISTORY_RETENTION_JOB_SQL = f"""
+WITH {_sql.FIXES},
+bounds AS (SELECT {_sql.floor_to("max(t)", 86400000)} - 604800000 AS cut FROM fixes)
+SELECT 'detail' AS tier, seq, adv_addr, sniffer_addr, epoch_ms(epoch_ms(datetime)) AS datetime,
+       NULL::BIGINT AS n_fixes, NULL::BIGINT AS n_beacons
+FROM fix_history, bounds WHERE (epoch_ms(datetime) < cut) IS NOT TRUE
+UNION ALL
+SELECT 'hourly', NULL, NULL, sniffer_addr, epoch_ms({_sql.floor_to("t", 3600000)}) AS hour,
+       count(*), count(DISTINCT adv_addr)
+FROM fixes, bounds WHERE t < cut GROUP BY sniffer_addr, hour
+"""
+
+
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the history by day, with one row per fix despite retries and reruns."""
     folder = run_folder(spark, "compaction")
     history = load(spark, data_dir, "fix_history")
-    return compact_history(history, f"{folder}/fixes", f"{folder}/quarantine").read()
+    return compact_history(history, f"{folder}/fixes", f"{folder}/quarantine")
 
 
 HISTORY_COMPACTION_SQL = f"""
