@@ -1,13 +1,17 @@
 """Each visit's best whole track, trading signal strength against changes of sniffer.
 
-This is the Viterbi algorithm, made parallel in time so that a visit of any length is solved
-exactly without passing through one task. Each time slice works out its best course for every way
-of entering and leaving it. A second step, which sees only these ends and scores, picks the
-courses that fit together best.
+This is the Viterbi algorithm. As every change costs the same, a track either stays where it is or
+comes from the *leader*, the best track of the window before. So a pass is linear in the candidates,
+and the leaders alone suffice to trace the way back.
+
+The pass is made parallel in time by rank convergence (Maleki et al., 2014). Each slice first runs
+as if nothing came before. It runs again whenever the slice before it ends differently than was
+assumed, until none does. A track soon forgets its start, so this mostly takes one more sweep.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from functools import partial, reduce
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -15,36 +19,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from earshot.functions.times import period_number
 from earshot.operators import locate, timeline
+from earshot.operators.partitioning import fan_out
 from earshot.rules import DEFAULT_RULES, Rules
 from earshot.sources.locations import materialize
 
-_COURSE = pa.schema(
+# The best track that is at a sniffer in a window: since when it has been there, how far it is
+# behind the leader and, for the leader only, what it has gained on the one before.
+_END = pa.schema(
     {
         "adv_addr": pa.string(),
-        "first_ms": pa.int64(),
-        "last_ms": pa.int64(),
-        "entry": pa.string(),
-        "exit": pa.string(),
+        "slice": pa.int64(),
+        "ms": pa.int64(),
+        "sniffer_addr": pa.string(),
+        "since_ms": pa.int64(),
         "score": pa.float64(),
-        "is_whole_visit": pa.bool_(),
-        "times": pa.list_(pa.int64()),
-        "sniffers": pa.list_(pa.string()),
-    }
-)
-_CHOICE = pa.schema(
-    {
-        "adv_addr": pa.string(),
-        "first_ms": pa.int64(),
-        "entry": pa.string(),
-        "exit": pa.string(),
-        "visit_ms": pa.int64(),
-        "visit_score": pa.float64(),
+        "gain": pa.float64(),
     }
 )
-
-# Per last sniffer, the best score so far and its way as nested pairs of (last choice, rest).
-Ends = dict[str, tuple[float, tuple | None]]
+_SLICE = ["adv_addr", "slice"]
+_BATCH_ROWS = 10_000
 
 
 def best_tracks(
@@ -52,133 +47,105 @@ def best_tracks(
 ) -> DataFrame:
     """One sniffer per beacon and window, such that each visit has the highest ``track_score``.
 
-    The score is the sum of the chosen mean signals, less ``switch_cost`` for each change.
+    The score is the sum of the chosen mean signals, less ``switch_cost`` for each change. A task
+    holds only one window's candidates at a time.
     """
     gap_ms = rules.expiry_s * 1000
-    strongest = F.max("score").over(Window.partitionBy("slice", "adv_addr", "datetime"))
-    candidate = F.struct(F.unix_millis("datetime"), "sniffer_addr", "score")
-    slices = (
-        locate.sniffer_scores(readings, rules=rules)
-        .withColumn("slice", timeline.slice_of("datetime"))
-        .withColumn("strongest", strongest)
-        # A detour to the strongest sniffer and back would beat any that is further behind.
-        .where(F.col("score") >= F.col("strongest") - 2 * switch_cost)
-        .groupBy("adv_addr", "slice")
-        .agg(F.sort_array(F.collect_list(candidate)).alias("candidates"))
+    candidates = locate.sniffer_scores(readings, rules=rules).select(
+        "adv_addr",
+        period_number("datetime", max(timeline.SLICE_S, rules.expiry_s)).alias("slice"),
+        F.unix_millis("datetime").alias("ms"),
+        "sniffer_addr",
+        "score",
+        F.lit(True).alias("is_heard"),
     )
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = (_courses(*row, switch_cost, gap_ms) for row in _lists(batch, "candidates"))
-            yield _as_batch(found, _COURSE)
-
-    def stitch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = (_choices(*row, switch_cost, gap_ms) for row in _lists(batch, "outlines"))
-            yield _as_batch(found, _CHOICE)
-
-    courses = materialize(slices.mapInArrow(solve, from_arrow_schema(_COURSE)))
-    outline = F.struct("first_ms", "last_ms", "entry", "exit", "score")
-    choices = (
-        courses.where(~F.col("is_whole_visit"))
-        .groupBy("adv_addr")
-        .agg(F.sort_array(F.collect_list(outline)).alias("outlines"))
-        .mapInArrow(stitch, from_arrow_schema(_CHOICE))
+    ends = _settled_ends(materialize(candidates), switch_cost, gap_ms)
+    in_order = Window.partitionBy("adv_addr").orderBy("ms")
+    opens = F.coalesce(F.col("ms") - F.lag("ms").over(in_order) >= gap_ms, F.lit(True))
+    scored = (
+        ends.withColumn("visit_ms", F.max(F.when(opens, F.col("ms"))).over(in_order))
+        .withColumn("track_score", F.sum("gain").over(Window.partitionBy("adv_addr", "visit_ms")))
+        .sortWithinPartitions("adv_addr", F.desc("ms"), F.desc("gain"))
     )
-    return (
-        courses.join(choices, ["adv_addr", "first_ms", "entry", "exit"], "left")
-        .where(F.col("is_whole_visit") | F.col("visit_ms").isNotNull())
-        .withColumn("step", F.explode(F.arrays_zip("times", "sniffers")))
-        .select(
-            "adv_addr",
-            F.timestamp_millis("step.times").alias("datetime"),
-            F.timestamp_millis(F.coalesce("visit_ms", "first_ms")).alias("visit_start"),
-            F.col("step.sniffers").alias("sniffer_addr"),
-            F.coalesce("visit_score", "score").alias("track_score"),
-        )
+    return scored.mapInArrow(_trace_back, scored.schema).select(
+        "adv_addr",
+        F.timestamp_millis("ms").alias("datetime"),
+        F.timestamp_millis("visit_ms").alias("visit_start"),
+        "sniffer_addr",
+        "track_score",
     )
 
 
-def _lists(batch: pa.RecordBatch, column: str) -> Iterator[tuple[str, list[tuple]]]:
-    for beacon, items in zip(batch["adv_addr"].to_pylist(), batch[column]):
-        yield beacon, list(zip(*(field.to_pylist() for field in items.values.flatten())))
-
-
-def _as_batch(row_groups: Iterable[Iterable[tuple]], schema: pa.Schema) -> pa.RecordBatch:
-    rows = [row for group in row_groups for row in group]
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
-
-
-def _split_at_gaps(steps: Iterable[tuple], gap_ms: int) -> list[list[tuple]]:
-    """Cut ``(first_ms, last_ms, options)`` steps into visits."""
-    visits: list[list[tuple]] = []
-    for step in steps:
-        if not visits or step[0] - visits[-1][-1][1] >= gap_ms:
-            visits.append([])
-        visits[-1].append(step)
-    return visits
-
-
-def _viterbi(steps: list[tuple], switch_cost: float, entry: str | None = None) -> Ends:
-    """Choose one ``(entry, exit, score)`` option in each step, starting at ``entry`` if given."""
-    ends: Ends = {}
-    for _, _, options in steps:
-        leader = max(ends.values(), key=itemgetter(0), default=None)
-        switched = (leader[0] - switch_cost, leader[1]) if leader else (0.0, None)
-        reached: Ends = {}
-        for option in options:
-            enters, leaves, gain = option
-            if leader is None and entry not in (None, enters):
-                continue
-            stayed = ends.get(enters, switched)
-            score, way = stayed if stayed[0] >= switched[0] else switched
-            if leaves not in reached or score + gain > reached[leaves][0]:
-                reached[leaves] = (score + gain, (option, way))
-        ends = reached
-    return ends
-
-
-def _unwind(way: tuple | None) -> list[tuple]:
-    options = []
-    while way:
-        option, way = way
-        options.append(option)
-    return options[::-1]
-
-
-def _courses(beacon: str, candidates: list[tuple], switch_cost: float, gap_ms: int) -> Iterator:
-    """The courses through each part of a visit in one slice that a best track might use."""
-    steps = (
-        (time, time, [(sniffer, sniffer, score) for _, sniffer, score in heard])
-        for time, heard in groupby(candidates, key=itemgetter(0))
-    )
-    slice_ms = timeline.SLICE_S * 1000
-    for part in _split_at_gaps(steps, gap_ms):
-        times = [time for time, _, _ in part]
-        may_continue = times[0] % slice_ms < gap_ms
-        may_go_on = times[-1] % slice_ms + gap_ms >= slice_ms
-        entries = [sniffer for sniffer, _, _ in part[0][2]] if may_continue else [None]
-        found = []
-        for entry in entries:
-            ends = sorted(_viterbi(part, switch_cost, entry).values(), key=itemgetter(0))
-            # An open end is worth one saved switch at most.
-            near_best = [end for end in ends if end[0] >= ends[-1][0] - switch_cost]
-            found += near_best if may_go_on else ends[-1:]
-        floor = max(score for score, _ in found) - 2 * switch_cost
-        for score, way in found:
-            if score >= floor:
-                sniffers = [sniffer for sniffer, _, _ in _unwind(way)]
-                outline = (times[0], times[-1], sniffers[0], sniffers[-1], score)
-                yield beacon, *outline, not (may_continue or may_go_on), times, sniffers
-
-
-def _choices(beacon: str, outlines: list[tuple], switch_cost: float, gap_ms: int) -> Iterator:
-    """The best course for every part of the visits that may cross a slice border."""
-    steps = (
-        (*span, [outline[2:] for outline in options])
-        for span, options in groupby(outlines, key=itemgetter(0, 1))
+def _settled_ends(candidates: DataFrame, switch_cost: float, gap_ms: int) -> DataFrame:
+    """The leader of every window, and all ends in the last window of each slice."""
+    forward = partial(_forward, switch_cost=switch_cost, gap_ms=gap_ms)
+    sweeps, due, assumed = [], candidates, None
+    while True:
+        ordered = fan_out(due, *_SLICE).sortWithinPartitions(*_SLICE, "ms", "sniffer_addr")
+        ends = materialize(ordered.mapInArrow(forward, from_arrow_schema(_END)))
+        sweeps.append(ends.withColumn("sweep", F.lit(len(sweeps))))
+        # The last window of a slice is handed on, to serve as the first of the next.
+        handed = ends.where(F.col("gain").isNull()).withColumn("slice", F.col("slice") + 1)
+        digest = F.bit_xor(F.xxhash64("sniffer_addr", F.rint(F.col("score") * 1e9).cast("long")))
+        starts = handed.groupBy(*_SLICE).agg(digest.alias("digest"), F.max("ms").alias("last_ms"))
+        if assumed is None:
+            firsts = ends.groupBy(*_SLICE).agg(F.min("ms").alias("ms"))
+            reaching = starts.join(firsts, _SLICE).where(F.col("ms") - F.col("last_ms") < gap_ms)
+            changed = assumed = materialize(reaching.select(starts.columns))
+        else:
+            news = starts.select(*_SLICE, F.col("digest").alias("new"))
+            both = materialize(assumed.join(news, _SLICE, "left"))
+            changed = both.where(F.col("new") != F.col("digest"))
+            assumed = both.withColumn("digest", F.coalesce("new", "digest")).drop("new")
+        if changed.isEmpty():
+            break
+        lead_in = handed.withColumn("is_heard", F.lit(False)).select(candidates.columns)
+        due = candidates.union(lead_in).join(changed, _SLICE, "semi")
+    ends = fan_out(reduce(DataFrame.union, sweeps), "adv_addr")
+    is_final = F.col("sweep") == F.max("sweep").over(Window.partitionBy(*_SLICE))
+    return ends.withColumn("is_final", is_final).where("is_final").select(_END.names)
+
+
+def _forward(
+    batches: Iterator[pa.RecordBatch], switch_cost: float, gap_ms: int
+) -> Iterator[pa.RecordBatch]:
+    candidates = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    ends = (
+        (*key, *end)
+        for key, rows in groupby(candidates, itemgetter(0, 1))
+        for end in _through_slice(rows, switch_cost, gap_ms)
     )
-    for visit in _split_at_gaps(steps, gap_ms):
-        score, way = max(_viterbi(visit, switch_cost).values(), key=itemgetter(0))
-        for (first_ms, _, _), (entry, leaves, _) in zip(visit, _unwind(way)):
-            yield beacon, first_ms, entry, leaves, visit[0][0], score
+    while rows := list(islice(ends, _BATCH_ROWS)):
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_END)))
+
+
+def _through_slice(candidates: Iterable[tuple], switch_cost: float, gap_ms: int) -> Iterator[tuple]:
+    """Scores are kept relative to the leader. A track further behind than a change is dropped."""
+    tracks, last_ms = {}, None
+    for ms, heard in groupby(candidates, itemgetter(2)):
+        goes_on = bool(tracks) and ms - last_ms < gap_ms
+        reached = []
+        for _, _, _, sniffer, score, is_heard in heard:
+            before, since_ms = tracks.get(sniffer, (-switch_cost, ms)) if goes_on else (0.0, ms)
+            reached.append((before + score, sniffer, since_ms))
+        gain, leader, since_ms = max(reached, key=itemgetter(0))
+        if is_heard:
+            yield ms, leader, since_ms, 0.0, gain
+        close = (track for track in reached if track[0] - gain >= -switch_cost)
+        tracks, last_ms = {sniffer: (score - gain, since) for score, sniffer, since in close}, ms
+    for sniffer, (score, since_ms) in tracks.items():
+        yield last_ms, sniffer, since_ms, score, None
+
+
+def _trace_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each leader, newest first, into the sniffer that the best track has in its window."""
+    beacon = chosen = chosen_since = None
+    for batch in batches:
+        choices, read = [], batch.select(["adv_addr", "ms", "sniffer_addr", "since_ms"])
+        for owner, ms, sniffer, since_ms in zip(*read.to_pydict().values()):
+            if owner != beacon or ms < chosen_since or sniffer == chosen:
+                beacon, chosen, chosen_since = owner, sniffer, since_ms
+            choices.append(chosen)
+        place = batch.schema.get_field_index("sniffer_addr")
+        traced = batch.set_column(place, "sniffer_addr", pa.array(choices, pa.string()))
+        yield traced.filter(batch["gain"].is_valid())
