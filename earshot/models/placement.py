@@ -14,11 +14,15 @@ from earshot.rules import DEFAULT_RULES, Rules
 from earshot.sources.locations import materialize
 
 LATTICE_M = 2.0
-# How far from the centre of its neighbours a stray is looked for, and what each step away costs.
-SEARCH_STEPS = 8
+# The search covers this multiple of an implied distance. Where that would take more steps than
+# given, it strides over the lattice instead of stopping short.
+DISTANCE_SLACK = 2.0
+SEARCH_STEPS = 24
+# What each squared lattice step away from the centre of the neighbours costs.
 STEP_COST = 0.004
-# Sniffers are not hung within this many steps of each other, which settles most mirror images.
+# Sniffers are seldom hung within this many steps of each other, which settles most mirror images.
 CLEARANCE_STEPS = 3
+CROWDING_COST = 0.15
 # A link of this many sightings is trusted half.
 HALF_TRUST_SIGHTINGS = 3
 
@@ -34,7 +38,8 @@ def place_sniffers(
     Takes all readings, as foreign devices show nearness as well as own ones. ``site_id``,
     ``floor_no``, ``x_m`` and ``y_m`` are estimates from ``n_neighbours`` placed sniffers on that
     floor, and null without any; a listed site or floor is kept. ``floor_share`` is the part of the
-    shared sightings that speaks for that site and floor.
+    shared sightings that speaks for that site and floor. The coordinates alone are null where the
+    placed sniffers share too few sightings to show how the level falls with distance.
 
     ``replaces`` names a listed sniffer that never reports and hangs within ``reach_m`` of an
     unlisted one on the same floor, if each is the other's nearest such partner.
@@ -108,7 +113,7 @@ def _log_distance(x: Column, y: Column, place: Column) -> Column:
 
 
 def _with_implied_distance(links: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Add ``log_distance``, from a line fitted to the links between placed sniffers."""
+    """Add ``log_distance``, from a line fitted to the links between placed sniffers, if any."""
     own_places = anchors.select("anchor", *_FLOOR, F.struct("x_m", "y_m"))
     known = links.join(own_places.toDF("sniffer_addr", *_FLOOR, "own"), ["sniffer_addr", *_FLOOR])
     truth = _log_distance(F.col("x_m"), F.col("y_m"), F.col("own"))
@@ -117,7 +122,7 @@ def _with_implied_distance(links: DataFrame, anchors: DataFrame) -> DataFrame:
         .agg(F.regr_slope(truth, "level"), F.regr_intercept(truth, "level"))
         .first()
     )
-    return links.withColumn("log_distance", (intercept or 0.0) + (slope or 0.0) * F.col("level"))
+    return links.withColumn("log_distance", F.lit(intercept) + F.lit(slope) * F.col("level"))
 
 
 def _on_likeliest_floor(links: DataFrame) -> DataFrame:
@@ -144,34 +149,45 @@ def _on_likeliest_floor(links: DataFrame) -> DataFrame:
     )
 
 
-def _lattice_around(places: DataFrame, steps: int) -> DataFrame:
-    """One row per lattice ``point`` within ``steps`` of each place, and its squared ``steps``."""
-    span = range(-steps, steps + 1)
-    shifts = ", ".join(f"({i}, {j})" for i in span for j in span if i * i + j * j <= steps**2)
-    across, up = F.col("across"), F.col("up")
+def _lattice_around(places: DataFrame, reach: Column) -> DataFrame:
+    """The lattice points within ``reach`` steps of each place, and their squared ``steps``."""
+    stride = F.greatest(F.ceil(reach / SEARCH_STEPS), F.lit(1)).cast("double")
+    n_strides = F.least(F.ceil(reach / stride), F.lit(SEARCH_STEPS))
+    across, up = F.col("across") * stride, F.col("up") * stride
     point = F.struct(
         (F.rint(F.col("x_m") / LATTICE_M) + across).alias("across"),
         (F.rint(F.col("y_m") / LATTICE_M) + up).alias("up"),
     )
-    shifted = places.select("*", F.inline(F.expr(f"array({shifts})")).alias("across", "up"))
-    return shifted.withColumns({"point": point, "steps": across * across + up * up})
+    for axis in ("across", "up"):
+        places = places.withColumn(axis, F.explode(F.sequence(-n_strides, n_strides)))
+    square = places.withColumns({"point": point, "steps": across * across + up * up})
+    return square.where(F.col("steps") <= reach * reach)
 
 
 def _best_points(strays: DataFrame, anchors: DataFrame) -> DataFrame:
-    taken = _lattice_around(anchors.join(strays, _FLOOR, "semi"), CLEARANCE_STEPS)
+    """Add the ``point`` that fits best; null for a stray without implied distances."""
+    crowded = _lattice_around(anchors.join(strays, _FLOOR, "semi"), F.lit(CLEARANCE_STEPS))
+    crowded = crowded.select(*_FLOOR, "point", F.lit(CROWDING_COST).alias("crowding")).distinct()
     x, y = F.col("point.across") * LATTICE_M, F.col("point.up") * LATTICE_M
 
+    def farthest(neighbour: Column) -> Column:
+        away = F.exp(_log_distance(F.col("x_m"), F.col("y_m"), neighbour))
+        return (away + DISTANCE_SLACK * F.exp(neighbour["log_distance"])) / LATTICE_M
+
     def add_error(total: Column, neighbour: Column) -> Column:
         error = _log_distance(x, y, neighbour) - neighbour["log_distance"]
         return total + neighbour["trust"] * error**2
 
-    misfit = F.aggregate("neighbours", STEP_COST * F.col("steps"), add_error)
-    return (
-        _lattice_around(strays, SEARCH_STEPS)
-        .join(taken, [*_FLOOR, "point"], "anti")
-        .groupBy("sniffer_addr", *_FLOOR, "n_neighbours", "floor_share")
-        .agg(best_by("point", -F.round(misfit, 9)).alias("point"))
+    ranged = strays.withColumn("reach", F.array_min(F.transform("neighbours", farthest)))
+    prior = STEP_COST * F.col("steps") + F.zeroifnull("crowding")
+    misfit = F.round(F.aggregate("neighbours", prior, add_error), 9)
+    points = (
+        _lattice_around(ranged.where(F.col("reach").isNotNull()), F.col("reach"))
+        .join(crowded, [*_FLOOR, "point"], "left")
+        .groupBy("sniffer_addr")
+        .agg(best_by("point", -misfit).alias("point"))
     )
+    return strays.join(points, "sniffer_addr", "left")
 
 
 def _replacements(newcomers: DataFrame, silent: DataFrame, reach_m: float) -> DataFrame:
