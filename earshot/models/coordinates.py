@@ -16,7 +16,8 @@ TYPICAL_RSSI_AT_1M = -55
 _MARGIN_M = 10.0
 _GRID_SIDE = 6
 _STARTS = 4
-_STEPS = 12
+# A start has converged once a step improves its misfit by less than this.
+_TOLERANCE_M = 1e-4
 _CHUNK_SNIFFERS = 4_096
 
 
@@ -92,22 +93,26 @@ def _fit(centres: np.ndarray, ranges: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """
     low = centres.real.min(0) + 1j * centres.imag.min(0) - _MARGIN_M * (1 + 1j)
     high = centres.real.max(0) + 1j * centres.imag.max(0) + _MARGIN_M * (1 + 1j)
-    centres, ranges = centres[:, None], ranges[:, None]
 
-    def step(points: np.ndarray) -> np.ndarray:
-        away = points - centres
-        moved = (centres + away * (ranges / np.maximum(np.abs(away), 1e-9))).mean(0)
-        return moved.real.clip(low.real, high.real) + 1j * moved.imag.clip(low.imag, high.imag)
-
-    def best(points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        misfits = np.sqrt(((np.abs(points - centres) - ranges) ** 2).mean(0))
-        order = np.argsort(misfits, axis=0, kind="stable")[:count]
-        return np.take_along_axis(points, order, 0), np.take_along_axis(misfits, order, 0)
+    def step(points: np.ndarray, scenes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the points move next, and their misfit where they are."""
+        away, wanted = points - centres[:, scenes], ranges[:, scenes]
+        distances, least, most = np.abs(away), low[scenes], high[scenes]
+        moved = points + (away * (wanted / np.maximum(distances, 1e-9) - 1)).mean(0)
+        moved = moved.real.clip(least.real, most.real) + 1j * moved.imag.clip(least.imag, most.imag)
+        return moved, np.sqrt(((distances - wanted) ** 2).mean(0))
 
     across, up = (axis.reshape(-1, 1) for axis in np.meshgrid(*[np.linspace(0, 1, _GRID_SIDE)] * 2))
-    grid = low + across * (high - low).real + 1j * up * (high - low).imag
-    points, _ = best(step(grid), _STARTS)
-    for _ in range(_STEPS):
-        points = step(points)
-    (point,), (misfit,) = best(points, 1)
-    return point, misfit
+    scenes = np.arange(len(low))
+    grid, _ = step(low + across * (high - low).real + 1j * up * (high - low).imag, scenes[None])
+    starts = np.argsort(step(grid, scenes[None])[1], axis=0, kind="stable")[:_STARTS]
+    points = grid[starts, scenes].ravel()
+    misfits, moving = np.full(len(points), np.inf), np.arange(len(points))
+    while len(moving):
+        moved, reached = step(points[moving], moving % len(scenes))
+        improves = reached < misfits[moving] - _TOLERANCE_M
+        misfits[moving] = reached
+        moving = moving[improves]
+        points[moving] = moved[improves]
+    best = misfits.reshape(_STARTS, -1).argmin(0) * len(scenes) + scenes
+    return points[best], misfits[best]
