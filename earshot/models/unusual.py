@@ -1,7 +1,7 @@
-"""Days on which a holder's beacons behaved unlike on the holder's other days.
+"""Days on which a holder's beacons behaved unlike on the holder's earlier days.
 
-Each day is judged against the rest of that holder's history with the day itself left out, so an
-odd day cannot make itself look usual.
+Only the past counts, so a verdict never changes once its day is over. And a habit counts as new
+while it is rare, so misuse does not become usual by being repeated a few times.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,12 +13,16 @@ from earshot.functions.values import is_kind
 from earshot.operators import timeline
 from earshot.rules import DEFAULT_RULES, Rules
 
-# An hour is usual if the holder was about within this many hours of it on another day.
+# An hour is usual if the holder was about within this many hours of it on earlier days.
 HOUR_TOLERANCE = 2
+# A habit is new if at most this share of the earlier days showed it.
+RARE_SHARE = 0.15
 # A day's hours, sites or routes are odd if at least this share of them is new.
 ODD_SHARE = 0.8
 MIN_FIXES = 6
 MIN_CROSSINGS = 5
+# Nobody who carries a beacon spends this many hours of a day mostly at one sniffer.
+STILL_HOURS = 12
 
 
 def holder_days(
@@ -33,16 +37,20 @@ def holder_days(
     ``reasons`` may hold:
 
     * ``odd_hours``, ``new_site``, ``new_routes``: most of the day's fixes or zone crossings are
-      unlike any on other days, as when someone else carries the beacon;
-    * ``new_restricted_access``: time in restricted zones by a holder never otherwise seen in one;
+      rare on earlier days, as when someone else carries the beacon;
+    * ``new_restricted_access``: time in restricted zones by a holder seldom seen in one before;
+    * ``lying_still``: a beacon stayed at one sniffer for half the day, as a lost one would;
     * ``site_jump``: a beacon changed site without a pause, as a copied address would.
 
     Something new is only a reason if it is rare for that holder: by the rule of succession over
-    the other days, its chance must be ``max_chance`` at most. Holders with little history or no
+    the earlier days, its chance must be ``max_chance`` at most. Holders with little history or no
     routine are therefore not flagged for it. ``surprise`` adds up the bits of everything new.
     """
     observations = _observations(held_fixes(fixes, loans), sniffers, rules)
-    n_days_with_it = F.count("*").over(Window.partitionBy("holder_id", "habit", "value"))
+    by_date = Window.partitionBy("holder_id").orderBy("activity_date")
+    with_it = Window.partitionBy("holder_id", "habit", "value").orderBy("activity_date")
+    is_rare = F.row_number().over(with_it) - 1 <= RARE_SHARE * F.col("n_earlier_days")
+    still_hours = F.max(F.when(F.col("habit") == "rest", F.col("n")))
 
     def total(habit: str, only_new: bool = False) -> Column:
         counts = (F.col("habit") == habit) & (F.col("is_new") | F.lit(not only_new))
@@ -59,28 +67,30 @@ def holder_days(
         "new_site": is_mostly_new("site", MIN_FIXES),
         "new_routes": is_mostly_new("route", MIN_CROSSINGS),
         "new_restricted_access": is_mostly_new("restricted", MIN_FIXES),
+        "lying_still": still_hours >= STILL_HOURS,
     }
     days = (
-        observations.withColumn("is_new", n_days_with_it == 1)
-        .groupBy("holder_id", "activity_date")
+        observations.withColumn("n_earlier_days", F.dense_rank().over(by_date).cast("long") - 1)
+        .withColumn("is_new", is_rare & (F.col("n_earlier_days") > 0))
+        .groupBy("holder_id", "activity_date", "n_earlier_days")
         .agg(
             total("hour").alias("n_fixes"),
             *(new_share(habit).alias(f"new_{habit}_share") for habit in ("hour", "site", "route")),
             total("jump").alias("n_site_jumps"),
+            still_hours.alias("still_hours"),
             *(sign.alias(name) for name, sign in signs.items()),
         )
     )
 
-    holder = Window.partitionBy("holder_id")
-    n_days = F.count("*").over(holder)
+    # On a day with a sign, the count up to that day is one more than the earlier days with it.
     chances = {
-        name: F.when(F.col(name), F.count_if(name).over(holder) / (n_days + 1)) for name in signs
+        name: F.when(F.col(name), F.count_if(name).over(by_date) / (F.col("n_earlier_days") + 2))
+        for name in signs
     }
     reasons = [F.when(chance <= max_chance, name) for name, chance in chances.items()]
     reasons.append(F.when(F.col("n_site_jumps") > 0, "site_jump"))
     judged = days.withColumns(
         {
-            "n_other_days": n_days - 1,
             "surprise": sum(F.coalesce(-F.log2(chance), F.lit(0.0)) for chance in chances.values()),
             "reasons": F.array(*reasons),
         }
@@ -90,7 +100,10 @@ def holder_days(
 
 
 def _observations(held: DataFrame, sniffers: DataFrame, rules: Rules) -> DataFrame:
-    """Per holder, date, ``habit`` and ``value``, the number ``n`` of fixes that showed it."""
+    """Per holder, date, ``habit`` and ``value``, the number ``n`` of fixes that showed it.
+
+    For the habit ``rest``, it is the number of hours that a beacon spent mostly at one sniffer.
+    """
     placed = held.join(sniffers, "sniffer_addr", "left")
     steps = timeline.with_adjacent(
         placed, ["adv_addr"], "datetime", ["site_id", "zone_id"], rules.expiry_s, previous=-1
@@ -100,6 +113,7 @@ def _observations(held: DataFrame, sniffers: DataFrame, rules: Rules) -> DataFra
         "slice",
         "adv_addr",
         "holder_id",
+        "sniffer_addr",
         utc_date("datetime").alias("activity_date"),
         utc_hour("datetime").alias("hour"),
         F.col("site_id").alias("site"),
@@ -107,6 +121,11 @@ def _observations(held: DataFrame, sniffers: DataFrame, rules: Rules) -> DataFra
         F.when(is_kind("zone_kind", "restricted"), True).alias("restricted"),
         F.when(F.col("previous.site_id") != F.col("site_id"), True).alias("jump"),
     ).count()
+    in_hour = Window.partitionBy("slice", "adv_addr", "holder_id")
+    there = Window.partitionBy("slice", "adv_addr", "holder_id", "sniffer_addr")
+    rests = 2 * F.sum("count").over(there) >= F.sum("count").over(in_hour)
+    once = F.row_number().over(there.orderBy("count")) == 1
+    counted = counted.withColumn("rests", rests & once)
 
     def seen(habit: str, value: Column, n: Column) -> Column:
         return F.struct(
@@ -115,6 +134,7 @@ def _observations(held: DataFrame, sniffers: DataFrame, rules: Rules) -> DataFra
 
     habits = ("hour", "site", "route", "restricted", "jump")
     shown = [seen(habit, F.col(habit), F.col("count")) for habit in habits]
+    shown.append(seen("rest", F.array("adv_addr", "sniffer_addr"), F.col("rests").cast("long")))
     # Nearby hours are marked as known on this day, without counting any fixes.
     nearby = [
         seen("hour", F.pmod(F.col("hour") + shift, F.lit(24)), F.lit(0).cast("long"))

@@ -1,15 +1,17 @@
 """What the learned jobs find in planted cases, and that held-out truth does not reach them."""
 
 import math
+import random
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from earshot import schemas
-from earshot.models import behaviour, fingerprints, forecast, placement, unusual
+from earshot.models import behaviour, coordinates, fingerprints, forecast, placement, unusual
 from earshot.sources.tables import load
-from tests.builders import at, beacon, fix, frame, listed, numbered
+from tests.builders import at, beacon, fix, frame, listed, numbered, reading
 from tests.compare import assert_rows, rows_of
 
 DAY, HOUR = 86_400, 3_600
@@ -42,10 +44,11 @@ def test_fewer_distinct_beacons_than_clusters_are_no_error(spark, n_beacons):
     assert len(clusters) == n_beacons and len(set(clusters)) == 1
 
 
-def test_breaks_in_a_routine_are_flagged_with_their_reason(spark):
-    def walk(who: int, day: int, hour: int, places: list[int]) -> list[tuple]:
-        return [fix(who, one, day * DAY + hour * HOUR + 10 * n) for n, one in enumerate(places * 6)]
+def walk(who: int, day: int, hour: int, places: list[int]) -> list[tuple]:
+    return [fix(who, one, day * DAY + hour * HOUR + 10 * n) for n, one in enumerate(places * 6)]
+
 
+def test_breaks_in_a_routine_are_flagged_with_their_reason(spark):
     routine = [row for who in range(6) for day in range(8) for row in walk(who, day, 9, [1, 2])]
     last_day = [
         *walk(0, 8, 10, [1, 2]),
@@ -71,6 +74,65 @@ def test_breaks_in_a_routine_are_flagged_with_their_reason(spark):
     )
 
 
+def test_repeated_misuse_and_a_lost_beacon_are_flagged_for_good(spark):
+    routine = [row for who in (1, 2) for day in range(20) for row in walk(who, day, 9, [1, 2])]
+    nights = [row for day in range(20, 40) for row in walk(1, day, 2, [4]) + walk(1, day, 9, [1, 2])]
+    lying = [fix(2, 1, seconds) for seconds in range(20 * DAY, 23 * DAY, 600)]
+    register = frame(spark, [listed(1), listed(2), listed(4, kind="restricted")], schemas.SNIFFER)
+    loans = frame(spark, [(n, beacon(n), n, "staff", at(0), None) for n in (1, 2)], schemas.LOAN)
+
+    def judged_on(day: int):
+        so_far = [row for row in routine + nights + lying if row[2] < at(day * DAY)]
+        days = unusual.holder_days(frame(spark, so_far, schemas.FIX), register, loans)
+        return days.where(F.col("activity_date") < at(23 * DAY).date())
+
+    reasons = {1: ["new_restricted_access"], 2: ["lying_still"]}
+    assert_rows(
+        judged_on(23).where("is_unusual").select("holder_id", "activity_date", "reasons"),
+        [(who, at(day * DAY).date(), reasons[who]) for who in reasons for day in (20, 21, 22)],
+    )
+    assert_rows(judged_on(40), judged_on(23))
+
+
+def surveyed(spark, listed_places: list[tuple], stray_places: list[tuple], reach_m: float) -> list:
+    """Places strays from the sightings of beacons strewn among them and the listed sniffers."""
+    dice, places = random.Random(22), [*stray_places, *listed_places]
+    side = max(max(place) for place in places)
+    spots = [(dice.uniform(0, side), dice.uniform(0, side)) for _ in range(1_500)]
+    heard = [
+        reading(1, number, round(dice.gauss(-55 - 20 * math.log10(max(distance, 1)), 2)), 10 * n)
+        for n, spot in enumerate(spots)
+        for number, place in enumerate(places)
+        if (distance := math.dist(spot, place)) < reach_m
+    ]
+    register = [listed(n, x=x, y=y) for n, (x, y) in enumerate(listed_places, len(stray_places))]
+    placed = placement.place_sniffers(
+        frame(spark, numbered(heard), schemas.READING), frame(spark, register, schemas.SNIFFER)
+    )
+    return placed.orderBy("sniffer_addr").collect()
+
+
+@pytest.mark.parametrize("spacing", [10, 40])
+def test_strays_inside_a_regular_grid_are_placed(spark, spacing):
+    grid = [(spacing * across, spacing * up) for across in range(6) for up in range(6)]
+    strays = [(spacing * x, spacing * y) for x, y in [(1.5, 1.5), (3.2, 1.1), (2, 3.5), (4.3, 3.7)]]
+    for row, truth in zip(surveyed(spark, grid, strays, 1.8 * spacing), strays, strict=True):
+        assert (row.site_id, row.floor_no) == (1, 0) and row.n_neighbours >= 12
+        assert math.dist((row.x_m, row.y_m), truth) < spacing / 2
+
+
+def test_without_a_distance_fit_a_stray_keeps_its_site_and_floor(spark):
+    (row,) = surveyed(spark, [(0, 0)], [(8, 8)], reach_m=20)
+    assert (row.site_id, row.floor_no, row.n_neighbours, row.x_m, row.y_m) == (1, 0, 1, None, None)
+
+
+def test_trilateration_runs_until_it_converges():
+    # Sniffers close together leave a long, flat valley around a distant beacon.
+    centres, truth = np.array([[0], [4], [2 + 3j]]), 9.3 + 8.2j
+    (point,), (misfit,) = coordinates._fit(centres, np.abs(centres - truth))
+    assert misfit < 0.01 and abs(point - truth) < 0.1
+
+
 def test_swapped_sniffers_are_placed_and_matched_to_their_old_entry(spark, sample_dir):
     readings, sniffers = load(spark, sample_dir, "readings"), load(spark, sample_dir, "sniffers")
     busy = readings.groupBy("sniffer_addr").count().where("count >= 100")
