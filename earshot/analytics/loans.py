@@ -1,49 +1,65 @@
 """Fixes in the light of who held the beacon. Loans may overlap, repeat or never end."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.times import HOUR_S, period_start, plus, utc_date
+from earshot.functions.times import DAY_S, HOUR_S, period_number, plus, utc_date
 from earshot.functions.values import is_kind
 from earshot.operators import positions, timeline
-from earshot.operators.partitioning import find_crowds, striped_join
 from earshot.rules import DEFAULT_RULES, Rules
+from earshot.sources.locations import materialize
 
 
 def with_loan(fixes: DataFrame, loans: DataFrame) -> DataFrame:
     """Add the ``loan_id`` and ``holder_id`` of the loan that covers each fix, if one does.
 
-    Of several, the latest ``valid_from`` wins, then the highest id. Loans are first clipped to
-    the hours in which their beacon was seen, and all that span a whole hour shrink to one. A fix
-    is thus compared with that one and with those that start or end in its hour, however many
-    loans its beacon has. Fixes must be distinct rows.
+    Of several, the latest ``valid_from`` wins, then the highest id. The loans are first resolved
+    into disjoint spans per beacon and day, so a fix joins at most one row, and is compared only
+    with the hand-overs of its own day.
     """
-    hourly = fixes.withColumn("hour", period_start("datetime", HOUR_S))
-    starts = F.greatest("valid_from", "hour")
-    ends = F.least("valid_to", plus("hour", HOUR_S))
-    hours_seen = hourly.select("adv_addr", "hour").distinct()
-    claims = (
-        striped_join(loans, hours_seen, find_crowds(loans, ["adv_addr"]), "loan_id")
-        .where(starts < ends)
-        .groupBy(
-            F.col("hour").alias("claim_hour"),
-            F.col("adv_addr").alias("claim_addr"),
-            starts.alias("starts"),
-            ends.alias("ends"),
-        )
-        .agg(F.max(F.struct("valid_from", "loan_id", "holder_id")).alias("loan"))
-    )
+    day = period_number("datetime", DAY_S)
+    spans = materialize(_winning_spans(loans, fixes.select(day).distinct()))
     covers = (
-        (F.col("hour") == F.col("claim_hour"))
-        & (F.col("adv_addr") == F.col("claim_addr"))
+        (day == F.col("loan_day"))
+        & (F.col("adv_addr") == F.col("loan_addr"))
         & (F.col("starts") <= F.col("datetime"))
         & (F.col("datetime") < F.col("ends"))
     )
+    joined = fixes.join(spans, covers, "left")
+    return joined.select(*fixes.columns, "loan.loan_id", "loan.holder_id")
+
+
+def _winning_spans(loans: DataFrame, days: DataFrame) -> DataFrame:
+    """For each of ``days``, whose number grows with time only, the spans and their ``loan``."""
+    numbers = ", ".join(f"{day}L" for (day,) in days.dropna().collect())
+    first, last = (period_number(end, DAY_S) for end in ("valid_from", "valid_to"))
+    covered = F.filter(
+        F.expr(f"array({numbers})").cast("array<long>"),
+        lambda day: day.between(first, F.coalesce(last, day)),
+    )
+    midnight = F.timestamp_seconds(F.col("loan_day") * DAY_S)
+    key = ["loan_addr", "loan_day"]
+
+    def span(starts: Column, at: Column) -> Column:
+        running = F.filter("claims", lambda one: (one["starts"] <= starts) & (starts < one["ends"]))
+        ends, loan = F.get("borders", at + 1), F.array_max(running["loan"])
+        return F.struct(starts.alias("starts"), ends.alias("ends"), loan.alias("loan"))
+
+    borders = F.sort_array(F.array_union("claims.starts", "claims.ends"))
     return (
-        hourly.join(claims, covers, "left")
-        .groupBy(*hourly.columns)
-        .agg(F.max("loan").alias("loan"))
-        .select(*fixes.columns, "loan.loan_id", "loan.holder_id")
+        loans.withColumns({"loan_addr": F.col("adv_addr"), "loan_day": F.explode(covered)})
+        # Clipped to the day, all loans that span it shrink to one before the shuffle.
+        .groupBy(
+            *key,
+            F.greatest("valid_from", midnight).alias("starts"),
+            F.least("valid_to", plus(midnight, DAY_S)).alias("ends"),
+        )
+        .agg(F.max(F.struct("valid_from", "loan_id", "holder_id")).alias("loan"))
+        .groupBy(*key)
+        .agg(F.collect_list(F.struct("starts", "ends", "loan")).alias("claims"))
+        .withColumn("borders", borders)
+        .select(*key, F.inline(F.transform("borders", span)))
+        .where(F.col("loan").isNotNull())
     )
 
 

@@ -49,3 +49,10 @@ def test_core_queries_stay_in_the_jvm_with_few_shuffles(plan_of, name, shuffles)
 
 def test_filters_on_decoded_fields_do_not_repeat_the_parse(plan_of):
     assert plan_of("locate").count("from_json(StructField(rssi,DoubleType") == 1
+
+
+def test_loans_reach_fixes_by_one_join_over_one_scan(plan_of):
+    plan = plan_of("holder_daily_presence")
+    assert len(re.findall(r"^\(\d+\) \w+Join", plan, re.MULTILINE)) == 1
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 5
+    assert plan.count("fix_history.parquet") == 1
