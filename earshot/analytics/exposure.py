@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from earshot.functions.times import DAY_S, MICROS_PER_S, period_number
 from earshot.functions.values import is_kind
 from earshot.operators import graphs
+from earshot.operators.partitioning import find_crowds
 from earshot.sources.locations import materialize
 
 _DAY_MICROS = DAY_S * MICROS_PER_S
@@ -38,11 +39,11 @@ def exposures(
         "day", "adv_addr", F.col("time").alias("since"), F.lit(None).cast("string").alias("source")
     )
     exposed = graphs.spread_least_labels(
-        timed,
+        materialize(_gatherings(timed, sniffers, block_rows)),
         direct,
         group="day",
         node="adv_addr",
-        unit=["time", "sniffer_addr"],
+        unit=["area"],
         relax=_pass_on_in_time_order,
         block_rows=block_rows,
     )
@@ -54,6 +55,20 @@ def exposures(
     )
 
 
+def _gatherings(timed: DataFrame, sniffers: DataFrame, block_rows: int) -> DataFrame:
+    """The fixes that have company, with the ``area`` that is kept together in a block.
+
+    Chains seldom leave a site, so that is the area. A site too busy for a block is split up.
+    """
+    gathering = ["day", "time", "sniffer_addr"]
+    accompanied = timed.join(find_crowds(timed, gathering, 1), gathering, "semi")
+    sited = accompanied.join(sniffers.select("sniffer_addr", "site_id"), "sniffer_addr", "left")
+    busy = find_crowds(sited, ["day", "site_id"], block_rows)
+    site = F.when(F.col("stripes").isNull(), F.col("site_id"))
+    area = F.coalesce(site, F.xxhash64("time", "sniffer_addr")).alias("area")
+    return sited.join(busy, ["day", "site_id"], "left").select(*timed.columns, area)
+
+
 def _pass_on_in_time_order(block: pa.Table) -> Iterator[tuple]:
     order = ["time", "sniffer_addr", "adv_addr"]
     block = block.select([*order, "since"]).sort_by([(name, "ascending") for name in order])
@@ -64,8 +79,6 @@ def _pass_on_in_time_order(block: pa.Table) -> Iterator[tuple]:
     borders = np.flatnonzero(np.r_[True, is_border, True]).tolist()
     times, present = times.tolist(), present.tolist()
     for start, end in pairwise(borders):
-        if end - start == 1:
-            continue
         time, beacons = times[start], present[start:end]
         sources = [beacon for beacon in beacons if since.get(beacon, time) < time]
         if 0 < len(sources) < len(beacons):

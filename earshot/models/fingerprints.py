@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from earshot.analytics.scans import has_usable_sample, usable_samples
 from earshot.functions.values import best_by, is_placed
-from earshot.operators.partitioning import look_up
+from earshot.operators.partitioning import find_crowds, look_up, striped_join
+from earshot.sources.locations import materialize
 
 # Chosen on a validation day taken from the training scans. A sniffer that heard nothing counts as
 # having heard the noise floor.
@@ -97,9 +98,10 @@ def _votes(training: DataFrame, scans: DataFrame, labels: Sequence[str]) -> Data
     # The squared distance without the scan's own norm, which is the same for all its spots.
     distance = F.max("norm") - 2 * F.sum(F.col("level") * F.col("typical"))
     beyond_nearest = F.col("distance") - F.min("distance").over(Window.partitionBy("scan_id"))
+    heard = materialize(_fingerprints(scans.select(*_SCAN, "samples")))
+    widely_heard = find_crowds(heard, ["site_id", "sniffer_addr"])
     return (
-        _fingerprints(scans.select(*_SCAN, "samples"))
-        .join(radio_map(training), ["site_id", "sniffer_addr"])
+        striped_join(heard, radio_map(training), widely_heard, "scan_id")
         .groupBy("scan_id", "spot")
         .agg(distance.alias("distance"), *(F.max(one).alias(one) for one in ("n_scans", *labels)))
         .withColumn("vote", F.col("n_scans") * F.exp(-beyond_nearest / (2 * KERNEL_WIDTH_DB**2)))

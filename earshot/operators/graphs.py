@@ -115,7 +115,8 @@ def spread_least_labels(
 
     The edges of each group are cut into blocks of about ``block_rows``. In a pass, every block
     carries the labels as far as its own edges lead, and the least label of each node is kept. One
-    pass settles a group that fits a block. Only larger groups go through further passes.
+    pass settles a group that fits a block. Further passes visit only the blocks with a node that
+    another block has improved.
 
     Args:
         edges: Materialized rows with ``group``, ``node`` and whatever ``relax`` needs.
@@ -129,22 +130,25 @@ def spread_least_labels(
     """
     key = [group, node]
     label = [name for name in labels.columns if name not in key]
-    schema = labels.select(*key, *label).schema.toNullable()
+    labels = labels.select(*key, *label, F.lit(None).cast("long").alias("origin"))
+    schema = labels.schema.toNullable()
     row_type = pa.struct(to_arrow_schema(schema))
 
     def relax_block(block: pa.Table) -> pa.Table:
-        home = block[group][0].as_py()
-        offers = [(home, *offer) for offer in relax(block)]
+        home, origin = block[group][0].as_py(), block["block"][0].as_py()
+        offers = [(home, *offer, origin) for offer in relax(block)]
         return pa.Table.from_struct_array(pa.array(offers, row_type))
 
     def least(candidates: DataFrame) -> DataFrame:
-        best = candidates.groupBy(*key).agg(F.min(F.struct(*label)).alias("label"))
+        """A known label wins a tie, so only an improved one has the ``origin`` of an offer."""
+        best = candidates.groupBy(*key).agg(F.min(F.struct(*label, "origin")).alias("label"))
         return best.select(*key, "label.*")
 
     def one_pass(blocks: DataFrame, known: DataFrame) -> DataFrame:
+        known = known.drop("origin")
         labelled = fan_out(blocks.drop("n_blocks").join(known, key, "left"), group, "block")
         offers = labelled.groupBy(group, "block").applyInArrow(relax_block, schema)
-        return least(known.unionByName(offers))
+        return least(offers.unionByName(known, allowMissingColumns=True))
 
     sizes = edges.groupBy(group).agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
     sizes = materialize(sizes)
@@ -152,9 +156,12 @@ def spread_least_labels(
     labels = one_pass(blocks, materialize(least(labels)))
     is_split = F.col("n_blocks") > 1
     if sizes.where(is_split).isEmpty():
-        return labels
-    blocks, labels = materialize(blocks.where(is_split)), materialize(labels)
+        return labels.drop("origin")
+    blocks = materialize(blocks.where(is_split))
     while True:
-        before, labels = labels, materialize(one_pass(blocks, labels))
-        if labels.exceptAll(before).isEmpty():
-            return labels
+        labels = materialize(labels)
+        told = blocks.join(labels, key).where(F.col("origin") != F.col("block"))
+        stale = materialize(told.select(group, "block").distinct())
+        if stale.isEmpty():
+            return labels.drop("origin")
+        labels = one_pass(blocks.join(stale, [group, "block"], "semi"), labels)

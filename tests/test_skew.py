@@ -5,17 +5,19 @@ import random
 import statistics
 from unittest import mock
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from earshot import schemas
 from earshot.analytics import contacts, encounters, exposure, flows, sketches
 from earshot.catalog import all_queries
-from earshot.models import gains
-from earshot.operators import admission, graphs, positions, timeline
+from earshot.models import best_track, fingerprints, gains
+from earshot.operators import admission, graphs, partitioning, positions, timeline
 from earshot.operators.medians import lower_median
 from earshot.sources.tables import load
-from tests.builders import at, beacon, fix, frame, listed, numbered, reading, write_tables
+from tests.builders import at, beacon, fix, frame, listed, numbered, reading, sniffer, write_tables
 from tests.compare import assert_rows, rows_of
 from tests.verdict import assert_right
 
@@ -145,6 +147,35 @@ def test_exposure_crosses_blocks(spark, awkward_dir):
     assert_right("exposure_chains", found, awkward_dir)
 
 
+def test_exposure_within_sites_needs_one_pass_over_the_fixes_with_company(spark, tmp_path):
+    relays = [
+        fix(100 * site + leg + runner, 2 * site + (leg > 0), 10 * leg)
+        for site in range(8)
+        for leg in range(20)
+        for runner in (0, 1)
+    ]
+    loners = [fix(2_000 + n, n % 16, 1_000 + 10 * n) for n in range(500)]
+    register = [listed(n, site=n // 2, kind=["restricted", "office"][n % 2]) for n in range(16)]
+    data_dir = write_tables(tmp_path, fix_history=numbered(relays + loners), sniffers=register)
+    with mock.patch.object(graphs, "fan_out", wraps=graphs.fan_out) as passes:
+        sniffers = load(spark, data_dir, "sniffers")
+        found = exposure.exposures(fixes_in(spark, data_dir), sniffers, block_rows=50)
+    assert_right("exposure_chains", found, data_dir)
+    assert [call.args[0].count() for call in passes.call_args_list] == [len(relays)]
+
+
+def test_a_sniffer_in_every_fingerprint_is_striped(spark):
+    def scan(number: int) -> tuple:
+        samples = [(sniffer(99), -60), (sniffer(number % 20), -50)]
+        return number, 1, at(0), False, 0, number % 20, 10.0 * (number % 20), 0.0, samples
+
+    scans = frame(spark, list(map(scan, range(1_000))), schemas.SCAN)
+    with mock.patch.object(fingerprints, "striped_join", wraps=partitioning.striped_join) as join:
+        zones = fingerprints.predict_zones(scans, scans)
+    assert_rows(zones, [(number, 1, number % 20) for number in range(1_000)])
+    assert_rows(join.call_args.args[2], [(1, sniffer(99), 4)])
+
+
 def test_travel_times_cross_blocks(spark, sample_dir):
     sniffers = load(spark, sample_dir, "sniffers")
     links = flows.walkways(fixes_in(spark, sample_dir), sniffers)
@@ -189,6 +220,26 @@ def test_a_visit_over_many_slices_gets_the_best_track(spark, tmp_path):
     assert_right("most_likely_track", all_queries()["most_likely_track"](spark, data_dir), data_dir)
 
 
+def test_a_thousand_close_sniffers_over_hours_take_two_sweeps(spark):
+    n_windows, n_sniffers, number = 3 * 360, 1_000, F.col("id")
+    readings = spark.range(n_windows * n_sniffers).select(
+        F.lit(beacon(0)).alias("adv_addr"),
+        (number % n_sniffers).cast("string").alias("sniffer_addr"),
+        F.timestamp_seconds(10 * F.floor(number / n_sniffers)).alias("event_time"),
+        (-60 - F.pmod(F.xxhash64(number), 5)).alias("rssi"),
+    )
+    with mock.patch.object(best_track, "fan_out", wraps=best_track.fan_out) as shuffles:
+        track = best_track.best_tracks(readings).orderBy("datetime").collect()
+    assert sum("slice" in call.args[1:] for call in shuffles.call_args_list) == 2
+    levels = readings.select("rssi").toArrow()["rssi"].to_numpy().reshape(n_windows, n_sniffers)
+    best = np.zeros(n_sniffers)
+    for heard in levels:
+        best = heard + np.maximum(best, best.max() - 6)
+    chosen = np.array([int(row.sniffer_addr) for row in track])
+    reached = levels[np.arange(n_windows), chosen].sum() - 6 * np.count_nonzero(np.diff(chosen))
+    assert {row.track_score for row in track} == {reached} == {best.max()}
+
+
 def test_heavy_advertisers_stand_out_among_more_addresses_than_the_sketch_holds(spark):
     number = F.col("id")
     address = (
