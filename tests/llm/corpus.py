@@ -27,8 +27,8 @@ ODD_TEXTS = [
     "two words",
     "12345 ... !!!",
     "ÉCOLE École İstanbul ΟΔΟΣ straße",
-    "no break spaces\u0085here 　 and  there",
-    "😀 👩‍👩‍👧 𝒳 café \x00 nul",
+    "no\u00a0break\u2003spaces\u0085here \u3000 and\u2028 there",
+    "😀 👩\u200d👩\u200d👧 𝒳 cafe\u0301 \x00 nul",
     "line\nline\n\n \n \nline\r\nline",
     "<|endoftext|> # * $ % & | < >",
     "没有空格的文字" * 300,

@@ -51,7 +51,7 @@ CASES = {
         "a  b   c  f\n   dd  e",
     ),
     "wide cell": (f"<table><td>{'a' * 99}<td>b<tr><td>c<td>d", f"{'a' * 99}  b\n{'c':62}d"),
-    "huge numbers": (f"<ol start={'9' * 5000}>&#{'9' * 5000};", "�"),
+    "huge numbers": (f"<ol start={'9' * 5000}>&#{'9' * 5000};", "\ufffd"),
 }
 VISIBLE_TAGS = "a b blockquote br caption dd div h1 li ol option p pre table tbody td tr ul".split()
 TAGS = [f"<{slash}{tag}>" for tag in VISIBLE_TAGS for slash in ("", "/")] + ["<td rowspan=3>"]

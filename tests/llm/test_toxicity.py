@@ -17,7 +17,7 @@ DISGUISES = {
     "I D I O T!": "idiot",
     "i.d.i.o.t": "idiot",
     "id*ot": "idiot",
-    "id​iot": "idiot",
+    "id\u200biot": "idiot",
     "$tuuuup1d": "stupid",
     "s-t-u-p-i-d,": "stupid",
     "1 0 5 3 r": "loser",
