@@ -7,6 +7,8 @@ from earshot.sources.locations import materialize
 
 STRIPE_ROWS = 256
 _SALTS = 16
+# By default Spark cuts no split smaller than this.
+_SPLIT_BYTES = 4 << 20
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -18,6 +20,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Like ``spread``, judging by size: a small file may have one row group for all its splits."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores) if size < cores * _SPLIT_BYTES else rows
+
+
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Do the shuffle on ``keys`` that the next step needs anyway, and keep all its partitions.
 
