@@ -50,7 +50,8 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def render(page: str) -> str:
     """The visible text of one page."""
-    root, sheet = parse(page.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\0", ""))
+    page = page.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\0", "")
+    root, sheet = parse(page)
     return "\n".join(_Layout(_style_rules(sheet)).lines(root, _Inherited()))
 
 
@@ -182,7 +183,8 @@ class _Layout:
             tag = getattr(child, "tag", None)
             if tag in CELLS:
                 spans = (_number(child, name, 1) for name in ("colspan", "rowspan"))
-                cells.append((self.lines(child, inner), *(min(max(n, 1), _MAX_SPAN) for n in spans)))
+                n_columns, n_rows = (min(max(span, 1), _MAX_SPAN) for span in spans)
+                cells.append((self.lines(child, inner), n_columns, n_rows))
             elif tag == "tr" or tag in ROW_GROUPS:
                 yield from self._rows(child, inner, flow)
             else:

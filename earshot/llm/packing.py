@@ -136,8 +136,8 @@ def assemble(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> Da
     ``lengths`` gives the pieces in order, for a mask that keeps attention inside a document.
     ``ids`` is padded to ``capacity``, unless its length is a power of two.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    sequences = pieces.groupBy("sequence_id").agg(in_order.alias("parts"), F.sum("length").alias("n"))
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    sequences = pieces.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("n"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, part: F.concat(so_far, part))
     padded = F.rpad(ids, 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))
     return sequences.select(

@@ -19,7 +19,7 @@ from earshot.llm import (
     toxicity,
 )
 from earshot.llm.tokenizing import Encoder, tokenizer_file
-from earshot.operators.partitioning import spread
+from earshot.operators.partitioning import spread_if_small
 from earshot.sources.locations import run_folder
 from earshot.sources.tables import table_path
 
@@ -34,7 +34,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"))
+    return spread_if_small(read_table(spark, data_dir, "documents"))
 
 
 def _in_fold(fold: int, n_folds: int) -> Column:
@@ -90,7 +90,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the visible text of every web page."""
-    pages = html_text.extract_text(spread(read_table(spark, data_dir, "pages")))
+    pages = html_text.extract_text(spread_if_small(read_table(spark, data_dir, "pages")))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
@@ -111,5 +111,5 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into sequences of 2,048 tokens, and list where each piece lies."""
     encoder = Encoder(tokenizer_file(BYTE_TOKENIZER), END_ID)
     pieces = packing.pack(_documents(spark, data_dir), encoder)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    crc = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")

@@ -83,7 +83,7 @@ def test_colliding_hashes_are_told_apart(monkeypatch):
 
 
 def test_spans_or_documents_are_removed(spark):
-    texts = ["Né. What IS it? Dé what is it", "what is it " + "so " * 57, "what is it " + "so " * 58]
+    texts = ["Né. What IS it? Dé what is it", *("what is it " + "so " * n for n in (57, 58))]
     benchmark = frame(spark, [(1, "what is it")], ITEM)
     found = decontamination.find_contamination(documents(spark, [*texts, None]), benchmark)
     cut = [(0, "Né. ? Dé "), (1, texts[1][10:]), (2, texts[2][10:]), (3, None)]
@@ -93,6 +93,7 @@ def test_spans_or_documents_are_removed(spark):
 
 
 def test_empty_tables(spark, no_documents):
-    assert decontamination.find_contamination(no_documents, frame(spark, [(1, "a")], ITEM)).isEmpty()
+    one_item = frame(spark, [(1, "a")], ITEM)
+    assert decontamination.find_contamination(no_documents, one_item).isEmpty()
     found = decontamination.find_contamination(documents(spark, ["a", ""]), frame(spark, [], ITEM))
     assert_rows(found.select(RESULTS), [(0, 1, 0, [], False), (1, 0, 0, [], False)])

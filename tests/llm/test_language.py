@@ -59,7 +59,8 @@ def test_odd_rows_and_clashing_columns(odd_documents):
     found = language.identify_language(rows, language.fit_languages(rows))
     lettered = [(doc_id, any(map(str.isalpha, text or ""))) for doc_id, text, *_ in odd_rows()]
     expected = [(doc_id, "en" if has_letter else "und") for doc_id, has_letter in lettered]
-    assert_rows(found.where("similarity BETWEEN 0 AND 1").select("doc_id", "nearest_lang"), expected)
+    scored = found.where("similarity BETWEEN 0 AND 1")
+    assert_rows(scored.select("doc_id", "nearest_lang"), expected)
 
 
 def test_empty_tables(spark, no_documents, model):

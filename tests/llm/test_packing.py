@@ -14,7 +14,15 @@ from earshot.llm.queries import BYTE_TOKENIZER
 from earshot.llm.tokenizing import Encoder, tokenizer_file
 from tests.builders import frame
 from tests.compare import assert_rows
-from tests.llm.corpus import DOCUMENT, documents, library_ids, odd_rows, prose, unpacked, with_clashes
+from tests.llm.corpus import (
+    DOCUMENT,
+    documents,
+    library_ids,
+    odd_rows,
+    prose,
+    unpacked,
+    with_clashes,
+)
 
 
 @pytest.fixture(scope="module")

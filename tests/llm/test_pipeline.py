@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from tests.builders import arrow_table
-from tests.compare import rows_of
+from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import DOCUMENT, odd_rows, prose, with_clashes
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -45,7 +45,7 @@ def planted_dir(spark, tmp_path_factory) -> str:
 @pytest.mark.parametrize("name", FILTERS)
 def test_each_filter_drops_its_own_cases_only(spark, planted_dir, name):
     docs = spark.read.parquet(f"{planted_dir}/documents.parquet")
-    assert rows_of(STAGES[name](spark, docs, planted_dir)) == rows_of(docs.where(docs.source != name))
+    assert_rows(STAGES[name](spark, docs, planted_dir), docs.where(docs.source != name))
 
 
 def test_just_the_clean_documents_are_packed(spark, planted_dir):

@@ -39,13 +39,14 @@ def fold(doc_id: int, n_folds: int) -> int:
 
 
 def test_quality_verdicts(spark, sample_dir, column):
-    found, texts = queries.quality_verdicts(spark, sample_dir).toArrow(), column("documents", "text")
+    found = queries.quality_verdicts(spark, sample_dir).toArrow()
+    texts = column("documents", "text")
     expected = [(doc_id, *base_measures(text)) for doc_id, text in texts.items()]
     assert_rows(found.select(["doc_id", *BASE]), expected)
-    labels, rows = column("labels", "quality"), found.to_pylist()
+    labels = column("labels", "quality")
+    judged = [row for row in found.to_pylist() if not row["base_failed"]]
     junk, good = (
-        [row["kept"] for row in rows if labels.get(row["doc_id"]) == label and not row["base_failed"]]
-        for label in (0, 1)
+        [row["kept"] for row in judged if labels.get(row["doc_id"]) == label] for label in (0, 1)
     )
     assert np.mean(junk) < 0.2 and np.mean(good) > 0.99
 
@@ -75,7 +76,8 @@ def test_token_file_index(spark, sample_dir, column):
 
 
 def test_document_languages(spark, sample_dir, column):
-    found, truth = queries.document_languages(spark, sample_dir).collect(), column("documents", "lang")
+    found = queries.document_languages(spark, sample_dir).collect()
+    truth = column("documents", "lang")
     assert {row.doc_id: row.held_out for row in found} == {n: fold(n, 4) == 2 for n in truth}
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) > 0.98
 

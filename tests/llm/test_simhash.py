@@ -53,8 +53,9 @@ def test_bit_sliced_search_finds_exactly_the_close_pairs(radius):
     stops = np.repeat([1, 64, 65, 128, 330], [1, 63, 1, 63, 202])
     parts = bit_slices.close_pairs(np.array(values, np.uint64), stops, radius)
     found = [pair for ones, others in parts for pair in zip(ones, others)]
-    close = (p for p in combinations(range(330), 2) if (values[p[0]] ^ values[p[1]]).bit_count() <= radius)
-    assert sorted(found) == [(one, other) for one, other in close if other < stops[one]]
+    pairs = ((i, j) for i, j in combinations(range(330), 2) if j < stops[i])
+    close = [(i, j) for i, j in pairs if (values[i] ^ values[j]).bit_count() <= radius]
+    assert sorted(found) == close
 
 
 @pytest.mark.parametrize("limits", [{}, {"bucket_rows": 30, "block_links": 100}, {"radius": 3}])

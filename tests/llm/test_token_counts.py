@@ -50,7 +50,7 @@ def test_changes_with_replays_and_snapshots_equal_a_recount(spark, tmp_path):
         gone, before, new = corpus[:5], corpus[5:9], counts(12)
         after = counts(len(before))
         corpus = corpus[9:] + new + after
-        new, gone, before, after = (frame(spark, rows, COUNT) for rows in (new, gone, before, after))
+        new, gone, before, after = (frame(spark, one, COUNT) for one in (new, gone, before, after))
         feed.append((f"day {number}", inserted(new), deleted(gone), revised(before, after)))
         rollup = TokenRollup(spark, str(tmp_path), fold_every=3)
         assert rollup.commit(*feed[-1]) and not rollup.commit(*dice.choice(feed))
