@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from earshot.llm import decontamination, deobfuscation, packing, quality, simhash, toxicity
 from earshot.llm.queries import BYTE_TOKENIZER, END_ID, read_table
 from earshot.llm.tokenizing import Encoder, tokenizer_file
-from earshot.operators.partitioning import spread
+from earshot.operators.partitioning import spread_if_small
 from earshot.sources.locations import materialize
 
 
 def _filtered(docs: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows that ``keep`` leaves. They travel in a struct, so no result column can clash."""
-    return keep(spread(docs).select("text", F.struct("*").alias("row"))).select("row.*")
+    texts = spread_if_small(docs).select("text", F.struct("*").alias("row"))
+    return keep(texts).select("row.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     labelled = (read_table(spark, sf_dir, table) for table in ("documents", "labels"))
     model = toxicity.fit_toxicity(*labelled, deobfuscation.fit_deobfuscator(docs))
-    return _filtered(docs, lambda texts: toxicity.score_toxicity(texts, model).where("NOT is_toxic"))
+    return _filtered(docs, lambda rows: toxicity.score_toxicity(rows, model).where("NOT is_toxic"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
