@@ -24,7 +24,7 @@ LIVE_TABLES = {
 
 
 def arrivals() -> list[tuple]:
-    """Each minute brings a new team of beacons, and a few late or repeated fixes of earlier ones."""
+    """Each minute brings a new team of beacons, and a few late or repeated fixes of others."""
     dice, rows = random.Random(21), []
     for minute in range(N_BATCHES):
         for when in [minute] * 36 + dice.choices(range(minute + 1), k=4):

@@ -77,7 +77,8 @@ def test_the_earlier_commit_wins_and_a_repeated_one_adds_nothing(spark, tmp_path
 
 
 def test_retention_counts_each_old_fix_once_over_reruns_and_later_runs(spark, tmp_path):
-    rows = numbered([fix(1, 1, 0), fix(1, 2, 0), fix(2, 1, 10), fix(1, 1, 86_400), fix(1, 1, 700_000)])
+    first_day = [fix(1, 1, 0), fix(1, 2, 0), fix(2, 1, 10)]
+    rows = numbered([*first_day, fix(1, 1, 86_400), fix(1, 1, 700_000)])
     history, counts = frame(spark, rows, schemas.NUMBERED_FIX), f"{tmp_path}/counts"
     for successor in ("first", "first", "retried"):
         kept, hourly = retire_old_fixes(history, f"{tmp_path}/{successor}", counts)

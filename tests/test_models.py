@@ -76,7 +76,7 @@ def test_breaks_in_a_routine_are_flagged_with_their_reason(spark):
 
 def test_repeated_misuse_and_a_lost_beacon_are_flagged_for_good(spark):
     routine = [row for who in (1, 2) for day in range(20) for row in walk(who, day, 9, [1, 2])]
-    nights = [row for day in range(20, 40) for row in walk(1, day, 2, [4]) + walk(1, day, 9, [1, 2])]
+    nights = [row for n in range(20, 40) for row in walk(1, n, 2, [4]) + walk(1, n, 9, [1, 2])]
     lying = [fix(2, 1, seconds) for seconds in range(20 * DAY, 23 * DAY, 600)]
     register = frame(spark, [listed(1), listed(2), listed(4, kind="restricted")], schemas.SNIFFER)
     loans = frame(spark, [(n, beacon(n), n, "staff", at(0), None) for n in (1, 2)], schemas.LOAN)
