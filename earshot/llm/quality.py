@@ -6,7 +6,7 @@ stand out in the first; keyword lists and stuffed words in the second. Everythin
 Spark's own functions, and judging needs no shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -193,27 +193,55 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _repeated_words(words: Column, width: int) -> Column:
-    """Words inside windows that occur twice or more. Sorting brings equal windows together."""
+    """Words inside windows that occur twice or more.
 
-    def twinned_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["words"] for step in (-1, 1))
-            return (window["words"] == before) | (window["words"] == after)
+    Sorting brings equal windows together. Only those whose hash recurs are spelt out for that.
+    """
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def window(start: Column) -> Column:
+        spelt = F.concat_ws(" ", F.slice(words, start + 1, width))
+        return F.struct(spelt.alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda s, at: F.least(F.get(starts, at + 1) - s, F.lit(width)))
         return F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, at: F.struct(w.alias("words"), at.alias("start")))
-        exact = let(let(F.sort_array(placed), twinned_starts), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), exact).otherwise(0)
+    def count(hashes: Column) -> Column:
+        # The start goes into the low half of the hash, since plain numbers sort fastest.
+        placed = F.transform(hashes, lambda code, at: F.shiftleft(code, 32).bitwiseOR(at))
+        suspects = _with_twins(placed, lambda code: F.shiftright(code, 32))
+        windows = F.transform(suspects, lambda code: window(code.bitwiseAND(2**31 - 1).cast("int")))
+        starts = F.sort_array(_with_twins(windows, lambda one: one["words"])["start"])
+        has_twins = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(has_twins, let(starts, covered)).otherwise(0)
+
+    return F.when(F.size(words) > width, let(_window_hashes(words, width), count)).otherwise(0)
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash for each window, from those of windows of half the width."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    step = width // 2
+
+    def joined(halves: Column) -> Column:
+        ones, others = (F.slice(halves, first, F.size(halves) - step) for first in (1, 1 + step))
+        return F.zip_with(ones, others, lambda one, other: F.shiftleft(one, step).bitwiseXOR(other))
+
+    return let(_window_hashes(words, width - step), joined)
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key``, which must lead their sort order, occurs more than once."""
+
+    def twinned(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            before, after = (key(F.get(ordered, at + step)) for step in (-1, 1))
+            return (key(item) == before) | (key(item) == after)
+
+        return F.filter(ordered, has_twin)
 
-    firsts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    windows = F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(words, first, width)))
-    return F.when(F.size(words) > width, let(windows, count)).otherwise(0)
+    return let(F.sort_array(items), twinned)
 
 
 def _word_shares(words: Column, vocabulary: list[str]) -> Column:
