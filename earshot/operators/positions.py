@@ -5,14 +5,16 @@ of arrival, and of two fixes for the same beacon and time the first to arrive co
 equal ``seq``, or none, count as having arrived in order of time.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.times import plus, utc_date
 from earshot.operators import timeline
 from earshot.schemas import FIX_COLUMNS
+from earshot.sources.locations import materialize
 
 BEFORE_ANY_ARRIVAL = -(2**63)
+FLOOD_ROWS = 500_000
 
 
 def numbered(history: DataFrame) -> DataFrame:
@@ -91,18 +93,38 @@ def arrival() -> Column:
     return F.struct(_earliness(), -F.unix_micros("datetime"), "seq", "datetime", "sniffer_addr")
 
 
-def accepted_fixes(history: DataFrame) -> DataFrame:
+def accepted_fixes(history: DataFrame, flood_rows: int = FLOOD_ROWS) -> DataFrame:
     """The fixes that a store accepts on arrival, each with the ``successor`` that replaces it.
 
     A fix is accepted if it is newer than all that arrived earlier, that is, if no newer one
     arrived before it. And it is replaced by the first newer one to arrive. Put that way, the
     replay is one scan along time, which can be sliced. ``successor`` is an ``arrival`` or null.
+
+    The history is shuffled once, and each slice is led in by the first arrival of all later ones.
+    Only if a slice has over ``flood_rows`` rows are copies merged in a shuffle of their own.
     """
-    fixes = first_arrivals(history, F.min("seq").alias("seq"))
-    raced = timeline.with_running_max(
-        fixes, ["adv_addr"], "datetime", arrival(), "successor", ahead=True
+    fixes = numbered(history.where(is_complete())).select("seq", *FIX_COLUMNS)
+    own_slice = timeline.slice_of("datetime")
+    slices = fixes.groupBy(own_slice.alias("slice"), "adv_addr")
+    slices = materialize(slices.agg(F.max(arrival()).alias("first"), F.count("*").alias("n")))
+    if not slices.where(F.col("n") > flood_rows).isEmpty():
+        fixes = first_arrivals(fixes, F.min("seq").alias("seq"))
+    preceding = Window.rowsBetween(Window.unboundedPreceding, -1)
+    later_slices = preceding.partitionBy("adv_addr").orderBy(F.desc("slice"))
+    lead_ins = slices.withColumn("first", F.max("first").over(later_slices)).select(
+        "slice", "adv_addr", "first.seq", "first.sniffer_addr", "first.datetime"
+    )
+    newest_first = (F.desc("datetime"), "seq", "sniffer_addr")
+    rivals = preceding.partitionBy("slice", "adv_addr").orderBy(*newest_first)
+    successor = F.col("successor")
+    wins = (F.col("seq") <= successor["seq"]) & (F.col("datetime") < successor["datetime"])
+    return (
+        fixes.withColumn("slice", own_slice)
+        .unionByName(lead_ins.dropna())
+        .withColumn("successor", F.max(arrival()).over(rivals))
+        .where((F.col("slice") == own_slice) & (successor.isNull() | wins))
+        .drop("slice")
     )
-    return raced.where(F.col("successor").isNull() | (F.col("seq") <= F.col("successor.seq")))
 
 
 def is_replaced(expiry_s: int | None) -> Column:

@@ -33,6 +33,7 @@ def test_locating_prunes_columns_pushes_filters_and_aggregates_early(plan_of):
         "decode_snapshot": 0,
         "latest_position": 1,
         "sniffer_scores": 1,
+        "update_log": 2,
         "locate_mean": 2,
         "locate_median": 2,
         "method_comparison": 2,

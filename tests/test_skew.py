@@ -66,6 +66,12 @@ def test_adjacent_rows_are_found_across_slices_but_not_across_gaps(series):
     assert_rows(found.drop("slice"), expected)
 
 
+def test_merging_a_flood_of_copies_first_accepts_the_same_fixes(spark, awkward_dir):
+    history = load(spark, awkward_dir, "fix_history")
+    usual = positions.accepted_fixes(history)
+    assert_rows(positions.accepted_fixes(history, flood_rows=1).select(usual.columns), usual)
+
+
 def test_banded_median_is_exact(spark):
     dice = random.Random(4)
     pool = [-1, 0, 255, 256] * 200 + [dice.randint(-(10**5), 10**5) for _ in range(800)]
