@@ -84,6 +84,7 @@ class VersionedTable:
         self._data = Location(spark, path) / "data"
         self._versions = Location(spark, path) / "versions"
         self._schema = StructType.fromDDL(schema)
+        self._ddl = self._schema.toDDL()
         self._partition_by = partition_by
         self._merge = merge
         self._keep_s = keep_s
@@ -93,19 +94,19 @@ class VersionedTable:
 
     def version(self) -> int:
         """How many versions there have been."""
-        return _newest(self._versions)["number"]
+        return self._current()["number"]
 
     def last_commit(self) -> str | None:
         """Name of the newest commit, or None if the table was never written."""
-        return _newest(self._versions)["commit"]
+        return self._current()["commit"]
 
     def partitions(self) -> dict[str, list[str]]:
         """The current folders of each partition value, as text."""
-        return _newest(self._versions)["partitions"]
+        return self._current()["partitions"]
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows: all of them, or only those of the given partition values."""
-        version = _newest(self._versions)
+        version = self._current()
         if partitions is None:
             partitions = (key for key in version["partitions"] if not key.startswith("_"))
         folders = [version["partitions"].get(key, []) for key in set(map(str, partitions))]
@@ -121,7 +122,7 @@ class VersionedTable:
         Repeating the last commit does nothing.
         """
         with self._writing:
-            before = _newest(self._versions)
+            before = self._current()
             if before["commit"] != commit:
                 written = self._write(rows.select(self._schema.names))
                 self._publish(before, commit=commit, partitions=_without(before, emptied) | written)
@@ -135,7 +136,7 @@ class VersionedTable:
         The table's ``cutoff`` is the greatest that it was ever given.
         """
         with self._writing:
-            before = _newest(self._versions)
+            before = self._current()
             if before["commit"] == commit:
                 return
             partitions, cutoff, taken = _without(before, emptied), max(cutoff, before["cutoff"]), []
@@ -151,10 +152,16 @@ class VersionedTable:
     def raise_cutoff(self, cutoff: int) -> None:
         """Move the cutoff on without writing any row."""
         with self._writing:
-            before = _newest(self._versions)
+            before = self._current()
             if cutoff > before["cutoff"]:
                 self._publish(before, cutoff=cutoff)
 
+    def _current(self) -> dict:
+        version = _newest(self._versions)
+        if version.get("schema", self._ddl) != self._ddl:
+            raise ValueError(f"{self._data.path} holds another kind of table: {version['schema']}")
+        return version
+
     def _first_small(self, names: list[str]) -> int:
         """A folder is rewritten only with at least as much newer data, and so only a few times."""
         if len(names) < _MAX_FOLDERS:
@@ -195,7 +202,7 @@ class VersionedTable:
         return {part.partition("=")[2]: [f"{name}/{part}"] for part in folder.names()}
 
     def _publish(self, before: dict, **changes: object) -> None:
-        layout = {"schema": self._schema.toDDL(), "merge": self._merge and asdict(self._merge)}
+        layout = {"schema": self._ddl, "merge": self._merge and asdict(self._merge)}
         version = before | changes | layout | {"number": before["number"] + 1}
         name = f"{version['number']:012d}.json"
         self._versions.publish_text(name, json.dumps(version))

@@ -1,6 +1,7 @@
 """What all streaming jobs share: checkpoints, commit names, reports of drops and ways to run."""
 
 import logging
+import random
 import threading
 import time
 import uuid
@@ -79,7 +80,8 @@ class StreamJob:
         interval = f"{interval_s} seconds"
         queries = [sink.trigger(processingTime=interval).start() for sink in self._queries]
         self._last_heard = time.monotonic()
-        threading.Thread(target=self._supervise, args=(queries, idle_s), daemon=True).start()
+        watched = (queries, max(interval_s, _POLL_S), idle_s)
+        threading.Thread(target=self._supervise, args=watched, daemon=True).start()
         return queries
 
     def advance_clock(self, now: datetime) -> None:
@@ -140,23 +142,28 @@ class StreamJob:
 
         self.add_query(name, rows.writeStream.foreachBatch(write_batch))
 
-    def _supervise(self, queries: list[StreamingQuery], idle_s: float | None) -> None:
+    def _supervise(self, queries: list[StreamingQuery], every_s: int, idle_s: float | None) -> None:
         while all(query.isActive for query in queries):
-            time.sleep(_POLL_S)
-            states = [query.status for query in queries]
-            for query in queries:
-                self._report(query)
-            is_busy = any(state["isTriggerActive"] and state["isDataAvailable"] for state in states)
-            quiet_s = time.monotonic() - self._last_heard
-            if idle_s is not None and quiet_s >= idle_s and not is_busy:
-                self._run_on(timedelta(seconds=quiet_s))
-
-    def _run_on(self, quiet: timedelta) -> None:
-        if newest := self.clock.newest():
+            # Out of step with the triggers, or it might find one running every time.
+            time.sleep(every_s * random.uniform(0.5, 1))
+            try:
+                for query in queries:
+                    self._report(query)
+                if idle_s is not None:
+                    self._run_on_if_quiet(queries, idle_s)
+            except Exception:
+                _log.exception("could not look after the feed; trying again in %d s", every_s)
+
+    def _run_on_if_quiet(self, queries: list[StreamingQuery], idle_s: float) -> None:
+        states = [query.status for query in queries]
+        is_busy = any(state["isTriggerActive"] and state["isDataAvailable"] for state in states)
+        quiet_s = time.monotonic() - self._last_heard
+        if quiet_s >= idle_s and not is_busy and (newest := self.clock.newest()):
             published, heard = newest
+            now = published + timedelta(seconds=quiet_s)
             # Later windows are empty so far. They stay open, in case the feed is merely held up.
-            self.close_windows(min(published + quiet - self._wait, heard + self._span))
-            self.time_passed(published + quiet)
+            self.close_windows(min(now - self._wait, heard + self._span))
+            self.time_passed(now)
 
     def _report(self, query: StreamingQuery) -> None:
         """Account for the batches that have finished since the last call."""

@@ -42,6 +42,12 @@ def test_a_versioned_table_replaces_only_the_partitions_named(spark, tmp_path):
     assert_rows(table.read([-1, 7]), [(-1, 1)])
 
 
+def test_a_table_of_another_kind_is_refused(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), ROW).replace(frame(spark, [(1, 1)], ROW), "first")
+    with pytest.raises(ValueError, match="another kind of table"):
+        VersionedTable(spark, str(tmp_path), "other string").read()
+
+
 def test_readers_see_neither_a_failed_nor_a_later_write(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ROW)
     table.replace(frame(spark, [(1, 1)], ROW), "first")
