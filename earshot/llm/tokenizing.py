@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import string
 from pathlib import Path
 
 import numpy as np
@@ -12,11 +13,16 @@ from tokenizers import Tokenizer
 from earshot.llm.batches import cut_bytes, utf8_bytes
 
 # Large slices, because the look-up table of known words is built anew for each.
-ENCODE_SLICE_BYTES = 4 << 20
-_CACHE_BYTES = 24 << 20
-_CALL_WORDS = 2048
+ENCODE_SLICE_BYTES = 6 << 20
+_CACHE_BYTES = 16 << 20
+_CALL_TEXTS = 1024
 _ID_LIST = pa.list_(pa.uint32())
-_PROBE = "It's one of the  best,\r\n\n\tisn't it?\nNo.\n\n 12 345 \u00a0 cafe\u0301 \u0301 ΟΔΟΣ 中 文 \n"
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_IS_LETTER, _IS_PUNCTUATION, _IS_BLANK = (
+    np.isin(np.arange(256), list(members.encode()))
+    for members in (string.ascii_letters, string.punctuation, " \n")
+)
+_PROBE = "It's one of the  best,\r\n\n\tisn't it?\nNo.\n\n 12 345 \xa0 é \u0301 ΟΣ 中 文 \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -27,10 +33,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids of the ``tokenizers`` library for whole texts, without special tokens.
 
-    Most tokenizers never let a token run from a word into the white space after it. Texts are
-    then cut at those places and the ids of the parts are remembered, which saves most of the work.
-    A tokenizer that fails a probe of this property encodes each text in one piece. The string of a
-    special token inside a text is ordinary text, so a document cannot forge its own end.
+    Most tokenizers split a text after every word before their model sees it. Texts are then cut
+    at those places and the ids of the parts are remembered, which saves most of the work. Where a
+    plain word reaches the model letter for letter, it is also handed to the model directly. Both
+    properties are probed, and a tokenizer without them encodes each text in one piece. The string
+    of a special token inside a text is ordinary text, so a document cannot forge its own end.
 
     Attributes:
         version: The file's name and a digest of its content.
@@ -48,8 +55,8 @@ class Encoder:
         self.version = f"{Path(path).stem}@{digest[:12]}"
         largest_id = max(end_id or 0, *self._loaded().get_vocab().values())
         self.id_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
-        probe = pa.array([_PROBE])
-        self._by_word = np.array_equal(self._from_words(probe)[0], self._whole(probe).values)
+        self._by_word = self._splits_after_words()
+        self._spelling = self._model_spelling()
 
     def __getstate__(self) -> dict:
         return {**self.__dict__, "_tokenizer": None}
@@ -57,11 +64,13 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between documents."""
         if self._by_word:
-            ids, bounds = self._from_words(texts)
+            words, firsts = _cut_after_words(texts)
+            coded = words.dictionary_encode()
+            lists = self._remembered(coded.dictionary).take(coded.indices)
         else:
-            lists = self._whole(texts)
-            ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
-        ids, bounds = ids.astype(self.id_type), bounds.astype(np.int64)
+            lists, firsts = self._whole(texts), np.arange(len(texts) + 1)
+        ids = lists.values.to_numpy().astype(self.id_type)
+        bounds = lists.offsets.to_numpy()[firsts].astype(np.int64)
         if self._end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
@@ -76,20 +85,40 @@ class Encoder:
             self._tokenizer.no_padding()
         return self._tokenizer
 
+    def _model_inputs(self, text: str) -> list[str]:
+        normalizer, splitter = self._loaded().normalizer, self._loaded().pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
+    def _splits_after_words(self) -> bool:
+        if not all(token.special for token in self._loaded().get_added_tokens_decoder().values()):
+            return False
+        probe = "".join(f"a{mark}é{mark}{mark}s{mark} " for mark in string.punctuation) + _PROBE
+        words = _cut_after_words(pa.array([probe]))[0].cast(pa.string()).to_pylist()
+        return sum(map(self._model_inputs, words), []) == self._model_inputs(probe)
+
+    def _model_spelling(self) -> dict[int, str] | None:
+        """How the model sees a space and each Latin letter, if that is so in any plain word."""
+        alone = {letter: "".join(self._model_inputs(f" {letter}")) for letter in _LATIN_LETTERS}
+        space = alone["a"].removesuffix("a")
+        letters = {letter: seen.removeprefix(space) for letter, seen in alone.items()}
+        spelling = str.maketrans({" ": space, **letters})
+        pairs = " " + "".join(one + other for one in _LATIN_LETTERS for other in _LATIN_LETTERS)
+        return spelling if self._model_inputs(pairs) == [pairs.translate(spelling)] else None
+
     def _whole(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], _ID_LIST)]
-        for start in range(0, len(texts), _CALL_WORDS):
-            strings = texts[start : start + _CALL_WORDS].cast(pa.string()).to_pylist()
+        for start in range(0, len(texts), _CALL_TEXTS):
+            strings = texts[start : start + _CALL_TEXTS].to_pylist()
             encoded = self._loaded().encode_batch_fast(strings, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encoded], _ID_LIST))
         return pa.concat_arrays(parts)
 
-    def _from_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        content, text_bounds = utf8_bytes(texts)
-        cuts = _word_ends(content, text_bounds)
-        words = cut_bytes(content, cuts).dictionary_encode()
-        lists = self._remembered(words.dictionary).take(words.indices)
-        return lists.values.to_numpy(), lists.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
+    def _plain(self, words: pa.Array) -> pa.ListArray:
+        tokenize, spelling = self._loaded().model.tokenize, self._spelling
+        spelt = (word.translate(spelling) for word in words.to_pylist())
+        lists = ([token.id for token in tokenize(word)] for word in spelt)
+        return pa.array(lists, _ID_LIST, size=len(words))
 
     def _remembered(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._word_ids.nbytes > _CACHE_BYTES:
@@ -98,19 +127,29 @@ class Encoder:
             self._words, self._word_ids = self._words[:half], self._word_ids[:half]
         slots = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         unknown = np.flatnonzero(slots < 0)
-        slots[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = words.take(unknown)
-        self._word_ids = pa.concat_arrays([self._word_ids, self._whole(new_words)])
-        self._words = pa.concat_arrays([self._words, new_words])
+        fresh = words.take(unknown).cast(pa.string())
+        is_plain = np.array(pc.match_substring_regex(fresh, f"^ [{_LATIN_LETTERS}]+$"), bool)
+        is_plain &= self._spelling is not None
+        for chosen, encode in ((is_plain, self._plain), (~is_plain, self._whole)):
+            slots[unknown[chosen]] = len(self._words) + np.arange(chosen.sum())
+            self._word_ids = pa.concat_arrays([self._word_ids, encode(fresh.filter(chosen))])
+            self._words = pa.concat_arrays([self._words, words.take(unknown[chosen])])
         return self._word_ids.take(slots)
 
 
-def _word_ends(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The text bounds, and each place where ASCII white space follows a visible character."""
-    blanks = np.flatnonzero((content == ord(" ")) | (content == ord("\n")))
-    one, two, three = (content[np.maximum(blanks - back, 0)] for back in (1, 2, 3))
-    # All white space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
+def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The parts of all texts, and the number of each text's first part.
+
+    A cut lies between a visible character and a blank, or between a letter and punctuation.
+    """
+    content, text_bounds = utf8_bytes(texts)
+    places = np.flatnonzero((_IS_BLANK | _IS_PUNCTUATION)[content])
+    one, two, three = (content[np.maximum(places - back, 0)] for back in (1, 2, 3))
+    # In UTF-8, all further white space starts with C2 or E1 to E3, and Latin-1 letters with C3.
     after_visible = (one > ord(" ")) & (two != 0xC2) & ((three < 0xE1) | (three > 0xE3))
+    after_letter = _IS_LETTER[one] | (two == 0xC3) & ~np.isin(one, list("×÷".encode()))
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[blanks[after_visible]] = is_cut[text_bounds] = True
-    return np.flatnonzero(is_cut)
+    is_cut[places] = np.where(_IS_BLANK[content[places]], after_visible, after_letter)
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return cut_bytes(content, cuts), np.searchsorted(cuts, text_bounds)

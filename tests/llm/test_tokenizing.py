@@ -11,7 +11,8 @@ from earshot.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from earshot.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, library_ids
 
-PIECES = [*" \n\t\r\x0b\x1c\x7f\x85\xa0   　́aZ9'.ßéΣ中😀", " ", " ", "'s"]
+SPACES = "    \n\t\r\x0b\x1c\x7f\x85\xa0\u1680\u2003\u2028\u3000"
+PIECES = [*SPACES, *"\u0301\u0338aZ9'.<=_ßéÉ×ΣİĀ中😀", "'s", "'re", " word"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), max_size=20)
 
 
