@@ -22,8 +22,8 @@ from earshot.sources.locations import materialize
 
 THRESHOLD = 0.7
 SAMPLE_ROWS = 30_000
+MAX_MARKERS = 2_000
 _STEM_LETTERS = (4, 5, 6)
-_CANDIDATES = 2_000
 # A clean example with a marker outweighs this many toxic ones.
 _CLEAN_WEIGHT = 4
 _MIN_SAY = 0.5
@@ -46,11 +46,13 @@ def fit_toxicity(
     labels: DataFrame,
     deobfuscator: Deobfuscator,
     sample_rows: int = SAMPLE_ROWS,
+    max_markers: int = MAX_MARKERS,
 ) -> ToxicityModel:
     """Learn markers from at most ``sample_rows`` of the ``doc_id, toxic`` rows of ``labels``.
 
-    The sample is drawn by hash. Null labels are left out, and copies of a text count once. With no
-    toxic examples there are no markers, and nothing is predicted to be toxic.
+    The sample is drawn by hash, and the markers are chosen among the ``max_markers`` that lean most
+    to its toxic side. Null labels are left out, and copies of a text count once. With no toxic
+    examples there are no markers, and nothing is predicted to be toxic.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     sample = known.distinct().orderBy(F.xxhash64("doc_id"), "toxic").limit(sample_rows)
@@ -60,7 +62,8 @@ def fit_toxicity(
     examples = materialize(examples.withColumn("example", F.xxhash64("words")))
     features = examples.select("example", "toxic", F.explode(_markers("words")).alias("marker"))
     sizes = examples.select(F.count("*"), F.count_if("toxic"), F.sum(F.size("words"))).first()
-    return ToxicityModel(deobfuscator, *_choose_markers(_candidates(features).toArrow(), *sizes))
+    candidates = _candidates(features, max_markers).toArrow()
+    return ToxicityModel(deobfuscator, *_choose_markers(candidates, *sizes))
 
 
 def _markers(words: str) -> Column:
@@ -71,14 +74,14 @@ def _markers(words: str) -> Column:
     return F.array_distinct(F.flatten(F.transform(F.array_remove(words, ""), of_word)))
 
 
-def _candidates(features: DataFrame) -> DataFrame:
+def _candidates(features: DataFrame, max_markers: int) -> DataFrame:
     """The markers that lean most to the toxic side, with the toxic examples that hold them."""
     n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
     counts = features.groupBy("marker").agg(
         F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean")
     )
     leaning = counts.where(n_toxic >= 2 + _CLEAN_WEIGHT * n_clean)
-    best = leaning.orderBy(n_clean - n_toxic, "marker").limit(_CANDIDATES)
+    best = leaning.orderBy(n_clean - n_toxic, "marker").limit(max_markers)
     holders = features.where("toxic").join(F.broadcast(best), "marker")
     return holders.groupBy("marker", "n_clean").agg(F.collect_list("example").alias("examples"))
 
