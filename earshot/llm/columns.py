@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLANKS = r"\x20\x09-\x0D"
+# In Java, exactly the space and the characters 9 to 13.
+BLANKS = r"\s"
 
 
 def text_of(name: str = "text") -> Column:
@@ -16,7 +17,7 @@ def text_of(name: str = "text") -> Column:
 
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.array_remove(F.split(text, f"[{BLANKS}]+"), "")
+    return F.array_remove(F.split(text, f"{BLANKS}+"), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

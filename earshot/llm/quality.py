@@ -6,19 +6,28 @@ stand out in the first; keyword lists and stuffed words in the second. Everythin
 Spark's own functions, and judging needs no shuffle.
 """
 
-from collections.abc import Callable, Sequence
+import string
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.llm.columns import BLANKS, let, text_of, with_fields, words_of
+from earshot.llm.columns import BLANKS, let, text_of, with_fields
+from earshot.sources.locations import materialize
+
+COMMON_WORDS = 16
+MIN_DOCUMENTS = 10
+MAX_LANGUAGES = 512
 
 # The classes besides plain letters (lower case or without case), white space and "anything else".
 _MARK_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:'"\p{Pd}\p{Pi}\p{Pf}()、。，""", "!?¡¿！？")
 _PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _N_CLASSES = len(_MARK_CLASSES) + 3
 _SYMBOLS = "#*$%&|<>"
+# The words that tell prose from other text are function words: short, and inside a sentence.
+_FUNCTION_WORD = r" ([\p{L}\p{M}]{1,5})(?= )"
+_SHARE_STEPS = 10_000
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _NEAREST = "distance double, profile string, class_distance double, word_distance double"
 RESULTS = (*_COUNTS, "base_failed", "kept", "profile", "class_distance", "word_distance")
@@ -58,62 +67,34 @@ class LanguageProfile:
 
 
 def fit_profiles(
-    documents: DataFrame, n_common: int = 16, min_documents: int = 10, max_languages: int = 512
+    documents: DataFrame,
+    n_common: int = COMMON_WORDS,
+    min_documents: int = MIN_DOCUMENTS,
+    max_languages: int = MAX_LANGUAGES,
 ) -> list[LanguageProfile]:
-    """A profile for each ``lang`` with ``min_documents`` non-empty texts, from all of them.
+    """A profile for each ``lang`` with ``min_documents`` distinct non-empty texts, from them all.
 
-    Class shares are medians over documents, so the corpus may be up to half junk. Common words are
-    the most frequent words made of letters, ties going to the first in order. A null ``lang``
-    counts as ``und``. Profiles become constants of the plan, so more than ``max_languages`` of
-    them are refused.
+    Every share is a median over the distinct texts, so neither junk nor near copies can shift it
+    far while they are under half. The common words are the short words that most documents have,
+    ties going to the first in order. A null ``lang`` counts as ``und``. Profiles become constants
+    of the plan, so more than ``max_languages`` of them are refused.
     """
-    lang = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
-    texts = documents.select(lang, text_of().alias("text")).where(F.col("text") != "")
-    typical = _typical_shares(texts).where(F.col("n_documents") >= min_documents)
-    languages = sorted(typical.orderBy("lang").take(max_languages + 1))
-    if len(languages) > max_languages:
-        raise ValueError(f"lang has more than max_languages={max_languages} values")
-    known = texts.where(F.col("lang").isin([row.lang for row in languages]))
-    common = sorted(_common_words(known, n_common).collect())
-    return [
-        LanguageProfile(
-            row.lang,
-            [median / max(sum(row.medians), 1) for median in row.medians],
-            {word: n / row.n_words for lang, word, n in common if lang == row.lang},
-        )
-        for row in languages
-    ]
-
-
-def _typical_shares(texts: DataFrame) -> DataFrame:
-    text = F.col("text")
-    record = let(
-        words_of(text),
-        lambda words: F.struct(
-            F.size(words).alias("n_words"),
-            let(_marks(text), lambda marks: _class_shares(text, words, marks)).alias("shares"),
-        ),
-    )
-    # Rounded to thousandths, an exact median holds at most 1,001 counters.
-    medians = [F.median(F.round(F.col("shares")[i] * 1000)) for i in range(_N_CLASSES)]
-    return (
-        with_fields(texts, record, ["n_words", "shares"])
-        .groupBy("lang")
-        .agg(
-            F.count("*").alias("n_documents"),
-            F.sum("n_words").alias("n_words"),
-            F.array(*medians).alias("medians"),
-        )
-    )
+    common = _common_words(documents, n_common, min_documents, max_languages)
+    measured = documents.select(_lang(), _measures(common.values()).alias("measures"))
+    return _profiles(measured, common, min_documents, max_languages)
 
 
-def _common_words(texts: DataFrame, n_common: int) -> DataFrame:
-    words = texts.select("lang", F.explode(words_of(F.col("text"))).alias("word"))
-    counts = words.groupBy("lang", "word").count()
-    # Asked of the count, so that the pattern is tried once per distinct word, after aggregation.
-    eligible = counts.where(F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), F.col("count")) > 0)
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    return eligible.withColumn("rank", rank).where(F.col("rank") <= n_common).drop("rank")
+def survey(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """``doc_id`` and the results of ``judge`` under the corpus's own profiles.
+
+    As no texts are returned, they are measured just once for both the profiles and the verdicts.
+    """
+    common = _common_words(documents, COMMON_WORDS, MIN_DOCUMENTS, MAX_LANGUAGES)
+    measures = _measures(common.values(), rules.repeat_window).alias("measures")
+    measured = materialize(documents.select("doc_id", _lang(), measures))
+    profiles = _profiles(measured, common, MIN_DOCUMENTS, MAX_LANGUAGES)
+    judged = with_fields(measured, _verdict(F.col("measures"), profiles, rules), RESULTS)
+    return judged.select("doc_id", *RESULTS)
 
 
 def judge(
@@ -131,60 +112,117 @@ def judge(
     Null and empty texts have zero counts and fail. Texts of any length are read whole, repeated
     rows are judged alike, and columns with the name of a result are replaced.
     """
-    text = text_of()
-
-    def measures(words: Column, marks: Column) -> Column:
-        counts = (
-            F.size(words),
-            F.length(F.concat_ws("", words)),
-            _count(marks, _SYMBOLS),
-            _duplicate_lines(text),
-            _repeated_words(words, rules.repeat_window),
-        )
+    measures = _measures([profile.word_shares for profile in profiles], rules.repeat_window)
+    verdict = let(measures, lambda found: _verdict(found, profiles, rules))
+    return with_fields(documents, verdict, RESULTS)
+
+
+def _lang() -> Column:
+    return F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
+
+
+def _per_language(rows: DataFrame, max_languages: int) -> dict[str, list]:
+    found = dict(rows.orderBy("lang").take(max_languages + 1))
+    if len(found) > max_languages:
+        raise ValueError(f"lang has more than max_languages={max_languages} values")
+    return found
+
+
+def _common_words(
+    documents: DataFrame, n_common: int, min_documents: int, max_languages: int
+) -> dict[str, list[str]]:
+    present = F.array_distinct(F.regexp_extract_all(text_of(), F.lit(_FUNCTION_WORD)))
+    words = documents.select(_lang(), F.explode(present).alias("word"))
+    counts = words.groupBy("lang", "word").count().where(2 * F.col("count") >= min_documents)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    best = counts.withColumn("rank", rank).where(F.col("rank") <= n_common)
+    lists = best.groupBy("lang").agg(F.sort_array(F.collect_list("word")))
+    return _per_language(lists, max_languages)
+
+
+def _profiles(
+    measured: DataFrame, common: dict[str, list[str]], min_documents: int, max_languages: int
+) -> list[LanguageProfile]:
+    found = F.col("measures")
+    lists = F.create_map(*(F.lit(part) for entry in common.items() for part in entry))
+    own_words = F.coalesce(lists.cast("map<string, array<string>>")[F.col("lang")], F.array())
+    shares = F.concat(found["classes"], _shares_of(own_words, found["words"])).alias("shares")
+    distinct = measured.where(found["n_words"] > 0).select("lang", found["hash"], shares).distinct()
+    # Rounded, an exact median holds a bounded number of counters.
+    places = range(_N_CLASSES + max(map(len, common.values()), default=0))
+    steps = (F.median(F.rint(F.get("shares", at) * _SHARE_STEPS)) / _SHARE_STEPS for at in places)
+    typical = distinct.groupBy("lang").agg(F.array(*steps), F.count("*").alias("n"))
+    typical = typical.where(F.col("n") >= min_documents).drop("n")
+    profiles = []
+    for lang, medians in _per_language(typical, max_languages).items():
+        classes, words = medians[:_N_CLASSES], zip(common.get(lang, ()), medians[_N_CLASSES:])
+        class_shares = [share / (sum(classes) or 1) for share in classes]
+        word_shares = {word: share for word, share in words if share}
+        profiles.append(LanguageProfile(lang, class_shares, word_shares))
+    return profiles
+
+
+def _measures(word_lists: Iterable[Iterable[str]], repeat_window: int | None = None) -> Column:
+    """A struct of a text's counts and histograms. Repeats are counted only given a window."""
+
+    def measured(text: Column, parts: Column, words: Column, marks: Column) -> Column:
+        n_chars, n_blanks = F.length(text), F.size(parts) - 1
+        counts = [F.size(words), n_chars - n_blanks, _count(marks, _SYMBOLS)]
+        if repeat_window:
+            counts += [_duplicate_lines(text), _repeated_words(words, repeat_window)]
         return F.struct(
             *(count.cast("long").alias(name) for count, name in zip(counts, _COUNTS)),
-            _nearest(_class_shares(text, words, marks), words, profiles).alias("nearest"),
+            _class_shares(n_chars, n_blanks, marks).alias("classes"),
+            _word_shares(words, sorted(set().union(*word_lists))).alias("words"),
+            F.xxhash64(text).alias("hash"),
         )
 
-    measured = let(words_of(text), lambda words: let(_marks(text), lambda m: measures(words, m)))
-    return with_fields(documents, let(measured, lambda found: _verdict(found, rules)), RESULTS)
+    def of_parts(text: Column, parts: Column) -> Column:
+        found = F.struct(F.array_remove(parts, "").alias("words"), _marks(text).alias("marks"))
+        return let(found, lambda both: measured(text, parts, both["words"], both["marks"]))
+
+    return let(text_of(), lambda text: let(F.split(text, BLANKS), lambda p: of_parts(text, p)))
 
 
-def _verdict(found: Column, rules: QualityRules) -> Column:
-    n_words, nearest = found["n_words"], found["nearest"]
+def _verdict(found: Column, profiles: Sequence[LanguageProfile], rules: QualityRules) -> Column:
+    n_words = found["n_words"]
     repetitive = 100 * found["n_repeat_words"] > rules.max_repeat_percent * n_words
     base_failed = (n_words < rules.min_words) | repetitive
-    odd_classes = (found["word_chars"] >= rules.class_guard_chars) & (
-        nearest["class_distance"] > rules.max_class_distance
-    )
-    odd_words = (n_words >= rules.word_guard_words) & (
-        nearest["word_distance"] > rules.max_word_distance
-    )
-    return F.struct(
-        *(found[name].alias(name) for name in _COUNTS),
-        base_failed.alias("base_failed"),
-        (~base_failed & ~F.coalesce(odd_classes | odd_words, F.lit(False))).alias("kept"),
-        *(nearest[name].alias(name) for name in ("profile", "class_distance", "word_distance")),
-    )
+
+    def verdict(nearest: Column) -> Column:
+        odd_classes = (found["word_chars"] >= rules.class_guard_chars) & (
+            nearest["class_distance"] > rules.max_class_distance
+        )
+        odd_words = (n_words >= rules.word_guard_words) & (
+            nearest["word_distance"] > rules.max_word_distance
+        )
+        return F.struct(
+            *(found[name].alias(name) for name in _COUNTS),
+            base_failed.alias("base_failed"),
+            (~base_failed & ~F.coalesce(odd_classes | odd_words, F.lit(False))).alias("kept"),
+            *(nearest[name].alias(name) for name in ("profile", "class_distance", "word_distance")),
+        )
+
+    return let(_nearest(found, profiles), verdict)
 
 
 def _marks(text: Column) -> Column:
     """The few characters that are neither plain letters nor blanks, for the counts to share."""
-    return F.regexp_replace(text, f"[a-z{BLANKS}{_PLAIN_LETTERS}]+", "")
+    rest = F.regexp_replace(text, f"[{string.ascii_lowercase} ]+", "")
+    return F.regexp_replace(rest, f"[{BLANKS}{_PLAIN_LETTERS}]+", "")
 
 
 def _count(text: Column, characters: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
 
 
-def _class_shares(text: Column, words: Column, marks: Column) -> Column:
-    def shares(sizes: Column) -> Column:
-        total, in_words, n_marks, *named = (sizes[i] for i in range(_N_CLASSES))
-        counts = (in_words - n_marks, total - in_words, *named, n_marks - sum(named))
-        return F.array(*(count / F.greatest(total, F.lit(1)) for count in counts))
+def _class_shares(n_chars: Column, n_blanks: Column, marks: Column) -> Column:
+    def shares(named: Column) -> Column:
+        plain, other = n_chars - n_blanks - F.length(marks), F.length(marks) - _total(named)
+        counts = F.concat(F.array(plain, n_blanks), named, F.array(other))
+        return F.transform(counts, lambda count: count / F.greatest(n_chars, F.lit(1)))
 
-    lengths = (F.length(part) for part in (text, F.concat_ws("", words), marks))
-    return let(F.array(*lengths, *(_count(marks, named) for named in _MARK_CLASSES)), shares)
+    return let(F.array(*(_count(marks, characters) for characters in _MARK_CLASSES)), shares)
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -262,7 +300,11 @@ def _word_shares(words: Column, vocabulary: list[str]) -> Column:
     return let(F.sort_array(F.filter(words, lambda word: word.isin(vocabulary))), from_sorted)
 
 
-def _nearest(class_shares: Column, words: Column, profiles: Sequence[LanguageProfile]) -> Column:
+def _shares_of(words: Column, found: Column) -> Column:
+    return F.transform(words, lambda word: F.coalesce(F.try_element_at(found, word), F.lit(0.0)))
+
+
+def _nearest(own: Column, profiles: Sequence[LanguageProfile]) -> Column:
     if not profiles:
         return F.lit(None).cast(f"struct<{_NEAREST}>")
     known = F.array(
@@ -277,20 +319,15 @@ def _nearest(class_shares: Column, words: Column, profiles: Sequence[LanguagePro
         )
     )
 
-    def compared(own: Column, profile: Column) -> Column:
-        shares = F.transform(
-            profile["words"], lambda w: F.coalesce(F.try_element_at(own["words"], w), F.lit(0.0))
-        )
+    def compared(profile: Column) -> Column:
+        shares = _shares_of(profile["words"], own["words"])
         distances = F.array(
             jensen_shannon(own["classes"], profile["classes"]),
             jensen_shannon(let(shares, _with_rest), _with_rest(profile["shares"])),
         )
         return let(distances, lambda d: F.struct(d[0] + d[1], profile["lang"], d[0], d[1]))
 
-    vocabulary = sorted({word for profile in profiles for word in profile.word_shares})
-    own = F.struct(class_shares.alias("classes"), _word_shares(words, vocabulary).alias("words"))
-    nearest = let(own, lambda o: F.array_min(F.transform(known, lambda p: compared(o, p))))
-    return nearest.cast(f"struct<{_NEAREST}>")
+    return F.array_min(F.transform(known, compared)).cast(f"struct<{_NEAREST}>")
 
 
 def _total(values: Column) -> Column:

@@ -43,9 +43,7 @@ def _in_fold(fold: int, n_folds: int) -> Column:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document against language profiles that are learned from the corpus itself."""
-    documents = _documents(spark, data_dir)
-    judged = quality.judge(documents, quality.fit_profiles(documents))
-    return judged.select("doc_id", *quality.RESULTS)
+    return quality.survey(_documents(spark, data_dir))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

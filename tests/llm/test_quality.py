@@ -37,8 +37,8 @@ def distance(one: list[float], other: list[float]) -> float:
 @pytest.fixture(scope="module")
 def profiles(spark):
     dice = random.Random(2)
-    junk = ["BUY!!! NOW!!! $$$ " * 20] * 10
-    english = documents(spark, [prose(dice, 300) for _ in range(40)] + junk)
+    junk = ["buy now BUY!!! $$$ " * (500 + n) for n in range(20)]
+    english = documents(spark, [prose(dice, 300) for _ in range(40)] + junk + junk[:1] * 100)
     russian = documents(spark, [prose(dice, 300, "ru") for _ in range(40)], lang="ru")
     too_few = documents(spark, junk[:3], lang="xx")
     return quality.fit_profiles(english.union(russian).union(too_few))
@@ -65,6 +65,7 @@ def test_odd_rows_and_clashing_columns(odd_documents):
     expected = [(doc_id, *base_measures(text)) for doc_id, text, *_ in odd_rows()]
     assert_rows(judged.select("doc_id", *BASE), expected)
     assert judged.where("base_failed AND kept").isEmpty()
+    assert_rows(quality.survey(rows), judged.select("doc_id", *quality.RESULTS))
 
 
 def test_junk_goes_and_prose_stays_whatever_its_label(spark, profiles):
@@ -108,7 +109,7 @@ def test_equally_near_profiles_go_by_name(spark, profiles):
 
 def test_without_profiles_only_the_base_rules_apply(spark, no_documents):
     assert quality.fit_profiles(no_documents) == []
-    assert quality.judge(no_documents, []).isEmpty()
+    assert quality.judge(no_documents, []).isEmpty() and quality.survey(no_documents).isEmpty()
     judged = quality.judge(documents(spark, [" ".join(map(str, range(500)))]), []).first()
     assert judged.kept and judged.class_distance is None
 
