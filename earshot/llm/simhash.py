@@ -86,7 +86,7 @@ def components(
     search = partial(_search_buckets, radius=radius)
     links = materialize(buckets.sortWithinPartitions("bucket").mapInArrow(search, _LINKS))
     blocks = links.repartitionByRange(links.count() // block_links + 1, "root", "node")
-    roots = connected_components(materialize(blocks.mapInArrow(_contract, _LINKS)))
+    roots = connected_components(materialize(blocks.mapInArrow(_shrink_to_stars, _LINKS)))
     named = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     # Written out, so that Spark is free to split a fingerprint that very many documents share.
     placed = rows.join(materialize(named.select("fingerprint", "root")), "fingerprint", "left")
@@ -143,7 +143,7 @@ def _forest(
     return _as_links(ids, roots)
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shrink_to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shrink a block of links to stars, which leaves few passes to the distributed loop."""
     parts = [[column.to_numpy() for column in batch.columns] for batch in batches]
     if parts:
