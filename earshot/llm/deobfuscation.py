@@ -9,7 +9,6 @@ import math
 import re
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +35,9 @@ _STRETCH_COST = 0.5
 _DOUBLING_COST = 7.0
 
 # Three or more single characters in a row are one token; otherwise white space ends it.
-_TOKEN = re.compile(r"(?:\S ){2,}\S[^\w\s]*(?!\S)|\S+")
+_SPACED = re.compile(r"\s(\S \S(?: \S)+[^\w\s]*)(?!\S)")
+# Letters that can only be read as they stand, or else a run of one character.
+_PART = re.compile(r"((?:([^\W\d_])(?!\2))+)|((.)\4*)")
 _DOUBLE = re.compile(r"(.)\1")
 _PUNCTUATION = ".,;:?\"')[]{}"
 _MEMO_CHARS = 4 << 20
@@ -70,15 +71,20 @@ class Deobfuscator:
 
     def restore(self, text: str) -> str:
         """The likeliest words behind a text, in lower case with single spaces between them."""
-        return " ".join(filter(None, map(self._tokens.__getitem__, _TOKEN.findall(text.lower()))))
+        tokens = []
+        for number, part in enumerate(_SPACED.split(f" {text.lower()}")):
+            tokens += [part] if number % 2 else part.split()
+        return " ".join(filter(None, map(self._tokens.__getitem__, tokens)))
 
     def _restore_token(self, token: str) -> str:
+        if token.isalpha():
+            return self._viterbi(token) if _DOUBLE.search(token) else token
         token = token.rstrip(f"!{_PUNCTUATION}").lstrip(_PUNCTUATION)
         if len(token) > 3 and token[-3:] == 3 * token[-1] and not token[-1].isalnum():
             # A row of symbols after a word is ornament.
             token = token.rstrip(token[-1] + _PUNCTUATION)
-        if token.isalpha() and not _DOUBLE.search(token):
-            return token
+        if token.isalpha():
+            return self._tokens[token]
         return self._viterbi(token) if any(map(str.isalpha, token)) else ""
 
     def _viterbi(self, token: str) -> str:
@@ -86,13 +92,17 @@ class Deobfuscator:
         surprises, paths = self._surprises, {" ": (0.0, None)}
         for readings in _lattice(token):
             before, paths = paths, {}
+            is_contested = len(before) > 1 or len(readings) > 1
             for context, (cost, chain) in before.items():
                 for reading, channel_cost in readings:
                     state, total, read = context, cost + channel_cost, chain
-                    if reading and reading != context:
-                        gram = context + reading
-                        state = " " if reading == " " else gram[1 - ORDER :]
-                        total, read = total + surprises[gram], (chain, reading)
+                    if reading and not reading == context == " ":
+                        spelt, read = context + reading, (chain, reading)
+                        state = " " if reading == " " else spelt[1 - ORDER :]
+                        if is_contested:
+                            # Further letters no longer see the context, and cost all paths alike.
+                            for n_read in range(1, min(len(reading) + 1, ORDER)):
+                                total += surprises[spelt[: len(context) + n_read][-ORDER:]]
                     if state not in paths or total < paths[state][0]:
                         paths[state] = total, read
         letters, chain = [], paths[" "][1]
@@ -115,20 +125,20 @@ class Deobfuscator:
 
 
 def _lattice(token: str) -> Iterator[list[tuple[str, float]]]:
-    """For each character its readings and their costs: a letter, a word's end, or nothing."""
-    for character, run in groupby(token):
-        if character.isalpha():
-            readings = [(character, 0.0)]
+    """Step by step the possible readings and their costs: letters, a word's end, or nothing."""
+    for plain, _, run, character in _PART.findall(token):
+        if plain or character.isalpha():
+            readings = [(plain or character, 0.0)]
         elif character in _LEETSPEAK:
             readings = [(letter, _SUBSTITUTION_COST) for letter in _LEETSPEAK[character]]
             readings += [("", _GENUINE_SYMBOL_COST), (" ", _GENUINE_SYMBOL_COST)]
         else:
             readings = [("", _SPACER_COST), (" ", 0.0)]
         yield readings
-        if repeats := len(list(run)) - 1:
-            dropped = ("", _DOUBLING_COST if repeats == 1 else _STRETCH_COST)
+        if len(run) > 1:
+            dropped = ("", _DOUBLING_COST if len(run) == 2 else _STRETCH_COST)
             # No word has a character more than three times in a row.
-            yield from [[*readings, dropped]] * min(repeats, 2)
+            yield from [[*readings, dropped]] * min(len(run) - 1, 2)
     yield [(" ", 0.0)]
 
 

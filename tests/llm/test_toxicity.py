@@ -62,7 +62,7 @@ def test_ordinary_words_stay_as_they_are(model):
     assert model.deobfuscator.restore(text) == words
 
 
-@pytest.mark.parametrize("token", ["1d10t", "a l 0 s", "th-3eee", "1!|a", "wh*ss"])
+@pytest.mark.parametrize("token", ["1d10t", "a l 0 s", "th-3eee", "1!|a", "wh*ss", "onbleenble"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, token):
     decoder, costs = model.deobfuscator, []
     for path in product(*deobfuscation._lattice(token)):
