@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from earshot.llm import batches
@@ -24,6 +24,7 @@ _FEATURE_BITS = 16
 _N_FEATURES = 1 << _FEATURE_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CLUSTERING_STEPS = 25
+_N_DRAWS = 1 << 62
 _LETTER = r"\p{L}"
 
 
@@ -108,17 +109,19 @@ def fit_languages(
     """
     texts = documents.select(text_of().alias("text"), F.col("lang").cast("string"))
     texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    sizes = dict(texts.groupBy("lang").count().orderBy("lang").take(max_languages + 1))
+    texts = texts.withColumn("draw", F.pmod(F.xxhash64("text"), _N_DRAWS))
+    counts = F.count("*").alias("n_texts"), F.count_distinct("draw").alias("n_distinct")
+    sizes = texts.groupBy("lang").agg(*counts).orderBy("lang").take(max_languages + 1)
     if len(sizes) > max_languages:
         raise ValueError(f"lang has more than max_languages={max_languages} values")
-    idf = 1 + np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(texts)))
+    idf = 1 + np.log((1 + sum(row.n_texts for row in sizes)) / (1 + _document_frequencies(texts)))
 
     def cluster(sample: pa.Table) -> pa.Table:
-        sums = _spherical_k_means(sample.sort_by("rank")["text"], idf, n_centroids)
+        sums = _spherical_k_means(sample.sort_by("draw")["text"][:sample_rows], idf, n_centroids)
         rows = [vector.astype("<f4").tobytes() for vector in sums]
         return pa.table({"lang": sample["lang"][: len(rows)], "vector": rows})
 
-    grouped = _sample(texts, sample_rows).groupBy("lang")
+    grouped = _sample(texts, sizes, sample_rows).groupBy("lang")
     found = sorted(grouped.applyInArrow(cluster, "lang string, vector binary").collect())
     sums = np.frombuffer(b"".join(row.vector for row in found), "<f4").reshape(-1, _N_FEATURES)
     languages = np.array([row.lang for row in found], object)
@@ -140,13 +143,13 @@ def _document_frequencies(texts: DataFrame) -> np.ndarray:
     return np.bincount(features.to_numpy(), counts.to_numpy(), _N_FEATURES)
 
 
-def _sample(texts: DataFrame, sample_rows: int) -> DataFrame:
-    """The texts with the least hashes. These are found first, so that no other text is moved."""
-    drawn = texts.withColumn("draw", F.xxhash64("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = drawn.select("lang", "draw").distinct().withColumn("rank", rank)
-    chosen = F.broadcast(ranked.where(F.col("rank") <= sample_rows))
-    return drawn.join(chosen, ["lang", "draw"]).distinct()
+def _sample(texts: DataFrame, sizes: list[Row], sample_rows: int) -> DataFrame:
+    """About ``sample_rows`` distinct texts of each language, chosen before any text is moved."""
+    shares = F.map_from_arrays(
+        F.lit([row.lang for row in sizes]).cast("array<string>"),
+        F.lit([sample_rows / row.n_distinct for row in sizes]).cast("array<double>"),
+    )
+    return texts.where(F.col("draw") / _N_DRAWS <= shares[F.col("lang")]).distinct()
 
 
 def _spherical_k_means(texts: pa.ChunkedArray, idf: np.ndarray, n_clusters: int) -> np.ndarray:
