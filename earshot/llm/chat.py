@@ -32,7 +32,7 @@ def expand_examples(
     keep_unanswered: bool = False,
     stripe_examples: int = STRIPE_EXAMPLES,
 ) -> DataFrame:
-    """Examples ``conv_id, n_turns, is_last, text, loss_start, loss_end`` from rows of turns.
+    """Examples ``conv_id, is_long, n_turns, is_last, text, loss_start, loss_end`` from turns.
 
     ``turns`` has ``conv_id, turn, role, text``. Each turn of ``target_role`` ends an example that
     holds all turns before it. Only that reply is trainable: the code points from ``loss_start``,
@@ -40,7 +40,8 @@ def expand_examples(
     another role gives one more example, whole and with nothing trainable, so that no turn is lost.
 
     A conversation must fit in a row, since its last example does. Its examples grow with the
-    square of its length, so those of a long one are built by several tasks, in stripes.
+    square of its length. So one of over ``stripe_examples`` turns ``is_long``, and its examples
+    are built by several tasks, in stripes. All others stay in one partition per conversation.
 
     Null roles and texts are empty. Rows with a null ``turn`` come last, ties are ordered by role
     and text, and repeated rows are repeated turns. Rows without ``conv_id`` form one conversation.
@@ -66,18 +67,22 @@ def expand_examples(
         "conv_id",
         F.transform("turns", rendered).alias("rendered"),
         F.array_compact(F.transform("turns", target)).alias("targets"),
-        (F.size("turns") > stripe_examples).alias("is_long"),
+        F.size("turns").alias("length"),
     )
+    is_long = F.col("length") > stripe_examples
     firsts = F.sequence(F.lit(1), F.greatest(F.size("targets"), F.lit(1)), F.lit(stripe_examples))
-    stripes = planned.where("is_long").withColumn("first", F.explode(firsts))
+    stripes = planned.where(is_long).withColumn("first", F.explode(firsts))
     stripes = stripes.withColumn("targets", F.slice("targets", F.col("first"), stripe_examples))
     dealt = fan_out(stripes, "conv_id", "first").drop("first")
-    return _examples(planned.where(~F.col("is_long")).union(dealt))
+    # As a constant on either side, a later filter on is_long prunes the other side from the plan.
+    short = planned.where(~is_long).withColumn("is_long", F.lit(False))
+    return _examples(short.union(dealt.withColumn("is_long", F.lit(True))))
 
 
 def _examples(planned: DataFrame) -> DataFrame:
-    examples = planned.select("conv_id", "rendered", F.inline("targets")).select(
+    examples = planned.select("conv_id", "is_long", "rendered", F.inline("targets")).select(
         "conv_id",
+        "is_long",
         F.col("n_turns").cast("long"),
         (F.col("n_turns") == F.size("rendered")).alias("is_last"),
         F.concat_ws("", F.slice("rendered", 1, F.col("n_turns"))).alias("text"),
@@ -112,7 +117,14 @@ def audit(examples: DataFrame) -> DataFrame:
     parsed from the example that holds the whole conversation, and are null if none does.
     ``loss_chars`` and ``loss_sha256`` cover the trainable text of all examples in order, and
     ``formatted_chars`` is the length of all examples.
+
+    Long conversations are read apart, so that the others need no further shuffle.
     """
+    is_long = F.col("is_long")
+    return _read_back(examples.where(~is_long)).union(_read_back(examples.where(is_long)))
+
+
+def _read_back(examples: DataFrame) -> DataFrame:
     lines = F.transform(
         parse_turns(F.col("text")),
         lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")),

@@ -77,5 +77,13 @@ def test_the_audit_recovers_whole_conversations_without_python(spark):
     assert not re.search("Python|Arrow|Pandas", plan_of(audit))
 
 
+def test_only_long_conversations_are_shuffled_again_for_the_audit(spark):
+    turns = frame(spark, hostile_rows(), TURN)
+    examples = chat.expand_examples(turns, keep_unanswered=True, stripe_examples=8)
+    assert plan_of(chat._read_back(examples.where("NOT is_long"))).count("Exchange hash") == 1
+    assert {row.is_long for row in examples.select("is_long").collect()} == {False, True}
+    assert_rows(chat.audit(examples).drop("formatted_chars"), expected_audit(hostile_rows()))
+
+
 def test_an_empty_table(spark):
     assert chat.audit(chat.expand_examples(frame(spark, [], TURN))).isEmpty()
