@@ -9,9 +9,11 @@ import math
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ ORDER = 5
 _SLOTS = 1 << 21
 _PRIOR_COUNT = 3.0
 _UNSEEN_CHARACTER = 1e-3
+_TALLY_SLICE_BYTES = 16 << 20
 
 # The letters that each symbol stands for in leetspeak. A star masks a vowel.
 _LEETSPEAK = {
@@ -41,20 +44,24 @@ _PART = re.compile(r"((?:([^\W\d_])(?!\2))+)|((.)\4*)")
 _DOUBLE = re.compile(r"(.)\1")
 _PUNCTUATION = ".,;:?\"')[]{}"
 _MEMO_CHARS = 4 << 20
+# What an entry counts besides its key, which bounds the entries of a memo of short keys.
+_ENTRY_CHARS = 4
 
 
 class _Memo(dict):
-    """A function's results for strings, forgotten whenever they have grown too many."""
+    """A function's results for strings, of which half are forgotten when they grow too many."""
 
     def __init__(self, function: Callable[[str], object]) -> None:
         self._function, self._chars = function, 0
 
     def __missing__(self, key: str) -> object:
-        self._chars += len(key) + 4
-        if self._chars > _MEMO_CHARS:
-            self.clear()
-            self._chars = len(key)
+        while self._chars > _MEMO_CHARS:
+            # Frequent strings turn up early, so the older half is the one worth keeping.
+            for newer in list(islice(self, len(self) // 2, None)):
+                self._chars -= len(newer) + _ENTRY_CHARS
+                del self[newer]
         result = self[key] = self._function(key)
+        self._chars += len(key) + _ENTRY_CHARS
         return result
 
 
@@ -78,7 +85,7 @@ class Deobfuscator:
 
     def _restore_token(self, token: str) -> str:
         if token.isalpha():
-            return self._viterbi(token) if _DOUBLE.search(token) else token
+            return self._restore_word(token)
         token = token.rstrip(f"!{_PUNCTUATION}").lstrip(_PUNCTUATION)
         if len(token) > 3 and token[-3:] == 3 * token[-1] and not token[-1].isalnum():
             # A row of symbols after a word is ornament.
@@ -87,9 +94,33 @@ class Deobfuscator:
             return self._tokens[token]
         return self._viterbi(token) if any(map(str.isalpha, token)) else ""
 
+    def _restore_word(self, word: str) -> str:
+        """Mere letters have one path, or two with one doubled letter, and need no search then."""
+        double = _DOUBLE.search(word)
+        if not double:
+            return word
+        second = double.start() + 1
+        if _DOUBLE.search(word, second):
+            return self._viterbi(word)
+        context = f" {word[:second]}"[1 - ORDER :]
+        # After these letters the two paths are in the same state again.
+        following = f"{word} "[second : second + ORDER - 1]
+        saving = self._cost(context, following) - _DOUBLING_COST
+        if saving > 0 and saving > self._cost(context, following[1:]):
+            return word[:second] + word[second + 1 :]
+        return word
+
+    def _cost(self, context: str, letters: str) -> float:
+        """The surprise of reading ``letters`` after ``context``."""
+        surprises, total = self._surprises, 0.0
+        for letter in letters:
+            context = context[1 - ORDER :] + letter
+            total += surprises[context]
+        return total
+
     def _viterbi(self, token: str) -> str:
         """A state is the model's context. A path is its cost and a chain of what it has read."""
-        surprises, paths = self._surprises, {" ": (0.0, None)}
+        paths = {" ": (0.0, None)}
         for readings in _lattice(token):
             before, paths = paths, {}
             is_contested = len(before) > 1 or len(readings) > 1
@@ -97,12 +128,11 @@ class Deobfuscator:
                 for reading, channel_cost in readings:
                     state, total, read = context, cost + channel_cost, chain
                     if reading and not reading == context == " ":
-                        spelt, read = context + reading, (chain, reading)
-                        state = " " if reading == " " else spelt[1 - ORDER :]
+                        read = (chain, reading)
+                        state = " " if reading == " " else (context + reading)[1 - ORDER :]
                         if is_contested:
                             # Further letters no longer see the context, and cost all paths alike.
-                            for n_read in range(1, min(len(reading) + 1, ORDER)):
-                                total += surprises[spelt[: len(context) + n_read][-ORDER:]]
+                            total += self._cost(context, reading[: ORDER - 1])
                     if state not in paths or total < paths[state][0]:
                         paths[state] = total, read
         letters, chain = [], paths[" "][1]
@@ -147,8 +177,10 @@ def fit_deobfuscator(documents: DataFrame) -> Deobfuscator:
 
     A word counts by the root of its frequency, so that rare words keep their spelling.
     """
-    words = documents.select(F.explode(F.split(F.lower(text_of()), r"\P{L}+")).alias("word"))
-    weighted = words.where(F.col("word") != "").groupBy("word").agg(F.sqrt(F.count("*")).alias("n"))
+    tokens = documents.select(text_of().alias("text")).mapInArrow(_tally, "token string, n long")
+    letter_runs = F.regexp_extract_all(F.lower("token"), F.lit(r"\p{L}+"), 0)
+    words = tokens.select(F.explode(letter_runs).alias("word"), "n")
+    weighted = words.groupBy("word").agg(F.sqrt(F.sum("n")).alias("n"))
     padded = F.concat(F.lit(" " * (ORDER - 1)), "word", F.lit(" "))
     grams = F.regexp_extract_all(padded, F.lit(f"(?=(.{{{ORDER}}}))."))
     longest = weighted.select(F.explode(grams).alias("gram"), "n").groupBy("gram").sum("n")
@@ -159,6 +191,14 @@ def fit_deobfuscator(documents: DataFrame) -> Deobfuscator:
     return Deobfuscator(np.bincount(slots.to_numpy(), counts.to_numpy(), _SLOTS).astype(np.float32))
 
 
+def _tally(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the tokens of each slice, so that only distinct ones are split into words."""
+    for batch in texts:
+        for (part,) in batches.slices(batch.columns, _TALLY_SLICE_BYTES):
+            counts = pc.ascii_split_whitespace(part).flatten().value_counts()
+            yield pa.record_batch(counts.flatten(), ["token", "n"])
+
+
 def with_restored_text(documents: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
     """Add ``restored``: the words of the whole text as decoded, and none for a null text."""
     shared = batches.share(documents.sparkSession, deobfuscator)

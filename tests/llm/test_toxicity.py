@@ -1,8 +1,12 @@
 """Deobfuscation and toxicity on held-out texts. The insults and disguises are made up."""
 
+import copy
 import random
-from itertools import product
+import zlib
+from collections import Counter
+from itertools import groupby, product
 
+import numpy as np
 import pytest
 
 from earshot.llm import deobfuscation, toxicity
@@ -51,6 +55,20 @@ def verdicts(spark, texts: list, model) -> list[bool]:
     return [is_toxic for _, is_toxic in rows_of(scored.select("doc_id", "is_toxic"))]
 
 
+def test_the_character_model_counts_every_word_of_every_text(odd_documents):
+    text = " ".join(row[1] or "" for row in odd_rows()).lower()
+    words = Counter("".join(run) for is_letter, run in groupby(text, str.isalpha) if is_letter)
+    order, keys = deobfuscation.ORDER, Counter()
+    for word, n in words.items():
+        padded = f"{' ' * (order - 1)}{word} "
+        for end, length in product(range(order, len(padded) + 1), range(1, order + 1)):
+            keys[padded[end - length : end]] += n**0.5
+            keys[f"{padded[end - length : end - 1]}_"] += n**0.5
+    counts = deobfuscation.fit_deobfuscator(odd_documents)._counts
+    slots = [zlib.crc32(key.encode()) % len(counts) for key in keys]
+    assert np.allclose(counts, np.bincount(slots, list(keys.values()), len(counts)))
+
+
 @pytest.mark.parametrize(("written", "meant"), DISGUISES.items())
 def test_disguises_are_undone(model, written, meant):
     assert model.deobfuscator.restore(f"The {written} is") == f"the {meant} is"
@@ -73,6 +91,24 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, token):
     assert decoder.restore(token) == min(costs)[1]
 
 
+def test_words_with_a_doubled_letter_are_read_as_the_full_search_reads_them(model):
+    decoder, words = model.deobfuscator, prose(random.Random(17), 300).lower().replace(".", "")
+    doubled = [w[: at + 1] + w[at:] for w in [*words.split(), *INSULTS] for at in range(len(w))]
+    doubled += filter(deobfuscation._DOUBLE.search, words.split())
+    restored = list(map(decoder.restore, doubled))
+    assert restored == list(map(decoder._viterbi, doubled))
+    assert {word == written for word, written in zip(restored, doubled)} == {False, True}
+
+
+def test_a_full_memo_stays_bounded_and_changes_no_result(model, monkeypatch):
+    text = " ".join([prose(random.Random(18), 2_000), "lo0ng" * 500, *DISGUISES])
+    expected = model.deobfuscator.restore(text)
+    monkeypatch.setattr(deobfuscation, "_MEMO_CHARS", 500)
+    decoder = copy.copy(model.deobfuscator)
+    assert decoder.restore(text) == expected
+    assert 0 < sum(map(len, decoder._tokens)) < 500
+
+
 def test_unseen_insults_are_caught_in_any_disguise_and_clean_texts_are_not(spark, model):
     dice = random.Random(16)
     toxic = [insulting(dice, word) for word in [*INSULTS, *DISGUISES, "grumbliest"]]
