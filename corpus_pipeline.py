@@ -29,7 +29,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null and empty texts are too short. Repeated rows stay or go together.
     """
     profiles = quality.fit_profiles(docs)
-    return _filtered(docs, lambda texts: quality.judge(texts, profiles).where("kept"))
+
+    def good(texts: DataFrame) -> DataFrame:
+        return quality.judge(texts.withColumn("lang", F.col("row.lang")), profiles).where("kept")
+
+    return _filtered(docs, good)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

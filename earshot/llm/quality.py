@@ -6,6 +6,7 @@ stand out in the first; keyword lists and stuffed words in the second. Everythin
 Spark's own functions, and judging needs no shuffle.
 """
 
+import math
 import string
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -29,7 +30,12 @@ _SYMBOLS = "#*$%&|<>"
 _FUNCTION_WORD = r" ([\p{L}\p{M}]{1,5})(?= )"
 _SHARE_STEPS = 10_000
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_NEAREST = "distance double, profile string, class_distance double, word_distance double"
+_UNDECLARED = "und"
+# Profiles are ranked by these fields, in this order.
+_NEAREST = (
+    "is_foreign boolean, lacks_words boolean, distance double, profile string, "
+    "class_distance double, word_distance double"
+)
 RESULTS = (*_COUNTS, "base_failed", "kept", "profile", "class_distance", "word_distance")
 
 
@@ -71,17 +77,21 @@ def fit_profiles(
     n_common: int = COMMON_WORDS,
     min_documents: int = MIN_DOCUMENTS,
     max_languages: int = MAX_LANGUAGES,
+    rules: QualityRules = QualityRules(),
 ) -> list[LanguageProfile]:
     """A profile for each ``lang`` with ``min_documents`` distinct non-empty texts, from them all.
 
     Every share is a median over the distinct texts, so neither junk nor near copies can shift it
     far while they are under half. The common words are the short words that most documents have,
-    ties going to the first in order. A null ``lang`` counts as ``und``. Profiles become constants
-    of the plan, so more than ``max_languages`` of them are refused.
+    ties going to the first in order. Profiles become constants of the plan, so more than
+    ``max_languages`` of them are refused.
+
+    Rows with a null ``lang`` may be of any language. They give a profile, ``und``, only if they
+    share enough common words for ``rules`` to tell prose by, or if there is no other profile.
     """
     common = _common_words(documents, n_common, min_documents, max_languages)
     measured = documents.select(_lang(), _measures(common.values()).alias("measures"))
-    return _profiles(measured, common, min_documents, max_languages)
+    return _profiles(measured, common, min_documents, max_languages, rules)
 
 
 def survey(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -92,9 +102,9 @@ def survey(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     common = _common_words(documents, COMMON_WORDS, MIN_DOCUMENTS, MAX_LANGUAGES)
     measures = _measures(common.values(), rules.repeat_window).alias("measures")
     measured = materialize(documents.select("doc_id", _lang(), measures))
-    profiles = _profiles(measured, common, MIN_DOCUMENTS, MAX_LANGUAGES)
-    judged = with_fields(measured, _verdict(F.col("measures"), profiles, rules), RESULTS)
-    return judged.select("doc_id", *RESULTS)
+    profiles = _profiles(measured, common, MIN_DOCUMENTS, MAX_LANGUAGES, rules)
+    verdict = _verdict(F.col("measures"), F.col("lang"), profiles, rules)
+    return with_fields(measured, verdict, RESULTS).select("doc_id", *RESULTS)
 
 
 def judge(
@@ -107,18 +117,23 @@ def judge(
     ``base_failed`` marks documents that are too short or too repetitive. The others are ``kept``
     unless ``class_distance`` or ``word_distance`` is over its limit.
 
-    The declared language plays no part, so a wrong label costs nothing. Of equally near profiles
-    the first by name is the ``profile``; with none, the distances are null and reject nothing.
+    A profile is sparse if even a text without any of its words is within ``max_word_distance``.
+    All junk would be near it, so it gives way to the others unless the document's ``lang``, if
+    there is one, names it. And it rejects a text that is long enough to have its words but has
+    none. For other profiles the declared language plays no part. Of equally near profiles the
+    first by name is the ``profile``; with none, the distances are null and reject nothing.
+
     Null and empty texts have zero counts and fail. Texts of any length are read whole, repeated
     rows are judged alike, and columns with the name of a result are replaced.
     """
     measures = _measures([profile.word_shares for profile in profiles], rules.repeat_window)
-    verdict = let(measures, lambda found: _verdict(found, profiles, rules))
+    lang = _lang() if "lang" in map(str.lower, documents.columns) else F.lit(_UNDECLARED)
+    verdict = let(measures, lambda found: _verdict(found, lang, profiles, rules))
     return with_fields(documents, verdict, RESULTS)
 
 
 def _lang() -> Column:
-    return F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
+    return F.coalesce(F.col("lang").cast("string"), F.lit(_UNDECLARED)).alias("lang")
 
 
 def _per_language(rows: DataFrame, max_languages: int) -> dict[str, list]:
@@ -141,7 +156,11 @@ def _common_words(
 
 
 def _profiles(
-    measured: DataFrame, common: dict[str, list[str]], min_documents: int, max_languages: int
+    measured: DataFrame,
+    common: dict[str, list[str]],
+    min_documents: int,
+    max_languages: int,
+    rules: QualityRules,
 ) -> list[LanguageProfile]:
     found = F.col("measures")
     lists = F.create_map(*(F.lit(part) for entry in common.items() for part in entry))
@@ -159,7 +178,31 @@ def _profiles(
         class_shares = [share / (sum(classes) or 1) for share in classes]
         word_shares = {word: share for word, share in words if share}
         profiles.append(LanguageProfile(lang, class_shares, word_shares))
-    return profiles
+    unmixed = [one for one in profiles if one.lang != _UNDECLARED or not _is_sparse(one, rules)]
+    return unmixed or profiles
+
+
+def _wordless_distance(profile: LanguageProfile) -> float:
+    """The word distance of a text that has none of the profile's words."""
+    mass = sum(profile.word_shares.values())
+    rest, mean = 1 - mass, 1 - mass / 2
+    of_rest = rest * math.log2(rest / mean) if rest > 0 else 0.0
+    return math.sqrt((mass + of_rest - math.log2(mean)) / 2)
+
+
+def _is_sparse(profile: LanguageProfile, rules: QualityRules) -> bool:
+    return _wordless_distance(profile) <= rules.max_word_distance
+
+
+def _sparse_guard_words(profile: LanguageProfile, rules: QualityRules) -> float:
+    """The length from which lacking all words of a sparse profile says as much as the limit does.
+
+    The evidence against a text grows with its length times the square of its distance.
+    """
+    distance = _wordless_distance(profile)
+    if not distance:
+        return math.inf
+    return rules.word_guard_words * (rules.max_word_distance / distance) ** 2
 
 
 def _measures(word_lists: Iterable[Iterable[str]], repeat_window: int | None = None) -> Column:
@@ -184,7 +227,9 @@ def _measures(word_lists: Iterable[Iterable[str]], repeat_window: int | None = N
     return let(text_of(), lambda text: let(F.split(text, BLANKS), lambda p: of_parts(text, p)))
 
 
-def _verdict(found: Column, profiles: Sequence[LanguageProfile], rules: QualityRules) -> Column:
+def _verdict(
+    found: Column, lang: Column, profiles: Sequence[LanguageProfile], rules: QualityRules
+) -> Column:
     n_words = found["n_words"]
     repetitive = 100 * found["n_repeat_words"] > rules.max_repeat_percent * n_words
     base_failed = (n_words < rules.min_words) | repetitive
@@ -194,7 +239,7 @@ def _verdict(found: Column, profiles: Sequence[LanguageProfile], rules: QualityR
             nearest["class_distance"] > rules.max_class_distance
         )
         odd_words = (n_words >= rules.word_guard_words) & (
-            nearest["word_distance"] > rules.max_word_distance
+            (nearest["word_distance"] > rules.max_word_distance) | nearest["lacks_words"]
         )
         return F.struct(
             *(found[name].alias(name) for name in _COUNTS),
@@ -203,7 +248,7 @@ def _verdict(found: Column, profiles: Sequence[LanguageProfile], rules: QualityR
             *(nearest[name].alias(name) for name in ("profile", "class_distance", "word_distance")),
         )
 
-    return let(_nearest(found, profiles), verdict)
+    return let(_nearest(found, lang, profiles, rules), verdict)
 
 
 def _marks(text: Column) -> Column:
@@ -304,7 +349,9 @@ def _shares_of(words: Column, found: Column) -> Column:
     return F.transform(words, lambda word: F.coalesce(F.try_element_at(found, word), F.lit(0.0)))
 
 
-def _nearest(own: Column, profiles: Sequence[LanguageProfile]) -> Column:
+def _nearest(
+    own: Column, lang: Column, profiles: Sequence[LanguageProfile], rules: QualityRules
+) -> Column:
     if not profiles:
         return F.lit(None).cast(f"struct<{_NEAREST}>")
     known = F.array(
@@ -314,6 +361,8 @@ def _nearest(own: Column, profiles: Sequence[LanguageProfile]) -> Column:
                 F.lit(list(profile.class_shares)).alias("classes"),
                 F.lit(list(profile.word_shares)).cast("array<string>").alias("words"),
                 F.lit(list(profile.word_shares.values())).cast("array<double>").alias("shares"),
+                F.lit(_is_sparse(profile, rules)).alias("is_sparse"),
+                F.lit(_sparse_guard_words(profile, rules)).alias("guard_words"),
             )
             for profile in profiles
         )
@@ -325,7 +374,12 @@ def _nearest(own: Column, profiles: Sequence[LanguageProfile]) -> Column:
             jensen_shannon(own["classes"], profile["classes"]),
             jensen_shannon(let(shares, _with_rest), _with_rest(profile["shares"])),
         )
-        return let(distances, lambda d: F.struct(d[0] + d[1], profile["lang"], d[0], d[1]))
+        is_sparse, name = profile["is_sparse"], profile["lang"]
+        is_foreign = is_sparse & (name != lang)
+        lacks_words = is_sparse & (own["n_words"] >= profile["guard_words"]) & (_total(shares) == 0)
+        return let(
+            distances, lambda d: F.struct(is_foreign, lacks_words, d[0] + d[1], name, d[0], d[1])
+        )
 
     return F.array_min(F.transform(known, compared)).cast(f"struct<{_NEAREST}>")
 

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from earshot.llm import quality
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import LANGUAGES, documents, odd_rows, plan_of, prose, with_clashes
@@ -84,6 +85,42 @@ def test_junk_goes_and_prose_stays_whatever_its_label(spark, profiles):
     assert [row[3] for row in verdicts[4:]] == ["en", "ru"] * 3
 
 
+def keywords(dice: random.Random, n_words: int, lang: str = "en") -> list[str]:
+    """Made-up keyword junk: the long words of a language, without its frequent ones."""
+    return [word for word in prose(dice, 3 * n_words, lang).split() if len(word) > 6][:n_words]
+
+
+@pytest.mark.parametrize("label", [None, "mixed"])
+def test_keyword_junk_goes_beside_rows_of_mixed_languages(spark, label):
+    dice = random.Random(6)
+    junk = [" ".join(keywords(dice, 150, lang)) for lang in LANGUAGES]
+    mixed = [prose(dice, 200, lang) for lang in [*LANGUAGES] * 4]
+    corpus = documents(spark, junk).union(documents(spark, mixed, 10, label))
+    for number, lang in enumerate(LANGUAGES, 1):
+        texts = [prose(dice, 200, lang) for _ in range(20)]
+        corpus = corpus.union(documents(spark, texts, 100 * number, lang))
+    judged = quality.survey(corpus.coalesce(2)).collect()
+    assert {row.doc_id for row in judged if not row.kept} == {0, 1, 2}
+    assert "und" not in {row.profile for row in judged}
+
+
+def test_a_language_with_few_common_words_keeps_its_prose_and_shelters_no_junk(spark):
+    dice = random.Random(7)
+    junk = [" ".join(keywords(dice, 400))]
+    terse = [" ja ".join(" ".join(keywords(dice, 19)) for _ in range(10)) for _ in range(20)]
+    english = documents(spark, junk + [prose(dice, 200) for _ in range(20)])
+    corpus = english.union(documents(spark, junk + terse, 100, "xx")).coalesce(2)
+    kept = corpus_pipeline.drop_low_quality(spark, corpus, "").select("doc_id")
+    assert_rows(kept, [(doc_id,) for doc_id in [*range(1, 21), *range(101, 121)]])
+
+
+def test_a_corpus_without_declared_languages_is_still_judged_by_its_words(spark):
+    dice = random.Random(8)
+    texts = [" ".join(keywords(dice, 150)), *(prose(dice, 200) for _ in range(20))]
+    judged = quality.survey(documents(spark, texts, lang=None))
+    assert_rows(judged.where("NOT kept").select("doc_id"), [(0,)])
+
+
 def test_guards_spare_texts_too_short_for_a_histogram(spark, profiles):
     short = documents(spark, [" ".join(map(str, range(100, 125)))])
     assert quality.judge(short, profiles).first().kept
