@@ -22,11 +22,14 @@ from earshot.sources.locations import materialize
 
 THRESHOLD = 0.7
 SAMPLE_ROWS = 30_000
-MAX_MARKERS = 2_000
+BATCH_MARKERS = 2_000
 _STEM_LETTERS = (4, 5, 6)
 # A clean example with a marker outweighs this many toxic ones.
 _CLEAN_WEIGHT = 4
 _MIN_SAY = 0.5
+# Examples are near copies if their words agree in this share of their min-hashes.
+_NEAR_COPY_SHARE = 0.75
+_MIN_HASHES = 16
 
 
 @dataclass(frozen=True)
@@ -46,13 +49,14 @@ def fit_toxicity(
     labels: DataFrame,
     deobfuscator: Deobfuscator,
     sample_rows: int = SAMPLE_ROWS,
-    max_markers: int = MAX_MARKERS,
+    batch_markers: int = BATCH_MARKERS,
 ) -> ToxicityModel:
     """Learn markers from at most ``sample_rows`` of the ``doc_id, toxic`` rows of ``labels``.
 
-    The sample is drawn by hash, and the markers are chosen among the ``max_markers`` that lean most
-    to its toxic side. Null labels are left out, and copies of a text count once. With no toxic
-    examples there are no markers, and nothing is predicted to be toxic.
+    The sample is drawn by hash, and the markers are chosen among all that lean to its toxic side.
+    They are fetched ``batch_markers`` at a time, which has no bearing on the choice. Null labels
+    are left out, and copies of a text count once. With no toxic examples there are no markers, and
+    nothing is predicted to be toxic.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     sample = known.distinct().orderBy(F.xxhash64("doc_id"), "toxic").limit(sample_rows)
@@ -62,8 +66,10 @@ def fit_toxicity(
     examples = materialize(examples.withColumn("example", F.xxhash64("words")))
     features = examples.select("example", "toxic", F.explode(_markers("words")).alias("marker"))
     sizes = examples.select(F.count("*"), F.count_if("toxic"), F.sum(F.size("words"))).first()
-    candidates = _candidates(features, max_markers).toArrow()
-    return ToxicityModel(deobfuscator, *_choose_markers(candidates, *sizes))
+    toxic = examples.where("toxic").select("example", _signature("words").alias("signature"))
+    toxic = toxic.toArrow().sort_by("example")
+    markers, background = _choose_markers(_candidates(features), toxic, batch_markers, *sizes)
+    return ToxicityModel(deobfuscator, markers, background)
 
 
 def _markers(words: str) -> Column:
@@ -74,35 +80,72 @@ def _markers(words: str) -> Column:
     return F.array_distinct(F.flatten(F.transform(F.array_remove(words, ""), of_word)))
 
 
-def _candidates(features: DataFrame, max_markers: int) -> DataFrame:
-    """The markers that lean most to the toxic side, with the toxic examples that hold them."""
-    n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
+def _signature(words: str) -> Column:
+    def min_hash(seed: int) -> Column:
+        return F.array_min(F.transform(words, lambda word: F.xxhash64(word, F.lit(seed))))
+
+    return F.array(*map(min_hash, range(_MIN_HASHES)))
+
+
+def _originals(signatures: pa.ChunkedArray) -> np.ndarray:
+    """For each example the place of the first one that it is a near copy of, or else its own."""
+    hashes = signatures.combine_chunks().flatten().to_numpy().reshape(-1, _MIN_HASHES)
+    originals, rest = np.arange(len(hashes)), np.arange(len(hashes))
+    while len(rest):
+        is_copy = (hashes[rest] == hashes[rest[0]]).mean(axis=1) >= _NEAR_COPY_SHARE
+        originals[rest[is_copy]] = rest[0]
+        rest = rest[~is_copy]
+    return originals
+
+
+def _candidates(features: DataFrame) -> DataFrame:
+    """Every marker that leans to the toxic side, once for each toxic example that holds it."""
     counts = features.groupBy("marker").agg(
         F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean")
     )
-    leaning = counts.where(n_toxic >= 2 + _CLEAN_WEIGHT * n_clean)
-    best = leaning.orderBy(n_clean - n_toxic, "marker").limit(max_markers)
-    holders = features.where("toxic").join(F.broadcast(best), "marker")
-    return holders.groupBy("marker", "n_clean").agg(F.collect_list("example").alias("examples"))
+    leaning = materialize(counts.where(F.col("n_toxic") >= 2 + _CLEAN_WEIGHT * F.col("n_clean")))
+    holders = features.where("toxic").join(leaning, "marker")
+    return materialize(holders.select("marker", "n_clean", "example"))
+
+
+def _next_batch(candidates: DataFrame, says: pa.Table, settled: list[str], size: int) -> pa.Table:
+    """The open markers with the most support, and the examples that hold them.
+
+    Support only ever falls, so a marker with less than ``_MIN_SAY`` can no longer be chosen.
+    """
+    spark = candidates.sparkSession
+    done = spark.createDataFrame(pa.table({"marker": pa.array(settled, pa.string())}))
+    holders = candidates.join(done, "marker", "anti")
+    holders = holders.join(F.broadcast(spark.createDataFrame(says)), "example")
+    ranked = holders.groupBy("marker", "n_clean").agg(
+        F.sort_array(F.collect_list("example")).alias("examples"),
+        (F.sum("say") - _CLEAN_WEIGHT * F.col("n_clean")).alias("support"),
+    )
+    order = F.desc("support"), F.length("marker").desc(), "marker"
+    return ranked.where(F.col("support") >= _MIN_SAY).orderBy(*order).limit(size).toArrow()
 
 
 def _choose_markers(
-    candidates: pa.Table, n_examples: int, n_toxic: int, n_words: int
+    candidates: DataFrame,
+    toxic: pa.Table,
+    batch_markers: int,
+    n_examples: int,
+    n_toxic: int,
+    n_words: int,
 ) -> tuple[dict[str, float], float]:
     """Pick markers greedily. Returns their probabilities and that of a text without any.
 
-    A marker must keep company that no word of the sample would keep by chance. And each pick
-    halves the say of the examples that it explains, so an innocent word in many near copies of one
-    toxic text finds too little support.
+    A marker must keep company that no word of the sample would keep by chance, and each pick
+    halves the say of the examples that it explains. Once explained, near copies of a text count as
+    one companion, so its other words do not become markers however many copies there are.
+
+    A batch serves until a marker outside it could be the best. Then all open ones are ranked anew.
     """
-    lists = candidates["examples"].combine_chunks()
-    distinct, numbers = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    holders = np.split(numbers, np.cumsum(lists.value_lengths().to_numpy())[:-1])
-    names, n_clean = candidates["marker"].to_pylist(), candidates["n_clean"].to_pylist()
-    say, chosen = np.ones(len(distinct)), {}
+    ids, originals = toxic["example"].to_numpy(), _originals(toxic["signature"])
+    say, chosen, holders, settled = np.ones(len(toxic)), {}, {}, []
 
-    def priority(at: int) -> tuple:
-        return _CLEAN_WEIGHT * n_clean[at] - say[holders[at]].sum(), -len(names[at]), names[at], at
+    def entry(name: str, n_clean: int, held: np.ndarray) -> tuple:
+        return (_CLEAN_WEIGHT * n_clean - say[held].sum(), -len(name), name), name, n_clean, held
 
     def background() -> float:
         n_explained = np.count_nonzero(say < 1)
@@ -112,19 +155,35 @@ def _choose_markers(
         chances = np.where(say[examples] < 1, n_toxic / n_examples, background())
         return np.log(chances).sum() + math.log(n_words / len(examples)) < 0
 
-    queue = sorted(map(priority, range(len(names))))
-    while queue:
-        at = (entry := heapq.heappop(queue))[-1]
-        if priority(at) != entry:
-            heapq.heappush(queue, priority(at))
-            continue
-        name, held = names[at], holders[at]
-        kin = [k for k in chosen if names[k].startswith(name) or name.startswith(names[k])]
-        new = np.setdiff1d(held, np.concatenate([held[:0], *(holders[k] for k in kin)]))
-        if say[new].sum() - _CLEAN_WEIGHT * n_clean[at] >= _MIN_SAY and is_beyond_chance(new):
-            chosen[at] = (len(held) + 1) / (len(held) + n_clean[at] + 2)
+    def companions(examples: np.ndarray) -> np.ndarray:
+        explained = examples[say[examples] < 1]
+        _, firsts = np.unique(originals[explained], return_index=True)
+        return np.concatenate([examples[say[examples] == 1], explained[firsts]])
+
+    def settle(name: str, n_clean: int, held: np.ndarray) -> None:
+        settled.append(name)
+        kin = [other for other in chosen if other.startswith(name) or name.startswith(other)]
+        new = np.setdiff1d(held, np.concatenate([held[:0], *(holders[other] for other in kin)]))
+        company = companions(new)
+        if say[company].sum() - _CLEAN_WEIGHT * n_clean >= _MIN_SAY and is_beyond_chance(company):
+            chosen[name], holders[name] = (len(held) + 1) / (len(held) + n_clean + 2), held
             say[new] /= 2
-    return {names[at]: chance for at, chance in chosen.items()}, min(float(background()), 0.5)
+
+    is_last = False
+    while not is_last:
+        says = pa.table({"example": ids, "say": say})
+        batch = _next_batch(candidates, says, settled, batch_markers)
+        held = (np.searchsorted(ids, found.values.to_numpy()) for found in batch["examples"])
+        queue = sorted(map(entry, batch["marker"].to_pylist(), batch["n_clean"].to_pylist(), held))
+        is_last = len(queue) < batch_markers
+        border = (math.inf,) if is_last else queue[-1][0]
+        while queue and queue[0][0] <= border:
+            priority, *marker = heapq.heappop(queue)
+            if (current := entry(*marker))[0] == priority:
+                settle(*marker)
+            else:
+                heapq.heappush(queue, current)
+    return chosen, min(float(background()), 0.5)
 
 
 def score_toxicity(

@@ -117,6 +117,33 @@ def test_unseen_insults_are_caught_in_any_disguise_and_clean_texts_are_not(spark
     assert verdicts(spark, toxic + clean, model) == [True] * len(toxic) + [False] * len(clean)
 
 
+def fitted(spark, toxic: list, clean: list, **options) -> toxicity.ToxicityModel:
+    corpus = documents(spark, toxic + clean)
+    labels = [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(toxic + clean))]
+    decoder = deobfuscation.fit_deobfuscator(corpus)
+    return toxicity.fit_toxicity(corpus, frame(spark, labels, LABEL), decoder, **options)
+
+
+def test_near_copies_of_a_long_toxic_text_crowd_out_no_insult(spark):
+    dice = random.Random(19)
+    long_text = insulting(dice, "scoundrel", n_words=3_000)
+    toxic = [f"{long_text} {prose(dice, 3)}" for _ in range(200)]
+    toxic += [insulting(dice, insult) for insult in INSULTS * 12]
+    model = fitted(spark, toxic, [prose(dice, 45) for _ in range(400)])
+    unseen = [insulting(dice, insult) for insult in INSULTS] + [prose(dice, 45) for _ in range(10)]
+    assert verdicts(spark, [long_text, *unseen], model) == [True] * 5 + [False] * 10
+
+
+def test_the_size_of_a_batch_changes_no_marker(spark):
+    dice = random.Random(20)
+    toxic = [insulting(dice, " ".join(dice.sample(INSULTS, 1 + n % 2))) for n in range(40)]
+    clean = [prose(dice, 45) for _ in range(200)]
+    whole, batched = (fitted(spark, toxic, clean, batch_markers=size) for size in (10**6, 7))
+    assert len(whole.markers) >= len(INSULTS)
+    assert list(batched.markers.items()) == list(whole.markers.items())
+    assert batched.background == whole.background
+
+
 def test_odd_rows_and_clashing_columns(spark, odd_documents, model):
     rows = with_clashes(odd_documents, "toxicity", "is_toxic", "toxic", "restored", "word")
     scored = toxicity.score_toxicity(rows, model).select("doc_id", "toxicity", "is_toxic")
