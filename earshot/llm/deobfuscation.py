@@ -34,6 +34,7 @@ _LEETSPEAK = {
 _SUBSTITUTION_COST = 1.0
 _SPACER_COST = 1.0
 _GENUINE_SYMBOL_COST = 4.0
+_NO_WORD_COST = 4.0
 _STRETCH_COST = 0.5
 _DOUBLING_COST = 7.0
 
@@ -92,7 +93,7 @@ class Deobfuscator:
             token = token.rstrip(token[-1] + _PUNCTUATION)
         if token.isalpha():
             return self._tokens[token]
-        return self._viterbi(token) if any(map(str.isalpha, token)) else ""
+        return self._viterbi(token)
 
     def _restore_word(self, word: str) -> str:
         """Mere letters have one path, or two with one doubled letter, and need no search then."""
@@ -119,11 +120,17 @@ class Deobfuscator:
         return total
 
     def _viterbi(self, token: str) -> str:
-        """A state is the model's context. A path is its cost and a chain of what it has read."""
+        """A state is the model's context. A path is its cost and a chain of what it has read.
+
+        A token without letters is either spelt out in full or, if no such path is cheaper than
+        that, taken for a number or ornament and read as nothing.
+        """
+        has_letters = any(map(str.isalpha, token))
+        to_beat = math.inf if has_letters else _literal_cost(token)
         paths = {" ": (0.0, None)}
-        for readings in _lattice(token):
+        for readings in _lattice(token, genuine_symbols=has_letters):
             before, paths = paths, {}
-            is_contested = len(before) > 1 or len(readings) > 1
+            is_contested = len(before) > 1 or len(readings) > 1 or not has_letters
             for context, (cost, chain) in before.items():
                 for reading, channel_cost in readings:
                     state, total, read = context, cost + channel_cost, chain
@@ -133,8 +140,10 @@ class Deobfuscator:
                         if is_contested:
                             # Further letters no longer see the context, and cost all paths alike.
                             total += self._cost(context, reading[: ORDER - 1])
-                    if state not in paths or total < paths[state][0]:
+                    if total < (paths[state][0] if state in paths else to_beat):
                         paths[state] = total, read
+            if not paths:
+                return ""
         letters, chain = [], paths[" "][1]
         while chain:
             chain, letter = chain
@@ -154,14 +163,24 @@ class Deobfuscator:
         return self._counts.item(zlib.crc32(key.encode()) % _SLOTS)
 
 
-def _lattice(token: str) -> Iterator[list[tuple[str, float]]]:
+def _literal_cost(token: str) -> float:
+    """Of a token being a number or ornament. Spacers and stretching cost what they do in a word."""
+    total = _NO_WORD_COST
+    for _, _, run, character in _PART.findall(token):
+        cost = _GENUINE_SYMBOL_COST if character in _LEETSPEAK else _SPACER_COST
+        total += cost * len(run) if len(run) < 3 else cost + 2 * _STRETCH_COST
+    return total
+
+
+def _lattice(token: str, genuine_symbols: bool = True) -> Iterator[list[tuple[str, float]]]:
     """Step by step the possible readings and their costs: letters, a word's end, or nothing."""
     for plain, _, run, character in _PART.findall(token):
         if plain or character.isalpha():
             readings = [(plain or character, 0.0)]
         elif character in _LEETSPEAK:
             readings = [(letter, _SUBSTITUTION_COST) for letter in _LEETSPEAK[character]]
-            readings += [("", _GENUINE_SYMBOL_COST), (" ", _GENUINE_SYMBOL_COST)]
+            if genuine_symbols:
+                readings += [("", _GENUINE_SYMBOL_COST), (" ", _GENUINE_SYMBOL_COST)]
         else:
             readings = [("", _SPACER_COST), (" ", 0.0)]
         yield readings

@@ -144,6 +144,19 @@ def test_the_size_of_a_batch_changes_no_marker(spark):
     assert batched.background == whole.background
 
 
+def test_words_without_a_letter_are_decoded_and_numbers_are_not(spark):
+    dice = random.Random(21)
+    toxic = [insulting(dice, insult) for insult in ["ass", "idiot"] * 20]
+    model = fitted(spark, toxic, [prose(dice, 45) for _ in range(200)])
+    # The disguises and numbers are made up for the test.
+    disguises = {"@$$": "ass", "455": "ass", "4 5 5": "ass", "4.5.5!": "ass"}
+    literal = ["1999", "42", "3.14", "$100", "2025-03-07", "1 2 3", "94552", "***", "$$$$", ":-)"]
+    assert {written: model.deobfuscator.restore(written) for written in disguises} == disguises
+    assert list(map(model.deobfuscator.restore, literal)) == [""] * len(literal)
+    texts = [insulting(dice, token) for token in [*disguises, *literal]]
+    assert verdicts(spark, texts, model) == [True] * len(disguises) + [False] * len(literal)
+
+
 def test_odd_rows_and_clashing_columns(spark, odd_documents, model):
     rows = with_clashes(odd_documents, "toxicity", "is_toxic", "toxic", "restored", "word")
     scored = toxicity.score_toxicity(rows, model).select("doc_id", "toxicity", "is_toxic")
