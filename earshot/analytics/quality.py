@@ -11,7 +11,7 @@ from earshot.functions.times import millis_between, period_start, plus
 from earshot.functions.values import best_by, is_measured
 from earshot.operators import admission, locate, timeline
 from earshot.operators.medians import lower_median
-from earshot.operators.partitioning import look_up
+from earshot.operators.partitioning import look_up, n_shares
 from earshot.rules import DEFAULT_RULES, Rules
 from earshot.sources.locations import materialize
 
@@ -137,17 +137,17 @@ def sweep_window_lengths(
 ) -> DataFrame:
     """Per window length, how many fixes it gives and how often adjacent ones differ.
 
-    The readings are read and shuffled once, as sums over the longest period that divides all
-    lengths. After one more shuffle, by the shortest ``span`` that all lengths divide, every
-    length is scored and decided in place.
+    The readings are read once, and shuffled by the shortest ``span`` that all lengths divide, into
+    as many tasks as their size asks for. There they are summed over the longest period that
+    divides all lengths, and every length is scored and decided in place.
     """
     lengths = F.explode(F.lit(sorted(set(lengths_s)))).alias("window_s")
     finest = period_start("event_time", math.gcd(*lengths_s)).alias("start")
     scores = (
-        readings.groupBy(finest, "adv_addr", "sniffer_addr")
+        readings.withColumn("span", period_start("event_time", math.lcm(*lengths_s)))
+        .repartition(n_shares(readings), "span", "adv_addr")
+        .groupBy(finest, "span", "adv_addr", "sniffer_addr")
         .agg(F.sum("rssi").alias("total"), F.count("*").alias("n"))
-        .withColumn("span", period_start("start", math.lcm(*lengths_s)))
-        .repartition("span", "adv_addr")
         .select("*", lengths)
         .withColumn("start", period_start("start", F.col("window_s")))
         .groupBy("start", "span", "window_s", "adv_addr", "sniffer_addr")

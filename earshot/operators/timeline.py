@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.times import HOUR_S, period_number, plus
+from earshot.operators.partitioning import share_out
 
 SLICE_S = HOUR_S
 
@@ -54,7 +55,7 @@ def with_adjacent(
         return F.when(unbroken, F.struct(*fields))
 
     return (
-        rows.withColumn("slice", F.explode_outer(needed_in))
+        share_out(rows.withColumn("slice", F.explode_outer(needed_in)), "slice", *keys)
         .withColumns({name: neighbour(offset) for name, offset in offsets.items()})
         .where(F.col("slice") == slice_of(time))
     )

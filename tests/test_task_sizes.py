@@ -57,3 +57,7 @@ def test_lattice_points_are_shared_among_tasks_by_their_number(
         placed = run_as_large("sniffer_self_survey", "readings")
     n_strays = placed.where("n_neighbours > 0").count()
     assert fewest_tasks("spot", stages.call_args.args[0]) > 2 * n_strays > 0
+
+
+def test_window_lengths_are_swept_in_small_tasks(run_as_large, fewest_tasks, n_tasks):
+    assert fewest_tasks("adv_addr", run_as_large("window_length_sweep", "readings")) >= n_tasks
