@@ -5,16 +5,17 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.times import DAY_S, MICROS_PER_S, period_number
 from earshot.functions.values import is_kind
 from earshot.operators import graphs
-from earshot.operators.partitioning import find_crowds
+from earshot.operators.partitioning import find_crowds, n_shares
 from earshot.sources.locations import materialize
 
 _DAY_MICROS = DAY_S * MICROS_PER_S
+_SPELL_S = 600
 
 
 def exposures(
@@ -26,20 +27,13 @@ def exposures(
     time with one that was exposed strictly earlier that date. Exposure passes through each
     gathering as a whole, so no pairs are formed, and chains may have any length.
     """
-    timed = materialize(
-        fixes.select(
-            period_number("datetime", DAY_S).alias("day"),
-            "adv_addr",
-            F.pmod(F.unix_micros("datetime"), F.lit(_DAY_MICROS)).alias("time"),
-            "sniffer_addr",
-        )
-    )
+    timed = materialize(_with_company(fixes, sniffers))
     restricted = sniffers.where(is_kind("zone_kind", "restricted"))
     direct = timed.join(restricted, "sniffer_addr", "semi").select(
         "day", "adv_addr", F.col("time").alias("since"), F.lit(None).cast("string").alias("source")
     )
     exposed = graphs.spread_least_labels(
-        materialize(_gatherings(timed, sniffers, block_rows)),
+        materialize(_gatherings(timed, block_rows)),
         direct,
         group="day",
         node="adv_addr",
@@ -55,18 +49,50 @@ def exposures(
     )
 
 
-def _gatherings(timed: DataFrame, sniffers: DataFrame, block_rows: int) -> DataFrame:
+def _with_company(fixes: DataFrame, sniffers: DataFrame) -> DataFrame:
+    """Each fix by ``day`` and ``time``, with its site and whether it ``has_company``.
+
+    A sniffer's fixes of a few minutes stay side by side. They mostly name the same beacons, so
+    every later file and shuffle compresses well.
+    """
+    spell = F.xxhash64(period_number("datetime", _SPELL_S), "sniffer_addr")
+    gathering = Window.partitionBy("spell", "datetime", "sniffer_addr")
+    return (
+        fixes.withColumn("spell", spell)
+        .repartition(n_shares(fixes), "spell")
+        .select(
+            period_number("datetime", DAY_S).alias("day"),
+            "adv_addr",
+            F.pmod(F.unix_micros("datetime"), F.lit(_DAY_MICROS)).alias("time"),
+            "sniffer_addr",
+            (F.count("sniffer_addr").over(gathering) > 1).alias("has_company"),
+        )
+        .join(sniffers.select("sniffer_addr", "site_id"), "sniffer_addr", "left")
+    )
+
+
+def _homes(timed: DataFrame) -> DataFrame:
+    """For each unlisted sniffer, the ``home`` site at which most of its beacons were that day."""
+    beacon_day = ["day", "adv_addr"]
+    sites = timed.groupBy(*beacon_day).agg(F.min("site_id").alias("home"))
+    visits = timed.where(F.col("site_id").isNull()).select(*beacon_day, "sniffer_addr").distinct()
+    return visits.join(sites, beacon_day).groupBy("sniffer_addr").agg(F.mode("home").alias("home"))
+
+
+def _gatherings(timed: DataFrame, block_rows: int) -> DataFrame:
     """The fixes that have company, with the ``area`` that is kept together in a block.
 
-    Chains seldom leave a site, so that is the area. A site too busy for a block is split up.
+    Chains seldom leave a site and the unlisted sniffers in it, so that is the area. A site too
+    busy for a block is split up. Areas decide only how many passes are needed, never the result.
     """
-    gathering = ["day", "time", "sniffer_addr"]
-    accompanied = timed.join(find_crowds(timed, gathering, 1), gathering, "semi")
-    sited = accompanied.join(sniffers.select("sniffer_addr", "site_id"), "sniffer_addr", "left")
+    accompanied = timed.where("has_company")
+    sited = accompanied.join(materialize(_homes(accompanied)), "sniffer_addr", "left")
+    sited = sited.withColumn("site_id", F.coalesce("site_id", "home"))
     busy = find_crowds(sited, ["day", "site_id"], block_rows)
     site = F.when(F.col("stripes").isNull(), F.col("site_id"))
     area = F.coalesce(site, F.xxhash64("time", "sniffer_addr")).alias("area")
-    return sited.join(busy, ["day", "site_id"], "left").select(*timed.columns, area)
+    sized = sited.join(busy, ["day", "site_id"], "left")
+    return sized.select("day", "adv_addr", "time", "sniffer_addr", area)
 
 
 def _pass_on_in_time_order(block: pa.Table) -> Iterator[tuple]:

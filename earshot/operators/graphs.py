@@ -7,6 +7,7 @@ in the shared checkpoint folder, so that a lost executor costs one pass at most.
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -15,6 +16,7 @@ from earshot.operators.partitioning import fan_out, look_up
 from earshot.sources.locations import materialize
 
 BLOCK_ROWS = 500_000
+_PARTS_PER_BLOCK = 512
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -115,8 +117,9 @@ def spread_least_labels(
 
     The edges of each group are cut into blocks of about ``block_rows``. In a pass, every block
     carries the labels as far as its own edges lead, and the least label of each node is kept. One
-    pass settles a group that fits a block. Further passes visit only the blocks with a node that
-    another block has improved.
+    pass settles a group that fits a block. Further passes move only those small parts of a block
+    that have not yet seen an improved label of one of their nodes. Labels travel beside the edges,
+    once per node and block, so an edge is shuffled once in a pass at most.
 
     Args:
         edges: Materialized rows with ``group``, ``node`` and whatever ``relax`` needs.
@@ -128,14 +131,17 @@ def spread_least_labels(
             labels that these imply, as tuples that start with the node.
         block_rows: The bound on a task's memory.
     """
-    key = [group, node]
+    key, block_key, part_key = [group, node], [group, "block"], [group, "part"]
     label = [name for name in labels.columns if name not in key]
     labels = labels.select(*key, *label, F.lit(None).cast("long").alias("origin"))
     schema = labels.schema.toNullable()
     row_type = pa.struct(to_arrow_schema(schema))
 
-    def relax_block(block: pa.Table) -> pa.Table:
+    def relax_block(block: pa.Table, known: pa.Table) -> pa.Table:
         home, origin = block[group][0].as_py(), block["block"][0].as_py()
+        places = pc.index_in(block[node], known[node].combine_chunks())
+        for name in label:
+            block = block.append_column(name, known[name].take(places))
         offers = [(home, *offer, origin) for offer in relax(block)]
         return pa.Table.from_struct_array(pa.array(offers, row_type))
 
@@ -144,24 +150,30 @@ def spread_least_labels(
         best = candidates.groupBy(*key).agg(F.min(F.struct(*label, "origin")).alias("label"))
         return best.select(*key, "label.*")
 
-    def one_pass(blocks: DataFrame, known: DataFrame) -> DataFrame:
+    def one_pass(blocks: DataFrame, members: DataFrame, known: DataFrame) -> DataFrame:
         known = known.drop("origin")
-        labelled = fan_out(blocks.drop("n_blocks").join(known, key, "left"), group, "block")
-        offers = labelled.groupBy(group, "block").applyInArrow(relax_block, schema)
+        needed = members.join(known, key).drop("part").distinct().groupBy(*block_key)
+        dealt = fan_out(blocks.drop("part"), *block_key, at_least=n_edges // BLOCK_ROWS)
+        offers = dealt.groupBy(*block_key).cogroup(needed).applyInArrow(relax_block, schema)
         return least(offers.unionByName(known, allowMissingColumns=True))
 
-    sizes = edges.groupBy(group).agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
-    sizes = materialize(sizes)
-    blocks = edges.join(sizes, group).withColumn("block", F.pmod(F.xxhash64(*unit), "n_blocks"))
-    labels = one_pass(blocks, materialize(least(labels)))
-    is_split = F.col("n_blocks") > 1
-    if sizes.where(is_split).isEmpty():
+    sizes = materialize(edges.groupBy(group).agg(F.count("*").alias("n_edges")))
+    n_edges, largest = sizes.agg(*(F.zeroifnull(of("n_edges")) for of in (F.sum, F.max))).first()
+    n_blocks, lot = F.ceil(F.col("n_edges") / block_rows), F.xxhash64(*unit)
+    cuts = {"block": F.pmod(lot, n_blocks), "part": F.pmod(lot, n_blocks * _PARTS_PER_BLOCK)}
+    blocks = edges.join(sizes, group).withColumns(cuts).drop("n_edges")
+    members = materialize(blocks.select(*key, *cuts).distinct())
+    labels = one_pass(blocks, members, materialize(least(labels)))
+    if largest <= block_rows:
         return labels.drop("origin")
-    blocks = materialize(blocks.where(is_split))
+    visited = members.select(*part_key).distinct()
+    is_news = (F.col("origin") != F.col("block")) | F.col("visited").isNull()
     while True:
         labels = materialize(labels)
-        told = blocks.join(labels, key).where(F.col("origin") != F.col("block"))
-        stale = materialize(told.select(group, "block").distinct())
+        told = members.join(labels.where(F.col("origin").isNotNull()), key)
+        told = told.join(visited.withColumn("visited", F.lit(True)), part_key, "left")
+        stale = materialize(told.where(is_news).select(*part_key).distinct())
         if stale.isEmpty():
             return labels.drop("origin")
-        labels = one_pass(blocks.join(stale, [group, "block"], "semi"), labels)
+        due = (rows.join(stale, part_key, "semi") for rows in (blocks, members))
+        labels, visited = one_pass(*due, labels), stale

@@ -170,6 +170,26 @@ def test_exposure_within_sites_needs_one_pass_over_the_fixes_with_company(spark,
     assert [call.args[0].count() for call in passes.call_args_list] == [len(relays)]
 
 
+def test_later_exposure_passes_move_only_the_sites_that_a_chain_enters(spark, tmp_path):
+    # Every other hand-over is at an unlisted sniffer, and all sites but the first start exposed.
+    relays = [
+        fix(100 * site + leg + runner, 3 * site + (leg > 0) + leg % 2, 100 + 10 * leg)
+        for site in range(24)
+        for leg in range(site == 0, 7)
+        for runner in (0, 1)
+    ]
+    courier = [fix(5_000, 4, 120), fix(5_000, 1, 140)]
+    kinds = ["restricted", "office"]
+    register = [listed(n, site=n // 3, kind=kinds[n % 3]) for n in range(72) if n % 3 < 2]
+    data_dir = write_tables(tmp_path, fix_history=numbered(relays + courier), sniffers=register)
+    with mock.patch.object(graphs, "fan_out", wraps=graphs.fan_out) as passes:
+        sniffers = load(spark, data_dir, "sniffers")
+        found = exposure.exposures(fixes_in(spark, data_dir), sniffers, block_rows=60)
+    assert_right("exposure_chains", found, data_dir)
+    first, *later = (call.args[0].count() for call in passes.call_args_list)
+    assert first == len(relays + courier) and 0 < sum(later) <= 28
+
+
 def test_a_sniffer_in_every_fingerprint_is_striped(spark):
     def scan(number: int) -> tuple:
         samples = [(sniffer(99), -60), (sniffer(number % 20), -50)]
