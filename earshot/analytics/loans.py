@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from earshot.functions.times import DAY_S, HOUR_S, period_number, plus, utc_date
 from earshot.functions.values import is_kind
 from earshot.operators import positions, timeline
+from earshot.operators.partitioning import share_out
 from earshot.rules import DEFAULT_RULES, Rules
 from earshot.sources.locations import materialize
 
@@ -25,7 +26,7 @@ def with_loan(fixes: DataFrame, loans: DataFrame) -> DataFrame:
         & (F.col("starts") <= F.col("datetime"))
         & (F.col("datetime") < F.col("ends"))
     )
-    joined = fixes.join(spans, covers, "left")
+    joined = share_out(fixes, day, "adv_addr").join(spans, covers, "left")
     return joined.select(*fixes.columns, "loan.loan_id", "loan.holder_id")
 
 

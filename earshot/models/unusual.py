@@ -11,6 +11,7 @@ from earshot.analytics.loans import held_fixes
 from earshot.functions.times import utc_date, utc_hour
 from earshot.functions.values import is_kind
 from earshot.operators import timeline
+from earshot.operators.partitioning import share_out
 from earshot.rules import DEFAULT_RULES, Rules
 
 # An hour is usual if the holder was about within this many hours of it on earlier days.
@@ -46,7 +47,7 @@ def holder_days(
     the earlier days, its chance must be ``max_chance`` at most. Holders with little history or no
     routine are therefore not flagged for it. ``surprise`` adds up the bits of everything new.
     """
-    observations = _observations(held_fixes(fixes, loans), sniffers, rules)
+    observations = share_out(_observations(held_fixes(fixes, loans), sniffers, rules), "holder_id")
     by_date = Window.partitionBy("holder_id").orderBy("activity_date")
     with_it = Window.partitionBy("holder_id", "habit", "value").orderBy("activity_date")
     is_rare = F.row_number().over(with_it) - 1 <= RARE_SHARE * F.col("n_earlier_days")
@@ -141,9 +142,12 @@ def _observations(held: DataFrame, sniffers: DataFrame, rules: Rules) -> DataFra
         for shift in range(-HOUR_TOLERANCE, HOUR_TOLERANCE + 1)
         if shift
     ]
-    return (
-        counted.select("holder_id", "activity_date", F.inline(F.array(*shown, *nearby)))
+    habits_seen = F.array(*shown, *nearby)
+    key, beacon_hour = ["holder_id", "activity_date", "habit", "value"], ["slice", "adv_addr"]
+    hourly = (
+        counted.select(*beacon_hour, "holder_id", "activity_date", F.inline(habits_seen))
         .where(F.col("value").isNotNull())
-        .groupBy("holder_id", "activity_date", "habit", "value")
+        .groupBy(*beacon_hour, *key)
         .agg(F.sum("n").alias("n"))
     )
+    return share_out(hourly, *key).groupBy(*key).agg(F.sum("n").alias("n"))

@@ -61,3 +61,9 @@ def test_lattice_points_are_shared_among_tasks_by_their_number(
 
 def test_window_lengths_are_swept_in_small_tasks(run_as_large, fewest_tasks, n_tasks):
     assert fewest_tasks("adv_addr", run_as_large("window_length_sweep", "readings")) >= n_tasks
+
+
+def test_habits_are_learned_in_small_tasks(run_as_large, fewest_tasks, n_tasks):
+    days = run_as_large("unusual_movement", "fix_history")
+    assert fewest_tasks("adv_addr", days) >= n_tasks
+    assert fewest_tasks("holder_id", days) >= n_tasks
