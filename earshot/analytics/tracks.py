@@ -79,7 +79,7 @@ def debounce(fixes: DataFrame, wins: int = 3, rules: Rules = DEFAULT_RULES) -> D
     )
     anchor = F.when(F.col("holds"), F.struct("datetime", "sniffer_addr"))
     carried = timeline.with_running_max(
-        materialize(marked), ["adv_addr"], "datetime", anchor, "anchor"
+        materialize(marked), ["adv_addr"], "datetime", anchor, "anchor", like=fixes
     )
     stable = F.col("anchor.sniffer_addr").alias("stable_sniffer")
     return carried.select("adv_addr", "datetime", "sniffer_addr", stable)

@@ -97,25 +97,25 @@ def with_running_max(
     value: Column,
     name: str,
     ahead: bool = False,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add the greatest non-null ``value`` at or before each row's time.
 
     With a struct that starts with the time, this carries the latest known value forward. With
     ``ahead``, the greatest is instead taken over the later rows, and times must be unique.
-    ``keys`` must not be null. ``rows`` is read twice, so it should be cheap or materialized.
+    ``keys`` must not be null. ``rows`` is read twice, so it should be cheap or materialized. The
+    tasks are counted by its files, or by those of ``like``.
     """
     ordered = F.desc if ahead else F.asc
-    sliced = rows.withColumn("slice", slice_of(time))
+    sliced = share_out(rows.withColumn("slice", slice_of(time)), "slice", *keys, like=like)
     earlier_slices = (
         Window.partitionBy(*keys)
         .orderBy(ordered("slice"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    carried = (
-        sliced.groupBy("slice", *keys)
-        .agg(F.max(value).alias("_carried"))
-        .withColumn("_carried", F.max("_carried").over(earlier_slices))
-    )
+    peaks = sliced.groupBy("slice", *keys).agg(F.max(value).alias("_carried"))
+    peaks = share_out(peaks, *keys, like=like)
+    carried = peaks.withColumn("_carried", F.max("_carried").over(earlier_slices))
     in_slice = Window.partitionBy("slice", *keys).orderBy(ordered(time))
     if ahead:
         in_slice = in_slice.rowsBetween(Window.unboundedPreceding, -1)

@@ -6,6 +6,7 @@ from unittest import mock
 
 import pytest
 
+from earshot.analytics import tracks
 from earshot.catalog import all_queries
 from earshot.models import placement
 from earshot.operators import partitioning
@@ -67,3 +68,9 @@ def test_habits_are_learned_in_small_tasks(run_as_large, fewest_tasks, n_tasks):
     days = run_as_large("unusual_movement", "fix_history")
     assert fewest_tasks("adv_addr", days) >= n_tasks
     assert fewest_tasks("holder_id", days) >= n_tasks
+
+
+def test_tracks_are_debounced_in_small_tasks(run_as_large, fewest_tasks, n_tasks):
+    with mock.patch.object(tracks, "materialize", wraps=tracks.materialize) as stages:
+        steadied = run_as_large("debounced_track", "fix_history")
+    assert fewest_tasks("adv_addr", stages.call_args.args[0], steadied) >= n_tasks
