@@ -74,3 +74,8 @@ def test_tracks_are_debounced_in_small_tasks(run_as_large, fewest_tasks, n_tasks
     with mock.patch.object(tracks, "materialize", wraps=tracks.materialize) as stages:
         steadied = run_as_large("debounced_track", "fix_history")
     assert fewest_tasks("adv_addr", stages.call_args.args[0], steadied) >= n_tasks
+
+
+@pytest.mark.parametrize("name", ["grace_period_sweep", "method_comparison", "fix_confidence"])
+def test_windows_are_scored_and_decided_in_small_tasks(run_as_large, fewest_tasks, n_tasks, name):
+    assert fewest_tasks("adv_addr", run_as_large(name, "readings")) >= n_tasks
