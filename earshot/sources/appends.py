@@ -4,22 +4,34 @@ Every append is one subfolder, named by its commit and renamed into place when c
 that the table already holds, at any depth, are never touched.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from earshot.sources.locations import Location
 from earshot.sources.tables import no_rows
 
 
-def append_once(rows: DataFrame, path: str, commit: str) -> DataFrame:
+def has_commit(spark: SparkSession, path: str, commit: str) -> bool:
+    """Whether the table at ``path`` has taken this commit."""
+    return (Location(spark, path) / commit).exists()
+
+
+def append_once(rows: DataFrame, path: str, commit: str, skip_empty: bool = False) -> DataFrame:
     """Add ``rows`` to the table at ``path``, created if absent, unless it has this commit.
 
     Returns the commit's rows as stored, so that further steps need not compute them again.
+    With ``skip_empty``, no commit is made if the write shows that there are no rows.
     """
     table = Location(rows.sparkSession, path)
     target = table / commit
     if not target.exists():
-        draft = table.draft()
+        draft, written = table.draft(), Observation()
+        if skip_empty:
+            rows = rows.observe(written, F.count("*").alias("n_rows"))
         rows.write.parquet(draft.path)
+        if skip_empty and written.get["n_rows"] == 0:
+            draft.discard()
+            return no_rows(rows.sparkSession, rows.schema)
         draft.publish_as(target)
     return rows.sparkSession.read.schema(rows.schema).parquet(target.path)
 

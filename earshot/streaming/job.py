@@ -121,17 +121,28 @@ class StreamJob:
         """Add a query to the end of the chain."""
         self._queries.append(sink.option("checkpointLocation", (self.checkpoint / name).path))
 
-    def add_stage(self, name: str, rows: DataFrame, write: BatchWriter, cache: bool = True) -> None:
+    def add_stage(
+        self,
+        name: str,
+        rows: DataFrame,
+        write: BatchWriter,
+        cache: bool = True,
+        one_pass: bool = False,
+    ) -> None:
         """Add a query that calls ``write(batch, commit)`` for each non-empty micro-batch.
 
         ``cache`` may be turned off for a plain scan, which is cheaper to repeat than to cache.
+        With ``one_pass``, nothing is cached or counted beforehand. ``write`` then gets the empty
+        batches too, and must itself run every batch whole, even one that it has written before.
         """
 
+        def has_rows(batch: DataFrame) -> bool:
+            # Counting runs every partition, which stateful queries need even on a repeat.
+            return batch.persist().count() > 0 if cache else not batch.isEmpty()
+
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             try:
-                # Counting runs every partition, which stateful queries need even on a repeat.
-                has_rows = batch.persist().count() > 0 if cache else not batch.isEmpty()
-                if has_rows:
+                if one_pass or has_rows(batch):
                     # The session of a stateful query has adaptive execution turned off. In the
                     # job's own session, the writer's joins get skew handling again.
                     adopted = no_rows(self.spark, batch.schema).union(batch)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from earshot.functions.times import plus
 from earshot.operators import admission, locate
 from earshot.rules import DEFAULT_RULES, Rules
-from earshot.sources.appends import append_once, read_appended
+from earshot.sources.appends import append_once, has_commit, read_appended
 from earshot.sources.versioned import VersionedTable
 from earshot.streaming.job import StreamJob
 from earshot.streaming.windows import closed_window_scores
@@ -44,7 +44,10 @@ class _LocateJob(StreamJob):
         return read_appended(self.spark, self._table, COUNTED_FIX)
 
     def _append_fixes(self, scores: DataFrame, commit: str) -> None:
-        append_once(locate.strongest(scores).drop("score"), self._table, commit)
+        if has_commit(self.spark, self._table, commit):
+            # A repeated batch is not written again, but must run for Spark to save its state.
+            scores.count()
+        append_once(locate.strongest(scores).drop("score"), self._table, commit, skip_empty=True)
 
 
 class DeduplicatedLocateJob(_LocateJob):
@@ -62,7 +65,7 @@ class DeduplicatedLocateJob(_LocateJob):
         super().__init__(readings, table, checkpoint)
         # Unlike ``dropDuplicates``, an aggregation merges a flood of copies before the shuffle.
         once = _window_means(self, readings, reorder_s, rules, also_by=["reading_id"])
-        self.add_stage("locate", once, self._score_and_append)
+        self.add_stage("locate", once, self._score_and_append, one_pass=True)
 
     def _score_and_append(self, once: DataFrame, commit: str) -> None:
         scores = once.groupBy("datetime", "adv_addr", "sniffer_addr").agg(
