document_languages: score each text once

Symptom: Every training text was turned into n-grams and compared with all centroids twice, once for the rejection distances and once for the result.
Evidence: On 0.51 GB the two scoring stages took 70 and 93 task seconds, and the query 425 CPU seconds a GB (JVM 72, Python 348, GC 5).
Fix: Score all documents once into a narrow table without the texts, learn the distances from its training rows, and reject with a Spark expression.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 464 -> 345 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.42 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2237 -> 1579 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 24.25 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 291 -> 233 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.72 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -12,13 +12,14 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from earshot.llm import batches
 from earshot.llm.columns import text_of
 
 UNDETERMINED = "und"
+ACCEPTED_SHARE = 0.995
 _LONGEST_NGRAM = 3
 _FEATURE_BITS = 16
 _N_FEATURES = 1 << _FEATURE_BITS
@@ -91,11 +92,16 @@ def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return *np.divmod(keys.astype(np.int64), _N_FEATURES), counts
 
 
+def training_label() -> Column:
+    """The language that a row can teach: its ``lang``, or null if its ``text`` has no letter."""
+    return F.when(text_of().rlike(_LETTER), F.col("lang").cast("string"))
+
+
 def fit_languages(
     documents: DataFrame,
     n_centroids: int = 4,
     sample_rows: int = 1000,
-    accepted_share: float = 0.995,
+    accepted_share: float | None = ACCEPTED_SHARE,
     max_languages: int = 256,
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a ``text`` with a letter.
@@ -105,6 +111,7 @@ def fit_languages(
         n_centroids: The most clusters for one language.
         sample_rows: The most distinct texts of one language that are clustered, drawn by hash.
         accepted_share: The share of a language's own texts that lie within its distance.
+            With None the texts are not scored, and nothing is too far until ``fit_rejection``.
         max_languages: More are refused. It bounds the model, in which a centroid takes 256 KiB.
     """
     texts = documents.select(text_of().alias("text"), F.col("lang").cast("string"))
@@ -127,7 +134,16 @@ def fit_languages(
     languages = np.array([row.lang for row in found], object)
     kept = _rightly_labelled(sums, languages)
     model = LanguageModel(idf, _unit(sums[kept]), languages[kept], np.ones(kept.sum()))
-    return replace(model, max_distances=_usual_distances(model, texts, accepted_share))
+    if accepted_share is None:
+        return model
+    return fit_rejection(identify_language(texts, model), model, accepted_share)
+
+
+def fit_rejection(
+    identified: DataFrame, model: LanguageModel, accepted_share: float = ACCEPTED_SHARE
+) -> LanguageModel:
+    """Learn the rejection distances from training rows that ``identify_language`` has scored."""
+    return replace(model, max_distances=_usual_distances(model, identified, accepted_share))
 
 
 def _document_frequencies(texts: DataFrame) -> np.ndarray:
@@ -178,11 +194,11 @@ def _rightly_labelled(sums: np.ndarray, languages: np.ndarray) -> np.ndarray:
     return leads == [leads[languages == lang].max() for lang in languages]
 
 
-def _usual_distances(model: LanguageModel, texts: DataFrame, accepted_share: float) -> np.ndarray:
+def _usual_distances(model: LanguageModel, scored: DataFrame, accepted_share: float) -> np.ndarray:
     """For each centroid, the distance within which most texts of its language lie."""
     # In whole thousandths, an exact percentile holds at most 1,001 counters.
     reach = F.percentile(F.ceil(1000 * (1 - F.col("similarity"))), accepted_share) / 1000
-    recognised = identify_language(texts, model).where(F.col("lang") == F.col("nearest_lang"))
+    recognised = scored.where(F.col("lang") == F.col("nearest_lang"))
     reaches = dict(recognised.groupBy("lang").agg(reach).collect())
     return np.array([reaches.get(lang, 1.0) for lang in model.languages])
 
@@ -212,3 +228,11 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     schema = "language string, centroid long, nearest_lang string, similarity double"
     return batches.annotate(documents, nearest, schema, text_of())
+
+
+def reject_far(identified: DataFrame, model: LanguageModel) -> DataFrame:
+    """Set ``language`` anew by the distances of ``model``, whose centroids scored these rows."""
+    max_distances = F.lit(model.max_distances.tolist()).cast("array<double>")
+    accepted = 1 - F.col("similarity") <= F.get(max_distances, F.col("centroid").cast("int"))
+    language = F.when(accepted, F.col("nearest_lang")).otherwise(UNDETERMINED)
+    return identified.withColumn("language", language)

@@ -20,7 +20,7 @@ from earshot.llm import (
 )
 from earshot.llm.tokenizing import Encoder, tokenizer_file
 from earshot.operators.partitioning import spread_if_small
-from earshot.sources.locations import run_folder
+from earshot.sources.locations import materialize, run_folder
 from earshot.sources.tables import table_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -76,8 +76,14 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every document's nearest language. A quarter of them are held out of training."""
     documents = _documents(spark, data_dir).withColumn("held_out", _in_fold(2, 4))
-    model = language.fit_languages(documents.where(~F.col("held_out")))
-    return language.identify_language(documents, model).select(
+    model = language.fit_languages(documents.where(~F.col("held_out")), accepted_share=None)
+    # Each text is scored once. The scores give both the rejection distances and the result.
+    identified = language.identify_language(documents, model)
+    label = F.when(~F.col("held_out"), language.training_label()).alias("lang")
+    scores = materialize(
+        identified.select("doc_id", "held_out", label, "centroid", "nearest_lang", "similarity")
+    )
+    return language.reject_far(scores, language.fit_rejection(scores, model)).select(
         "doc_id",
         "held_out",
         F.col("nearest_lang").alias("lang_pred"),

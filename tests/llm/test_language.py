@@ -1,12 +1,15 @@
 """Language identification by held-out accuracy, rejection and odd rows."""
 
 import random
+from collections import Counter
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from earshot.llm import language
+from earshot.llm import language, queries
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import LANGUAGES, documents, odd_rows, prose, with_clashes
@@ -68,6 +71,27 @@ def test_empty_tables(spark, no_documents, model):
     assert languages_of(spark, ["words"], language.fit_languages(no_documents)) == ["und"]
 
 
+def test_the_query_scores_once_and_rejects_like_a_fitted_model(spark, tmp_path, monkeypatch):
+    dice = random.Random(13)
+    texts = [(prose(dice, dice.randint(3, 80), lang), lang) for lang in [*LANGUAGES] * 40]
+    # Made up for the test: texts without words or label, and a letter that is new to Unicode.
+    texts += [(None, "en"), ("", "en"), ("123", "de"), ("no label", None), ("\U0001e4d0", "de")] * 4
+    rows = [(doc_id, *row) for doc_id, row in enumerate(texts)]
+    rows += [*rows[:5], (None, *texts[0]), (0, *texts[1])]
+    table = frame(spark, rows, "doc_id long, text string, lang string")
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    table = table.withColumn("held_out", queries._in_fold(2, 4))
+    found = language.identify_language(table, language.fit_languages(table.where("NOT held_out")))
+    rejected = F.col("language") == "und"
+    expected = found.select("doc_id", "held_out", "nearest_lang", "similarity", rejected).collect()
+    assert any(is_rejected and name != "und" for _, _, name, _, is_rejected in expected)
+
+    monkeypatch.setattr(language, "identify_language", Mock(wraps=language.identify_language))
+    result = queries.document_languages(spark, str(tmp_path)).collect()
+    assert Counter(result) == Counter(expected)
+    assert language.identify_language.call_count == 1
+
+
 def test_too_many_languages_are_refused(odd_documents):
     with pytest.raises(ValueError, match="max_languages"):
         language.fit_languages(odd_documents, max_languages=0)
