stream_sliding_locate: run each micro-batch in one pass

Symptom: Each micro-batch was cached whole, counted to see whether it was empty, and then read again to choose the strongest sniffer.
Evidence: On 4.5 million readings the job ran 14 stages, and the query took 868 CPU seconds a GB (60.7 s; 70.1 s in its other pass) with 6 cache scans and 12 exchanges.
Fix: Choose and write the fixes straight from the state, and let the write show whether the batch was empty.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1557 -> 1641 s, shuffle 1.82 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 1.92 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 7998 -> 7799 s, shuffle 10.60 -> 10.59 GB, spill 6.16 -> 6.16 GB, read 22.18 -> 11.74 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1735 -> 1558 s, shuffle 2.09 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 1.91 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -100,7 +100,7 @@ class SlidingLocateJob(_LocateJob):
         scores = closed_window_scores(
             kept, self.clock.heartbeats(), wait_s, span_s=span_s, rules=rules
         )
-        self.add_stage("locate", scores, self._append_fixes)
+        self.add_stage("locate", scores, self._append_fixes, one_pass=True)
 
 
 class SmoothedRssiJob(StreamJob):

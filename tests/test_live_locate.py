@@ -11,7 +11,10 @@ from tests.compare import assert_rows
 from tests.test_streaming import Feed
 
 # The fixes that a reading of the first ten seconds counts in.
-FIX_TIMES = {signals.DeduplicatedLocateJob: [9.999]}
+FIX_TIMES = {
+    signals.DeduplicatedLocateJob: [9.999],
+    signals.SlidingLocateJob: [9.999, 19.999, 29.999],
+}
 
 pytestmark = pytest.mark.parametrize("job_type", FIX_TIMES)
 
