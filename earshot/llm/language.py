document_languages: count n-grams in linear time

Symptom: Counting character n-grams took most of the Python time, both in learning and in scoring.
Evidence: Python took 234 of 297 CPU seconds a GB on 0.51 GB; a profile showed the comparison sort of all (row, feature) keys of a slice as the largest step.
Fix: Sort each text's 16-bit features on their own with NumPy's radix sort, and keep offsets between texts instead of a row number for every character.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 464 -> 345 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.42 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2237 -> 1579 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 24.25 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 291 -> 233 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.72 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -8,6 +8,7 @@ centroid with the greatest cosine, unless it lies farther off than that language
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ ACCEPTED_SHARE = 0.995
 _LONGEST_NGRAM = 3
 _FEATURE_BITS = 16
 _N_FEATURES = 1 << _FEATURE_BITS
+_FEATURE_TYPE = np.min_scalar_type(_N_FEATURES - 1)
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CLUSTERING_STEPS = 25
 _N_DRAWS = 1 << 62
@@ -69,8 +71,8 @@ class _Vectors:
         return np.bincount(slots, self.weights, n_clusters * _N_FEATURES).reshape(n_clusters, -1)
 
 
-def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, feature and count of the n-grams of a slice's lower-cased words, spaces included."""
+def _word_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of the lower-cased words between single spaces, and the offsets between texts."""
     padded = "".join(f" {text} " for text in texts.to_pylist())
     points = np.frombuffer(padded.encode("utf-32-le"), "<u4")
     folded = np.bincount(points).astype(np.uint32)
@@ -78,18 +80,41 @@ def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         in_word = unicodedata.category(chr(point))[0] in "LM"
         folded[point] = ord(chr(point).lower()[0] if in_word else " ")
     points = folded[points]
-    row_keys = np.arange(len(texts), dtype=np.uint32) << _FEATURE_BITS
-    rows = np.repeat(row_keys, pc.utf8_length(texts).to_numpy() + 2)
+    bounds = batches.bounds_of(pc.utf8_length(texts).to_numpy() + 2)
     blank = points == ord(" ")
-    needed = np.append(True, ~(blank[1:] & blank[:-1] & (rows[1:] == rows[:-1])))
-    points, rows = points[needed], rows[needed]
-    keys, hashes = [], np.zeros(len(points) + 1, np.uint32)
+    surplus = np.append(False, blank[1:] & blank[:-1])
+    surplus[bounds[:-1]] = False
+    return points[~surplus], bounds - np.searchsorted(np.flatnonzero(surplus), bounds)
+
+
+def _sorted_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The feature of every n-gram, ascending within each text, and the offsets between texts."""
+    points, bounds = _word_points(texts)
+    by_length, hashes = [], np.zeros(len(points) + 1, np.uint32)
     for last in range(_LONGEST_NGRAM):
         hashes = (hashes[:-1] + points[last:]) * _MULTIPLIER
-        within_text = rows[: len(hashes)] == rows[last:]
-        keys.append((rows[last:] | hashes >> 32 - _FEATURE_BITS)[within_text])
-    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
-    return *np.divmod(keys.astype(np.int64), _N_FEATURES), counts
+        by_length.append((hashes >> 32 - _FEATURE_BITS).astype(_FEATURE_TYPE))
+    by_text = [
+        np.concatenate(
+            [features[start : max(start, stop - last)] for last, features in enumerate(by_length)]
+        )
+        for start, stop in pairwise(bounds.tolist())
+    ]
+    for features in by_text:
+        # For 16-bit numbers, NumPy's stable sort is a radix sort, which takes linear time.
+        features.sort(kind="stable")
+    return np.concatenate(by_text), batches.bounds_of([len(features) for features in by_text])
+
+
+def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, feature and count of the n-grams of a slice's lower-cased words, spaces included."""
+    features, bounds = _sorted_features(texts)
+    is_start = np.append(True, features[1:] != features[:-1])
+    is_start[bounds[:-1]] = True
+    starts = np.flatnonzero(is_start)
+    rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds)))
+    counts = np.diff(starts, append=len(features))
+    return rows, features[starts].astype(np.int64), counts
 
 
 def training_label() -> Column:

@@ -1,11 +1,13 @@
 """Language identification by held-out accuracy, rejection and odd rows."""
 
 import random
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +94,31 @@ def test_the_query_scores_once_and_rejects_like_a_fitted_model(spark, tmp_path,
     assert language.identify_language.call_count == 1
 
 
+def test_ngram_counts_equal_a_plain_count_and_stay_within_their_text():
+    words = {"": " ", "12 !": " ", "a": " a ", " Ab,  ab\n": " ab ab ", "ДА 𐐀": " да 𐐨 "}
+    texts = [text for text in [*words, ""] for _ in range(2)]
+    expected = Counter()
+    for row, text in enumerate(texts):
+        for start in range(len(words[text])):
+            hashed = 0
+            for letter in words[text][start : start + 3]:
+                hashed = (hashed + ord(letter)) * int(language._MULTIPLIER) % 2**32
+                expected[row, hashed >> 16] += 1
+    rows, features, counts = language._ngram_counts(pa.array(texts))
+    assert list(zip(zip(rows, features), counts)) == sorted(expected.items())
+
+
+def test_counting_ngrams_needs_little_memory_for_each_character():
+    text = prose(random.Random(14), 50_000)
+    tracemalloc.start()
+    try:
+        language._ngram_counts(pa.array([text]))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 40 * len(text)
+
+
 def test_too_many_languages_are_refused(odd_documents):
     with pytest.raises(ValueError, match="max_languages"):
         language.fit_languages(odd_documents, max_languages=0)
